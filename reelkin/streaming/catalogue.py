@@ -1,0 +1,89 @@
+"""Streams that keep lists of films current: each day's most watched, and the pairs watched together."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from reelkin.functions.times import utc_date
+from reelkin.operators.items import MIN_COMMON_VIEWERS, common_viewers
+from reelkin.operators.ranking import LIST_LENGTH, top_per_group
+from reelkin.operators.skew import spread_join
+from reelkin.sources.ledger import Appended, Ledger, Replaced
+from reelkin.sources.scratch import materialize, scratch_folder
+from reelkin.sources.tables import is_play
+from reelkin.streaming.arrivals import replay
+from reelkin.streaming.runner import follow
+
+TRENDING_TABLES = {
+    "lists": Replaced("watch_date date, items array<struct<item_id:bigint,viewers:bigint,rank:bigint>>", ("watch_date",))
+}
+COWATCH_TABLES = {
+    "cells": Appended("user_id bigint, item_id bigint"),
+    "pairs": Replaced("item_a bigint, item_b bigint, n_common bigint", ("item_a", "item_b")),
+}
+
+
+def follow_trending(watches: DataFrame, location: str, k: int = LIST_LENGTH, interval: str | None = None) -> StreamingQuery:
+    """Keep each UTC day's `k` items with the most viewers at `location`, however late plays arrive.
+
+    Spark's state holds the counts and reports those that changed. Counts only grow, so a day's new
+    list is the best of its old list and those changes.
+    """
+    ledger = Ledger(watches.sparkSession, location, TRENDING_TABLES)
+    viewings = watches.select(utc_date("watched_at").alias("watch_date"), "item_id", "user_id").dropna().dropDuplicates()
+    counts = viewings.groupBy("watch_date", "item_id").agg(F.count("*").alias("viewers"))
+
+    def changes(grown: DataFrame) -> dict[str, DataFrame]:
+        listed = current_trending(ledger.spark, location).drop("rank")
+        revised = listed.join(grown.select("watch_date").distinct(), "watch_date").union(grown)
+        latest = revised.groupBy("watch_date", "item_id").agg(F.max("viewers").alias("viewers"))
+        top = top_per_group(latest, ["watch_date"], [F.desc("viewers"), F.col("item_id")], k)
+        return {"lists": top.groupBy("watch_date").agg(F.collect_list(F.struct("item_id", "viewers", "rank")).alias("items"))}
+
+    return follow(counts, ledger, changes, interval, output_mode="update")
+
+
+def current_trending(spark: SparkSession, location: str) -> DataFrame:
+    """``(watch_date, item_id, viewers, rank)`` as `follow_trending` last stored them."""
+    return Ledger(spark, location, TRENDING_TABLES).read("lists").select("watch_date", F.inline("items"))
+
+
+def stream_trending_items(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Keep each day's ten most watched films current, as a fresh list for users whom no model knows."""
+    location = location or scratch_folder(spark, "stream")
+    follow_trending(replay(spark, data_dir, "watches", location), location).awaitTermination()
+    return current_trending(spark, location)
+
+
+def follow_cowatch(
+    watches: DataFrame, location: str, min_common: int = MIN_COMMON_VIEWERS, interval: str | None = None
+) -> StreamingQuery:
+    """Keep the common viewers of all item pairs that have `min_common` of them at `location`.
+
+    Running totals would need a counter for every pair in every history. Instead, a batch recounts
+    the pairs that it can have changed: a newly viewed item with anything that its new viewers played.
+    """
+    ledger = Ledger(watches.sparkSession, location, COWATCH_TABLES)
+
+    def changes(new: DataFrame) -> dict[str, DataFrame]:
+        cells = ledger.read("cells").union(new)
+
+        def sharing(column: str, rows: DataFrame) -> DataFrame:
+            return spread_join(cells, rows.select(column).distinct(), column, "left_semi")
+
+        viewed, alongside = sharing("item_id", new), sharing("item_id", sharing("user_id", new))
+        return {"cells": new, "pairs": common_viewers(materialize(viewed), materialize(alongside), min_common)}
+
+    return follow(watches.where(is_play()).select("user_id", "item_id").dropDuplicates(), ledger, changes, interval)
+
+
+def current_cowatch(spark: SparkSession, location: str) -> DataFrame:
+    """``(item_a, item_b, n_common)`` as `follow_cowatch` last stored them."""
+    return Ledger(spark, location, COWATCH_TABLES).read("pairs")
+
+
+def stream_cowatch_counts(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Keep the common viewers of film pairs current as the feed arrives, for "also watched" lists."""
+    location = location or scratch_folder(spark, "stream")
+    follow_cowatch(replay(spark, data_dir, "watches", location), location).awaitTermination()
+    return current_cowatch(spark, location)

@@ -1,0 +1,85 @@
+"""Streams that keep the two halves of the model current: the watched counts and the features."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from reelkin.functions.hashing import NUM_BUCKETS, bucket_of
+from reelkin.operators.matrix import play_counts
+from reelkin.operators.tfidf import tfidf, with_idf
+from reelkin.sources.ledger import Appended, Ledger, Summed
+from reelkin.sources.scratch import scratch_folder
+from reelkin.sources.tables import is_play
+from reelkin.sources.text_log import parse_lines
+from reelkin.streaming.arrivals import replay
+from reelkin.streaming.runner import follow
+
+LINE_TABLES = {
+    "counts": Summed("user_id bigint, item_id bigint, plays bigint", ("user_id", "item_id")),
+    "rejects": Appended("file string, line string, error string"),
+}
+# The row of `users` with a null bucket counts the users with any play.
+FEATURE_TABLES = {
+    "tf": Summed("user_id bigint, bucket int, tf bigint", ("user_id", "bucket")),
+    "users": Summed("bucket int, doc_freq bigint", ("bucket",)),
+}
+
+
+def follow_lines(lines: DataFrame, location: str, interval: str | None = None) -> StreamingQuery:
+    """Upsert a stream of ``(file, line)`` into the `LINE_TABLES` at `location`, setting bad lines aside."""
+
+    def changes(batch: DataFrame) -> dict[str, DataFrame]:
+        parsed = parse_lines(batch)
+        return {
+            "counts": play_counts(parsed.where(is_play())),
+            "rejects": parsed.where(~is_play()).select("file", "line", "error"),
+        }
+
+    return follow(lines, Ledger(lines.sparkSession, location, LINE_TABLES), changes, interval)
+
+
+def current_counts(spark: SparkSession, location: str) -> DataFrame:
+    """``(user_id, item_id, plays)`` over all lines that `follow_lines` has stored."""
+    return Ledger(spark, location, LINE_TABLES).read("counts")
+
+
+def stream_ingest_lines(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Follow the text log as it arrives file by file, and return the watched counts that it leads to."""
+    location = location or scratch_folder(spark, "stream")
+    follow_lines(replay(spark, data_dir, "watch_lines", location), location).awaitTermination()
+    return current_counts(spark, location)
+
+
+def follow_features(
+    watches: DataFrame, location: str, num_buckets: int = NUM_BUCKETS, interval: str | None = None
+) -> StreamingQuery:
+    """Keep the `FEATURE_TABLES` at `location` current from a stream of plays.
+
+    A single new user changes every idf, so weights are not stored. The counts behind them are, and
+    a batch only adds to those. Spark's state tells when a user is new to a bucket.
+    """
+    plays = watches.where(is_play()).select("user_id", bucket_of("item_id", num_buckets).alias("bucket"))
+    firsts = plays.withColumn("bucket", F.explode(F.array("bucket", F.lit(None)))).dropDuplicates()
+    events = plays.withColumn("is_first", F.lit(False)).union(firsts.withColumn("is_first", F.lit(True)))
+
+    def changes(batch: DataFrame) -> dict[str, DataFrame]:
+        return {
+            "tf": batch.where("not is_first").groupBy("user_id", "bucket").agg(F.count("*").alias("tf")),
+            "users": batch.where("is_first").groupBy("bucket").agg(F.count("*").alias("doc_freq")),
+        }
+
+    return follow(events, Ledger(watches.sparkSession, location, FEATURE_TABLES), changes, interval)
+
+
+def current_features(spark: SparkSession, location: str) -> DataFrame:
+    """``(user_id, bucket, tf, weight)`` as training on everything that `follow_features` has seen would give."""
+    tables = Ledger(spark, location, FEATURE_TABLES).read_all()
+    n_users = tables["users"].where("bucket is null").agg(F.max("doc_freq")).scalar()
+    return tfidf(tables["tf"], with_idf(tables["users"].withColumn("n_users", n_users)), num_buckets=None)
+
+
+def stream_feature_refresh(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Keep the TF-IDF features current as the feed arrives, never reading a play twice, and return them."""
+    location = location or scratch_folder(spark, "stream")
+    follow_features(replay(spark, data_dir, "watches", location), location).awaitTermination()
+    return current_features(spark, location)
