@@ -14,22 +14,24 @@ class Limits:
     Each can be set on the session as ``spark.reelkin.<field>``.
 
     Attributes:
+        small_bytes: a table up to this size cannot overload a task and needs no precautions.
         broadcast_rows: the most rows of a narrow table that may be sent to every executor.
         task_rows: the most rows of one key, group or block that a single task should hold.
         task_terms: the number of multiplications that make one task of a sparse product.
         prune_terms: products with fewer multiplications than this are not worth pruning.
         prune_depth: how many of each key's largest weights the first pruning pass reads.
         lookup_terms: the cost of looking up one cell by a join, counted in multiplications.
-        few_targets: up to this many targets are always scored through their own neighbour lists.
+        few_targets: up to this many targets are scored through their own neighbour lists.
     """
 
+    small_bytes: int = 8_000_000
     broadcast_rows: int = 2_000_000
     task_rows: int = 1_000_000
     task_terms: int = 200_000_000
     prune_terms: int = 5_000_000_000
     prune_depth: int = 128
     lookup_terms: int = 200
-    few_targets: int = 256
+    few_targets: int = 2_000
 
     @classmethod
     def of(cls, table: DataFrame) -> "Limits":
@@ -41,3 +43,14 @@ class Limits:
 def parallelism(table: DataFrame) -> int:
     """How many tasks the cluster behind `table` runs at once."""
     return table.sparkSession.sparkContext.defaultParallelism
+
+
+def estimated_bytes(table: DataFrame) -> int:
+    """The optimizer's size for a table, by which Spark itself chooses broadcasts. No job is run."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def are_small(*tables: DataFrame) -> bool:
+    """Whether all tables are within `Limits.small_bytes`."""
+    small_bytes = Limits.of(tables[0]).small_bytes
+    return all(estimated_bytes(table) < small_bytes for table in tables)

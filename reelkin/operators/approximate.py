@@ -7,7 +7,7 @@ runs of that order. A bucket that a third of all users draw just makes more runs
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +15,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.functions.hashing import SEED, shard_of, uniform
+from reelkin.concurrency import together
+from reelkin.functions.hashing import SEED, shard_of
 from reelkin.functions.scores import smallest_reaching
 from reelkin.limits import Limits, parallelism
-from reelkin.operators.dense import flat_values
+from reelkin.operators.dense import flat_values, to_lists
 from reelkin.operators.products import PAIRS, Keep, as_vectors, dot_products, transposed
 from reelkin.operators.pruning import best_dots
 from reelkin.operators.ranking import LIST_LENGTH, best_first, sample_users, top_per_group
@@ -26,15 +27,16 @@ from reelkin.operators.scoring import Recommender, own_plays
 from reelkin.operators.similarity import CLOSE_MATCH, user_vectors
 from reelkin.operators.skew import by_task
 from reelkin.operators.tfidf import profile_rows
-from reelkin.operators.tile import kept_pairs
+from reelkin.operators.tile import kept_pairs, row_floors
 from reelkin.sources.scratch import materialize, row_count
 
-RUN_LENGTH = 256
-DRAWS = 2
+RUN_LENGTH = 128
+# Each draw gives buckets their luck from a table of this size; buckets that far apart share an entry.
+LUCK_TABLE = 1 << 16
 # The search is checked against the exact answer for this many sampled users.
 PROBE_USERS = 1_000
-# Orderings are added in waves of these sizes until the check passes; after the last the search is exact.
-WAVES = (12, 12, 24, 48)
+# The orderings are doubled up to this often until the check passes. Failing that, the search is exact.
+DOUBLINGS = 3
 GROUP_SIZE = 512
 
 
@@ -48,19 +50,26 @@ def _cosines(profiles: pa.Table | pa.RecordBatch) -> np.ndarray:
     return matrix @ matrix.T
 
 
-def _drawn_bucket(draw: int, seed: int) -> Column:
-    """The winner of a race in which each of a user's buckets runs at a speed of its weight cubed."""
-    dice = F.col("ordering"), F.lit(draw), F.lit(seed)
-    times = F.zip_with("buckets", "weights", lambda bucket, w: -F.log(uniform(bucket, *dice)) / (w * w * w))
-    return F.array_min(F.arrays_zip(times.alias("time"), F.col("buckets").alias("bucket")))["bucket"]
+def _sort_keys(batch: pa.RecordBatch, ordering: int, seed: int) -> np.ndarray:
+    """Each user's two drawn buckets as one number. A bucket's chance goes with its weight cubed."""
+    lengths = pc.list_value_length(batch["buckets"]).to_numpy()
+    starts = np.cumsum(lengths) - lengths
+    buckets, speeds = flat_values(batch["buckets"]).astype(np.int64), flat_values(batch["weights"]) ** 3
+    keys = np.zeros(len(batch), np.int64)
+    for luck in np.random.default_rng([seed, ordering]).exponential(size=(2, LUCK_TABLE)):
+        times = luck[buckets % LUCK_TABLE] / speeds
+        won = times == np.repeat(np.minimum.reduceat(times, starts), lengths)
+        keys = keys << 31 | np.maximum.reduceat(buckets * won, starts)
+    return keys
 
 
 def _compare_in_runs(rows: DataFrame, orderings: range, keep: Keep, seed: int) -> DataFrame:
-    tasks = max(parallelism(rows), math.ceil(row_count(rows) * len(orderings) * 10 / Limits.of(rows).task_rows))
-    copies = rows.repartition(tasks, "user_id").withColumn("ordering", F.explode(F.lit(list(orderings))))
-    draws = F.array(*(_drawn_bucket(draw, seed) for draw in range(DRAWS)))
-    drawn = materialize(copies.withColumns({"draws": draws, "lot": F.xxhash64("user_id", "ordering")}))
-    order = ["ordering", "draws", "lot"]
+    """The wanted pairs within runs of users, once for each of `orderings` in which they meet."""
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = np.stack([_sort_keys(batch, ordering, seed) for ordering in orderings], axis=1)
+            yield batch.append_column("keys", to_lists(keys))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -68,45 +77,58 @@ def _compare_in_runs(rows: DataFrame, orderings: range, keep: Keep, seed: int) -
                 run = batch.slice(start, RUN_LENGTH)
                 ids, firsts = np.unique(run["user_id"].to_numpy(), return_index=True)
                 cosines = _cosines(run.take(firsts))
-                a, b = np.nonzero(cosines >= keep.at_least)
+                a, b = np.nonzero(cosines >= row_floors(cosines, keep))
                 yield kept_pairs(ids[a], ids[b], cosines[a, b], keep)
 
-    return drawn.repartitionByRange(tasks, *order).sortWithinPartitions(*order).mapInArrow(compare, PAIRS)
+    drawn = materialize(rows.mapInArrow(draw, f"{rows.schema.toDDL()}, keys array<bigint>"))
+    copies = drawn.select(*rows.columns, F.posexplode("keys").alias("ordering", "key"))
+    order = ["ordering", "key", F.xxhash64("user_id", F.col("ordering") + orderings.start)]
+    waves = math.ceil(row_count(rows) * len(orderings) / (Limits.of(rows).task_rows * parallelism(rows)))
+    ranges = copies.repartitionByRange(max(waves, 1) * parallelism(rows), *order)
+    return ranges.sortWithinPartitions(*order).select(*rows.columns).mapInArrow(compare, PAIRS)
 
 
-def _search(profiles: DataFrame, keep: Keep, worth: Callable[[], Column], target: float, seed: int) -> DataFrame:
+def _search(profiles: DataFrame, keep: Keep, worth: Column, target: float, orderings: int, seed: int) -> DataFrame:
     """Pairs ``(a, b, dot)`` whose total `worth` for the probe users is `target` times the exact one."""
     everyone = user_vectors(profiles)
-    probes = materialize(sample_users(profiles, PROBE_USERS, seed).select("user_id"))
-    wanted = dot_products(user_vectors(profiles, probes), everyone, keep).agg(worth()).first()[0] or 0
-    rows = materialize(profile_rows(profiles))
-    found, done = None, 0
-    for wave in WAVES:
-        pairs = _compare_in_runs(rows, range(done, done + wave), keep, seed)
-        pairs = pairs if found is None else pairs.union(found.select("a", "b", "dot"))
+
+    def probe() -> tuple[DataFrame, float]:
+        users = materialize(sample_users(profiles, PROBE_USERS, seed).select("user_id"))
+        return users.toDF("a"), dot_products(user_vectors(profiles, users), everyone, keep).agg(worth).first()[0] or 0
+
+    def merged(pairs: DataFrame) -> DataFrame:
         pairs = pairs.groupBy("a", "b").agg(F.max("dot").alias("dot"))
-        found = materialize(top_per_group(pairs, ["a"], best_first("dot", "b"), keep.top) if keep.top else pairs)
-        done += wave
-        reached = found.join(F.broadcast(probes.toDF("a")), "a").agg(worth()).first()[0] or 0
-        if reached >= target * wanted:
-            return found
-    return materialize(best_dots(everyone, everyone, keep))
+        return materialize(top_per_group(pairs, ["a"], best_first("dot", "b"), keep.top) if keep.top else pairs)
+
+    rows = materialize(profile_rows(profiles))
+    (probes, exact), found = together(
+        profiles.sparkSession, probe, lambda: merged(_compare_in_runs(rows, range(orderings), keep, seed))
+    )
+    most_orderings = orderings << DOUBLINGS
+    while (found.join(F.broadcast(probes), "a").agg(worth).first()[0] or 0) < target * exact:
+        if orderings == most_orderings:
+            return materialize(best_dots(everyone, everyone, keep))
+        more = _compare_in_runs(rows, range(orderings, 2 * orderings), keep, seed)
+        found, orderings = merged(more.union(found.select("a", "b", "dot"))), 2 * orderings
+    return found
 
 
-def approx_neighbors(profiles: DataFrame, k: int = LIST_LENGTH, target: float = 0.94, seed: int = SEED) -> DataFrame:
+def approx_neighbors(profiles: DataFrame, k: int = LIST_LENGTH, target: float = 0.93, seed: int = SEED) -> DataFrame:
     """``(user_id, neighbor_id, sim, rank)`` with true cosines that total about `target` of the best."""
     keep = Keep(top=k, pairs="distinct")
-    found = _search(profiles, keep, lambda: F.sum("dot"), target, seed)
+    found = _search(profiles, keep, F.sum("dot"), target, orderings=8, seed=seed)
     # Users who met no neighbour have only rare buckets, so searching exactly for them is cheap.
     lonely = profiles.select("user_id").distinct().join(found.selectExpr("a as user_id"), "user_id", "left_anti")
     rest = dot_products(user_vectors(profiles, lonely), user_vectors(profiles), keep)
     return found.union(rest).toDF("user_id", "neighbor_id", "sim", "rank")
 
 
-def approx_pairs(profiles: DataFrame, threshold: float = CLOSE_MATCH, recall: float = 0.96, seed: int = SEED) -> DataFrame:
+def approx_pairs(
+    profiles: DataFrame, threshold: float = CLOSE_MATCH, recall: float = 0.96, seed: int = SEED
+) -> DataFrame:
     """``(user_a, user_b, sim)`` for about `recall` or more of the pairs that reach `threshold`, and no others."""
     keep = Keep(at_least=smallest_reaching(threshold), pairs="distinct")
-    found = _search(profiles, keep, lambda: F.count("*"), recall, seed)
+    found = _search(profiles, keep, F.count("*"), recall, orderings=16, seed=seed)
     return found.selectExpr("least(a, b) as user_a", "greatest(a, b) as user_b", "dot as sim").dropDuplicates(
         ["user_a", "user_b"]
     )

@@ -4,12 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.hashing import shard_of
+from reelkin.limits import Limits
 from reelkin.operators.skew import spread_join
 from reelkin.sources.scratch import materialize
 
-# The most plays that one page of a history is meant to hold: 8 MB of ids.
-PAGE_PLAYS = 1_000_000
-
 
 def watched_entries(plays: DataFrame) -> DataFrame:
     """``(user_id, item_id, value)`` with the value 1.0 for each play, repeats included."""
@@ -32,6 +30,14 @@ def play_counts(plays: DataFrame) -> DataFrame:
     return plays.groupBy("user_id", "item_id").agg(F.count("*").alias("plays"))
 
 
+def with_degrees(cells: DataFrame) -> DataFrame:
+    """Distinct ``(user_id, item_id)`` as a stored table, with the item's ``viewers`` and the user's ``n_items``."""
+    described = cells.select("user_id", "item_id")
+    for side, degree in (("item_id", "viewers"), ("user_id", "n_items")):
+        described = spread_join(described, cells.groupBy(side).agg(F.count("*").alias(degree)), side)
+    return materialize(described)
+
+
 def matrix_shape(entries: DataFrame) -> DataFrame:
     """One row with the extent of a matrix, as the largest index plus 1, and how much of it is used."""
     cells = materialize(play_counts(entries))
@@ -70,12 +76,13 @@ def user_histories(counts: DataFrame) -> DataFrame:
     )
 
 
-def history_pages(counts: DataFrame, page_plays: int = PAGE_PLAYS) -> DataFrame:
+def history_pages(counts: DataFrame, page_plays: int | None = None) -> DataFrame:
     """``(user_id, page, item_ids)``: every play, in lists of about `page_plays` at most.
 
     A history that fits is page 0 alone. A longer one is dealt over as many pages as it needs, each
-    gathered by its own task.
+    gathered by its own task. By default a page holds what `Limits.task_rows` allows.
     """
+    page_plays = page_plays or Limits.of(counts).task_rows
     needed = counts.groupBy("user_id").agg(F.ceil(F.sum("plays") / page_plays).alias("pages"))
     cells = spread_join(counts, needed.where("pages > 1"), "user_id", "left").fillna({"pages": 1})
     # The replays of a single item can overfill a page too, so they travel in short runs.

@@ -19,14 +19,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.hashing import shard_of
-from reelkin.limits import Limits, parallelism
+from reelkin.limits import Limits, are_small, estimated_bytes, parallelism
 from reelkin.operators.ranking import best_first, top_per_group
 from reelkin.operators.skew import by_task, spread_join
 from reelkin.operators.tile import CANCELLED, DISCOUNT, LEFT, RIGHT, Keep, tile_dots
 from reelkin.sources.scratch import materialize, row_count
 
-# Below this many multiplications, another task costs more than it saves.
+# Below this many multiplications or bytes of input, another task costs more than it saves.
 MIN_TASK_TERMS = 100_000
+MIN_TASK_BYTES = 50_000
 PAIRS = "a bigint, b bigint, dot double"
 
 
@@ -92,14 +93,20 @@ class Grid:
         busy = max(work.terms / limits.task_terms, min(cores, work.terms / MIN_TASK_TERMS), 1)
         left = max(1, math.ceil(work.left_cells / limits.task_rows))
         right = max(1, math.ceil(work.right_cells / limits.task_rows))
-        while left * right < busy:
-            if work.left_cells / left > work.right_cells / right:
-                left *= 2
-            else:
-                right *= 2
+        left, right = _refined(left, right, work.left_cells, work.right_cells, busy)
+        if left * right > cores:
+            # Tiles run in waves of one for each core, so a last wave that is not full is wasted.
+            right = math.ceil(left * right / cores) * cores // left
         # When few pairs share a key, most tiles are nearly empty and one task takes many of them.
         return cls(left, right, min(left * right, math.ceil(max(busy, work.terms / limits.task_rows))))
 
+    @classmethod
+    def for_small(cls, left: DataFrame, right: DataFrame) -> "Grid":
+        """A grid of up to one tile for each core, for tables too small to be worth measuring."""
+        sizes = estimated_bytes(left), estimated_bytes(right)
+        blocks = _refined(1, 1, *sizes, min(parallelism(left), sum(sizes) / MIN_TASK_BYTES))
+        return cls(*blocks, math.prod(blocks))
+
     def block(self, role: int, vector_id: str) -> Column:
         # The two sides hash differently, or all of a table's matches with itself would share few tiles.
         return shard_of(self.left_blocks if role == LEFT else self.right_blocks, F.lit(role), vector_id)
@@ -108,6 +115,16 @@ class Grid:
         return (left_block.cast("long") * self.right_blocks + right_block).alias("tile")
 
 
+def _refined(left: int, right: int, left_size: float, right_size: float, tiles: float) -> tuple[int, int]:
+    """Halve whichever blocks are larger until there are enough tiles, which copies the least data."""
+    while left * right < tiles:
+        if left_size / left > right_size / right:
+            left *= 2
+        else:
+            right *= 2
+    return left, right
+
+
 def dot_products(
     left: DataFrame,
     right: DataFrame,
@@ -125,52 +142,66 @@ def dot_products(
             An infinite amount rules the pair out.
         work: the size of the product, if the caller has already measured it.
     """
-    work = work or Workload.of(left, right)
-    task_rows = Limits.of(left).task_rows
-    if min(work.left_cells, work.right_cells, work.keys) > task_rows:
-        pairs = _around_long_vectors(left, right, keep, discounts, work)
+    if work is None and are_small(left, right):
+        grid = Grid.for_small(left, right)
+        pairs = _multiply(_to_every_block(left, right, grid), grid, keep, discounts)
     else:
-        pairs = _tiled(left, right, keep, discounts, work)
+        work = work or Workload.of(left, right)
+        may_be_long = min(work.left_cells, work.right_cells, work.keys) > Limits.of(left).task_rows
+        pairs = (_around_long_vectors if may_be_long else _tiled)(left, right, keep, discounts, work)
     return pairs if keep.top is None else top_per_group(pairs, ["a"], best_first("dot", "b"), keep.top)
 
 
-def _tiled(
-    left: DataFrame, right: DataFrame, keep: Keep, discounts: DataFrame | None, work: Workload
-) -> DataFrame:
+def _tiled(left: DataFrame, right: DataFrame, keep: Keep, discounts: DataFrame | None, work: Workload) -> DataFrame:
     grid = Grid.fit(work, Limits.of(left), parallelism(left))
-    routed = _route_cells(left, right, grid, work)
+    return _multiply(_to_blocks_with_key(left, right, grid, work), grid, keep, discounts)
+
+
+def _multiply(segments: DataFrame, grid: Grid, keep: Keep, discounts: DataFrame | None) -> DataFrame:
+    """Send each segment to the tile of its ``block`` and its ``partner`` block, and sum the tiles."""
+    blocks = (F.expr(f"if(role = {role}, block, partner)") for role in (LEFT, RIGHT))
+    routed = segments.select(grid.tile(*blocks), "role", "key", "ids", "weights")
     if discounts is not None:
         routed = routed.unionByName(_route_discounts(discounts, grid))
 
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sum_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return tile_dots(batches, keep)
 
-    return by_task(routed, F.col("tile") % grid.tasks, grid.tasks).applyInArrow(multiply, PAIRS)
+    return by_task(routed, F.col("tile") % grid.tasks, grid.tasks).applyInArrow(sum_tiles, PAIRS)
 
 
-def _route_cells(left: DataFrame, right: DataFrame, grid: Grid, work: Workload) -> DataFrame:
-    """Segments, the cells that one block has for one key, each sent to the tiles where it has a partner."""
-    cells = left.withColumns({"role": F.lit(LEFT), "block": grid.block(LEFT, "id")}).unionByName(
-        right.withColumns({"role": F.lit(RIGHT), "block": grid.block(RIGHT, "id")})
+def _in_blocks(left: DataFrame, right: DataFrame, grid: Grid) -> DataFrame:
+    left, right = (
+        cells.select("id", "key", "weight", F.lit(role).alias("role"), grid.block(role, "id").alias("block"))
+        for cells, role in ((left, LEFT), (right, RIGHT))
     )
+    return left.union(right)
+
+
+def _segments(cells: DataFrame) -> DataFrame:
+    """One row for all the cells that a block has for a key. Blocks are bounded, and so are these."""
+    return cells.groupBy("key", "role", "block").agg(*_packed("id", "weight"))
+
+
+def _to_every_block(left: DataFrame, right: DataFrame, grid: Grid) -> DataFrame:
+    """Segments with each of the few blocks of the other side as a partner. Tasks skip unmatched keys."""
+    partners = f"sequence(0, if(role = {LEFT}, {grid.right_blocks}, {grid.left_blocks}) - 1)"
+    return _segments(_in_blocks(left, right, grid)).selectExpr("*", f"explode({partners}) as partner")
+
+
+def _to_blocks_with_key(left: DataFrame, right: DataFrame, grid: Grid, work: Workload) -> DataFrame:
+    """Segments with each block of the other side that has their key as a partner."""
+    limits, cells = Limits.of(left), _in_blocks(left, right, grid)
     if work.left_cells + work.right_cells < work.cells / 2:
         shared = key_counts(left, right).where("n_left > 0 and n_right > 0")
-        cells = spread_join(cells, shared.select("key"), "key", "left_semi", lookup_rows=work.keys)
-
-    is_left, block, partner = F.col("role") == LEFT, F.col("block"), F.col("partner")
-    other_role = F.when(is_left, RIGHT).otherwise(LEFT).alias("role")
-    partners = cells.select("key", other_role, block.alias("partner")).distinct()
-    segments = cells.groupBy("key", "role", "block").agg(*_packed("id", "weight"))
-    # Either side has one row for each block with the key, so a key's share of this join is bounded
-    # by the number of tiles. On large grids that share is split further by block.
-    salts = math.ceil(grid.left_blocks * grid.right_blocks / Limits.of(left).task_rows)
-    if work.keys * (grid.left_blocks + grid.right_blocks) <= Limits.of(left).broadcast_rows:
-        partners = F.broadcast(partners)
-    met = segments.withColumn("salt", block % salts).join(
-        partners.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))), ["key", "role", "salt"]
-    )
-    tile = grid.tile(F.when(is_left, block).otherwise(partner), F.when(is_left, partner).otherwise(block))
-    return met.select(tile, "role", "key", "ids", "weights")
+        cells = spread_join(cells, shared.select("key"), "key", "left_semi")
+    partners = cells.selectExpr("key", f"if(role = {LEFT}, {RIGHT}, {LEFT}) as role", "block as partner").distinct()
+    if work.keys * (grid.left_blocks + grid.right_blocks) <= limits.broadcast_rows:
+        return _segments(cells).join(F.broadcast(partners), ["key", "role"])
+    # A key gives at most one row for each tile. On large grids that is salted down to a task's worth.
+    salts = math.ceil(grid.left_blocks * grid.right_blocks / limits.task_rows)
+    salted = partners.selectExpr("*", f"explode(sequence(0, {salts - 1})) as salt")
+    return _segments(cells).withColumn("salt", F.col("block") % salts).join(salted, ["key", "role", "salt"])
 
 
 def _route_discounts(discounts: DataFrame, grid: Grid) -> DataFrame:
@@ -226,10 +257,9 @@ def _joined(left: DataFrame, right: DataFrame, keep: Keep, discounts: DataFrame
 def dots_of_pairs(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
     """``(a, b, dot)`` for those of the given distinct pairs that share a key.
 
-    Each cell of `a` is looked up in `b`, so the cost is the length of `a` for each pair. All three
-    tables should be scans of stored ones.
+    Each cell of `a` is looked up in `b`, so the cost is the length of `a` for each pair.
     """
-    wanted = spread_join(_named(left, "a"), pairs.select("a", "b"), "a", lookup_rows=row_count(pairs))
+    wanted = spread_join(_named(left, "a"), pairs.select("a", "b"), "a")
     return _summed(spread_join(wanted, _named(right, "b"), ["b", "key"], lookup_rows=row_count(right)))
 
 

@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.hashing import SEED
 from reelkin.functions.scores import DECIMALS
-from reelkin.limits import Limits
+from reelkin.limits import Limits, are_small
 from reelkin.operators.products import Keep, Workload, as_vectors, dot_products, dots_of_pairs, key_counts
 from reelkin.operators.ranking import best_first, top_per_group
 from reelkin.operators.skew import spread_join
 from reelkin.sources.scratch import materialize
 
 DEPTH_FACTORS = [8**step for step in range(6)]
+SAMPLED_DEPTH = 16
 # A pass is run only if it costs less than this share of the full product.
 WORTHWHILE_SHARE = 0.25
 # Floors are lowered by this share of their value, far more than sums of doubles can be off.
@@ -31,6 +32,8 @@ SAFETY = 1e-9
 
 def best_dots(left: DataFrame, right: DataFrame, keep: Keep, discounts: DataFrame | None = None) -> DataFrame:
     """The result of `dot_products` for a selective `keep`, pruned wherever the key counts say it pays."""
+    if are_small(left, right):
+        return dot_products(left, right, keep, discounts)
     depths = [Limits.of(left).prune_depth * factor for factor in DEPTH_FACTORS]
     work, depth = _next_pass(left, right, keep, depths)
     if depth and keep.top and keep.pairs != "ascending" and discounts is None:
@@ -73,8 +76,8 @@ class _Pass:
 
     def __init__(self, left: DataFrame, right: DataFrame, depth: int):
         self.left, self.right, self.depth = left, right, depth
-        # Any ceiling gives the same result, so a deep one is read off the top of a sample.
-        place = Limits.of(left).prune_depth
+        # Any ceiling gives the same result, so it is read off the top of a sample.
+        place = min(depth, SAMPLED_DEPTH)
         sample = right.select("key", "weight").sample(fraction=place / depth, seed=SEED)
         largest = top_per_group(sample, ["key"], [F.desc("weight")], place + 1)
         self.ceilings = materialize(largest.where(F.col("rank") > place).selectExpr("key", "weight as ceiling"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.hashing import SEED, draw_order
 from reelkin.functions.scores import DECIMALS, comparable
-from reelkin.limits import Limits
+from reelkin.limits import Limits, are_small
 from reelkin.operators.skew import spread_join
 from reelkin.sources.scratch import materialize, row_count
 
@@ -42,7 +42,7 @@ def rank_all(rows: DataFrame, group: Sequence[str], order: Sequence[Column]) ->
     """
     rows = materialize(rows)
     task_rows = Limits.of(rows).task_rows
-    if group and (row_count(rows) <= task_rows or _largest_group(rows, group) <= task_rows):
+    if group and (are_small(rows) or _largest_group(rows, group) <= task_rows):
         return rows.withColumn("rank", _row_number(group, order))
 
     ranges = max(1, math.ceil(row_count(rows) / task_rows))
@@ -62,7 +62,7 @@ def _row_number(group: Sequence[str], order: Sequence[Column]) -> Column:
 
 
 def _largest_group(rows: DataFrame, group: Sequence[str]) -> int:
-    return rows.groupBy(*group).count().agg(F.max("count")).first()[0]
+    return rows.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
 
 
 def first_rows(rows: DataFrame, order: Sequence[Column], k: int) -> DataFrame:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelkin.concurrency import together
 from reelkin.functions.hashing import NUM_BUCKETS
 from reelkin.limits import Limits
 from reelkin.operators.matrix import play_counts, watched_counts
@@ -40,7 +41,7 @@ class Recommender:
     def from_tables(cls, watched: DataFrame, features: DataFrame) -> "Recommender":
         """From the two tables of a stored model, which need not list the same users."""
         counts = watched_counts(watched).withColumnRenamed("value", "plays")
-        return cls(stored_profiles(features), materialize(counts))
+        return cls(*together(watched.sparkSession, lambda: stored_profiles(features), lambda: materialize(counts)))
 
     def audiences(self) -> DataFrame:
         """Each item as a vector of its plays by each user."""
@@ -48,7 +49,7 @@ class Recommender:
 
 
 def top_items(
-    targets: DataFrame, users: DataFrame, audiences: DataFrame, k: int, discounts: DataFrame | None
+    targets: DataFrame, n_targets: float, users: DataFrame, audiences: DataFrame, k: int, discounts: DataFrame | None
 ) -> DataFrame:
     """``(a, b, dot, rank)``: the `k` best items of each target in ``targets · usersᵀ · audiencesᵀ``.
 
@@ -56,9 +57,7 @@ def top_items(
     For many, that would be quadratic in the users, so the users are summed out first, into a table
     of how strongly each key of a profile points to each item. No pair of users is then ever formed.
     """
-    limits = Limits.of(targets)
-    n_targets = targets.agg(F.approx_count_distinct("id")).first()[0]
-    if n_targets <= limits.few_targets or n_targets * audiences.count() <= 8 * limits.task_terms:
+    if n_targets <= Limits.of(targets).few_targets:
         matches = materialize(dot_products(targets, users))
         return dot_products(as_vectors(matches, "a", "b", "dot"), audiences, Keep(top=k), discounts)
     return best_dots(targets, item_affinities(users, audiences, targets), Keep(top=k), discounts)
@@ -71,7 +70,7 @@ def item_affinities(users: DataFrame, audiences: DataFrame, targets: DataFrame |
     return as_vectors(materialize(dot_products(transposed(users), audiences)), "b", "a", "dot")
 
 
-def own_plays(counts: DataFrame, users: DataFrame | None = None, *, rule_out: bool = False) -> DataFrame:
+def own_plays(counts: DataFrame, users: DataFrame | None = None, rule_out: bool = False) -> DataFrame:
     """Discounts that take users' own plays out of their scores, or rule their own items out altogether."""
     if users is not None:
         counts = spread_join(counts, users, "user_id", "left_semi")
@@ -87,11 +86,13 @@ def recommend(
     listed unless `unseen` is set. Unknown users and users without neighbours get no rows.
     """
     everyone = user_vectors(model.profiles)
-    users = None if users is None else materialize(users)
-    targets = everyone if users is None else user_vectors(model.profiles, users)
+    targets, n_targets = everyone, math.inf
+    if users is not None:
+        users = materialize(users)
+        targets, n_targets = user_vectors(model.profiles, users), row_count(users)
     # Everyone matches themselves with similarity 1, so their plays are simply taken off again.
-    discounts = own_plays(model.counts, users, rule_out=unseen)
-    return top_items(targets, everyone, model.audiences(), k, discounts).toDF("user_id", "item_id", "score", "rank")
+    lists = top_items(targets, n_targets, everyone, model.audiences(), k, own_plays(model.counts, users, unseen))
+    return lists.toDF("user_id", "item_id", "score", "rank")
 
 
 def recommend_for_profiles(
@@ -108,7 +109,8 @@ def recommend_for_profiles(
         own_match = dots_of_pairs(accounts.select(by, "user_id").toDF("a", "b"), targets, everyone)
         own = spread_join(model.counts, own_match.withColumnRenamed("b", "user_id"), "user_id")
         discounts = own.selectExpr("a", "item_id as b", "dot * plays as amount")
-    return top_items(targets, everyone, model.audiences(), k, discounts).toDF(by, "item_id", "score", "rank")
+    n_targets = row_count(targets.select("id").distinct() if accounts is None else accounts)
+    return top_items(targets, n_targets, everyone, model.audiences(), k, discounts).toDF(by, "item_id", "score", "rank")
 
 
 def score_items(

@@ -70,8 +70,7 @@ def spanning_links(profiles: DataFrame, threshold: float = CLOSE_MATCH) -> DataF
 
 def with_shared_items(pairs: DataFrame, counts: DataFrame, first: str, second: str) -> DataFrame:
     """Add ``n_shared_items`` to distinct pairs of users, walking the shorter history of each pair."""
-    sizes = materialize(counts.groupBy("user_id").count())
-    measured = pairs
+    sizes, measured = materialize(counts.groupBy("user_id").count()), pairs
     for user, size in ((first, "_first"), (second, "_second")):
         measured = spread_join(measured, sizes.toDF(user, size), user, lookup_rows=row_count(sizes))
     in_order = F.col("_first") <= F.col("_second")
@@ -83,6 +82,6 @@ def with_shared_items(pairs: DataFrame, counts: DataFrame, first: str, second: s
         )
     )
     histories = as_vectors(counts, "user_id", "item_id", F.lit(1))
-    shared = dots_of_pairs(materialize(oriented.select("a", "b").distinct()), histories, histories)
+    shared = dots_of_pairs(oriented.select("a", "b").distinct(), histories, histories)
     n_shared = F.zeroifnull("dot").cast("long").alias("n_shared_items")
     return oriented.join(shared, ["a", "b"], "left").select(*pairs.columns, n_shared)

@@ -51,7 +51,8 @@ def heavy_hitters(plays: DataFrame, share: float) -> DataFrame:
         F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"), F.sum("total").alias("total")
     )
     leaders = merged.selectExpr("kind", "total", f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)}))")
-    return leaders.where(F.col("count") >= 0.75 * share * F.col("total")).selectExpr("kind", "item as key_id", "count as plays")
+    heavy = leaders.where(F.col("count") >= 0.75 * share * F.col("total"))
+    return heavy.selectExpr("kind", "item as key_id", "count as plays")
 
 
 def size_quantiles(counts: DataFrame, permilles: Sequence[int]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelkin.functions.hashing import SEED, shard_of
-from reelkin.limits import Limits
+from reelkin.limits import Limits, are_small
 from reelkin.sources.scratch import materialize, row_count
 
 # The bound on the broadcast list of hot keys. A key beyond it has under 1/100,000 of the rows.
@@ -37,6 +37,8 @@ def spread_join(
     keys = [on] if isinstance(on, str) else list(on)
     limits = Limits.of(facts)
     if lookup_rows is None:
+        if are_small(facts, lookup):
+            return facts.join(lookup, keys, how)
         lookup = materialize(lookup)
         lookup_rows = row_count(lookup)
     if lookup_rows <= limits.broadcast_rows:

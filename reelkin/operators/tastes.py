@@ -17,15 +17,18 @@ from reelkin.operators.tfidf import hashed_tf, unit_length
 from reelkin.sources.scratch import materialize, row_count, spill
 
 # Each update of the topics reads a fresh sample of about this many histories.
-TOPIC_BATCH_USERS = 2_000
+TOPIC_BATCH_USERS = 4_000
 MIN_TOPIC_BATCH_SHARE = 0.05
+# The prior weight of each topic in a mix. It is small because most users have one or two tastes.
+MIX_PRIOR = 0.05
 
 
 def _ml_vectors(cells: DataFrame, value: str, num_buckets: int) -> DataFrame:
     lists = gather_cells(cells, ["user_id"], buckets="bucket", values=value)
     folder = spill(lists.select("user_id", sparse_vector(num_buckets, "buckets", "values").alias("features")))
     # Spark cannot cast a struct to an ML vector, but it reads a stored one as such.
-    return cells.sparkSession.read.schema(StructType().add("user_id", "long").add("features", VectorUDT())).parquet(folder)
+    schema = StructType().add("user_id", "long").add("features", VectorUDT())
+    return cells.sparkSession.read.schema(schema).parquet(folder)
 
 
 def segment_users(profiles: DataFrame, segments: int, num_buckets: int = NUM_BUCKETS, seed: int = SEED) -> DataFrame:
@@ -53,7 +56,7 @@ def segment_affinities(profiles: DataFrame, members: DataFrame, centres: DataFra
 
 
 def topic_mixes(
-    cells: DataFrame, topics: int, updates: int = 20, num_buckets: int = NUM_BUCKETS, seed: int = SEED
+    cells: DataFrame, topics: int, updates: int = 10, num_buckets: int = NUM_BUCKETS, seed: int = SEED
 ) -> DataFrame:
     """``(user_id, mix)``: each user's shares of the topics, by online latent Dirichlet allocation.
 
@@ -64,7 +67,16 @@ def topic_mixes(
     if not row_count(histories):
         return histories.select("user_id", F.array().cast("array<double>").alias("mix"))
     share = min(1.0, max(MIN_TOPIC_BATCH_SHARE, TOPIC_BATCH_USERS / row_count(histories)))
-    learner = LDA(k=topics, maxIter=updates, subsamplingRate=share, learningOffset=1.0, seed=seed)
+    learner = LDA(
+        k=topics,
+        maxIter=updates,
+        subsamplingRate=share,
+        docConcentration=[MIX_PRIOR],
+        optimizeDocConcentration=False,
+        # With so few and so large updates, the first may replace the random start outright.
+        learningOffset=0.01,
+        seed=seed,
+    )
     if len(histories.inputFiles()) < parallelism(histories):
         histories = histories.repartition(parallelism(histories), "user_id")
     mixes = learner.fit(histories).transform(histories)

@@ -17,7 +17,7 @@ LEFT, RIGHT, DISCOUNT = 0, 1, 2
 CANCELLED = 1e-12
 SMALLEST_POSITIVE = 5e-324
 
-STRIP_SIZE = 1 << 17  # sums and terms worked on at a time, to stay within the processor's cache
+STRIP_SIZE = 1 << 18  # sums and terms worked on at a time, to stay within the processor's cache
 MATRIX_SIZE = 1 << 23  # values in the dense matrix of the fullest keys
 SPARSE_COST = 24  # handling one term by its index costs about as much as scanning this many values
 
@@ -116,7 +116,7 @@ class _Tile:
             sums = grid.ravel()
             np.add.at(sums, places, terms)
             _subtract(sums, discounted, self.discounts[owed])
-            places = np.flatnonzero(grid >= _row_floors(grid, keep))
+            places = np.flatnonzero(grid >= row_floors(grid, keep))
             sums = sums[places]
         else:
             places, owner = np.unique(np.append(discounted, places), return_inverse=True)
@@ -158,14 +158,14 @@ def _subtract(sums: np.ndarray, places: np.ndarray, amounts: np.ndarray) -> None
     sums[places] = np.where(rest > CANCELLED * sums[places], rest, 0.0)
 
 
-def _row_floors(grid: np.ndarray, keep: Keep) -> np.ndarray | float:
-    """For each row, a value that all its wanted sums reach, from the maxima of runs of columns."""
-    if keep.top is None or keep.pairs == "ascending" or 4 * keep.top > grid.shape[1]:
+def row_floors(grid: np.ndarray, keep: Keep) -> np.ndarray | float:
+    """For each row, a value that all its wanted sums reach, from the maxima of groups of columns."""
+    if keep.top is None or keep.pairs == "ascending" or keep.top >= grid.shape[1]:
         return keep.at_least
-    runs = np.arange(0, grid.shape[1], grid.shape[1] // (4 * keep.top))
-    maxima = np.sort(np.maximum.reduceat(grid, runs, axis=1))
+    groups = min(grid.shape[1], 16 * keep.top)
+    maxima = grid[:, grid.shape[1] % groups :].reshape(len(grid), -1, groups).max(axis=1)
     # One place further down, as one of the maxima may be the vector's product with itself.
-    return np.maximum(keep.at_least, maxima[:, [-keep.top - 1]] - 10.0**-DECIMALS)
+    return np.maximum(keep.at_least, np.sort(maxima)[:, [-keep.top - 1]] - 10.0**-DECIMALS)
 
 
 def kept_pairs(a: np.ndarray, b: np.ndarray, dots: np.ndarray, keep: Keep) -> pa.RecordBatch:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelkin.operators import items
 from reelkin.operators.graph import dense_core
 from reelkin.operators.matrix import play_counts
-from reelkin.plans.features import feed_counts
+from reelkin.plans.inputs import feed_counts
 from reelkin.sources.tables import feed_plays
 
 CORE_MIN_CELLS = 5

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelkin.operators import approximate, sketches
 from reelkin.operators.scoring import Recommender
 from reelkin.operators.tfidf import stored_profile_rows
-from reelkin.plans.features import feed_counts, feed_profiles
+from reelkin.plans.inputs import feed_counts, feed_profiles
 from reelkin.sources.model_store import saved_features
 from reelkin.sources.tables import feed_plays
 from reelkin.sources.versions import replace_table
@@ -32,7 +32,8 @@ def approx_recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_idf(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store small daily sketches of each bucket's users, and estimate the idf from those alone."""
-    return sketches.idf_from_sketches(replace_table(sketches.daily_user_sketches(feed_plays(spark, data_dir)), location))
+    stored = replace_table(sketches.daily_user_sketches(feed_plays(spark, data_dir)), location)
+    return sketches.idf_from_sketches(stored)
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str, share: float = HEAVY_SHARE) -> DataFrame:

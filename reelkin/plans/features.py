@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.hashing import SEED
 from reelkin.operators import matrix, ranking, tfidf
+from reelkin.plans.inputs import single_plays
 from reelkin.sources.model_store import saved_features, saved_watched
 from reelkin.sources.scratch import materialize
 from reelkin.sources.tables import feed_plays, visitor_histories
@@ -13,20 +14,6 @@ from reelkin.sources.versions import replace_table
 SAMPLE_SIZE = 50
 
 
-def feed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live feed as stored play counts ``(user_id, item_id, plays)``."""
-    return materialize(matrix.play_counts(feed_plays(spark, data_dir)))
-
-
-def feed_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored unit-length TF-IDF profiles of the live feed's users."""
-    return tfidf.fit_profiles(_single_plays(spark, data_dir))
-
-
-def _single_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed_plays(spark, data_dir).withColumn("plays", F.lit(1))
-
-
 def user_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect each user's plays into one ascending list: the document that their features describe."""
     return matrix.user_histories(matrix.play_counts(feed_plays(spark, data_dir)))
@@ -54,7 +41,7 @@ def sample_users(spark: SparkSession, data_dir: str, size: int = SAMPLE_SIZE, se
 
 def hashed_tf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each user's plays in each hash bucket: the term frequencies before any weighting."""
-    return tfidf.hashed_tf(_single_plays(spark, data_dir))
+    return tfidf.hashed_tf(single_plays(spark, data_dir))
 
 
 def fit_idf(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -64,7 +51,7 @@ def fit_idf(spark: SparkSession, data_dir: str, location: str | None = None) ->
 
 def tfidf_vectors(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store each user's counts and weights as the model's sparse vectors, and return them as plain lists."""
-    stored = replace_table(tfidf.feature_vectors(tfidf.fit_weights(_single_plays(spark, data_dir))), location)
+    stored = replace_table(tfidf.feature_vectors(tfidf.fit_weights(single_plays(spark, data_dir))), location)
     return stored.select(
         "user_id",
         F.col("features.indices").alias("buckets"),

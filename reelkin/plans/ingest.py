@@ -5,8 +5,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelkin.plans.inputs import archive_folder, log_folder
 from reelkin.sources import archives, text_log
-from reelkin.sources.restore import restore_archive_files, restore_log_files
 from reelkin.sources.scratch import materialize, scratch_folder
 from reelkin.sources.tables import feed_plays, is_play, read_input
 from reelkin.sources.versions import replace_tables
@@ -29,8 +29,7 @@ def convert(spark: SparkSession, archive_path: str, log_location: str, *, strict
 
 def convert_archives(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Convert the archived dumps into the text log that training reads, tracing each play to its array."""
-    folder = restore_archive_files(read_input(spark, data_dir, "watch_archives"))
-    return convert(spark, folder, location or scratch_folder(spark, "log"))
+    return convert(spark, archive_folder(spark, data_dir), location or scratch_folder(spark, "log"))
 
 
 def inspect_archives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +44,7 @@ def parse_watch_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the log from text files as training does, and return the plays that it would learn from."""
-    return text_log.scan_interactions(spark, restore_log_files(read_input(spark, data_dir, "watch_lines")))
+    return text_log.scan_interactions(spark, log_folder(spark, data_dir))
 
 
 def validate_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +71,8 @@ def combine_watch_sources(spark: SparkSession, data_dir: str, location: str | No
     sources = {"from_feed": feed, "from_lines": lines, "from_archives": decoded}
 
     tagged = (
-        rows.where(is_play()).select("user_id", "item_id", F.lit(name).alias("source")) for name, rows in sources.items()
+        rows.where(is_play()).select("user_id", "item_id", F.lit(name).alias("source"))
+        for name, rows in sources.items()
     )
     counts = [F.count_if(F.col("source") == name).alias(name) for name in sources]
     stored = replace_tables(

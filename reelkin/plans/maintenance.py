@@ -90,11 +90,13 @@ def fold_in_plays(
         return tfidf.feature_vectors(idf.weigh(tf), num_buckets)
 
     def copied() -> dict[str, DataFrame]:
-        return {"features": vectors(tfidf.count_entries(features)), "histories": features.select("user_id", "movie_ids")}
+        histories = features.select("user_id", "movie_ids")
+        return {"features": vectors(tfidf.count_entries(features)), "histories": histories}
 
     def changed() -> dict[str, DataFrame]:
         counts = materialize(matrix.play_counts(plays))
-        old = ledger.read("features", lambda rows: rows.join(counts.select("user_id").distinct(), "user_id", "left_semi"))
+        active = counts.select("user_id").distinct()
+        old = ledger.read("features", lambda rows: rows.join(active, "user_id", "left_semi"))
         cells = tfidf.count_entries(old).union(tfidf.hashed_tf(counts, num_buckets))
         return {
             "features": vectors(cells.groupBy("user_id", "bucket").agg(F.sum("tf").alias("tf"))),

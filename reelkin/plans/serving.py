@@ -10,8 +10,9 @@ from reelkin.operators.ranking import best_first, rank_all, sample_users
 from reelkin.operators.scoring import Recommender
 from reelkin.operators.similarity import cells_with_neighbors, neighbors_of
 from reelkin.operators.tfidf import FrozenIdf, hashed_tf, unit_length
-from reelkin.plans.ingest import convert_archives
-from reelkin.plans.training import train, train_on_lines
+from reelkin.plans.ingest import convert
+from reelkin.plans.inputs import archive_folder, log_folder, model_in_service
+from reelkin.plans.training import train
 from reelkin.settings import Settings
 from reelkin.sources.model_store import load_model, saved_model
 from reelkin.sources.scratch import scratch_folder
@@ -21,18 +22,14 @@ from reelkin.sources.versions import replace_table
 REASONS_PER_ITEM = 3
 
 
-def model_in_service(spark: SparkSession, data_dir: str) -> Recommender:
-    """A data folder's stored model, checked and ready for scoring."""
-    stored = saved_model(spark, data_dir)
-    return Recommender.from_tables(stored.watched, stored.features)
-
-
 def draw_user(model: Recommender, seed: int = SEED) -> DataFrame:
     """One ``user_id`` drawn repeatably from the model's users who have a neighbour."""
     return sample_users(cells_with_neighbors(model.profiles), 1, seed).select("user_id")
 
 
-def infer(spark: SparkSession, settings: Settings, users: DataFrame | None = None, *, everyone: bool = False) -> DataFrame:
+def infer(
+    spark: SparkSession, settings: Settings, users: DataFrame | None = None, *, everyone: bool = False
+) -> DataFrame:
     """Recommend from the model that `train` stored under these settings, and from nothing else.
 
     The targets are the distinct `users`, or `everyone`, or else one randomly drawn user.
@@ -61,7 +58,9 @@ def recommend_requested_users(spark: SparkSession, data_dir: str, location: str
 
 def train_then_recommend(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Run the deployed chain: train on the text log, then answer all requests from the stored model."""
-    return infer(spark, train_on_lines(spark, data_dir, location), requesting_users(spark, data_dir))
+    settings = Settings(model_location=location or scratch_folder(spark, "model"))
+    train(spark, settings, log_folder(spark, data_dir))
+    return infer(spark, settings, requesting_users(spark, data_dir))
 
 
 def archives_to_recommendations(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -72,7 +71,7 @@ def archives_to_recommendations(spark: SparkSession, data_dir: str, location: st
     """
     location = location or scratch_folder(spark, "chain")
     settings = Settings(log_path=f"{location}/log", model_location=f"{location}/model")
-    convert_archives(spark, data_dir, settings.log_path)
+    convert(spark, archive_folder(spark, data_dir), settings.log_path)
     train(spark, settings)
     return infer(spark, settings, requesting_users(spark, data_dir))
 

@@ -6,73 +6,70 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelkin.concurrency import together
 from reelkin.functions.hashing import NUM_BUCKETS
 from reelkin.functions.times import utc_midnight
 from reelkin.operators.diagnostics import model_contents
-from reelkin.operators.matrix import PAGE_PLAYS, history_pages, play_counts, watched_entries
+from reelkin.operators.matrix import history_pages, play_counts, watched_entries
 from reelkin.operators.tfidf import feature_vectors, fit_weights, user_norms, weight_entries
+from reelkin.plans.inputs import log_folder
 from reelkin.settings import Settings
 from reelkin.sources import model_store, text_log
-from reelkin.sources.restore import restore_log_files
 from reelkin.sources.scratch import materialize, scratch_folder, scratch_scope
-from reelkin.sources.tables import feed_plays, read_input
-from reelkin.sources.versions import new_version
+from reelkin.sources.tables import feed_plays
+from reelkin.sources.versions import Version, new_version
 
 log = logging.getLogger(__name__)
 
 FIRST_RETRAINING_DAY = date(2025, 2, 15)
 
 
-def store_model(
-    plays: DataFrame,
-    location: str,
-    num_buckets: int = NUM_BUCKETS,
-    rejects: DataFrame | None = None,
-    page_plays: int = PAGE_PLAYS,
-) -> None:
+def _write_model(version: Version, plays: DataFrame, num_buckets: int) -> None:
+    spark = plays.sparkSession
+    model_store.save_watched(version, watched_entries(plays))
+    # Features come from the stored entries, so the tables agree even if the input is still growing.
+    counts = materialize(play_counts(model_store.load_watched(spark, version.path("watched"))))
+    weights, pages = together(
+        spark, lambda: fit_weights(counts, num_buckets), lambda: materialize(history_pages(counts))
+    )
+    model_store.save_features(version, feature_vectors(weights, num_buckets), pages, num_buckets)
+
+
+def store_model(plays: DataFrame, location: str, num_buckets: int = NUM_BUCKETS) -> None:
     """Train on one row ``(user_id, item_id)`` for each play and replace the model at `location`.
 
     The old model stays in service until every table of the new one is written, so a stopped run
     changes nothing and can simply be repeated.
     """
-    spark = plays.sparkSession
-    with new_version(spark, location) as version, scratch_scope(spark):
-        model_store.save_watched(version, watched_entries(plays))
-        # Features come from the stored entries, so the tables agree even if the input is still growing.
-        counts = materialize(play_counts(model_store.load_watched(spark, version.path("watched"))))
-        vectors = feature_vectors(fit_weights(counts, num_buckets), num_buckets)
-        model_store.save_features(version, vectors, materialize(history_pages(counts, page_plays)), num_buckets)
-        if rejects is not None:
-            version.write("rejects", rejects)
-    log.info("stored model %s at %s", version.name, location)
+    with new_version(plays.sparkSession, location) as version, scratch_scope(plays.sparkSession):
+        _write_model(version, plays, num_buckets)
 
 
 def train(spark: SparkSession, settings: Settings, log_path: str | None = None) -> None:
-    """Train on the text log at `log_path`, or else at the one in the settings, and store the model.
+    """Like `store_model`, for the text log at `log_path` or else the one in the settings.
 
     Bad lines are kept with their file and line number in the model's table ``rejects``.
 
     Raises:
-        BadInputError: in strict mode, naming the first bad line.
+        BadInputError: if there is no such log, or in strict mode for its first bad line.
     """
     log_path = log_path or settings.required("log_path")
-    location = settings.required("model_location")
-    with scratch_scope(spark):
-        rejects = text_log.scan_bad_lines(spark, log_path, strict=settings.strict)
-        store_model(text_log.scan_interactions(spark, log_path), location, settings.num_buckets, rejects)
-
-
-def train_on_lines(spark: SparkSession, data_dir: str, location: str | None) -> Settings:
-    """Train on a data folder's text log, and return the settings under which the model is found."""
-    log_path = restore_log_files(read_input(spark, data_dir, "watch_lines"))
-    settings = Settings(log_path=log_path, model_location=location or scratch_folder(spark, "model"))
-    train(spark, settings)
-    return settings
+    plays = text_log.scan_interactions(spark, log_path)
+    with new_version(spark, settings.required("model_location")) as version, scratch_scope(spark):
+        if settings.strict:
+            text_log.require_good_lines(spark, log_path)
+        together(
+            spark,
+            lambda: _write_model(version, plays, settings.num_buckets),
+            lambda: version.write(rejects=text_log.scan_bad_lines(spark, log_path)),
+        )
+    log.info("trained on %s and stored model %s at %s", log_path, version.name, version.location)
 
 
 def train_model(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Train on the raw text log, store the model and return its counts and weights as read back."""
-    settings = train_on_lines(spark, data_dir, location)
+    settings = Settings(model_location=location or scratch_folder(spark, "model"))
+    train(spark, settings, log_folder(spark, data_dir))
     return weight_entries(model_store.load_model(spark, settings.model_location).features)
 
 

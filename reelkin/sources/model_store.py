@@ -20,7 +20,12 @@ from reelkin.sources.files import SharedPath
 from reelkin.sources.tables import table_path
 from reelkin.sources.versions import Version, current_version, new_version
 
-FEATURE_TYPES = {"user_id": "bigint", "movie_ids": "array<bigint>", "raw_features": VECTOR_TYPE, "features": VECTOR_TYPE}
+FEATURE_TYPES = {
+    "user_id": "bigint",
+    "movie_ids": "array<bigint>",
+    "raw_features": VECTOR_TYPE,
+    "features": VECTOR_TYPE,
+}
 
 
 @dataclass(frozen=True)
@@ -40,7 +45,7 @@ class StoredModel:
 
 def save_watched(version: Version, entries: DataFrame) -> None:
     """Add the watched matrix ``(user_id, item_id, value)`` to a model version that is being written."""
-    version.write("watched", entries.select("user_id", "item_id", "value").toDF("i", "j", "value"))
+    version.write(watched=entries.select("user_id", "item_id", "value").toDF("i", "j", "value"))
     _record(entries.sparkSession, version, "watched")
 
 
@@ -49,8 +54,10 @@ def save_features(version: Version, vectors: DataFrame, pages: DataFrame, num_bu
     first_pages = pages.where("page = 0").select("user_id", "item_ids")
     movie_ids = F.coalesce("item_ids", F.array().cast("array<bigint>")).alias("movie_ids")
     features = vectors.join(first_pages, "user_id", "left")
-    version.write("features", features.select("user_id", movie_ids, "raw_features", "features"))
-    version.write("long_histories", pages.where("page > 0").select("user_id", movie_ids))
+    version.write(
+        features=features.select("user_id", movie_ids, "raw_features", "features"),
+        long_histories=pages.where("page > 0").select("user_id", movie_ids),
+    )
     version.details["num_buckets"] = num_buckets
     _record(vectors.sparkSession, version, "features")
 

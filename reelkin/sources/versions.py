@@ -12,10 +12,12 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelkin.concurrency import together
 from reelkin.errors import StorageError
 from reelkin.sources.files import SharedPath
 from reelkin.sources.scratch import scratch_folder
@@ -44,10 +46,11 @@ class Version:
         """Where this version keeps the table or files called `part`."""
         return f"{self.location}/{self.name}/{part}"
 
-    def write(self, name: str, table: DataFrame) -> None:
-        """Add a Parquet table to a version that is being written."""
-        table.write.parquet(self.path(name))
-        self.schemas[name] = table.schema.toNullable().toDDL()
+    def write(self, **tables: DataFrame) -> None:
+        """Add Parquet tables to a version that is being written."""
+        spark = next(iter(tables.values())).sparkSession
+        together(spark, *(partial(table.write.parquet, self.path(name)) for name, table in tables.items()))
+        self.schemas.update({name: table.schema.toNullable().toDDL() for name, table in tables.items()})
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         """A table added by `write`."""
@@ -116,8 +119,7 @@ def replace_tables(location: str | None, **tables: DataFrame) -> Version:
     """Replace what `location` holds with these Parquet tables. Without a location, use a scratch one."""
     spark = next(iter(tables.values())).sparkSession
     with new_version(spark, location or scratch_folder(spark, "result")) as version:
-        for name, table in tables.items():
-            version.write(name, table)
+        version.write(**tables)
     return version
 
 

@@ -14,31 +14,33 @@ from reelkin.sources.tables import is_play
 from reelkin.streaming.arrivals import replay
 from reelkin.streaming.runner import follow
 
-TRENDING_TABLES = {
-    "lists": Replaced("watch_date date, items array<struct<item_id:bigint,viewers:bigint,rank:bigint>>", ("watch_date",))
-}
+ITEMS = "items array<struct<item_id:bigint,viewers:bigint,rank:bigint>>"
+TRENDING_TABLES = {"lists": Replaced(f"watch_date date, {ITEMS}", ("watch_date",))}
 COWATCH_TABLES = {
     "cells": Appended("user_id bigint, item_id bigint"),
     "pairs": Replaced("item_a bigint, item_b bigint, n_common bigint", ("item_a", "item_b")),
 }
 
 
-def follow_trending(watches: DataFrame, location: str, k: int = LIST_LENGTH, interval: str | None = None) -> StreamingQuery:
+def follow_trending(
+    watches: DataFrame, location: str, k: int = LIST_LENGTH, interval: str | None = None
+) -> StreamingQuery:
     """Keep each UTC day's `k` items with the most viewers at `location`, however late plays arrive.
 
     Spark's state holds the counts and reports those that changed. Counts only grow, so a day's new
     list is the best of its old list and those changes.
     """
     ledger = Ledger(watches.sparkSession, location, TRENDING_TABLES)
-    viewings = watches.select(utc_date("watched_at").alias("watch_date"), "item_id", "user_id").dropna().dropDuplicates()
-    counts = viewings.groupBy("watch_date", "item_id").agg(F.count("*").alias("viewers"))
+    viewings = watches.select(utc_date("watched_at").alias("watch_date"), "item_id", "user_id").dropna()
+    counts = viewings.dropDuplicates().groupBy("watch_date", "item_id").agg(F.count("*").alias("viewers"))
 
     def changes(grown: DataFrame) -> dict[str, DataFrame]:
         listed = current_trending(ledger.spark, location).drop("rank")
         revised = listed.join(grown.select("watch_date").distinct(), "watch_date").union(grown)
         latest = revised.groupBy("watch_date", "item_id").agg(F.max("viewers").alias("viewers"))
         top = top_per_group(latest, ["watch_date"], [F.desc("viewers"), F.col("item_id")], k)
-        return {"lists": top.groupBy("watch_date").agg(F.collect_list(F.struct("item_id", "viewers", "rank")).alias("items"))}
+        items = F.collect_list(F.struct("item_id", "viewers", "rank")).alias("items")
+        return {"lists": top.groupBy("watch_date").agg(items)}
 
     return follow(counts, ledger, changes, interval, output_mode="update")
 
