@@ -20,7 +20,9 @@ from reelkin.sources.scratch import materialize, row_count, spill
 TOPIC_BATCH_USERS = 4_000
 MIN_TOPIC_BATCH_SHARE = 0.05
 # The prior weight of each topic in a mix. It is small because most users have one or two tastes.
-MIX_PRIOR = 0.05
+MIX_PRIOR = 0.1
+# The plays that a topic's prior is worth over all buckets. Spark's default would drown a small log.
+TOPIC_PRIOR_PLAYS = 20
 
 
 def _ml_vectors(cells: DataFrame, value: str, num_buckets: int) -> DataFrame:
@@ -72,6 +74,7 @@ def topic_mixes(
         maxIter=updates,
         subsamplingRate=share,
         docConcentration=[MIX_PRIOR],
+        topicConcentration=TOPIC_PRIOR_PLAYS / num_buckets,
         optimizeDocConcentration=False,
         # With so few and so large updates, the first may replace the random start outright.
         learningOffset=0.01,

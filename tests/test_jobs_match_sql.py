@@ -1,30 +1,46 @@
 """Every job whose result SQL can state is compared with that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from reelkin.jobs import JOBS
+from reelkin.sources.scratch import scratch_scope
 from tests.support import assert_same, query, statement
 
 STATED = [name for name in JOBS if statement(name)]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_generated_tables(spark, data_root, name):
-    data_dir = str(data_root / "sf0.01")
-    assert_same(JOBS[name](spark, data_dir), query(data_dir, statement(name)))
+@pytest.fixture(scope="module")
+def folders(data_root, odd_dir, empty_dir) -> dict[str, str]:
+    return {"generated": str(data_root / "sf0.01"), "odd": odd_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def results(request, session, folders):
+    """The future result of each selected test's job. Such small jobs leave cores idle, so they overlap."""
+
+    def run(name: str, tables: str):
+        with scratch_scope(session):
+            return JOBS[name](session, folders[tables]).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["generated", "odd", "empty"])
 @pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows(spark, odd_dir, name):
-    assert_same(JOBS[name](spark, odd_dir), query(odd_dir, statement(name)))
+def test_job_matches_its_statement(results, folders, name, tables):
+    assert_same(results[name, tables].result(), query(folders[tables], statement(name)))
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    if name in STATED:
-        assert_same(result, query(empty_dir, statement(name)))
-    elif name == "approx_similarity_shares":
-        assert [row.share for row in result.collect()] == [0.0] * 6
+@pytest.mark.parametrize("tables", ["odd", "empty"])
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in STATED])
+def test_other_jobs_give_rows_only_if_there_is_input(results, name, tables):
+    result = results[name, tables].result()
+    if name == "approx_similarity_shares":
+        assert [share > 0 for share in result["share"].to_pylist()] == [tables == "odd"] * 6
     else:
-        assert result.collect() == []
+        assert (len(result) > 0) == (tables == "odd")
