@@ -21,17 +21,15 @@ class Limits:
         prune_terms: products with fewer multiplications than this are not worth pruning.
         prune_depth: how many of each key's largest weights the first pruning pass reads.
         lookup_terms: the cost of looking up one cell by a join, counted in multiplications.
-        few_targets: up to this many targets are scored through their own neighbour lists.
     """
 
     small_bytes: int = 8_000_000
     broadcast_rows: int = 2_000_000
     task_rows: int = 1_000_000
     task_terms: int = 200_000_000
-    prune_terms: int = 5_000_000_000
+    prune_terms: int = 50_000_000_000
     prune_depth: int = 128
     lookup_terms: int = 200
-    few_targets: int = 2_000
 
     @classmethod
     def of(cls, table: DataFrame) -> "Limits":

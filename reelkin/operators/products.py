@@ -31,7 +31,7 @@ MIN_TASK_BYTES = 50_000
 PAIRS = "a bigint, b bigint, dot double"
 
 
-def as_vectors(cells: DataFrame, by: str, key: str, weight: str | Column) -> DataFrame:
+def as_vectors(cells: DataFrame, by: str, key: str | Column, weight: str | Column) -> DataFrame:
     """Read a table of distinct cells as one sparse vector for each value of `by`."""
     named = cells.select(by, key, weight).toDF("id", "key", "weight")
     return named.selectExpr("bigint(id) as id", "bigint(key) as key", "double(weight) as weight")

@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 
 from reelkin.concurrency import together
 from reelkin.functions.hashing import NUM_BUCKETS
-from reelkin.limits import Limits
 from reelkin.operators.matrix import play_counts, watched_counts
-from reelkin.operators.products import Keep, as_vectors, dot_products, dots_of_pairs, transposed
+from reelkin.operators.paths import path_factors
+from reelkin.operators.products import Keep, as_vectors, dot_products, dots_of_pairs
 from reelkin.operators.pruning import best_dots
 from reelkin.operators.ranking import LIST_LENGTH, best_first, first_rows, top_per_group
 from reelkin.operators.similarity import nearest_neighbors, neighbors_of, user_vectors
 from reelkin.operators.skew import spread_join
 from reelkin.operators.tfidf import fit_profiles, stored_profiles
-from reelkin.sources.scratch import materialize, row_count
+from reelkin.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -49,25 +49,10 @@ class Recommender:
 
 
 def top_items(
-    targets: DataFrame, n_targets: float, users: DataFrame, audiences: DataFrame, k: int, discounts: DataFrame | None
+    targets: DataFrame, users: DataFrame, audiences: DataFrame, k: int, discounts: DataFrame | None
 ) -> DataFrame:
-    """``(a, b, dot, rank)``: the `k` best items of each target in ``targets · usersᵀ · audiencesᵀ``.
-
-    The order of the two products decides the cost. A few targets are compared with all users first.
-    For many, that would be quadratic in the users, so the users are summed out first, into a table
-    of how strongly each key of a profile points to each item. No pair of users is then ever formed.
-    """
-    if n_targets <= Limits.of(targets).few_targets:
-        matches = materialize(dot_products(targets, users))
-        return dot_products(as_vectors(matches, "a", "b", "dot"), audiences, Keep(top=k), discounts)
-    return best_dots(targets, item_affinities(users, audiences, targets), Keep(top=k), discounts)
-
-
-def item_affinities(users: DataFrame, audiences: DataFrame, targets: DataFrame | None = None) -> DataFrame:
-    """Each item as the play-weighted sum of its viewers' vectors, on the keys that `targets` use."""
-    if targets is not None and targets is not users:
-        users = spread_join(users, targets.select("key").distinct(), "key", "left_semi")
-    return as_vectors(materialize(dot_products(transposed(users), audiences)), "b", "a", "dot")
+    """``(a, b, dot, rank)``: the `k` best items of each target in ``targets · usersᵀ · audiencesᵀ``."""
+    return best_dots(*path_factors(targets, users, audiences), Keep(top=k), discounts)
 
 
 def own_plays(counts: DataFrame, users: DataFrame | None = None, rule_out: bool = False) -> DataFrame:
@@ -86,12 +71,10 @@ def recommend(
     listed unless `unseen` is set. Unknown users and users without neighbours get no rows.
     """
     everyone = user_vectors(model.profiles)
-    targets, n_targets = everyone, math.inf
-    if users is not None:
-        users = materialize(users)
-        targets, n_targets = user_vectors(model.profiles, users), row_count(users)
+    users = None if users is None else materialize(users)
+    targets = everyone if users is None else user_vectors(model.profiles, users)
     # Everyone matches themselves with similarity 1, so their plays are simply taken off again.
-    lists = top_items(targets, n_targets, everyone, model.audiences(), k, own_plays(model.counts, users, unseen))
+    lists = top_items(targets, everyone, model.audiences(), k, own_plays(model.counts, users, unseen))
     return lists.toDF("user_id", "item_id", "score", "rank")
 
 
@@ -109,8 +92,7 @@ def recommend_for_profiles(
         own_match = dots_of_pairs(accounts.select(by, "user_id").toDF("a", "b"), targets, everyone)
         own = spread_join(model.counts, own_match.withColumnRenamed("b", "user_id"), "user_id")
         discounts = own.selectExpr("a", "item_id as b", "dot * plays as amount")
-    n_targets = row_count(targets.select("id").distinct() if accounts is None else accounts)
-    return top_items(targets, n_targets, everyone, model.audiences(), k, discounts).toDF(by, "item_id", "score", "rank")
+    return top_items(targets, everyone, model.audiences(), k, discounts).toDF(by, "item_id", "score", "rank")
 
 
 def score_items(
@@ -162,5 +144,5 @@ def likely_audience(model: Recommender, k: int = LIST_LENGTH) -> DataFrame:
     """``(item_id, user_id, score, rank)``: for each item, the `k` best-scoring users yet to play it."""
     everyone = user_vectors(model.profiles)
     viewers = own_plays(model.counts, rule_out=True).selectExpr("b as a", "a as b", "amount")
-    scores = best_dots(item_affinities(everyone, model.audiences()), everyone, Keep(top=k), viewers)
-    return scores.toDF("item_id", "user_id", "score", "rank")
+    users, items = path_factors(everyone, everyone, model.audiences())
+    return best_dots(items, users, Keep(top=k), viewers).toDF("item_id", "user_id", "score", "rank")

@@ -101,5 +101,5 @@ def test_scaling_a_stored_vector_does_not_change_its_profile(spark, odd_dir):
     ],
 )
 def test_the_strategies_for_large_inputs_give_the_same_result(spark, limits, odd_dir, name):
-    limits(small_bytes=0, broadcast_rows=0, task_rows=48, few_targets=0, prune_terms=0, prune_depth=2, lookup_terms=0)
+    limits(small_bytes=0, broadcast_rows=0, task_rows=48, prune_terms=0, prune_depth=2, lookup_terms=0)
     assert_same(JOBS[name](spark, odd_dir), query(odd_dir, statement(name)))
