@@ -24,7 +24,7 @@ class Limits:
     """
 
     small_bytes: int = 8_000_000
-    broadcast_rows: int = 2_000_000
+    broadcast_rows: int = 1_000_000
     task_rows: int = 1_000_000
     task_terms: int = 200_000_000
     prune_terms: int = 50_000_000_000

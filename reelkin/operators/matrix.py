@@ -1,10 +1,13 @@
 """The watched matrix, users by items, as a table of cells and as lists."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.hashing import shard_of
 from reelkin.limits import Limits
+from reelkin.operators.ranking import rank_all
 from reelkin.operators.skew import spread_join
 from reelkin.sources.scratch import materialize
 
@@ -102,7 +105,22 @@ def _spelled_out() -> Column:
     return F.flatten(F.transform(runs, lambda run: F.array_repeat(run["item_id"], run["plays"].cast("int"))))
 
 
-def gather_cells(cells: DataFrame, by: list[str], **lists: str) -> DataFrame:
+def gather_cells(cells: DataFrame, by: Sequence[str], **lists: str) -> DataFrame:
     """One row for each group, with the named columns as parallel lists in the order of the first."""
     gathered = cells.groupBy(*by).agg(F.sort_array(F.collect_list(F.struct(*lists.values()))).alias("cells"))
     return gathered.select(*by, *(F.col("cells")[column].alias(name) for name, column in lists.items()))
+
+
+def transpose(cells: DataFrame, by: Sequence[str] = ("bucket",)) -> DataFrame:
+    """``(bucket, n_users, user_ids, weights)`` from ``(user_id, bucket, weight)``, users ascending.
+
+    A row is as long as its bucket is popular, so prefer `transpose_in_pages` where one may outgrow a row.
+    """
+    index = gather_cells(cells, by, user_ids="user_id", weights="weight")
+    return index.select(*by, F.size("user_ids").cast("long").alias("n_users"), "user_ids", "weights")
+
+
+def transpose_in_pages(cells: DataFrame, page_users: int) -> DataFrame:
+    """Like `transpose`, with each list cut into consecutive rows of `page_users`, numbered by ``page``."""
+    numbered = rank_all(cells, ["bucket"], [F.col("user_id")])
+    return transpose(numbered.withColumn("page", F.expr(f"(rank - 1) div {page_users}")), ["bucket", "page"])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.hashing import SEED, draw_order
 from reelkin.functions.scores import DECIMALS, comparable
-from reelkin.limits import Limits, are_small
+from reelkin.limits import Limits, are_small, parallelism
 from reelkin.operators.skew import spread_join
 from reelkin.sources.scratch import materialize, row_count
 
@@ -45,7 +45,7 @@ def rank_all(rows: DataFrame, group: Sequence[str], order: Sequence[Column]) ->
     if group and (are_small(rows) or _largest_group(rows, group) <= task_rows):
         return rows.withColumn("rank", _row_number(group, order))
 
-    ranges = max(1, math.ceil(row_count(rows) / task_rows))
+    ranges = max(parallelism(rows), math.ceil(row_count(rows) / task_rows))
     # Range bounds are sampled, so the assignment is stored before anything is counted on it.
     ranged = materialize(
         rows.repartitionByRange(ranges, *group, *order).withColumn("_range", F.spark_partition_id())

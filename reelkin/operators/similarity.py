@@ -85,3 +85,18 @@ def with_shared_items(pairs: DataFrame, counts: DataFrame, first: str, second: s
     shared = dots_of_pairs(oriented.select("a", "b").distinct(), histories, histories)
     n_shared = F.zeroifnull("dot").cast("long").alias("n_shared_items")
     return oriented.join(shared, ["a", "b"], "left").select(*pairs.columns, n_shared)
+
+
+def overlapping_histories(counts: DataFrame, min_jaccard: float, min_items: int) -> DataFrame:
+    """``(user_a, user_b, n_shared_items, jaccard)`` for users with `min_items` who played mostly the same.
+
+    The cosine of two sets is never below their Jaccard index, so a cosine search misses no pair.
+    """
+    sizes = materialize(counts.groupBy("user_id").count().where(F.col("count") >= min_items))
+    sets = materialize(as_vectors(spread_join(counts, sizes, "user_id"), "user_id", "item_id", 1 / F.sqrt("count")))
+    pairs = materialize(best_dots(sets, sets, Keep(at_least=smallest_reaching(min_jaccard), pairs="ascending")))
+    for user in ("a", "b"):
+        pairs = spread_join(pairs, sizes.toDF(user, f"n_{user}"), user, lookup_rows=row_count(sizes))
+    shared = pairs.withColumn("n", F.expr("bigint(round(dot * sqrt(n_a) * sqrt(n_b)))"))
+    measured = shared.selectExpr("a as user_a", "b as user_b", "n as n_shared_items", "n / (n_a + n_b - n) as jaccard")
+    return measured.where(F.col("jaccard") >= min_jaccard)

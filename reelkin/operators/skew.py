@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelkin.functions.hashing import SEED, shard_of
-from reelkin.limits import Limits, are_small
+from reelkin.limits import Limits, are_small, estimated_bytes
 from reelkin.sources.scratch import materialize, row_count
 
 # The bound on the broadcast list of hot keys. A key beyond it has under 1/100,000 of the rows.
 MAX_HOT_KEYS = 100_000
 # Hot keys are spotted in a sample in which a key that fills one task shows up about this often.
 SAMPLED_ROWS_PER_TASK = 500
+# Against the broadcast limit, a stored row that is wider than this counts as several.
+NARROW_ROW_BYTES = 64
 MAX_PARTITIONS = 200_000
 
 
@@ -40,7 +42,7 @@ def spread_join(
         if are_small(facts, lookup):
             return facts.join(lookup, keys, how)
         lookup = materialize(lookup)
-        lookup_rows = row_count(lookup)
+        lookup_rows = max(row_count(lookup), estimated_bytes(lookup) // NARROW_ROW_BYTES)
     if lookup_rows <= limits.broadcast_rows:
         return facts.join(F.broadcast(lookup), keys, how)
     return salted_join(facts, lookup, hot_keys(facts, keys, limits.task_rows), how)

@@ -6,10 +6,12 @@ from reelkin.operators import approximate, sketches
 from reelkin.operators.scoring import Recommender
 from reelkin.operators.tfidf import stored_profile_rows
 from reelkin.plans.inputs import feed_counts, feed_profiles
+from reelkin.sources.ledger import Appended, Ledger
 from reelkin.sources.model_store import saved_features
+from reelkin.sources.scratch import scratch_folder
 from reelkin.sources.tables import feed_plays
-from reelkin.sources.versions import replace_table
 
+SKETCH_TABLES = {"days": Appended("day date, bucket int, users binary")}
 HEAVY_SHARE = 0.001
 PERMILLES = (100, 250, 500, 750, 900, 990, 999)
 THRESHOLDS_PCT = (0, 1, 5, 10, 20, 30)
@@ -31,9 +33,14 @@ def approx_recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_idf(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Store small daily sketches of each bucket's users, and estimate the idf from those alone."""
-    stored = replace_table(sketches.daily_user_sketches(feed_plays(spark, data_dir)), location)
-    return sketches.idf_from_sketches(stored)
+    """Store small daily sketches of each bucket's users, and estimate the idf from those alone.
+
+    Running this on further data folders with the same location adds their days, and the estimate then
+    covers all of them without any old play being read again.
+    """
+    ledger = Ledger(spark, location or scratch_folder(spark, "sketches"), SKETCH_TABLES)
+    ledger.apply(data_dir, lambda: {"days": sketches.daily_user_sketches(feed_plays(spark, data_dir))})
+    return sketches.idf_from_sketches(ledger.read("days"))
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str, share: float = HEAVY_SHARE) -> DataFrame:

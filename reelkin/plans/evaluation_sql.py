@@ -10,19 +10,24 @@ _DISCOVERIES = f"""(
     EXCEPT SELECT * FROM {_TRAINING})"""
 
 
-def _hits(similar: str) -> str:
-    lists = sql.ranked(sql.unplayed(sql.scores(similar, _TRAINING), _TRAINING))
+def _hits(scores: str) -> str:
+    lists = sql.ranked(sql.unplayed(scores, _TRAINING))
     return f"""(
         SELECT user_id, count(*) AS n_new, count(rank) AS hits, min(rank) AS first_hit
         FROM {_DISCOVERIES} LEFT JOIN {lists} USING (user_id, item_id) GROUP BY ALL)"""
 
 
-EVALUATE_HOLDOUT = f"SELECT * FROM {_hits(sql.neighbors(sql.weights(_TRAINING)))}"
+EVALUATE_HOLDOUT = f"SELECT * FROM {_hits(sql.scores(sql.neighbors(sql.weights(_TRAINING)), _TRAINING))}"
+
+_VIEWERS_AS_SCORES = f"""(
+    SELECT * FROM (SELECT DISTINCT user_id FROM {_TRAINING}),
+                  (SELECT item_id, count(DISTINCT user_id) AS score FROM {_TRAINING} GROUP BY ALL))"""
+EVALUATE_POPULARITY_BASELINE = f"SELECT * FROM {_hits(_VIEWERS_AS_SCORES)}"
 
 TUNE_RECOMMENDER = " UNION ALL ".join(
     f"""
     SELECT {size} AS n_buckets, {k} AS k, count(*) AS n_users, count(first_hit) AS n_hit
-    FROM {_hits(sql.nearest(sql.weights(_TRAINING, size), k=k))}"""
+    FROM {_hits(sql.scores(sql.nearest(sql.weights(_TRAINING, size), k=k), _TRAINING))}"""
     for size in (10_000, 100_000)
     for k in (20, 100)
 )

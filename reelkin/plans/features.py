@@ -12,6 +12,7 @@ from reelkin.sources.tables import feed_plays, visitor_histories
 from reelkin.sources.versions import replace_table
 
 SAMPLE_SIZE = 50
+INDEX_PAGE_USERS = 64
 
 
 def user_histories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,8 +68,12 @@ def feature_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transpose_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the stored features into an index that lists each bucket's users and their weights."""
-    index = matrix.gather_cells(feature_entries(spark, data_dir), ["bucket"], user_ids="user_id", weights="weight")
-    return index.select("bucket", F.size("user_ids").cast("long").alias("n_users"), "user_ids", "weights")
+    return matrix.transpose(feature_entries(spark, data_dir))
+
+
+def bucket_index_pages(spark: SparkSession, data_dir: str, page_users: int = INDEX_PAGE_USERS) -> DataFrame:
+    """Build the index from buckets to users in pages of a fixed size, so that a hit film fits too."""
+    return matrix.transpose_in_pages(feature_entries(spark, data_dir), page_users)
 
 
 def user_norms(spark: SparkSession, data_dir: str) -> DataFrame:

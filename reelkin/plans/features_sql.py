@@ -42,4 +42,10 @@ TRANSPOSE_FEATURES = f"""
            list(weight ORDER BY user_id) AS weights
     FROM {SAVED_WEIGHTS} GROUP BY ALL"""
 
+BUCKET_INDEX_PAGES = f"""
+    SELECT bucket, page, count(*) AS n_users, list(user_id ORDER BY user_id) AS user_ids,
+           list(weight ORDER BY user_id) AS weights
+    FROM (SELECT *, (row_number() OVER (PARTITION BY bucket ORDER BY user_id) - 1) // 64 AS page FROM {SAVED_WEIGHTS})
+    GROUP BY ALL"""
+
 USER_NORMS = "SELECT user_id, sqrt(coalesce(list_sum([v * v FOR v IN features.values]), 0)) AS norm FROM saved_features"

@@ -37,6 +37,11 @@ def inspect_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return archives.archive_inventory(archives.decode_archives(read_input(spark, data_dir, "watch_archives")))
 
 
+def duplicate_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the dumps that repeat another's bytes under a new name, whose plays conversion counts twice."""
+    return archives.repeated_files(read_input(spark, data_dir, "watch_archives"))
+
+
 def parse_watch_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse every raw log line into a user and an item, or give the reason why it is no play."""
     return text_log.parse_lines(read_input(spark, data_dir, "watch_lines")).drop("line")

@@ -2,6 +2,10 @@
 
 from reelkin.plans.shared_sql import FEED, LINE_PLAYS, PARSED_LINES
 
+DUPLICATE_ARCHIVES = """
+    SELECT file_name, min(file_name) OVER (PARTITION BY content) AS copy_of, octet_length(content) AS n_bytes
+    FROM watch_archives WHERE n_bytes > 0 QUALIFY file_name <> copy_of"""
+
 PARSE_WATCH_LINES = f"SELECT * FROM {PARSED_LINES}"
 
 SCAN_INTERACTIONS = f"SELECT * FROM {LINE_PLAYS}"

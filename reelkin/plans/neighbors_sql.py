@@ -1,6 +1,6 @@
 """The results of the jobs in `neighbors`, stated in DuckDB SQL."""
 
-from reelkin.plans.shared_sql import ASKERS, FEED, FEED_WEIGHTS, SAVED_WEIGHTS, nearest, neighbors
+from reelkin.plans.shared_sql import ASKERS, FEED, FEED_CELLS, FEED_WEIGHTS, SAVED_WEIGHTS, nearest, neighbors
 
 USER_SIMILARITY = f"""
     SELECT user_id AS user_a, neighbor_id AS user_b, sim FROM {neighbors(SAVED_WEIGHTS)} WHERE user_id < neighbor_id"""
@@ -17,6 +17,13 @@ SIMILAR_USER_PAIRS = f"""
     FROM {_CLOSE_MATCHES} m JOIN histories a ON a.user_id = m.user_id JOIN histories b ON b.user_id = m.neighbor_id
     WHERE a.user_id < b.user_id"""
 
+COPIED_ACCOUNTS = f"""
+    WITH sized AS (SELECT *, count(*) OVER (PARTITION BY user_id) AS n FROM {FEED_CELLS} QUALIFY n >= 5)
+    SELECT a.user_id AS user_a, b.user_id AS user_b, count(*) AS n_shared_items,
+           count(*) / (max(a.n) + max(b.n) - count(*)) AS jaccard
+    FROM sized a JOIN sized b ON a.item_id = b.item_id AND a.user_id < b.user_id
+    GROUP BY ALL HAVING jaccard >= 0.6"""
+
 TASTE_COMPONENTS = f"""
     WITH RECURSIVE links AS MATERIALIZED {_CLOSE_MATCHES},
     reached(user_id, start) AS (

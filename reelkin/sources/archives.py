@@ -13,10 +13,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from numpy.lib import format as npy
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.errors import BadInputError
+from reelkin.operators.skew import spread_join
+from reelkin.sources.scratch import materialize
 
 CHUNK_ROWS = 1 << 16
 DECODED = "file_name string, array_name string, status string, row_no bigint, user_id bigint, item_id bigint"
@@ -111,7 +114,10 @@ def decode_archives(files: DataFrame) -> DataFrame:
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """``(file_name, content)`` for one file or each file of a folder. Escapes in names are undone."""
-    files = spark.read.format("binaryFile").load(path)
+    try:
+        files = spark.read.format("binaryFile").load(path)
+    except AnalysisException as error:
+        raise BadInputError(f"there are no archives at {path}") from error
     # Spark lists empty files but does not scan them, and they must be reported like other damage.
     listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
     scanned = files.select(_file_name("_metadata.file_path"), "content")
@@ -151,3 +157,12 @@ def archive_inventory(decoded: DataFrame) -> DataFrame:
     return decoded.groupBy("file_name", "array_name", "status").agg(
         F.when(good, F.count("row_no")).alias("n_pairs"), F.when(good, F.count_distinct("user_id")).alias("n_users")
     )
+
+
+def repeated_files(files: DataFrame) -> DataFrame:
+    """``(file_name, copy_of, n_bytes)`` for each non-empty file with the bytes of one whose name sorts first."""
+    digests = files.selectExpr("file_name", "sha2(content, 256) as digest", "bigint(length(content)) as n_bytes")
+    digests = materialize(digests.where("n_bytes > 0"))
+    originals = digests.groupBy("digest").agg(F.min("file_name").alias("copy_of"), F.count("*").alias("n_files"))
+    copies = spread_join(digests, originals.where("n_files > 1"), "digest").where("file_name != copy_of")
+    return copies.select("file_name", "copy_of", "n_bytes")

@@ -1,27 +1,32 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
 A result that is read more than once is written here as Parquet. That cuts its lineage, survives the
-loss of any executor and gives the optimizer its true size.
+loss of any executor and gives the optimizer its true size. Scratch folders are removed at the end of
+the `scratch_scope` that they were taken in, or else when the process ends.
 """
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
+from functools import cache
 from weakref import WeakKeyDictionary
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from reelkin.errors import SettingsError
 from reelkin.sources.files import SharedPath
 
-_scope: ContextVar[str] = ContextVar("scratch_scope", default=f"reelkin-{uuid.uuid4().hex}")
+_scope: ContextVar[SharedPath | None] = ContextVar("scratch_scope", default=None)
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
-def _shared_root(spark: SparkSession) -> str:
+def shared_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a single machine may fall back on a temporary one."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
@@ -32,9 +37,25 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _new_scope(spark: SparkSession, root: str) -> SharedPath:
+    return SharedPath(spark, f"{root}/reelkin-{uuid.uuid4().hex}")
+
+
+@cache
+def _outermost_scope(spark: SparkSession, root: str) -> SharedPath:
+    folder = _new_scope(spark, root)
+
+    @atexit.register
+    def remove_while_spark_is_reachable() -> None:
+        with suppress(Py4JError, OSError):
+            folder.remove()
+
+    return folder
+
+
 def scratch_folder(spark: SparkSession, label: str = "table") -> str:
     """A path under the shared checkpoint folder that nothing has used yet."""
-    return f"{_shared_root(spark)}/{_scope.get()}/{label}-{uuid.uuid4().hex}"
+    return f"{_scope.get() or _outermost_scope(spark, shared_root(spark))}/{label}-{uuid.uuid4().hex}"
 
 
 def spill(table: DataFrame) -> str:
@@ -69,9 +90,8 @@ def discard(stored: DataFrame) -> None:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free all scratch folders taken inside the block when it ends. Store or collect results first."""
-    name = f"reelkin-{uuid.uuid4().hex}"
-    folder = SharedPath(spark, f"{_shared_root(spark)}/{name}")
-    token = _scope.set(name)
+    folder = _new_scope(spark, shared_root(spark))
+    token = _scope.set(folder)
     try:
         yield
     finally:

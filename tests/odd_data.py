@@ -27,6 +27,7 @@ LINE_FORMATS = ["{}\t{}", "{}\t{}", "  {}   {} ", "\v{}\f{}\t", "{:+d} {:+d}", "
 def _plays(dice: random.Random) -> list[tuple[int, int]]:
     plays = [(user, item) for user in USERS for item in dice.choices(ITEMS, k=dice.randint(1, 14))]
     plays += [(SHARED_ACCOUNT, item) for item in dice.choices(ITEMS, k=200)]
+    plays += [(78, item) for user, item in plays if user == SHARED_ACCOUNT and item % 5]
     plays += [(user, HIT_FILM) for user in range(100, 125) for _ in range(1 + user % 3)]
     plays += [(200, 5000), (201, COLLIDING_ITEMS[0]), (202, COLLIDING_ITEMS[1]), (203, 5001), (204, 5001)]
     return plays + [(user, INTRO_CLIP) for user in sorted({user for user, _ in plays} | {300})]

@@ -32,9 +32,10 @@ def test_a_hot_key_is_dealt_over_salts(spark):
 
 
 def test_only_a_lookup_within_the_limit_is_broadcast(spark, limits):
-    limits(small_bytes=0, broadcast_rows=10)
-    for size, hinted in [(10, True), (11, False)]:
-        plan = spread_join(spark.range(100), spark.range(size), "id")._jdf.queryExecution().analyzed().toString()
+    limits(small_bytes=0, broadcast_rows=1_000)
+    wide = spark.range(1_000).selectExpr("id", "transform(sequence(1, 50), n -> xxhash64(id, n)) as payload")
+    for lookup, hinted in [(spark.range(1_000), True), (spark.range(1_001), False), (wide, False)]:
+        plan = spread_join(spark.range(100), lookup, "id")._jdf.queryExecution().analyzed().toString()
         assert ("strategy=broadcast" in plan) == hinted
 
 

@@ -99,7 +99,7 @@ def test_approx_idf(spark, run, truth, tmp_path):
     np.testing.assert_allclose(found.n_users, exact.n_users, rtol=0.05)
     np.testing.assert_allclose(found.idf, np.log((found.n_users + 1) / (found.doc_freq + 1)))
     days = truth.table(f"SELECT DISTINCT make_timestamp(epoch_us(received_at))::DATE FROM {sql.FEED}")
-    assert set(read_table(spark, str(tmp_path)).toArrow()["day"].to_pylist()) == set(days[0].to_pylist())
+    assert set(read_table(spark, str(tmp_path), "days").toArrow()["day"].to_pylist()) == set(days[0].to_pylist())
 
 
 def test_approx_heavy_hitters_with_more_keys_than_counters(spark, tmp_path):

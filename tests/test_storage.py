@@ -16,7 +16,7 @@ from reelkin.plans.training import store_model
 from reelkin.sources import ledger, model_store, versions
 from reelkin.sources.files import SharedPath
 from reelkin.sources.ledger import Appended, Ledger, Replaced, Summed
-from reelkin.sources.scratch import materialize, scratch_folder, scratch_scope
+from reelkin.sources.scratch import materialize, scratch_scope, shared_root
 from tests.support import assert_same, query, rows, statement
 
 
@@ -142,7 +142,7 @@ def test_a_scope_frees_only_its_own_scratch_tables(spark):
 def test_scratch_space_on_a_cluster_is_the_shared_folder_or_nothing():
     cluster = Mock(**{"sparkContext.master": "yarn", "sparkContext.getCheckpointDir.return_value": None})
     cluster.conf.get.return_value = "hdfs:///shared/"
-    assert scratch_folder(cluster).startswith("hdfs:///shared/reelkin-")
+    assert shared_root(cluster) == "hdfs:///shared"
     cluster.conf.get.return_value = None
     with pytest.raises(SettingsError, match="spark.checkpoint.dir"):
-        scratch_folder(cluster)
+        shared_root(cluster)
