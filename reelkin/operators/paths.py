@@ -8,13 +8,15 @@ targets. Neither a hit film nor a shared account then gives more than one row fo
 """
 
 import itertools
+import math
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.concurrency import together
 from reelkin.limits import Limits, estimated_bytes
-from reelkin.operators.products import as_vectors, dot_products
+from reelkin.operators.products import as_vectors, dot_products, dots_of_pairs, transposed
 from reelkin.operators.skew import spread_join
 from reelkin.sources.scratch import materialize
 
@@ -22,33 +24,44 @@ from reelkin.sources.scratch import materialize
 MATCH_COST = 4
 
 
-def path_factors(targets: DataFrame, users: DataFrame, audiences: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Vectors of targets and of items whose dot products are ``targets · usersᵀ · audiencesᵀ``.
+class Factors(NamedTuple):
+    """Vectors of targets and of items whose dot products, less any `discounts`, are the path sums."""
+
+    targets: DataFrame
+    items: DataFrame
+    discounts: DataFrame | None = None
+
+
+def path_factors(
+    targets: DataFrame, users: DataFrame, audiences: DataFrame, skipped: DataFrame | None = None
+) -> Factors:
+    """Reduce ``targets · usersᵀ · audiencesᵀ`` to one product.
 
     Args:
         targets: stored vectors over some keys.
         users: stored vectors over the same keys.
         audiences: each item as a stored vector over the users.
+        skipped: ``(a, b)``: for a target `a`, at most one user `b` whose paths do not count.
     """
-    if targets is not users and _few_pairs(targets, users):
-        return as_vectors(materialize(dot_products(targets, users)), "a", "b", "dot"), audiences
-
     spark = targets.sparkSession
+    ruled_out = None if skipped is None else skipped.withColumn("amount", F.lit(math.inf))
+
+    def matches_with(cells: DataFrame) -> DataFrame:
+        return materialize(dot_products(targets, cells, discounts=ruled_out))
 
-    def split_products() -> list[DataFrame]:
-        cells = _with_direction(targets, users, audiences)
-        to_match = as_vectors(cells.where("match"), "id", "key", "weight")
-        to_tie = as_vectors(cells.where("not match"), "key", "id", "weight")
-        return together(
-            spark,
-            lambda: materialize(dot_products(targets, to_match)),
-            lambda: materialize(dot_products(to_tie, audiences)),
-        )
-
-    (matches, ties), mask = together(spark, split_products, lambda: _free_mask(targets, users, audiences))
-    return (
+    if targets is not users and _few_pairs(targets, users):
+        return Factors(as_vectors(matches_with(users), "a", "b", "dot"), audiences)
+
+    (to_match, to_tie), mask = together(
+        spark, lambda: _split(targets, users, audiences, skipped), lambda: _free_mask(targets, audiences)
+    )
+    matches, ties = together(
+        spark, lambda: matches_with(to_match), lambda: materialize(dot_products(transposed(to_tie), audiences))
+    )
+    return Factors(
         targets.union(as_vectors(matches, "a", F.col("b").bitwiseXOR(mask), "dot")),
         as_vectors(ties, "b", "a", "dot").union(audiences.withColumn("key", F.col("key").bitwiseXOR(mask))),
+        None if skipped is None else _tied_paths(skipped, targets, to_tie, audiences),
     )
 
 
@@ -57,18 +70,29 @@ def _few_pairs(targets: DataFrame, users: DataFrame) -> bool:
     return estimated_bytes(targets) * estimated_bytes(users) < (Limits.of(targets).small_bytes / 10) ** 2
 
 
-def _with_direction(targets: DataFrame, users: DataFrame, audiences: DataFrame) -> DataFrame:
-    """The users' cells that lie on a path, with ``match`` true where matching is the cheaper way."""
-    n_targets = targets.groupBy("key").agg(F.count("*").alias("n_targets"))
-    n_items = audiences.groupBy(F.col("key").alias("id")).agg(F.count("*").alias("n_items"))
-    cells = spread_join(spread_join(users, n_targets, "key"), n_items, "id")
-    return materialize(cells.selectExpr("id", "key", "weight", f"{MATCH_COST} * n_targets < n_items as match"))
+def _split(
+    targets: DataFrame, users: DataFrame, audiences: DataFrame, skipped: DataFrame | None
+) -> tuple[DataFrame, DataFrame]:
+    """The users' cells that lie on a path: those that are cheaper to match, and those cheaper to tie."""
+    match_rows = targets.groupBy("key").agg(F.count("*").alias("match_rows"))
+    tie_rows = audiences.groupBy(F.col("key").alias("id")).agg(F.count("*").alias("tie_rows"))
+    if skipped is not None:
+        # A tied user's items must be taken off again for every target that skips the user.
+        skips = skipped.groupBy(F.col("b").alias("id")).count()
+        tie_rows = tie_rows.join(skips, "id", "left").selectExpr("id", "tie_rows * (1 + zeroifnull(count)) as tie_rows")
+    costed = spread_join(spread_join(users, match_rows, "key"), tie_rows, "id")
+    cells = materialize(costed.selectExpr("id", "key", "weight", f"{MATCH_COST} * match_rows < tie_rows as match"))
+    return cells.where("match").drop("match"), cells.where("not match").drop("match")
+
+
+def _tied_paths(pairs: DataFrame, targets: DataFrame, tied: DataFrame, audiences: DataFrame) -> DataFrame:
+    """``(a, b, amount)``: what the tied cells of each pair's user add to its target's sum for item `b`."""
+    through_user = dots_of_pairs(pairs, targets, tied).withColumnRenamed("b", "key")
+    return spread_join(audiences, through_user, "key").selectExpr("a", "id as b", "dot * weight as amount")
 
 
-def _free_mask(targets: DataFrame, users: DataFrame, audiences: DataFrame) -> Column:
+def _free_mask(targets: DataFrame, audiences: DataFrame) -> Column:
     """A bit mask that moves all user ids off the targets' keys, so that both can be keys of one product."""
-    user_ids = users.select("id").union(audiences.select("key")).distinct()
-    for attempt in itertools.count(1):
-        mask = F.xxhash64(F.lit(attempt))
-        if user_ids.select(F.col("id").bitwiseXOR(mask)).intersect(targets.select("key").distinct()).isEmpty():
-            return mask
+    user_ids, taken = audiences.select("key").distinct(), targets.select("key").distinct()
+    masks = (F.xxhash64(F.lit(attempt)) for attempt in itertools.count())
+    return next(mask for mask in masks if user_ids.select(F.col("key").bitwiseXOR(mask)).intersect(taken).isEmpty())

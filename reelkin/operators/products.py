@@ -88,12 +88,12 @@ class Grid:
     tasks: int
 
     @classmethod
-    def fit(cls, work: Workload, limits: Limits, cores: int) -> "Grid":
+    def fit(cls, work: Workload, keep: Keep, limits: Limits, cores: int) -> "Grid":
         """The coarsest grid that bounds each task's cells and multiplications and uses all cores."""
         busy = max(work.terms / limits.task_terms, min(cores, work.terms / MIN_TASK_TERMS), 1)
         left = max(1, math.ceil(work.left_cells / limits.task_rows))
         right = max(1, math.ceil(work.right_cells / limits.task_rows))
-        left, right = _refined(left, right, work.left_cells, work.right_cells, busy)
+        left, right = _refined(left, right, work.left_cells, work.right_cells, busy, keep)
         if left * right > cores:
             # Tiles run in waves of one for each core, so a last wave that is not full is wasted.
             right = math.ceil(left * right / cores) * cores // left
@@ -101,10 +101,10 @@ class Grid:
         return cls(left, right, min(left * right, math.ceil(max(busy, work.terms / limits.task_rows))))
 
     @classmethod
-    def for_small(cls, left: DataFrame, right: DataFrame) -> "Grid":
+    def for_small(cls, left: DataFrame, right: DataFrame, keep: Keep) -> "Grid":
         """A grid of up to one tile for each core, for tables too small to be worth measuring."""
         sizes = estimated_bytes(left), estimated_bytes(right)
-        blocks = _refined(1, 1, *sizes, min(parallelism(left), sum(sizes) / MIN_TASK_BYTES))
+        blocks = _refined(1, 1, *sizes, min(parallelism(left), sum(sizes) / MIN_TASK_BYTES), keep)
         return cls(*blocks, math.prod(blocks))
 
     def block(self, role: int, vector_id: str) -> Column:
@@ -115,8 +115,10 @@ class Grid:
         return (left_block.cast("long") * self.right_blocks + right_block).alias("tile")
 
 
-def _refined(left: int, right: int, left_size: float, right_size: float, tiles: float) -> tuple[int, int]:
-    """Halve whichever blocks are larger until there are enough tiles, which copies the least data."""
+def _refined(left: int, right: int, left_size: float, right_size: float, tiles: float, keep: Keep) -> tuple[int, int]:
+    """Halve whichever blocks are larger until there are enough tiles, which moves the least data."""
+    # Each further right block also gives every left vector another list of its own to pass on.
+    left_size *= keep.top or 1
     while left * right < tiles:
         if left_size / left > right_size / right:
             left *= 2
@@ -143,7 +145,7 @@ def dot_products(
         work: the size of the product, if the caller has already measured it.
     """
     if work is None and are_small(left, right):
-        grid = Grid.for_small(left, right)
+        grid = Grid.for_small(left, right, keep)
         pairs = _multiply(_to_every_block(left, right, grid), grid, keep, discounts)
     else:
         work = work or Workload.of(left, right)
@@ -153,7 +155,7 @@ def dot_products(
 
 
 def _tiled(left: DataFrame, right: DataFrame, keep: Keep, discounts: DataFrame | None, work: Workload) -> DataFrame:
-    grid = Grid.fit(work, Limits.of(left), parallelism(left))
+    grid = Grid.fit(work, keep, Limits.of(left), parallelism(left))
     return _multiply(_to_blocks_with_key(left, right, grid, work), grid, keep, discounts)
 
 

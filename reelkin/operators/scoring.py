@@ -10,7 +10,7 @@ from reelkin.concurrency import together
 from reelkin.functions.hashing import NUM_BUCKETS
 from reelkin.operators.matrix import play_counts, watched_counts
 from reelkin.operators.paths import path_factors
-from reelkin.operators.products import Keep, as_vectors, dot_products, dots_of_pairs
+from reelkin.operators.products import Keep, as_vectors, dot_products
 from reelkin.operators.pruning import best_dots
 from reelkin.operators.ranking import LIST_LENGTH, best_first, first_rows, top_per_group
 from reelkin.operators.similarity import nearest_neighbors, neighbors_of, user_vectors
@@ -52,7 +52,8 @@ def top_items(
     targets: DataFrame, users: DataFrame, audiences: DataFrame, k: int, discounts: DataFrame | None
 ) -> DataFrame:
     """``(a, b, dot, rank)``: the `k` best items of each target in ``targets · usersᵀ · audiencesᵀ``."""
-    return best_dots(*path_factors(targets, users, audiences), Keep(top=k), discounts)
+    factors = path_factors(targets, users, audiences)
+    return best_dots(factors.targets, factors.items, Keep(top=k), discounts)
 
 
 def own_plays(counts: DataFrame, users: DataFrame | None = None, rule_out: bool = False) -> DataFrame:
@@ -86,13 +87,11 @@ def recommend_for_profiles(
     Args:
         accounts: a stored ``(by, user_id)`` naming, for a profile, a user who is not its neighbour.
     """
-    targets, everyone = materialize(as_vectors(profiles, by, "bucket", "weight")), user_vectors(model.profiles)
-    discounts = None
-    if accounts is not None:
-        own_match = dots_of_pairs(accounts.select(by, "user_id").toDF("a", "b"), targets, everyone)
-        own = spread_join(model.counts, own_match.withColumnRenamed("b", "user_id"), "user_id")
-        discounts = own.selectExpr("a", "item_id as b", "dot * plays as amount")
-    return top_items(targets, everyone, model.audiences(), k, discounts).toDF(by, "item_id", "score", "rank")
+    targets = materialize(as_vectors(profiles, by, "bucket", "weight"))
+    skipped = None if accounts is None else accounts.select(by, "user_id").toDF("a", "b")
+    factors = path_factors(targets, user_vectors(model.profiles), model.audiences(), skipped)
+    lists = best_dots(factors.targets, factors.items, Keep(top=k), factors.discounts)
+    return lists.toDF(by, "item_id", "score", "rank")
 
 
 def score_items(
@@ -144,5 +143,5 @@ def likely_audience(model: Recommender, k: int = LIST_LENGTH) -> DataFrame:
     """``(item_id, user_id, score, rank)``: for each item, the `k` best-scoring users yet to play it."""
     everyone = user_vectors(model.profiles)
     viewers = own_plays(model.counts, rule_out=True).selectExpr("b as a", "a as b", "amount")
-    users, items = path_factors(everyone, everyone, model.audiences())
-    return best_dots(items, users, Keep(top=k), viewers).toDF("item_id", "user_id", "score", "rank")
+    factors = path_factors(everyone, everyone, model.audiences())
+    return best_dots(factors.items, factors.targets, Keep(top=k), viewers).toDF("item_id", "user_id", "score", "rank")

@@ -1,19 +1,45 @@
 """Every job whose result SQL can state is compared with that statement."""
 
 from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 
 import pytest
 
 from reelkin.jobs import JOBS
+from reelkin.limits import CONF_PREFIX
 from reelkin.sources.scratch import scratch_scope
 from tests.support import assert_same, query, statement
 
 STATED = [name for name in JOBS if statement(name)]
+# Under these limits a few hundred rows are salted, tiled, pruned and ranked in ranges like a huge log.
+TINY_LIMITS = {
+    "small_bytes": 0,
+    "broadcast_rows": 0,
+    "task_rows": 48,
+    "prune_terms": 0,
+    "prune_depth": 2,
+    "lookup_terms": 0,
+}
+SIZE_DEPENDENT = [
+    "stream_live_recommendations",
+    "recommend_all_users",
+    "recommend_unseen",
+    "recommend_item_based",
+    "walk_recommendations",
+    "explain_recommendations",
+    "rank_all_items",
+    "similar_user_pairs",
+    "similar_items",
+    "cowatch_rules",
+    "train_model",
+    "item_popularity",
+    "watch_core",
+]
 
 
 @pytest.fixture(scope="module")
 def folders(data_root, odd_dir, empty_dir) -> dict[str, str]:
-    return {"generated": str(data_root / "sf0.01"), "odd": odd_dir, "empty": empty_dir}
+    return {"generated": str(data_root / "sf0.01"), "odd": odd_dir, "odd, as if huge": odd_dir, "empty": empty_dir}
 
 
 @pytest.fixture(scope="module")
@@ -21,8 +47,12 @@ def results(request, session, folders):
     """The future result of each selected test's job. Such small jobs leave cores idle, so they overlap."""
 
     def run(name: str, tables: str):
-        with scratch_scope(session):
-            return JOBS[name](session, folders[tables]).toArrow()
+        spark = session.newSession()
+        if tables == "odd, as if huge":
+            for limit, value in TINY_LIMITS.items():
+                spark.conf.set(CONF_PREFIX + limit, str(value))
+        with scratch_scope(spark):
+            return JOBS[name](spark, folders[tables]).toArrow()
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
@@ -30,8 +60,9 @@ def results(request, session, folders):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["generated", "odd", "empty"])
-@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize(
+    ("name", "tables"), [*product(SIZE_DEPENDENT, ["odd, as if huge"]), *product(STATED, ["generated", "odd", "empty"])]
+)
 def test_job_matches_its_statement(results, folders, name, tables):
     assert_same(results[name, tables].result(), query(folders[tables], statement(name)))
 

@@ -31,7 +31,8 @@ def test_each_id_of_a_line_is_matched_once(spark, odd_dir):
     assert plan(JOBS["scan_interactions"](spark, odd_dir)).count("regexp_extract") == 2
 
 
-def test_lists_are_cut_before_they_are_shuffled(spark, odd_dir):
+def test_lists_are_cut_before_they_are_shuffled(spark, limits, odd_dir):
+    limits(small_bytes=0, task_terms=500)
     assert "row_number(), 10, Partial" in plan(JOBS["similar_items"](spark, odd_dir))
 
 
@@ -41,4 +42,4 @@ def test_a_hit_film_and_a_shared_account_keep_scoring_linear(spark):
     model = Recommender.fit(hit_film.union(shared_account))
     everyone = user_vectors(model.profiles)
     factors = path_factors(everyone, everyone, model.audiences())
-    assert sum(table.count() for table in factors) < 4 * model.counts.count()
+    assert factors.targets.count() + factors.items.count() < 4 * model.counts.count()

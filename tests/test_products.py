@@ -12,6 +12,7 @@ from reelkin.limits import Limits
 from reelkin.operators import products, pruning, tile
 from reelkin.operators.dense import to_lists, to_matrix
 from reelkin.operators.dense_search import best_inner_products
+from reelkin.operators.paths import path_factors
 from reelkin.operators.products import Grid, Keep, Workload, dot_products, dots_of_pairs
 from reelkin.operators.propagation import Links
 from reelkin.operators.pruning import best_dots
@@ -122,7 +123,7 @@ def test_many_nearly_empty_tiles_share_a_task(spark, limits):
     matrix = np.random.default_rng(4).random((150, 900))
     matrix[matrix < 0.997] = 0
     left, right = stored(spark, cells(matrix[:25])), stored(spark, cells(matrix))
-    grid = Grid.fit(Workload.of(left, right), Limits.of(left), 8)
+    grid = Grid.fit(Workload.of(left, right), Keep(), Limits.of(left), 8)
     assert grid.tasks < grid.left_blocks * grid.right_blocks
     assert_same(dot_products(left, right), expected(matrix[:25] @ matrix.T, Keep()))
 
@@ -130,7 +131,8 @@ def test_many_nearly_empty_tiles_share_a_task(spark, limits):
 def test_grid_bounds_every_task_at_any_size():
     limits = Limits()
     for cells_per_side, terms in [(10**4, 10**5), (10**7, 10**11), (10**9, 10**14), (10**12, 10**14)]:
-        grid = Grid.fit(Workload(10**4, 2 * cells_per_side, cells_per_side, cells_per_side, terms), limits, 8000)
+        work = Workload(10**4, 2 * cells_per_side, cells_per_side, cells_per_side, terms)
+        grid = Grid.fit(work, Keep(top=10), limits, 8000)
         assert cells_per_side / min(grid.left_blocks, grid.right_blocks) <= limits.task_rows
         assert terms / grid.tasks <= limits.task_terms
 
@@ -162,6 +164,19 @@ def test_dots_of_given_pairs(spark):
     assert_same(dots_of_pairs(pairs, vectors, vectors), expected(matrix @ matrix.T * wanted, Keep()))
 
 
+def test_path_factors_leave_out_skipped_users(spark, limits):
+    limits(small_bytes=0)
+    shapes = [(20, 30), (40, 30), (25, 40)]
+    targets, users, audiences = (skewed_vectors(seed, *shape, 0.1) for seed, shape in enumerate(shapes))
+    skipped = np.eye(20, 40, dtype=bool)
+    skipped[10:] = np.arange(40) == 5
+    pairs = stored(spark, cells(skipped, ("a", "b", "skipped")).drop_columns("skipped"))
+    factors = path_factors(*(stored(spark, cells(matrix)) for matrix in (targets, users, audiences)), pairs)
+    assert 0 < factors.discounts.count() < (skipped @ audiences.T > 0).sum()
+    result = dot_products(factors.targets, factors.items, Keep(), factors.discounts)
+    assert_same(result, expected((targets @ users.T * ~skipped) @ audiences.T, Keep()))
+
+
 def test_keep_rejects_what_a_sparse_product_cannot_give():
     for arguments in ({"at_least": 0.0}, {"top": 0}):
         with pytest.raises(ValueError):

@@ -7,14 +7,13 @@ from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.sql import functions as F
 
 from reelkin.functions.hashing import bucket_of
-from reelkin.jobs import JOBS
 from reelkin.operators import tfidf
 from reelkin.operators.scoring import Recommender, recommend
 from reelkin.operators.similarity import user_similarity
 from reelkin.plans.inputs import feed_profiles, single_plays
 from reelkin.sources.model_store import load_features
 from tests.brute_force import Matrix
-from tests.support import assert_same, query, rows, statement
+from tests.support import assert_same, rows
 
 BIG_ITEM, BIG_USER = 1099511627783, 8589934592
 # Plays, the similarities they give, and some users' lists as (item, score) in rank order.
@@ -80,26 +79,3 @@ def test_scaling_a_stored_vector_does_not_change_its_profile(spark, odd_dir):
     factor = F.when(F.col("user_id") % 2 == 0, 1e200).otherwise(1e-200)
     scaled = F.col("features").withField("values", F.transform("features.values", lambda value: value * factor))
     assert_same(tfidf.stored_profiles(features.withColumn("features", scaled)), tfidf.stored_profiles(features))
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "train_model",
-        "recommend_all_users",
-        "recommend_unseen",
-        "recommend_item_based",
-        "explain_recommendations",
-        "rank_all_items",
-        "similar_user_pairs",
-        "similar_items",
-        "cowatch_rules",
-        "item_popularity",
-        "watch_core",
-        "walk_recommendations",
-        "stream_live_recommendations",
-    ],
-)
-def test_the_strategies_for_large_inputs_give_the_same_result(spark, limits, odd_dir, name):
-    limits(small_bytes=0, broadcast_rows=0, task_rows=48, prune_terms=0, prune_depth=2, lookup_terms=0)
-    assert_same(JOBS[name](spark, odd_dir), query(odd_dir, statement(name)))
