@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass, fields
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 CONF_PREFIX = "spark.reelkin."
 
@@ -43,6 +43,11 @@ def parallelism(table: DataFrame) -> int:
     return table.sparkSession.sparkContext.defaultParallelism
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs all its tasks in its own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def estimated_bytes(table: DataFrame) -> int:
     """The optimizer's size for a table, by which Spark itself chooses broadcasts. No job is run."""
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

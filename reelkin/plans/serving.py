@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelkin.concurrency import together
 from reelkin.functions.hashing import SEED
 from reelkin.operators import scoring
 from reelkin.operators.matrix import history_entries
@@ -96,11 +97,14 @@ def recommend_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_for_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend for signed-out visitors by weighing their histories with the stored model's own idf."""
     stored = saved_model(spark, data_dir)
+    model, idf = together(
+        spark,
+        lambda: Recommender.from_tables(stored.watched, stored.features),
+        lambda: FrozenIdf.recover(stored.features),
+    )
     plays = history_entries(visitor_histories(spark, data_dir), "visitor_id", "item_ids").withColumn("plays", F.lit(1))
-    weights = FrozenIdf.recover(stored.features).weigh(hashed_tf(plays, stored.num_buckets, "visitor_id"))
-    profiles = unit_length(weights, "visitor_id", stored.num_buckets)
-    model = Recommender.from_tables(stored.watched, stored.features)
-    return scoring.recommend_for_profiles(model, profiles, "visitor_id")
+    weights = idf.weigh(hashed_tf(plays, stored.num_buckets, "visitor_id"))
+    return scoring.recommend_for_profiles(model, unit_length(weights, "visitor_id", stored.num_buckets), "visitor_id")
 
 
 def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from reelkin.errors import SettingsError
+from reelkin.limits import is_single_machine
 from reelkin.sources.files import SharedPath
 
 _scope: ContextVar[SharedPath | None] = ContextVar("scratch_scope", default=None)
@@ -31,7 +32,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_single_machine(spark):
         raise SettingsError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="reelkin-"))
     return context.getCheckpointDir()
