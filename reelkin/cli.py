@@ -15,7 +15,7 @@ from reelkin.plans.serving import infer
 from reelkin.plans.training import train
 from reelkin.settings import Settings
 from reelkin.sources.scratch import scratch_scope
-from reelkin.sources.versions import read_table, replace_tables, unused_versions
+from reelkin.sources.versions import current_version, read_table, replace_tables, unused_versions
 
 log = logging.getLogger("reelkin")
 
@@ -25,8 +25,9 @@ SHOWN_ROWS = 50
 def _convert(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
     location = settings.required("log_path")
     plays = convert(spark, args.archives, location, strict=settings.strict)
-    rejects = read_table(spark, location, "rejects")
-    log.info("wrote %d plays to %s; skipped %d arrays or files", plays.count(), location, rejects.count())
+    stored = current_version(spark, location)
+    log.info("wrote %d plays to %s", plays.count(), stored.path("log"))
+    log.info("set aside %d bad arrays and unreadable files", stored.read(spark, "rejects").count())
 
 
 def _train(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:

@@ -27,7 +27,7 @@ class Limits:
     broadcast_rows: int = 1_000_000
     task_rows: int = 1_000_000
     task_terms: int = 200_000_000
-    prune_terms: int = 50_000_000_000
+    prune_terms: int = 20_000_000_000
     prune_depth: int = 128
     lookup_terms: int = 200
 

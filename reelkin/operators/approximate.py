@@ -30,6 +30,7 @@ from reelkin.operators.tfidf import profile_rows
 from reelkin.operators.tile import kept_pairs, row_floors
 from reelkin.sources.scratch import materialize, row_count
 
+# The users compared with one another in one run.
 RUN_LENGTH = 128
 # Each draw gives buckets their luck from a table of this size; buckets that far apart share an entry.
 LUCK_TABLE = 1 << 16
@@ -37,6 +38,7 @@ LUCK_TABLE = 1 << 16
 PROBE_USERS = 1_000
 # The orderings are doubled up to this often until the check passes. Failing that, the search is exact.
 DOUBLINGS = 3
+# The users in each random group that estimates how dense the similarity graph is.
 GROUP_SIZE = 512
 
 
@@ -129,9 +131,8 @@ def approx_pairs(
     """``(user_a, user_b, sim)`` for about `recall` or more of the pairs that reach `threshold`, and no others."""
     keep = Keep(at_least=smallest_reaching(threshold), pairs="distinct")
     found = _search(profiles, keep, F.count("*"), recall, orderings=16, seed=seed)
-    return found.selectExpr("least(a, b) as user_a", "greatest(a, b) as user_b", "dot as sim").dropDuplicates(
-        ["user_a", "user_b"]
-    )
+    pairs = found.groupBy(F.least("a", "b").alias("user_a"), F.greatest("a", "b").alias("user_b"))
+    return pairs.agg(F.max("dot").alias("sim"))
 
 
 def approx_recommend(model: Recommender, k: int = LIST_LENGTH, depth: int = 64) -> DataFrame:

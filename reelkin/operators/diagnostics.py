@@ -1,4 +1,4 @@
-"""Checks on a stored model and on the hashing of items."""
+"""Checks on a stored model, on the hashing of items and on input files."""
 
 from collections.abc import Sequence
 
@@ -104,3 +104,12 @@ def size_sweep(counts: DataFrame, sizes: Sequence[int]) -> DataFrame:
     )
     every_size = counts.sparkSession.range(1).select(each_size)
     return every_size.join(item_totals.join(user_totals, "n_buckets"), "n_buckets", "left").fillna(0)
+
+
+def repeated_files(files: DataFrame) -> DataFrame:
+    """``(file_name, copy_of, n_bytes)`` for each non-empty file with the bytes of one whose name sorts first."""
+    digests = files.selectExpr("file_name", "sha2(content, 256) as digest", "bigint(length(content)) as n_bytes")
+    digests = materialize(digests.where("n_bytes > 0"))
+    originals = digests.groupBy("digest").agg(F.min("file_name").alias("copy_of"), F.count("*").alias("n_files"))
+    copies = spread_join(digests, originals.where("n_files > 1"), "digest").where("file_name != copy_of")
+    return copies.select("file_name", "copy_of", "n_bytes")

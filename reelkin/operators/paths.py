@@ -15,13 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.concurrency import together
-from reelkin.limits import Limits, estimated_bytes
+from reelkin.limits import Limits, are_small, estimated_bytes
 from reelkin.operators.products import as_vectors, dot_products, dots_of_pairs, transposed
 from reelkin.operators.skew import spread_join
 from reelkin.sources.scratch import materialize
 
 # A match is multiplied again by all of its user's items, so it counts for more than a tie to an item.
-MATCH_COST = 4
+# With many targets it counts for more still, as it is then sent to many blocks of items.
+MATCH_COST, MANY_TARGETS_MATCH_COST = 4, 24
+# About as many as a typical user has cells.
+FEW_TARGETS = 32
 
 
 class Factors(NamedTuple):
@@ -66,8 +69,10 @@ def path_factors(
 
 
 def _few_pairs(targets: DataFrame, users: DataFrame) -> bool:
-    """Whether even matching every target with every user would stay small."""
-    return estimated_bytes(targets) * estimated_bytes(users) < (Limits.of(targets).small_bytes / 10) ** 2
+    """Whether even a match of every target with every user would be small, or no larger than `users`."""
+    if estimated_bytes(targets) * estimated_bytes(users) < (Limits.of(targets).small_bytes / 10) ** 2:
+        return True
+    return are_small(targets) and targets.select("id").distinct().count() <= FEW_TARGETS
 
 
 def _split(
@@ -81,7 +86,8 @@ def _split(
         skips = skipped.groupBy(F.col("b").alias("id")).count()
         tie_rows = tie_rows.join(skips, "id", "left").selectExpr("id", "tie_rows * (1 + zeroifnull(count)) as tie_rows")
     costed = spread_join(spread_join(users, match_rows, "key"), tie_rows, "id")
-    cells = materialize(costed.selectExpr("id", "key", "weight", f"{MATCH_COST} * match_rows < tie_rows as match"))
+    cost = MATCH_COST if are_small(targets) else MANY_TARGETS_MATCH_COST
+    cells = materialize(costed.selectExpr("id", "key", "weight", f"{cost} * match_rows < tie_rows as match"))
     return cells.where("match").drop("match"), cells.where("not match").drop("match")
 
 

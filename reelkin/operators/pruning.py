@@ -22,12 +22,16 @@ from reelkin.operators.ranking import best_first, top_per_group
 from reelkin.operators.skew import spread_join
 from reelkin.sources.scratch import materialize
 
+# The depths that passes may use, as multiples of `Limits.prune_depth`.
 DEPTH_FACTORS = [8**step for step in range(6)]
+# A ceiling has this many sampled weights above it.
 SAMPLED_DEPTH = 16
 # A pass is run only if it costs less than this share of the full product.
 WORTHWHILE_SHARE = 0.25
 # Floors are lowered by this share of their value, far more than sums of doubles can be off.
 SAFETY = 1e-9
+# A power of two, so that dividing by it and multiplying again changes no digit.
+TINY_GAP = 2.0**-500
 
 
 def best_dots(left: DataFrame, right: DataFrame, keep: Keep, discounts: DataFrame | None = None) -> DataFrame:
@@ -114,7 +118,7 @@ class _Pass:
             floor = F.greatest(floor, F.col("dot") - 10.0**-DECIMALS)
         # Without slack every positive excess is a candidate, and a tiny gap says just that.
         gap = floor * (1 - SAFETY) - F.col("slack")
-        gap = F.when(F.col("slack") > 0, gap).otherwise(F.greatest(gap, F.lit(2.0**-500)))
+        gap = F.when(F.col("slack") > 0, gap).otherwise(F.greatest(gap, F.lit(TINY_GAP)))
         return materialize(bounds.select("a", gap.alias("gap")).where("gap > 0"))
 
     def _candidates(self, gaps: DataFrame, keep: Keep, discounts: DataFrame | None) -> DataFrame:

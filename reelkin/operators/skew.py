@@ -28,9 +28,9 @@ def spread_join(
 ) -> DataFrame:
     """Join `facts`, whose keys may be badly skewed, to `lookup`, which has few rows for each key.
 
-    A lookup within the broadcast limit is sent to every executor. Beyond it the join is shuffled
-    and salted. Adaptive execution alone does not split a hot key when a side comes straight from
-    an aggregation, which lookups usually do.
+    Two small tables are left to Spark. Otherwise a lookup within the broadcast limit is sent to every
+    executor, and beyond it the join is shuffled and salted. Adaptive execution alone does not split a
+    hot key when a side comes straight from an aggregation, which lookups usually do.
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.

@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelkin.operators.diagnostics import repeated_files
 from reelkin.plans.inputs import archive_folder, log_folder
 from reelkin.sources import archives, text_log
 from reelkin.sources.scratch import materialize, scratch_folder
@@ -39,7 +40,7 @@ def inspect_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the dumps that repeat another's bytes under a new name, whose plays conversion counts twice."""
-    return archives.repeated_files(read_input(spark, data_dir, "watch_archives"))
+    return repeated_files(read_input(spark, data_dir, "watch_archives"))
 
 
 def parse_watch_lines(spark: SparkSession, data_dir: str) -> DataFrame:

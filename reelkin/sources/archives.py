@@ -18,8 +18,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.errors import BadInputError
-from reelkin.operators.skew import spread_join
-from reelkin.sources.scratch import materialize
 
 CHUNK_ROWS = 1 << 16
 DECODED = "file_name string, array_name string, status string, row_no bigint, user_id bigint, item_id bigint"
@@ -157,12 +155,3 @@ def archive_inventory(decoded: DataFrame) -> DataFrame:
     return decoded.groupBy("file_name", "array_name", "status").agg(
         F.when(good, F.count("row_no")).alias("n_pairs"), F.when(good, F.count_distinct("user_id")).alias("n_users")
     )
-
-
-def repeated_files(files: DataFrame) -> DataFrame:
-    """``(file_name, copy_of, n_bytes)`` for each non-empty file with the bytes of one whose name sorts first."""
-    digests = files.selectExpr("file_name", "sha2(content, 256) as digest", "bigint(length(content)) as n_bytes")
-    digests = materialize(digests.where("n_bytes > 0"))
-    originals = digests.groupBy("digest").agg(F.min("file_name").alias("copy_of"), F.count("*").alias("n_files"))
-    copies = spread_join(digests, originals.where("n_files > 1"), "digest").where("file_name != copy_of")
-    return copies.select("file_name", "copy_of", "n_bytes")

@@ -2,17 +2,19 @@
 
 from functools import cached_property
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from reelkin.jobs import JOBS
+from reelkin.operators import approximate
 from reelkin.operators.dense import to_matrix
 from reelkin.plans import shared_sql as sql
 from reelkin.sources.versions import read_table
 from tests.brute_force import Matrix, unit
-from tests.support import at, query, statement, write_folder
+from tests.support import assert_same, at, query, statement, write_folder
 
 
 class Truth:
@@ -79,6 +81,14 @@ def test_approx_similar_pairs(run, truth):
     assert len(found) >= 0.9 * (truth.cosines >= 0.5).sum() / 2
 
 
+def test_approx_similar_pairs_searches_on_when_a_group_of_copies_outgrows_the_runs(spark, tmp_path):
+    plays = [(user, 1) for user in range(300)] + [(user, user) for user in range(300, 900)]
+    data_dir = write_folder(tmp_path, watches=[(*play, None, at(1, 1)) for play in plays])
+    with patch.multiple(approximate, RUN_LENGTH=8, DOUBLINGS=1):
+        found = JOBS["approx_similar_pairs"](spark, data_dir)
+    assert_same(found, query(data_dir, statement("similar_user_pairs")).drop_columns("n_shared_items"))
+
+
 def test_approx_recommend_all_users(run, truth):
     found = run("approx_recommend_all_users")
     scores = truth.cosines @ truth.counts.values
@@ -102,6 +112,13 @@ def test_approx_idf(spark, run, truth, tmp_path):
     assert set(read_table(spark, str(tmp_path), "days").toArrow()["day"].to_pylist()) == set(days[0].to_pylist())
 
 
+def test_approx_idf_merges_the_sketches_of_separate_runs(spark, tmp_path):
+    for day, users in [(1, [1, 2]), (2, [2, 3, 3])]:
+        data_dir = write_folder(tmp_path / f"day{day}", watches=[(user, 1, None, at(1, day)) for user in users])
+        estimate = JOBS["approx_idf"](spark, data_dir, str(tmp_path / "sketches")).first()
+    assert (estimate.doc_freq, estimate.n_users, estimate.idf) == (3, 3, 0.0)
+
+
 def test_approx_heavy_hitters_with_more_keys_than_counters(spark, tmp_path):
     dice = np.random.default_rng(1)
     plays = pd.DataFrame({"user": dice.zipf(1.15, 120_000), "item": dice.zipf(1.3, 120_000)})
