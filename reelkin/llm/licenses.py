@@ -1,11 +1,12 @@
 """Finding licence notices by the Dice coefficient of word bigrams. Uses DataFrame functions only.
 
 A notice is a small part of its document, so each sentence, line and paragraph, and the whole text, is compared
-with the templates. Two exact bounds spare most comparisons: a passage must hold one of the templates' key
-words, and its number of bigrams must be near enough to the template's. Every row is handled on its own.
+with the templates. Exact bounds spare most comparisons: a passage must hold one of the templates' key words
+and enough of their bigrams, and its size must be near enough to the template's. Every row is handled on its own.
 """
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 
 import regex
@@ -41,19 +42,26 @@ def scan_licenses(
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must be from 1 to 100")
+    sets = [(name, set(pairwise(regex.findall(WORD, text.lower().replace(*SPELLINGS))))) for name, text in templates]
+    uses = Counter(word for _, bigrams in sets for bigram in bigrams for word in bigram)
     described, key_words = [], set()
-    for name, wording in templates:
-        bigrams = set(pairwise(regex.findall(WORD, wording.lower().replace(*SPELLINGS))))
+    for name, bigrams in sets:
         if not bigrams:
             raise ValueError(f"a template of {name} has fewer than two words")
         least, most = size_bounds(len(bigrams), percent)
         described.append({"license": name, "bigrams": sorted(map(" ".join, bigrams)), "least": least, "most": most})
-        key_words |= _key_words(bigrams, least)
+        key_words |= _key_words(bigrams, least, uses)
     table = constant(described, _TEMPLATE_TYPE)
+    all_bigrams = sorted({bigram for template in described for bigram in template["bigrams"]})
 
     def has_key_word(text: Column) -> Column:
         return F.exists(_words(text), lambda word: word.isin(sorted(key_words)))
 
+    def known(bigrams: Column) -> Column:
+        """Whether enough of a passage's bigrams are in any template at all."""
+        overlap = F.size(F.filter(bigrams, lambda bigram: bigram.isin(all_bigrams))).cast("long")
+        return 200 * overlap >= percent * (overlap + F.size(bigrams))
+
     def summary(matches: Column) -> Column:
         best = _best(matches)
         return F.struct(
@@ -65,7 +73,7 @@ def scan_licenses(
 
     text = F.col("text")
     passages = F.array_distinct(F.concat(F.array(text), *(F.split(text, pattern) for pattern in BREAKS)))
-    nearest = F.transform(F.filter(passages, has_key_word), lambda passage: _nearest_template(passage, table))
+    nearest = F.transform(F.filter(passages, has_key_word), lambda passage: _nearest_template(passage, table, known))
     found = F.filter(nearest, lambda match: match["dice"] >= percent / 100)
     matches = F.when(has_key_word(text), found).otherwise(constant([], _MATCH_TYPE))
     return documents.select(document_id(), whole_text()).select("doc_id", F.inline(F.array(let(matches, summary))))
@@ -79,9 +87,9 @@ def size_bounds(size: int, percent: int) -> tuple[int, int]:
     return -(-size * percent // (200 - percent)), size * (200 - percent) // percent
 
 
-def _key_words(bigrams: set[tuple[str, str]], least_overlap: int) -> set[str]:
-    """A template's longest words, so many that a passage without any of them cannot overlap it enough."""
-    words = sorted({word for bigram in bigrams for word in bigram}, key=lambda word: (len(word), word))
+def _key_words(bigrams: set[tuple[str, str]], least_overlap: int, uses: Counter) -> set[str]:
+    """A template's longest and least used words, so many that a passage without them cannot overlap it enough."""
+    words = sorted({word for bigram in bigrams for word in bigram}, key=lambda word: (len(word), -uses[word], word))
     chosen: set[str] = set()
     while sum(chosen.isdisjoint(bigram) for bigram in bigrams) >= least_overlap:
         chosen.add(words.pop())
@@ -102,7 +110,7 @@ def _best(matches: Column) -> Column:
     return F.array_min(F.transform(matches, lambda match: F.struct(-match["dice"], match.alias("match"))))["match"]
 
 
-def _nearest_template(passage: Column, templates: Column) -> Column:
+def _nearest_template(passage: Column, templates: Column, known: Callable[[Column], Column]) -> Column:
     def compare(bigrams: Column) -> Column:
         def match(template: Column) -> Column:
             common = F.size(F.array_intersect(bigrams, template["bigrams"]))
@@ -110,6 +118,6 @@ def _nearest_template(passage: Column, templates: Column) -> Column:
             return F.struct(dice.alias("dice"), template["license"].alias("license"), passage.alias("passage"))
 
         candidates = F.filter(templates, lambda template: F.size(bigrams).between(template["least"], template["most"]))
-        return _best(F.transform(candidates, match))
+        return F.when(known(bigrams), _best(F.transform(candidates, match)))
 
     return let(let(_words(passage), _bigrams), compare)

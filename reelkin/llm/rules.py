@@ -45,8 +45,7 @@ RULES = {
     "symbols": Rule("n_symbols", "n_words", good=0.03, bad=0.1),
     "shouting": Rule("n_shouts", "n_words", good=0.1, bad=0.3),
     "sign_runs": Rule("n_sign_runs", "n_words", good=0.02, bad=0.1),
-    "letterless_words": Rule("n_letterless_words", "n_words", good=0.1, bad=0.2),
-    "non_letters": Rule("n_non_letters", "word_chars", good=0.1, bad=0.2),
+    "signs": Rule("n_signs", "word_chars", good=0.04, bad=0.08),
     "long_words": Rule("word_chars", "n_words", good=8, bad=10),
     "open_lines": Rule("n_open_lines", "n_lines", good=0.3, bad=0.6),
     "repeated_lines": Rule("n_dup_lines", "n_lines", good=0.1, bad=0.3),

@@ -1,36 +1,37 @@
 """Counts that tell prose from junk, each taken over a whole text within its row. Uses DataFrame functions only."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.llm.frames import document_id, let, whole_text
 
-_SPACE = r"\x20\x09-\x0D"
-WORD = rf"[^{_SPACE}]+"
-# What each count looks for.
-PATTERNS = {
-    "n_symbols": r"[#*$%&|<>]",
-    "n_shouts": r"\p{Lu}{2,}",
-    "n_sign_runs": r"[!?#*$%&|<>=~^]{2,}",
-    "n_letterless_words": rf"(?<![^{_SPACE}])[^{_SPACE}\p{{L}}]++(?![^{_SPACE}])",
-    "n_non_letters": rf"[^{_SPACE}\p{{L}}\p{{M}}]",
-}
+WORD = r"[^\x20\x09-\x0D]+"
+SYMBOLS = "#*$%&|<>"
+# A sign is an ASCII digit or punctuation mark, other than the few that all prose uses.
+SIGN_RUN = r"[!#-&(-+/-@\[-`{-~]+"
+SHOUT = r"[A-Z][A-Z]+"
 # The last character of a line that ends like a sentence.
 LINE_ENDINGS = ".!?:;\"')”»。！？"
 
+_PLACE_BITS = 32
+
 
 def text_signals(documents: DataFrame) -> DataFrame:
     """Each row's ``doc_id`` and counts. A null text is empty, and all its counts are 0.
 
-    Words lie between ASCII white space. Beside those of `PATTERNS`, the counts are ``n_words``, ``word_chars``
-    (code points in words), ``n_lines`` (lines with a word), ``n_dup_lines`` (those equal to an earlier line),
-    ``n_open_lines`` (those that do not end like a sentence) and ``n_repeat_words`` (words in any three-word window
-    that the text holds more than once).
+    * ``n_words`` lie between ASCII white space, and hold ``word_chars`` code points.
+    * ``n_lines`` have a word. Of them, ``n_dup_lines`` equal an earlier one and ``n_open_lines`` do not end
+      like a sentence.
+    * ``n_repeat_words`` lie in a three-word window that the text holds more than once.
+    * ``n_signs`` characters are signs and ``n_symbols`` are among `SYMBOLS`.
+    * ``n_sign_runs`` and ``n_shouts`` count the runs of two or more signs and capital letters.
     """
     text = F.col("text")
 
     def counts(parts: Column) -> Column:
-        words, lines = parts["words"], parts["lines"]
+        words, lines, signs = parts["words"], parts["lines"], F.concat_ws("", parts["signs"])
         found = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
@@ -38,12 +39,17 @@ def text_signals(documents: DataFrame) -> DataFrame:
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_open_lines": F.size(F.filter(lines, _is_open)),
             "n_repeat_words": _repeat_words(words),
-        } | {name: F.regexp_count(text, F.lit(pattern)) for name, pattern in PATTERNS.items()}
+            "n_signs": F.octet_length(signs),
+            "n_symbols": F.octet_length(F.regexp_replace(signs, f"[^{SYMBOLS}]+", "")),
+            "n_sign_runs": F.size(F.filter(parts["signs"], lambda run: F.octet_length(run) > 1)),
+            "n_shouts": F.regexp_count(text, F.lit(SHOUT)),
+        }
         return F.struct(*(count.cast("long").alias(name) for name, count in found.items()))
 
     parts = F.struct(
         F.regexp_extract_all(text, F.lit(WORD), 0).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
+        F.regexp_extract_all(text, F.lit(SIGN_RUN), 0).alias("signs"),
     )
     return documents.select(document_id(), whole_text()).select("doc_id", F.inline(F.array(let(parts, counts))))
 
@@ -53,16 +59,32 @@ def _is_open(line: Column) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    """Sorts the windows by a 64-bit hash, so that equal ones are neighbours however long the text is."""
+    """Sorts the windows, so that equal ones are neighbours however long the text is.
+
+    Numbers sort far faster than strings. So windows are first sorted as a short hash and a place packed into one
+    number, and only those that share their hash are then sorted by their words.
+    """
+
+    def packed(third: Column, place: Column) -> Column:
+        return F.shiftleft(F.xxhash64(words[place], words[place + 1], third), _PLACE_BITS) + place
+
+    def spelled(number: Column) -> Column:
+        place = F.pmod(number, F.lit(1 << _PLACE_BITS)).cast("int")
+        return F.struct(F.concat_ws(" ", *(words[place + n] for n in range(3))).alias("words"), place.alias("place"))
+
+    numbers = F.transform(F.slice(words, 3, F.size(words)), packed)
+    suspects = _not_alone(numbers, lambda number: F.shiftright(number, _PLACE_BITS))
+    places = _not_alone(F.transform(suspects, spelled), lambda window: window["words"])["place"]
+    return F.size(F.array_distinct(F.flatten(F.transform(places, lambda place: F.array(place, place + 1, place + 2)))))
+
 
-    def window(third: Column, place: Column) -> Column:
-        return F.struct(F.xxhash64(words[place], words[place + 1], third).alias("hash"), place.alias("place"))
+def _not_alone(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values that share their `key` with another one. The key must lead their sort order."""
 
-    def covered(windows: Column) -> Column:
-        def is_repeat(own: Column, rank: Column) -> Column:
-            return (F.get(windows, rank - 1)["hash"] == own["hash"]) | (F.get(windows, rank + 1)["hash"] == own["hash"])
+    def with_equal_neighbour(ordered: Column) -> Column:
+        def has_one(own: Column, rank: Column) -> Column:
+            return (key(F.get(ordered, rank - 1)) == key(own)) | (key(F.get(ordered, rank + 1)) == key(own))
 
-        places = F.transform(F.filter(windows, is_repeat)["place"], lambda place: F.array(place, place + 1, place + 2))
-        return F.size(F.array_distinct(F.flatten(places)))
+        return F.filter(ordered, has_one)
 
-    return let(F.sort_array(F.transform(F.slice(words, 3, F.size(words)), window)), covered)
+    return let(F.sort_array(values), with_equal_neighbour)
