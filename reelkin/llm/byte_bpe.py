@@ -1,7 +1,8 @@
 """Byte-level BPE encoding and decoding through a SentencePiece model built from a table of ranks.
 
 Each byte is mapped to one character, each token becomes a piece scored by its negated rank, and nothing is
-normalised. SentencePiece then merges the adjacent pair of lowest rank first, as rank files intend.
+normalised. SentencePiece then merges the adjacent pair of lowest rank first, as rank files intend. What
+the split pattern takes for a letter or a digit follows the Unicode version of the ``regex`` package.
 """
 
 import base64

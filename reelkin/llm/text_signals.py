@@ -26,7 +26,7 @@ def text_signals(documents: DataFrame) -> DataFrame:
       like a sentence.
     * ``n_repeat_words`` lie in a three-word window that the text holds more than once.
     * ``n_signs`` characters are signs and ``n_symbols`` are among `SYMBOLS`.
-    * ``n_sign_runs`` and ``n_shouts`` count the runs of two or more signs and capital letters.
+    * ``n_sign_runs`` and ``n_shouts`` count the runs of two or more signs other than digits, and of capitals.
     """
     text = F.col("text")
 
@@ -41,7 +41,7 @@ def text_signals(documents: DataFrame) -> DataFrame:
             "n_repeat_words": _repeat_words(words),
             "n_signs": F.octet_length(signs),
             "n_symbols": F.octet_length(F.regexp_replace(signs, f"[^{SYMBOLS}]+", "")),
-            "n_sign_runs": F.size(F.filter(parts["signs"], lambda run: F.octet_length(run) > 1)),
+            "n_sign_runs": F.size(F.filter(parts["signs"], lambda run: run.rlike("[^0-9]{2}"))),
             "n_shouts": F.regexp_count(text, F.lit(SHOUT)),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in found.items()))
