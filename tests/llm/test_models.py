@@ -111,7 +111,8 @@ def test_averaged_shards_learn_word_order_and_the_penalty_keeps_weights_at_zero(
     monkeypatch.setattr(classifier, "SHARD_EXAMPLES", 50)
     texts = documents(spark, [f"{prose(n, 4)} {'very good' if n % 2 else 'good very'}" for n in range(240)])
     labels = spark.range(200).selectExpr("id as doc_id", "id % 2 as label")
-    dense, sparse = (classifier.train_classifier(texts, labels, classifier.Training(l1=l1)) for l1 in (0.0, 0.3))
+    # In ten epochs, an n-gram that only one example holds gathers gradients of about 1 at the most.
+    dense, sparse = (classifier.train_classifier(texts, labels, classifier.Training(l1=l1)) for l1 in (0.0, 1.2))
     scores = rows(classifier.classify(texts.where("doc_id >= 200"), sparse))
     assert all((score > 0.5) == doc_id % 2 for doc_id, score in scores)
     assert np.count_nonzero(sparse) < np.count_nonzero(dense) / 5
