@@ -11,12 +11,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from reelkin.convergence import until_settled
 from reelkin.functions.hashing import NUM_BUCKETS, SEED
-from reelkin.operators.dense import flat_values, sum_matrices, to_lists
+from reelkin.operators.dense import MAX_BROADCAST_VALUES, flat_values, sum_matrices, to_lists
 
 # Iterating on this many times the wanted directions makes the wanted ones settle in a few passes.
 OVERSAMPLING = 4
-MAX_BASIS_VALUES = 1 << 25
 
 
 def _cells(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -48,15 +48,15 @@ def leading_directions(
     width: int,
     num_buckets: int = NUM_BUCKETS,
     tolerance: float = 0.01,
-    max_passes: int = 20,
+    max_passes: int = 100,
     seed: int = SEED,
 ) -> np.ndarray:
     """`width` orthonormal columns in descending energy, refined until a pass gains under `tolerance`."""
-    if num_buckets * width * OVERSAMPLING > MAX_BASIS_VALUES:
+    if num_buckets * width * OVERSAMPLING > MAX_BROADCAST_VALUES:
         raise ValueError(f"a basis of {width} directions over {num_buckets} buckets is too large to broadcast")
     image = np.random.default_rng(seed).standard_normal((num_buckets, width * OVERSAMPLING))
     kept = 0.0
-    for _ in range(max_passes):
+    for _ in until_settled("the leading directions", max_passes):
         basis = np.linalg.qr(image).Q
         image = _scatter(profiles, basis)
         energies, axes = np.linalg.eigh(basis.T @ image)

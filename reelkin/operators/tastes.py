@@ -1,28 +1,18 @@
-"""Broad tastes learned with Spark ML: hard segments of users and soft topics of films."""
+"""Broad segments of users with a common taste, learned with Spark ML."""
 
-from pyspark.ml.clustering import LDA, KMeans
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelkin.convergence import report_unsettled
 from reelkin.functions.hashing import NUM_BUCKETS, SEED
 from reelkin.functions.vectors import sparse_vector
-from reelkin.limits import parallelism
 from reelkin.operators.matrix import gather_cells
-from reelkin.operators.ranking import LIST_LENGTH, top_per_group
 from reelkin.operators.skew import spread_join
-from reelkin.operators.tfidf import hashed_tf, unit_length
-from reelkin.sources.scratch import materialize, row_count, spill
-
-# Each update of the topics reads a fresh sample of about this many histories.
-TOPIC_BATCH_USERS = 4_000
-MIN_TOPIC_BATCH_SHARE = 0.05
-# The prior weight of each topic in a mix. It is small because most users have one or two tastes.
-MIX_PRIOR = 0.1
-# The plays that a topic's prior is worth over all buckets. Spark's default would drown a small log.
-TOPIC_PRIOR_PLAYS = 20
+from reelkin.operators.tfidf import unit_length
+from reelkin.sources.scratch import row_count, spill
 
 
 def _ml_vectors(cells: DataFrame, value: str, num_buckets: int) -> DataFrame:
@@ -33,13 +23,22 @@ def _ml_vectors(cells: DataFrame, value: str, num_buckets: int) -> DataFrame:
     return cells.sparkSession.read.schema(schema).parquet(folder)
 
 
-def segment_users(profiles: DataFrame, segments: int, num_buckets: int = NUM_BUCKETS, seed: int = SEED) -> DataFrame:
-    """``(user_id, segment)`` by k-means on the cosines of unit-length profiles."""
+def segment_users(
+    profiles: DataFrame,
+    segments: int,
+    tolerance: float = 0.001,
+    max_passes: int = 100,
+    num_buckets: int = NUM_BUCKETS,
+    seed: int = SEED,
+) -> DataFrame:
+    """``(user_id, segment)`` by k-means on unit-length profiles, until no centre's cosine moves by `tolerance`."""
     vectors = _ml_vectors(profiles, "weight", num_buckets)
     if not row_count(vectors):
         return vectors.select("user_id", F.lit(0).alias("segment"))
-    model = KMeans(k=segments, distanceMeasure="cosine", maxIter=15, seed=seed, predictionCol="segment").fit(vectors)
-    return model.transform(vectors).select("user_id", "segment")
+    model = KMeans(k=segments, distanceMeasure="cosine", tol=tolerance, maxIter=max_passes, seed=seed).fit(vectors)
+    if model.summary.numIter >= max_passes:
+        report_unsettled("the segments", max_passes)
+    return model.transform(vectors).selectExpr("user_id", "prediction as segment")
 
 
 def segment_centres(profiles: DataFrame, members: DataFrame) -> DataFrame:
@@ -55,41 +54,3 @@ def segment_affinities(profiles: DataFrame, members: DataFrame, centres: DataFra
     directions = unit_length(centres, "segment", n_cells).withColumnRenamed("weight", "centre")
     cells = spread_join(profiles.join(members, "user_id"), directions, ["segment", "bucket"], lookup_rows=n_cells)
     return cells.groupBy("user_id", "segment").agg(F.sum(F.col("weight") * F.col("centre")).alias("affinity"))
-
-
-def topic_mixes(
-    cells: DataFrame, topics: int, updates: int = 10, num_buckets: int = NUM_BUCKETS, seed: int = SEED
-) -> DataFrame:
-    """``(user_id, mix)``: each user's shares of the topics, by online latent Dirichlet allocation.
-
-    The words are hash buckets, which keeps the model's size fixed however many items there are. Each
-    distinct item counts once, so that replays do not make a topic of their own.
-    """
-    histories = _ml_vectors(hashed_tf(cells.withColumn("plays", F.lit(1)), num_buckets), "tf", num_buckets)
-    if not row_count(histories):
-        return histories.select("user_id", F.array().cast("array<double>").alias("mix"))
-    share = min(1.0, max(MIN_TOPIC_BATCH_SHARE, TOPIC_BATCH_USERS / row_count(histories)))
-    learner = LDA(
-        k=topics,
-        maxIter=updates,
-        subsamplingRate=share,
-        docConcentration=[MIX_PRIOR],
-        topicConcentration=TOPIC_PRIOR_PLAYS / num_buckets,
-        optimizeDocConcentration=False,
-        # With so few and so large updates, the first may replace the random start outright.
-        learningOffset=0.01,
-        seed=seed,
-    )
-    if len(histories.inputFiles()) < parallelism(histories):
-        histories = histories.repartition(parallelism(histories), "user_id")
-    mixes = learner.fit(histories).transform(histories)
-    return mixes.select("user_id", vector_to_array("topicDistribution").alias("mix"))
-
-
-def leading_films(cells: DataFrame, mixes: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-    """``(topic, item_id, weight, rank)``: the `k` films with the largest share of each topic's viewing."""
-    viewing = spread_join(cells, mixes, "user_id").select("item_id", F.posexplode("mix").alias("topic", "share"))
-    masses = materialize(viewing.groupBy("topic", "item_id").agg(F.sum("share").alias("mass")))
-    leaders = top_per_group(masses, ["topic"], [F.desc("mass"), F.col("item_id")], k)
-    with_totals = leaders.join(masses.groupBy("topic").agg(F.sum("mass").alias("total")), "topic")
-    return with_totals.selectExpr("topic", "item_id", "mass / total as weight", "rank")
