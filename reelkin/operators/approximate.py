@@ -6,6 +6,7 @@ users tend to draw the same ones. Users are sorted by their draws and compared e
 runs of that order. A bucket that a third of all users draw just makes more runs.
 """
 
+import logging
 import math
 from collections.abc import Iterator, Sequence
 
@@ -23,12 +24,14 @@ from reelkin.operators.dense import flat_values, to_lists
 from reelkin.operators.products import PAIRS, Keep, as_vectors, dot_products, transposed
 from reelkin.operators.pruning import best_dots
 from reelkin.operators.ranking import LIST_LENGTH, best_first, sample_users, top_per_group
-from reelkin.operators.scoring import Recommender, own_plays
-from reelkin.operators.similarity import CLOSE_MATCH, user_vectors
-from reelkin.operators.skew import by_task
+from reelkin.operators.scoring import Recommender, own_plays, recommend
+from reelkin.operators.similarity import CLOSE_MATCH, equal_profiles, of_users, user_vectors
+from reelkin.operators.skew import by_task, spread_join
 from reelkin.operators.tfidf import profile_rows
 from reelkin.operators.tile import kept_pairs, row_floors
-from reelkin.sources.scratch import materialize, row_count
+from reelkin.sources.scratch import discard, materialize, row_count
+
+log = logging.getLogger(__name__)
 
 # The users compared with one another in one run.
 RUN_LENGTH = 128
@@ -36,7 +39,9 @@ RUN_LENGTH = 128
 LUCK_TABLE = 1 << 16
 # The search is checked against the exact answer for this many sampled users.
 PROBE_USERS = 1_000
-# The orderings are doubled up to this often until the check passes. Failing that, the search is exact.
+# Each list has many rows to check, so fewer users do for recommendations.
+PROBE_LISTS = 256
+# The orderings are doubled up to this often until the check passes. Then some users are searched exactly.
 DOUBLINGS = 3
 # The users in each random group that estimates how dense the similarity graph is.
 GROUP_SIZE = 512
@@ -106,12 +111,24 @@ def _search(profiles: DataFrame, keep: Keep, worth: Column, target: float, order
     (probes, exact), found = together(
         profiles.sparkSession, probe, lambda: merged(_compare_in_runs(rows, range(orderings), keep, seed))
     )
-    most_orderings = orderings << DOUBLINGS
-    while (found.join(F.broadcast(probes), "a").agg(worth).first()[0] or 0) < target * exact:
-        if orderings == most_orderings:
-            return materialize(best_dots(everyone, everyone, keep))
+
+    def suffices(pairs: DataFrame) -> bool:
+        return (pairs.join(F.broadcast(probes), "a").agg(worth).first()[0] or 0) >= target * exact
+
+    earlier = found
+    for _ in range(DOUBLINGS):
+        if suffices(found):
+            return found
         more = _compare_in_runs(rows, range(orderings, 2 * orderings), keep, seed)
-        found, orderings = merged(more.union(found.select("a", "b", "dot"))), 2 * orderings
+        earlier, found, orderings = found, merged(more.union(found.drop("rank"))), 2 * orderings
+    # Whoever still gained partners in the last orderings has more of them than runs can show.
+    gaining = found.join(earlier, ["a", "b"], "left_anti").selectExpr("a as user_id").distinct()
+    for users in (gaining, rows.select("user_id").subtract(gaining)):
+        if suffices(found):
+            break
+        users = materialize(users)
+        log.warning("sorted runs fell short, so %d of %d users are searched exactly", row_count(users), row_count(rows))
+        found = merged(best_dots(user_vectors(profiles, users), everyone, keep).union(found))
     return found
 
 
@@ -128,21 +145,49 @@ def approx_neighbors(profiles: DataFrame, k: int = LIST_LENGTH, target: float =
 def approx_pairs(
     profiles: DataFrame, threshold: float = CLOSE_MATCH, recall: float = 0.96, seed: int = SEED
 ) -> DataFrame:
-    """``(user_a, user_b, sim)`` for about `recall` or more of the pairs that reach `threshold`, and no others."""
-    keep = Keep(at_least=smallest_reaching(threshold), pairs="distinct")
-    found = _search(profiles, keep, F.count("*"), recall, orderings=16, seed=seed)
-    pairs = found.groupBy(F.least("a", "b").alias("user_a"), F.greatest("a", "b").alias("user_b"))
-    return pairs.agg(F.max("dot").alias("sim"))
+    """``(user_a, user_b, sim)`` for about `recall` or more of the pairs that reach `threshold`, and no others.
 
+    Of users with equal profiles only the first is searched, and the others inherit the pairs. One that stands for
+    more users than a run holds is searched exactly, as each miss would cost that many pairs.
+    """
+    keep = Keep(at_least=smallest_reaching(threshold), pairs="distinct")
+    members = equal_profiles(profiles)
+    firsts = materialize(members.groupBy(F.col("first").alias("user_id")).count())
+    distinct = of_users(profiles, firsts)
+    found = _search(distinct, keep, F.count("*"), recall, orderings=16, seed=seed)
+    if not (crowds := firsts.where(F.col("count") > RUN_LENGTH)).isEmpty():
+        found = found.union(best_dots(user_vectors(distinct, crowds), user_vectors(distinct), keep))
+
+    links = found.union(found.select("b", "a", "dot")).union(firsts.selectExpr("user_id", "user_id", "1d"))
+    links = materialize(as_vectors(links.groupBy("a", "b").agg(F.max("dot").alias("dot")), "a", "b", "dot"))
+    # Spelling the groups out is a product too, so a large one is spread over many tasks.
+    membership = as_vectors(members, "user_id", "first", F.lit(1))
+    with_groups = materialize(as_vectors(dot_products(membership, links), "a", "b", "dot"))
+    return dot_products(with_groups, membership, Keep(pairs="ascending")).toDF("user_a", "user_b", "sim")
+
+
+def approx_recommend(
+    model: Recommender, k: int = LIST_LENGTH, depth: int = 64, target: float = 0.88, seed: int = SEED
+) -> DataFrame:
+    """``(user_id, item_id, rank)`` for all users, from each bucket's strongest items alone.
 
-def approx_recommend(model: Recommender, k: int = LIST_LENGTH, depth: int = 64) -> DataFrame:
-    """``(user_id, item_id, rank)`` for all users, from each bucket's `depth` strongest items alone.
-
-    The estimate never exceeds the true score, so every listed item has a positive one.
+    It starts with `depth` of them and takes more until the lists of sampled users hold the share `target` of
+    their exact ones. The estimate never exceeds the true score, so every listed item has a positive one.
     """
     everyone = user_vectors(model.profiles)
-    strongest = materialize(dot_products(transposed(everyone), model.audiences(), Keep(top=depth)))
-    lists = dot_products(everyone, as_vectors(strongest, "b", "a", "dot"), Keep(top=k), own_plays(model.counts))
+    users = materialize(sample_users(model.profiles, PROBE_LISTS, seed).select("user_id"))
+    probes = user_vectors(model.profiles, users)
+    exact = materialize(recommend(model, users, k).selectExpr("user_id as a", "item_id as b"))
+    while True:
+        strongest = materialize(dot_products(transposed(everyone), model.audiences(), Keep(top=depth)))
+        items = as_vectors(strongest, "b", "a", "dot")
+        probed = dot_products(probes, items, Keep(top=k), own_plays(model.counts, users))
+        right = spread_join(probed, exact, ["a", "b"], lookup_rows=PROBE_LISTS * k).count()
+        if right >= target * row_count(exact) or strongest.where(F.col("rank") == depth).isEmpty():
+            break
+        discard(strongest)
+        depth *= 4
+    lists = dot_products(everyone, items, Keep(top=k), own_plays(model.counts))
     return lists.selectExpr("a as user_id", "b as item_id", "rank")
 
 

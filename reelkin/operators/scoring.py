@@ -1,6 +1,7 @@
 """User-based recommendations: an item scores its plays by other users, weighted by their similarity."""
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelkin.concurrency import together
 from reelkin.functions.hashing import NUM_BUCKETS
+from reelkin.functions.scores import DECIMALS
 from reelkin.operators.matrix import play_counts, watched_counts
 from reelkin.operators.paths import path_factors
 from reelkin.operators.products import Keep, as_vectors, dot_products
@@ -16,6 +18,7 @@ from reelkin.operators.ranking import LIST_LENGTH, best_first, first_rows, top_p
 from reelkin.operators.similarity import nearest_neighbors, neighbors_of, user_vectors
 from reelkin.operators.skew import spread_join
 from reelkin.operators.tfidf import fit_profiles, stored_profiles
+from reelkin.operators.tile import CANCELLED
 from reelkin.sources.scratch import materialize
 
 
@@ -63,6 +66,27 @@ def own_plays(counts: DataFrame, users: DataFrame | None = None, rule_out: bool
     return counts.select("user_id", "item_id", F.lit(math.inf) if rule_out else "plays").toDF("a", "b", "amount")
 
 
+def mend_cancelled(
+    lists: DataFrame, own: DataFrame, vectors: DataFrame, k: int, directly: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Lists from which the discounts `own` were taken, with those made again `directly` that may have lost an item.
+
+    A score far smaller than its discount vanishes in rounding. No score is smaller than the square of the least
+    weight in the unit `vectors`, which often rules that out. Otherwise it can only matter to a user whose list
+    lacks an own item and has room for so small a score, and such users are few.
+    """
+    noise = 2 * CANCELLED * F.col("amount")
+    bounds = vectors.select("weight").unionByName(own.select("amount"), allowMissingColumns=True)
+    if not bounds.agg(F.min("weight") ** 2 <= F.max(noise)).first()[0]:
+        return lists
+    lists = materialize(lists)
+    floors = lists.where(F.col("rank") == k).select("user_id", (F.col("score") - 10.0**-DECIMALS).alias("floor"))
+    fitting = spread_join(own.toDF("user_id", "item_id", "amount"), floors, "user_id", "left")
+    missing = fitting.where(F.zeroifnull("floor") <= noise).join(lists, ["user_id", "item_id"], "left_anti")
+    doubtful = materialize(missing.select("user_id").distinct())
+    return spread_join(lists, doubtful, "user_id", "left_anti").union(directly(doubtful))
+
+
 def recommend(
     model: Recommender, users: DataFrame | None = None, k: int = LIST_LENGTH, *, unseen: bool = False
 ) -> DataFrame:
@@ -75,8 +99,11 @@ def recommend(
     users = None if users is None else materialize(users)
     targets = everyone if users is None else user_vectors(model.profiles, users)
     # Everyone matches themselves with similarity 1, so their plays are simply taken off again.
-    lists = top_items(targets, everyone, model.audiences(), k, own_plays(model.counts, users, unseen))
-    return lists.toDF("user_id", "item_id", "score", "rank")
+    own = own_plays(model.counts, users, unseen)
+    lists = top_items(targets, everyone, model.audiences(), k, own).toDF("user_id", "item_id", "score", "rank")
+    if unseen:
+        return lists
+    return mend_cancelled(lists, own, everyone, k, lambda few: score_items(model, neighbors_of(model.profiles, few), k))
 
 
 def recommend_for_profiles(

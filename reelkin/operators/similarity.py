@@ -57,15 +57,21 @@ def cells_with_neighbors(profiles: DataFrame) -> DataFrame:
     return spread_join(profiles, shared, "bucket", "left_semi")
 
 
+def equal_profiles(profiles: DataFrame) -> DataFrame:
+    """A stored ``(user_id, first)``, naming for each user the smallest id with the same profile."""
+    prints = materialize(fingerprints(user_vectors(profiles)))
+    firsts = prints.groupBy("fingerprint").agg(F.min("id").alias("first"))
+    return materialize(spread_join(prints, firsts, "fingerprint").selectExpr("id as user_id", "first"))
+
+
 def spanning_links(profiles: DataFrame, threshold: float = CLOSE_MATCH) -> DataFrame:
     """Pairs of users that connect the same users as `similar_pairs` does, with far fewer rows.
 
     Users with equal profiles are each linked to the first of them, and only that one is compared.
     """
-    prints = materialize(fingerprints(user_vectors(profiles)))
-    firsts = materialize(prints.groupBy("fingerprint").agg(F.min("id").alias("user_id")))
-    copies = spread_join(prints, firsts, "fingerprint").where("id != user_id").select("user_id", "id")
-    return similar_pairs(of_users(profiles, firsts), threshold).drop("sim").union(copies)
+    members = equal_profiles(profiles)
+    pairs = similar_pairs(of_users(profiles, members.where("user_id = first")), threshold)
+    return pairs.drop("sim").union(members.where("user_id != first").select("first", "user_id"))
 
 
 def with_shared_items(pairs: DataFrame, counts: DataFrame, first: str, second: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from reelkin.jobs import JOBS
-from reelkin.operators import approximate
+from reelkin.operators import approximate, topics
 from reelkin.operators.dense import to_matrix
 from reelkin.plans import shared_sql as sql
 from reelkin.sources.versions import read_table
@@ -89,8 +89,18 @@ def test_approx_similar_pairs_searches_on_when_a_group_of_copies_outgrows_the_ru
     assert_same(found, query(data_dir, statement("similar_user_pairs")).drop_columns("n_shared_items"))
 
 
-def test_approx_recommend_all_users(run, truth):
-    found = run("approx_recommend_all_users")
+def test_only_a_crowd_of_near_copies_is_searched_exactly(spark, tmp_path, caplog):
+    crowd = [(user, item) for user in range(200) for item in [*[1] * 9, 1_000 + user]]
+    plays = crowd + [(user, user) for user in range(300, 900)]
+    data_dir = write_folder(tmp_path, watches=[(*play, None, at(1, 1)) for play in plays])
+    with patch.multiple(approximate, RUN_LENGTH=8, DOUBLINGS=1):
+        assert JOBS["approx_similar_pairs"](spark, data_dir).where("user_b < 200").count() == 200 * 199 // 2
+    assert [record.args[0] for record in caplog.records if record.name == approximate.__name__] == [200]
+
+
+@pytest.mark.parametrize("depth", [1, 64])
+def test_approx_recommend_all_users(spark, truth, depth):
+    found = JOBS["approx_recommend_all_users"](spark, truth.data_dir, depth).toArrow().to_pandas()
     scores = truth.cosines @ truth.counts.values
     users, best = truth.users.searchsorted(found.user_id), best_ten(scores)
     true_scores = scores[users, truth.items.searchsorted(found.item_id)]
@@ -232,6 +242,20 @@ def test_taste_topics_recover_planted_tastes(spark, tmp_path):
     assert all(tastes[row.topic] == {row.member_id % 3} for row in users[users["rank"] == 1].itertuples())
 
 
+def test_every_history_takes_part_in_a_pass_over_the_topics(spark, caplog):
+    histories = topics.topic_histories(spark.range(90_000).selectExpr("id as user_id", "id as item_id"))
+    learned = topics.fit_topics(histories, 1, max_passes=1)[:, 0]
+    viewers = np.bincount(to_matrix(histories.toArrow()["buckets"])[:, 0], minlength=10_000)
+    prior = topics.TOPIC_PRIOR_PLAYS
+    np.testing.assert_allclose(learned, (viewers + prior / 10_000) / (90_000 + prior))
+    assert "the topics had not settled after 1 passes" in caplog.text
+
+
+def test_a_small_log_gets_as_many_factors_as_were_asked_for(spark, odd_dir, tmp_path):
+    JOBS["factor_recommendations"](spark, odd_dir, str(tmp_path))
+    assert len(read_table(spark, str(tmp_path), "users").first().vector) == 64
+
+
 def test_learned_reranker_beats_the_neighbour_order_on_users_kept_out(spark, run, truth, tmp_path):
     found = run("learned_reranker", tmp_path)
     assert_ranked(found, "user_id", {"probability": False, "neighbor_rank": True})
