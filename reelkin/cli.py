@@ -46,8 +46,11 @@ def _recommend(spark: SparkSession, settings: Settings, args: argparse.Namespace
 
 def _run(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
     job = JOBS[args.job]
-    if args.location and "location" not in inspect.signature(job).parameters:
+    stores = "location" in inspect.signature(job).parameters
+    if args.location and not stores:
         raise SettingsError(f"{args.job} stores nothing itself; use --output to keep its result")
+    if stores and not args.location:
+        log.warning("without --location, what %s stores is deleted when the command ends", args.job)
     _deliver(job(spark, args.data_dir, **({"location": args.location} if args.location else {})), args.output)
 
 
@@ -87,6 +90,8 @@ def _parser() -> argparse.ArgumentParser:
     targets.add_argument("--user", type=int, action="append", help="a user id; may be repeated")
     targets.add_argument("--requests", help="a Parquet table with a user_id column")
     targets.add_argument("--everyone", action="store_true")
+    recommending.add_argument("--watched", dest="watched_path", help="an existing watched matrix, instead of --model")
+    recommending.add_argument("--features", dest="features_path", help="the feature table that goes with --watched")
     recommending.add_argument("--list-length", type=int)
     recommending.add_argument("--seed", type=int, help="fixes the random user")
 
@@ -110,6 +115,8 @@ def _parser() -> argparse.ArgumentParser:
 def _settings(args: argparse.Namespace) -> Settings:
     options = {field.name: getattr(args, field.name, None) for field in fields(Settings)}
     settings = Settings.from_file(args.settings) if args.settings else Settings()
+    if options["model_location"]:
+        settings = replace(settings, watched_path=None, features_path=None)
     return replace(settings, **{name: value for name, value in options.items() if value is not None})
 
 

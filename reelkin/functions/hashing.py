@@ -1,6 +1,8 @@
-"""Feature buckets and repeatable pseudo-random draws."""
+"""Feature buckets, repeatable pseudo-random draws and digests of tables."""
 
-from pyspark.sql import Column
+import hashlib
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NUM_BUCKETS = 10_000
@@ -28,3 +30,14 @@ def shard_of(shards: int | Column, *columns: str | Column) -> Column:
 def uniform(*columns: str | Column) -> Column:
     """A number strictly between 0 and 1 that depends only on the values."""
     return (F.shiftrightunsigned(F.xxhash64(*columns), 12) + 0.5) / float(2**52)
+
+
+def content_digest(*tables: DataFrame) -> str:
+    """A name for the rows of some tables that counts repeats, and ignores their order and where they are stored."""
+    totals = []
+    for table in tables:
+        # Hashing skips a null, so a flag for each column tells where it was.
+        cells = [part for name in table.columns for part in (table[name].isNull(), table[name])]
+        sums = (F.sum(F.xxhash64(F.lit(half), *cells).cast("decimal(28, 0)")) for half in (0, 1))
+        totals += map(str, table.agg(F.count("*"), *sums).first())
+    return hashlib.sha256(" ".join(totals).encode()).hexdigest()[:32]

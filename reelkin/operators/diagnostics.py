@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelkin.functions.hashing import NUM_BUCKETS, bucket_of
 from reelkin.functions.vectors import count_nonzero
 from reelkin.operators.skew import spread_join
-from reelkin.operators.tfidf import feature_entries, hashed_tf
+from reelkin.operators.tfidf import feature_entries, hashed_tf, user_norms
 from reelkin.sources.scratch import materialize
 
 
@@ -49,6 +49,37 @@ def audit_model(watched: DataFrame, features: DataFrame, history_plays: DataFram
     return both.select("user_id", problem.alias("problem"), "extra_watched", "extra_history").dropna()
 
 
+def model_changes(old: DataFrame, new: DataFrame, histories: DataFrame, problems: DataFrame) -> DataFrame:
+    """``(user_id, action, n_plays, norm, sim)`` for each user in the `old` or the `new` features.
+
+    ``action`` is ``added``, ``dropped``, ``corrected`` where the history changed, or else ``reweighted``.
+    ``n_plays`` and ``norm`` describe the new history and weights. ``sim`` is the cosine of the old and the new
+    weights, and null if either is missing or all zero.
+
+    Args:
+        histories: the pages ``(user_id, movie_ids)`` of the new model.
+        problems: the result of `audit_model` for the new plays and the old features.
+    """
+    terms = feature_entries(old).join(feature_entries(new).withColumnRenamed("weight", "new"), ["user_id", "bucket"])
+    users = user_norms(new).select("user_id", "norm").join(
+        user_norms(old).selectExpr("user_id", "norm as old_norm"), "user_id", "full"
+    )
+    for facts in (
+        problems,
+        histories.groupBy("user_id").agg(F.sum(F.size("movie_ids")).alias("n_plays")),
+        terms.groupBy("user_id").agg(F.sum(F.col("weight") * F.col("new")).alias("dot")),
+    ):
+        users = users.join(facts, "user_id", "left")
+    action = (
+        F.when(F.col("old_norm").isNull(), "added")
+        .when(F.col("norm").isNull(), "dropped")
+        .when(F.col("problem").isNotNull(), "corrected")
+        .otherwise("reweighted")
+    )
+    sim = F.try_divide(F.zeroifnull("dot"), F.col("norm") * F.col("old_norm"))
+    return users.select("user_id", action.alias("action"), "n_plays", "norm", sim.alias("sim"))
+
+
 def reachability(watched: DataFrame, features: DataFrame) -> DataFrame:
     """``(user_id, status)``: whether the model can recommend anything to a user, and if not, why.
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.functions.hashing import shard_of
+from reelkin.errors import StorageError
 from reelkin.limits import Limits
 from reelkin.operators.ranking import rank_all
 from reelkin.operators.skew import spread_join
@@ -80,24 +80,30 @@ def user_histories(counts: DataFrame) -> DataFrame:
 
 
 def history_pages(counts: DataFrame, page_plays: int | None = None) -> DataFrame:
-    """``(user_id, page, item_ids)``: every play, in lists of about `page_plays` at most.
+    """``(user_id, page_no, item_ids, n_plays, n_pages)``: each ascending history cut into pages of `page_plays`.
 
-    A history that fits is page 0 alone. A longer one is dealt over as many pages as it needs, each
-    gathered by its own task. By default a page holds what `Limits.task_rows` allows.
+    Pages are numbered from 0, and each tells the length of the whole history, so that a lost one is noticed.
+    No task gathers more than a page, which by default holds what `Limits.task_rows` allows.
     """
-    page_plays = page_plays or Limits.of(counts).task_rows
-    needed = counts.groupBy("user_id").agg(F.ceil(F.sum("plays") / page_plays).alias("pages"))
-    cells = spread_join(counts, needed.where("pages > 1"), "user_id", "left").fillna({"pages": 1})
-    # The replays of a single item can overfill a page too, so they travel in short runs.
-    run_plays = max(1, page_plays // 16)
-    runs = cells.withColumn("done", F.explode(F.sequence(F.lit(0), F.col("plays") - 1, F.lit(run_plays))))
-    dealt = runs.select(
-        "user_id",
-        shard_of(F.col("pages"), "item_id", "done").alias("page"),
-        "item_id",
-        F.least(F.col("plays") - F.col("done"), F.lit(run_plays)).alias("plays"),
+    size, counts = page_plays or Limits.of(counts).task_rows, materialize(counts)
+    cells = rank_all(counts, ["user_id"], [F.col("item_id")], weight="plays")
+    # The replays of one item may span several pages.
+    on_pages = cells.selectExpr("*", f"explode(sequence((rank - plays) div {size}, (rank - 1) div {size})) as page_no")
+    on_page = F.expr(f"least(rank, (page_no + 1) * {size}) - greatest(rank - plays, page_no * {size})")
+    pages = on_pages.withColumn("plays", on_page).groupBy("user_id", "page_no").agg(_spelled_out().alias("item_ids"))
+    lengths = counts.groupBy("user_id").agg(F.sum("plays").alias("n_plays"))
+    return spread_join(pages, lengths, "user_id").withColumn("n_pages", F.expr(f"(n_plays - 1) div {size} + 1"))
+
+
+def require_whole_histories(pages: DataFrame) -> None:
+    """Raise a `StorageError` unless each user's pages, as `history_pages` makes them, are all there once."""
+    whole = (
+        (F.sum(F.size("item_ids")) == F.max("n_plays"))
+        & (F.count("*") == F.max("n_pages"))
+        & (F.count_distinct("page_no") == F.max("n_pages"))
     )
-    return dealt.groupBy("user_id", "page").agg(_spelled_out().alias("item_ids"))
+    if broken := pages.groupBy("user_id").agg(whole.alias("whole")).where("whole is not true").first():
+        raise StorageError(f"the stored pages of user {broken.user_id} do not add up to the recorded history")
 
 
 def _spelled_out() -> Column:

@@ -34,16 +34,22 @@ def top_per_group(
     return ranked.where(F.col("rank") <= k).withColumn("rank", F.col("rank").cast("long"))
 
 
-def rank_all(rows: DataFrame, group: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def rank_all(rows: DataFrame, group: Sequence[str], order: Sequence[Column], weight: str | None = None) -> DataFrame:
     """Every row with its ``rank`` from 1 in its group, or in the whole table if `group` is empty.
 
+    With a `weight`, a row takes that many places and its rank is the last of them.
+
     Groups too large for a task are cut into ranges of the total `order`. Each range is numbered on
     its own and shifted by the sizes of the ranges before it.
     """
-    rows = materialize(rows)
+    rows, places = materialize(rows), F.sum(F.lit(1) if weight is None else weight)
+
+    def rank_in(part: Sequence[str]) -> Column:
+        return places.over(Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+
     task_rows = Limits.of(rows).task_rows
     if group and (are_small(rows) or _largest_group(rows, group) <= task_rows):
-        return rows.withColumn("rank", _row_number(group, order))
+        return rows.withColumn("rank", rank_in(group))
 
     ranges = max(parallelism(rows), math.ceil(row_count(rows) / task_rows))
     # Range bounds are sampled, so the assignment is stored before anything is counted on it.
@@ -51,9 +57,10 @@ def rank_all(rows: DataFrame, group: Sequence[str], order: Sequence[Column]) ->
         rows.repartitionByRange(ranges, *group, *order).withColumn("_range", F.spark_partition_id())
     )
     piece = [*group, "_range"]
-    up_to_here = F.sum("count").over(Window.partitionBy(*group).orderBy("_range"))
-    offsets = ranged.groupBy(piece).count().select(*piece, (up_to_here - F.col("count")).alias("_before"))
-    numbered = spread_join(ranged.withColumn("rank", _row_number(piece, order)), offsets, piece)
+    sizes = ranged.groupBy(piece).agg(places.alias("_size"))
+    up_to_here = F.sum("_size").over(Window.partitionBy(*group).orderBy("_range"))
+    offsets = sizes.select(*piece, (up_to_here - F.col("_size")).alias("_before"))
+    numbered = spread_join(ranged.withColumn("rank", rank_in(piece)), offsets, piece)
     return numbered.select(*rows.columns, (F.col("rank") + F.col("_before")).alias("rank"))
 
 

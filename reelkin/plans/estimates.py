@@ -27,19 +27,23 @@ def approx_neighbor_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return approximate.approx_neighbors(feed_profiles(spark, data_dir))
 
 
-def approx_recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every user ten films that nearly match the exact list, from each bucket's strongest films."""
-    return approximate.approx_recommend(Recommender.fit(feed_plays(spark, data_dir)))
+def approx_recommend_all_users(spark: SparkSession, data_dir: str, depth: int = 64) -> DataFrame:
+    """Give every user ten films that nearly match the exact list, from each bucket's strongest films.
+
+    The search starts with `depth` films for each bucket, and deepens until a check on sampled users passes.
+    """
+    return approximate.approx_recommend(Recommender.fit(feed_plays(spark, data_dir)), depth=depth)
 
 
-def approx_idf(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def approx_idf(spark: SparkSession, data_dir: str, location: str | None = None, batch: str | None = None) -> DataFrame:
     """Store small daily sketches of each bucket's users, and estimate the idf from those alone.
 
-    Running this on further data folders with the same location adds their days, and the estimate then
-    covers all of them without any old play being read again.
+    Running this on further plays with the same location adds their days, and the estimate then covers all of
+    them without any old play being read again. The feed is one batch, known by its content unless it is named.
     """
     ledger = Ledger(spark, location or scratch_folder(spark, "sketches"), SKETCH_TABLES)
-    ledger.apply(data_dir, lambda: {"days": sketches.daily_user_sketches(feed_plays(spark, data_dir))})
+    plays = feed_plays(spark, data_dir)
+    ledger.apply_rows(plays, lambda: {"days": sketches.daily_user_sketches(plays)}, batch)
     return sketches.idf_from_sketches(ledger.read("days"))
 
 

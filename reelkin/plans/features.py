@@ -7,12 +7,13 @@ from reelkin.functions.hashing import SEED
 from reelkin.operators import matrix, ranking, tfidf
 from reelkin.plans.inputs import single_plays
 from reelkin.sources.model_store import saved_features, saved_watched
-from reelkin.sources.scratch import materialize
+from reelkin.sources.scratch import materialize, scratch_folder
 from reelkin.sources.tables import feed_plays, visitor_histories
-from reelkin.sources.versions import replace_table
+from reelkin.sources.versions import read_table, replace_table
 
 SAMPLE_SIZE = 50
 INDEX_PAGE_USERS = 64
+HISTORY_PAGE_PLAYS = 256
 
 
 def user_histories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +21,22 @@ def user_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix.user_histories(matrix.play_counts(feed_plays(spark, data_dir)))
 
 
+def history_pages(
+    spark: SparkSession, data_dir: str, location: str | None = None, page_plays: int = HISTORY_PAGE_PLAYS
+) -> DataFrame:
+    """Store every whole history in numbered pages, so that no account is too large, and read them back."""
+    location = location or scratch_folder(spark, "histories")
+    replace_table(matrix.history_pages(matrix.play_counts(feed_plays(spark, data_dir)), page_plays), location)
+    return stored_history_pages(spark, location)
+
+
+def stored_history_pages(spark: SparkSession, location: str) -> DataFrame:
+    """The pages that `history_pages` stored. Raises a `StorageError` if a user's are not all there."""
+    pages = read_table(spark, location)
+    matrix.require_whole_histories(pages)
+    return pages
+
+
 def history_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unnest the visitors' histories into watched-matrix entries, one for each play."""
     return matrix.history_entries(visitor_histories(spark, data_dir), "visitor_id", "item_ids")

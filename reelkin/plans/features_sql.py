@@ -49,3 +49,10 @@ BUCKET_INDEX_PAGES = f"""
     GROUP BY ALL"""
 
 USER_NORMS = "SELECT user_id, sqrt(coalesce(list_sum([v * v FOR v IN features.values]), 0)) AS norm FROM saved_features"
+
+HISTORY_PAGES = f"""
+    SELECT user_id, page_no, list(item_id ORDER BY item_id) AS item_ids, n_plays, (n_plays + 255) // 256 AS n_pages
+    FROM (SELECT *, (row_number() OVER (PARTITION BY user_id ORDER BY item_id) - 1) // 256 AS page_no,
+                 count(*) OVER (PARTITION BY user_id) AS n_plays
+          FROM {FEED})
+    GROUP BY user_id, page_no, n_plays"""

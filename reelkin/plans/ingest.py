@@ -13,16 +13,19 @@ from reelkin.sources.tables import feed_plays, is_play, read_input
 from reelkin.sources.versions import replace_tables
 
 
-def convert(spark: SparkSession, archive_path: str, log_location: str, *, strict: bool = False) -> DataFrame:
+def convert(
+    spark: SparkSession, archive_path: str, log_location: str, *, strict: bool = False, escaped_names: bool = False
+) -> DataFrame:
     """Replace the text log at `log_location` with the plays of the ``.npz`` files at `archive_path`.
 
-    Bad arrays and unreadable files are listed in the location's table ``rejects``. With `strict` they
-    fail the job before anything is replaced.
+    Bad arrays and unreadable or hidden files are listed in the location's table ``rejects``. With `strict` they
+    fail the job before anything is replaced. `escaped_names` is for a folder that was restored from a table.
 
     Returns:
         ``(file_name, array_name, row_no, user_id, item_id)``: where each written line came from.
     """
-    decoded = materialize(archives.decode_archives(archives.read_archives(spark, archive_path)))
+    files = archives.read_archives(spark, archive_path, escaped_names=escaped_names)
+    decoded = materialize(archives.decode_archives(files))
     plays = archives.archive_plays(decoded)
     text_log.write_interactions(plays, log_location, archives.archive_rejects(decoded, strict=strict))
     return plays
@@ -30,7 +33,7 @@ def convert(spark: SparkSession, archive_path: str, log_location: str, *, strict
 
 def convert_archives(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Convert the archived dumps into the text log that training reads, tracing each play to its array."""
-    return convert(spark, archive_folder(spark, data_dir), location or scratch_folder(spark, "log"))
+    return convert(spark, archive_folder(spark, data_dir), location or scratch_folder(spark, "log"), escaped_names=True)
 
 
 def inspect_archives(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,16 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelkin.errors import StorageError
 from reelkin.functions.hashing import NUM_BUCKETS
 from reelkin.functions.vectors import VECTOR_TYPE
 from reelkin.operators import diagnostics, matrix, tfidf
 from reelkin.operators.tfidf import FrozenIdf
+from reelkin.plans.training import write_model
 from reelkin.sources import model_store
 from reelkin.sources.ledger import Appended, Ledger, Replaced, Summed
-from reelkin.sources.model_store import saved_features, saved_model, saved_watched
-from reelkin.sources.scratch import materialize, scratch_folder
+from reelkin.sources.model_store import StoredModel, saved_features, saved_model, saved_paths, saved_watched
+from reelkin.sources.scratch import materialize, scratch_folder, scratch_scope
 from reelkin.sources.tables import feed_plays, table_path
-from reelkin.sources.versions import replace_table
+from reelkin.sources.versions import new_version, replace_table
 
 FIRST_BATCH = "saved-model"
 COUNT_TABLES = {"cells": Summed("user_id bigint, item_id bigint, value double", ("user_id", "item_id"))}
@@ -25,17 +27,43 @@ FEATURE_TABLES = {
 def load_model(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Record the saved tables as a model, load and check it, and report what it holds for each user."""
     location = location or scratch_folder(spark, "model")
-    paths = table_path(data_dir, "saved_watched"), table_path(data_dir, "saved_features")
-    model_store.register_model(spark, location, *paths)
+    model_store.register_model(spark, location, *saved_paths(data_dir))
     model = model_store.load_model(spark, location)
     return diagnostics.model_contents(model.watched, model.features)
 
 
+def audit(model: StoredModel, watched: DataFrame | None = None) -> DataFrame:
+    """The users whose histories in a model differ from its watched matrix, or from another one."""
+    history_plays = matrix.history_entries(model.histories(), "user_id", "movie_ids")
+    return diagnostics.audit_model(model.watched if watched is None else watched, model.features, history_plays)
+
+
 def audit_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the users on whom the two stored tables disagree, as they can after a save that was stopped."""
-    model = saved_model(spark, data_dir)
-    history_plays = matrix.history_entries(model.histories(), "user_id", "movie_ids")
-    return diagnostics.audit_model(model.watched, model.features, history_plays)
+    return audit(saved_model(spark, data_dir))
+
+
+def repair_model(spark: SparkSession, watched_path: str, features_path: str, location: str) -> DataFrame:
+    """Store at `location` the model that a watched matrix implies, and compare it with the features given.
+
+    Training writes the matrix first, so it is the truth after a stop. Both given tables stay as they are, and
+    the repaired model becomes current only once its two stored tables are seen to hold the same plays.
+
+    Returns:
+        The `diagnostics.model_changes` from the given features to the stored model.
+    """
+    old = model_store.load_tables(spark, watched_path, features_path)
+    with new_version(spark, location, "repaired") as version, scratch_scope(spark):
+        write_model(version, old.watched, old.num_buckets)
+        if differing := audit(model_store.load_tables(spark, *map(version.path, ("watched", "features")))).first():
+            raise StorageError(f"the repaired tables disagree on user {differing.user_id}")
+    new = model_store.load_model(spark, location)
+    return diagnostics.model_changes(old.features, new.features, new.histories(), audit(old, new.watched))
+
+
+def repair_saved_model(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Finish a training run that stopped between its two writes, without the log, and tell what changed."""
+    return repair_model(spark, *saved_paths(data_dir), location or scratch_folder(spark, "model"))
 
 
 def user_reachability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,10 +77,11 @@ def recover_saved_idf(spark: SparkSession, data_dir: str, location: str | None =
     return replace_table(tfidf.recover_idf(saved_features(spark, data_dir)), location)
 
 
-def merge_plays(watched: DataFrame, plays: DataFrame, location: str, batch: str) -> DataFrame:
-    """Add a named batch of plays to the counts at `location`, which start from the entries `watched`.
+def merge_plays(watched: DataFrame, plays: DataFrame, location: str, batch: str | None = None) -> DataFrame:
+    """Add a batch of plays to the counts at `location`, which start from the entries `watched`.
 
-    A batch that was applied before adds nothing.
+    A batch that was applied before adds nothing. It is known by its content, or by the name `batch`, which then
+    must never come with other plays.
 
     Returns:
         Every stored cell with its ``outcome``: ``inserted`` or ``updated`` by this batch, or ``kept``.
@@ -60,37 +89,40 @@ def merge_plays(watched: DataFrame, plays: DataFrame, location: str, batch: str)
     ledger = Ledger(plays.sparkSession, location, COUNT_TABLES)
     ledger.apply(FIRST_BATCH, lambda: {"cells": matrix.watched_counts(watched)})
     added = materialize(matrix.watched_counts(matrix.watched_entries(plays)))
-    ledger.apply(batch, lambda: {"cells": added})
+    ledger.apply_rows(plays, lambda: {"cells": added}, batch)
 
     cells = ledger.read("cells").join(added.withColumnRenamed("value", "added"), ["user_id", "item_id"], "left")
     outcome = F.when(F.col("added").isNull(), "kept").when(F.col("added") == F.col("value"), "inserted")
     return cells.select("user_id", "item_id", "value", outcome.otherwise("updated").alias("outcome"))
 
 
-def merge_new_watches(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Upsert the feed, as one batch named after its folder, into the stored model's watched counts."""
+def merge_new_watches(
+    spark: SparkSession, data_dir: str, location: str | None = None, batch: str | None = None
+) -> DataFrame:
+    """Upsert the feed, as one batch that counts only once, into the stored model's watched counts."""
     location = location or scratch_folder(spark, "counts")
-    return merge_plays(saved_watched(spark, data_dir), feed_plays(spark, data_dir), location, data_dir)
+    return merge_plays(saved_watched(spark, data_dir), feed_plays(spark, data_dir), location, batch)
 
 
 def fold_in_plays(
-    features: DataFrame, plays: DataFrame, location: str, batch: str, num_buckets: int = NUM_BUCKETS
+    features_path: str, plays: DataFrame, location: str, batch: str | None = None, num_buckets: int = NUM_BUCKETS
 ) -> DataFrame:
-    """Add a named batch of plays to a copy of a model's `features` at `location`, keeping its idf.
+    """Add a batch of plays to a copy of a model's feature table at `location`, keeping its idf.
 
-    Only the users with new plays are written again. A batch that was applied before adds nothing.
+    Only the users with new plays are written again. A batch counts once, as in `merge_plays`.
 
     Returns:
         The stored ``(user_id, raw_features, features)`` of all users.
     """
     ledger = Ledger(plays.sparkSession, location, FEATURE_TABLES)
+    features = model_store.load_features(ledger.spark, features_path)
     idf = FrozenIdf.recover(features)
 
     def vectors(tf: DataFrame) -> DataFrame:
         return tfidf.feature_vectors(idf.weigh(tf), num_buckets)
 
     def copied() -> dict[str, DataFrame]:
-        histories = features.select("user_id", "movie_ids")
+        histories = model_store.load_histories(ledger.spark, features_path)
         return {"features": vectors(tfidf.count_entries(features)), "histories": histories}
 
     def changed() -> dict[str, DataFrame]:
@@ -104,12 +136,14 @@ def fold_in_plays(
         }
 
     ledger.apply(FIRST_BATCH, copied)
-    ledger.apply(batch, changed)
+    ledger.apply_rows(plays, changed, batch)
     return ledger.read("features")
 
 
-def update_saved_features(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Fold the feed, as one batch named after its folder, into a stored copy of the model's features."""
+def update_saved_features(
+    spark: SparkSession, data_dir: str, location: str | None = None, batch: str | None = None
+) -> DataFrame:
+    """Fold the feed, as one batch that counts only once, into a stored copy of the model's features."""
     location = location or scratch_folder(spark, "features")
-    updated = fold_in_plays(saved_features(spark, data_dir), feed_plays(spark, data_dir), location, data_dir)
+    updated = fold_in_plays(table_path(data_dir, "saved_features"), feed_plays(spark, data_dir), location, batch)
     return tfidf.weight_entries(updated)

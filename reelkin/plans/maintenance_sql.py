@@ -47,3 +47,18 @@ _UPDATED_COUNTS = f"""(
     FROM (SELECT * FROM {sql.SAVED_COUNTS} UNION ALL SELECT user_id, bucket, 1 FROM {sql.bucketed(FEED)})
     GROUP BY ALL)"""
 UPDATE_SAVED_FEATURES = f"SELECT * FROM {sql.with_saved_idf(_UPDATED_COUNTS)}"
+
+REPAIR_SAVED_MODEL = f"""
+    WITH repaired AS {sql.weights(SAVED_PLAYS)},
+    described AS (
+        SELECT user_id, sum(tf)::BIGINT AS n_plays, sqrt(sum(r.weight * r.weight)) AS norm,
+               coalesce(sum(r.weight * saved.weight), 0) AS dot
+        FROM repaired r LEFT JOIN {SAVED_WEIGHTS} saved USING (user_id, bucket) GROUP BY ALL)
+    SELECT user_id,
+           CASE problem WHEN 'no_features' THEN 'added' WHEN 'no_watched' THEN 'dropped'
+                        WHEN 'plays_differ' THEN 'corrected' ELSE 'reweighted' END AS action,
+           n_plays, norm, dot / nullif(norm * old_norm, 0) AS sim
+    FROM described
+    FULL JOIN ({AUDIT_SAVED_MODEL}) USING (user_id)
+    LEFT JOIN (SELECT user_id, sqrt(sum(weight * weight)) AS old_norm FROM {SAVED_WEIGHTS} GROUP BY ALL)
+        USING (user_id)"""

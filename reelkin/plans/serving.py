@@ -1,11 +1,15 @@
 """Inference: recommendations from a stored model."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.concurrency import together
 from reelkin.functions.hashing import SEED
+from reelkin.functions.times import utc_midnight
 from reelkin.operators import scoring
+from reelkin.operators.answering import REQUEST_TABLES, Answerer
 from reelkin.operators.matrix import history_entries
 from reelkin.operators.ranking import best_first, rank_all, sample_users
 from reelkin.operators.scoring import Recommender
@@ -13,12 +17,13 @@ from reelkin.operators.similarity import cells_with_neighbors, neighbors_of
 from reelkin.operators.tfidf import FrozenIdf, hashed_tf, unit_length
 from reelkin.plans.ingest import convert
 from reelkin.plans.inputs import archive_folder, log_folder, model_in_service
-from reelkin.plans.training import train
+from reelkin.plans.training import FIRST_RETRAINING_DAY, store_model, train
 from reelkin.settings import Settings
-from reelkin.sources.model_store import load_model, saved_model
-from reelkin.sources.scratch import scratch_folder
-from reelkin.sources.tables import requesting_users, visitor_histories
-from reelkin.sources.versions import replace_table
+from reelkin.sources.ledger import Ledger
+from reelkin.sources.model_store import StoredModel, load_model, load_tables, register_model, saved_model, saved_paths
+from reelkin.sources.scratch import materialize, scratch_folder
+from reelkin.sources.tables import feed_plays, read_input, requesting_users, visitor_histories
+from reelkin.sources.versions import latest_version, replace_table
 
 REASONS_PER_ITEM = 3
 
@@ -31,14 +36,17 @@ def draw_user(model: Recommender, seed: int = SEED) -> DataFrame:
 def infer(
     spark: SparkSession, settings: Settings, users: DataFrame | None = None, *, everyone: bool = False
 ) -> DataFrame:
-    """Recommend from the model that `train` stored under these settings, and from nothing else.
+    """Recommend from the two tables that the settings name, or else from the model that `train` stored.
 
     The targets are the distinct `users`, or `everyone`, or else one randomly drawn user.
 
     Raises:
         StorageError: if no training run has finished there, or a table is missing or damaged.
     """
-    stored = load_model(spark, settings.required("model_location"))
+    if settings.watched_path or settings.features_path:
+        stored = load_tables(spark, settings.required("watched_path"), settings.required("features_path"))
+    else:
+        stored = load_model(spark, settings.required("model_location"))
     model = Recommender.from_tables(stored.watched, stored.features)
     if users is None and not everyone:
         users = draw_user(model, settings.seed)
@@ -72,11 +80,45 @@ def archives_to_recommendations(spark: SparkSession, data_dir: str, location: st
     """
     location = location or scratch_folder(spark, "chain")
     settings = Settings(log_path=f"{location}/log", model_location=f"{location}/model")
-    convert(spark, archive_folder(spark, data_dir), settings.log_path)
+    convert(spark, archive_folder(spark, data_dir), settings.log_path, escaped_names=True)
     train(spark, settings)
     return infer(spark, settings, requesting_users(spark, data_dir))
 
 
+def answer_requests(requests: DataFrame, stored: StoredModel, location: str) -> None:
+    """Add a model's answers to the `REQUEST_TABLES` at `location`, for those requests that have none yet."""
+    ledger = Ledger(requests.sparkSession, location, REQUEST_TABLES)
+    asked = requests.select("request_id", "user_id").dropna().dropDuplicates(["request_id"])
+    unanswered = materialize(asked.join(ledger.read("answers"), "request_id", "left_anti"))
+    if not unanswered.isEmpty():
+        ledger.apply_rows(unanswered, lambda: Answerer(ledger, stored).changes(unanswered))
+
+
+def serve_through_model_switch(
+    spark: SparkSession, data_dir: str, location: str | None = None, switch_day: date = FIRST_RETRAINING_DAY
+) -> DataFrame:
+    """Serve from the saved model, switch to one trained on the feed so far, and name each answer's model.
+
+    The location holds the numbered versions of the ``model`` and one table of ``answers``. Each step is skipped if
+    it was finished before, so the job can be run again after a stop.
+    """
+    location = location or scratch_folder(spark, "service")
+    models, answers, switch = f"{location}/model", f"{location}/answers", utc_midnight(switch_day)
+    requests, early = read_input(spark, data_dir, "rec_requests"), F.col("requested_at") < switch
+
+    if not latest_version(spark, models, "saved"):
+        register_model(spark, models, *saved_paths(data_dir), label="saved")
+    answer_requests(requests.where(early), load_model(spark, models, "saved"), answers)
+
+    trained = f"plays before {switch_day}"
+    if not latest_version(spark, models, trained):
+        store_model(feed_plays(spark, data_dir).where(F.col("received_at") < switch), models, label=trained)
+    answer_requests(requests.where(~early), load_model(spark, models, trained), answers)
+
+    stored = Ledger(spark, answers, REQUEST_TABLES).read("answers")
+    return stored.select("request_id", "user_id", "model_version", F.inline("items"))
+
+
 def score_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every film that a neighbour of each asking user watched, for callers that rank for themselves."""
     model = model_in_service(spark, data_dir)

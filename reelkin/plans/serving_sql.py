@@ -52,3 +52,14 @@ EXPLAIN_RECOMMENDATIONS = f"""
 AUDIENCE_FOR_ITEMS = f"""
     SELECT item_id, user_id, score, rank
     FROM {sql.ranked(sql.unplayed(sql.ALL_SAVED_SCORES, SAVED_PLAYS), group="item_id", tie="user_id")}"""
+
+_SWITCH = "TIMESTAMPTZ '2025-02-15 00:00:00+00'"
+SERVE_THROUGH_MODEL_SWITCH = f"""
+    WITH early AS (SELECT * FROM {sql.FEED} WHERE received_at < {_SWITCH}),
+    lists AS (
+        SELECT 1 AS model_version, * FROM {sql.ranked(SAVED_SCORES)}
+        UNION ALL
+        SELECT 2, * FROM {sql.ranked(sql.scores(sql.neighbors(sql.weights("(FROM early)"), ASKERS), "early"))})
+    SELECT request_id, user_id, model_version, item_id, score, rank
+    FROM (SELECT DISTINCT request_id, user_id, if(requested_at < {_SWITCH}, 1, 2) AS model_version FROM rec_requests)
+    JOIN lists USING (model_version, user_id)"""

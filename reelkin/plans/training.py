@@ -16,7 +16,7 @@ from reelkin.plans.inputs import log_folder
 from reelkin.settings import Settings
 from reelkin.sources import model_store, text_log
 from reelkin.sources.scratch import materialize, scratch_folder, scratch_scope
-from reelkin.sources.tables import feed_plays
+from reelkin.sources.tables import feed_plays, is_play
 from reelkin.sources.versions import Version, new_version
 
 log = logging.getLogger(__name__)
@@ -24,25 +24,24 @@ log = logging.getLogger(__name__)
 FIRST_RETRAINING_DAY = date(2025, 2, 15)
 
 
-def _write_model(version: Version, plays: DataFrame, num_buckets: int) -> None:
+def write_model(version: Version, plays: DataFrame, num_buckets: int) -> None:
+    """Add both tables of the model of `plays` to a version that is being written."""
     spark = plays.sparkSession
     model_store.save_watched(version, watched_entries(plays))
     # Features come from the stored entries, so the tables agree even if the input is still growing.
     counts = materialize(play_counts(model_store.load_watched(spark, version.path("watched"))))
-    weights, pages = together(
-        spark, lambda: fit_weights(counts, num_buckets), lambda: materialize(history_pages(counts))
-    )
+    weights, pages = together(spark, lambda: fit_weights(counts, num_buckets), lambda: history_pages(counts))
     model_store.save_features(version, feature_vectors(weights, num_buckets), pages, num_buckets)
 
 
-def store_model(plays: DataFrame, location: str, num_buckets: int = NUM_BUCKETS) -> None:
+def store_model(plays: DataFrame, location: str, num_buckets: int = NUM_BUCKETS, label: str = "full") -> None:
     """Train on one row ``(user_id, item_id)`` for each play and replace the model at `location`.
 
     The old model stays in service until every table of the new one is written, so a stopped run
     changes nothing and can simply be repeated.
     """
-    with new_version(plays.sparkSession, location) as version, scratch_scope(plays.sparkSession):
-        _write_model(version, plays, num_buckets)
+    with new_version(plays.sparkSession, location, label) as version, scratch_scope(plays.sparkSession):
+        write_model(version, plays, num_buckets)
 
 
 def train(spark: SparkSession, settings: Settings, log_path: str | None = None) -> None:
@@ -54,14 +53,15 @@ def train(spark: SparkSession, settings: Settings, log_path: str | None = None)
         BadInputError: if there is no such log, or in strict mode for its first bad line.
     """
     log_path = log_path or settings.required("log_path")
-    plays = text_log.scan_interactions(spark, log_path)
+    lines = text_log.read_lines(spark, log_path)
     with new_version(spark, settings.required("model_location")) as version, scratch_scope(spark):
+        parsed = materialize(text_log.parse_in_place(text_log.with_source(lines)))
         if settings.strict:
-            text_log.require_good_lines(spark, log_path)
+            text_log.require_good_lines(parsed)
         together(
             spark,
-            lambda: _write_model(version, plays, settings.num_buckets),
-            lambda: version.write(rejects=text_log.scan_bad_lines(spark, log_path)),
+            lambda: write_model(version, parsed.where(is_play()), settings.num_buckets),
+            lambda: version.write(rejects=text_log.bad_lines(parsed)),
         )
     log.info("trained on %s and stored model %s at %s", log_path, version.name, version.location)
 

@@ -16,6 +16,7 @@ class Settings:
     Attributes:
         log_path: the text log to train on when a run names none.
         model_location: where training stores the model and inference finds it.
+        watched_path, features_path: the two tables of an existing model, for inference without a location.
         num_buckets: the number of hash buckets in a user's features.
         list_length: how many items a user is offered.
         seed: fixes which user a spot check draws.
@@ -24,6 +25,8 @@ class Settings:
 
     log_path: str | None = None
     model_location: str | None = None
+    watched_path: str | None = None
+    features_path: str | None = None
     num_buckets: int = NUM_BUCKETS
     list_length: int = LIST_LENGTH
     seed: int = SEED

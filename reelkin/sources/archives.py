@@ -14,10 +14,12 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib import format as npy
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.errors import BadInputError
+from reelkin.functions.paths import name_on_disk, unescaped
+from reelkin.sources.files import SharedPath, listed_files
 
 CHUNK_ROWS = 1 << 16
 DECODED = "file_name string, array_name string, status string, row_no bigint, user_id bigint, item_id bigint"
@@ -73,7 +75,7 @@ def _checked_arrays(content: bytes) -> Iterator[_Array]:
             yield array
 
 
-def _decode_file(file_name: str, content: bytes) -> Iterator[pa.RecordBatch]:
+def _decode_file(file_name: str, content: bytes | None) -> Iterator[pa.RecordBatch]:
     def batch(array_name: str, status: str, *numbers: np.ndarray) -> pa.RecordBatch:
         columns = [pa.array(column.astype(np.int64)) for column in numbers] or [pa.nulls(1, pa.int64())] * 3
         labels = [pa.repeat(label, len(columns[0])) for label in (file_name, array_name, status)]
@@ -87,7 +89,7 @@ def _decode_file(file_name: str, content: bytes) -> Iterator[pa.RecordBatch]:
         # Damaged bytes surface as many unrelated errors from the zip, codec and header readers.
         arrays = []
     if not arrays:
-        yield batch("", "unreadable")
+        yield batch("", "hidden" if content is None else "unreadable")
     for array in arrays:
         name, status = array.member.removesuffix(".npy"), array.status()
         yield batch(name, status)
@@ -106,29 +108,28 @@ def decode_archives(files: DataFrame) -> DataFrame:
 
     Every array, and every unreadable file, gives one row with a null ``row_no`` that carries its
     status: ``ok``, ``bad_type``, ``bad_shape`` or ``unreadable``. Good arrays add a row for each play.
+    A file whose content is null is ``hidden``.
     """
     return files.select("file_name", "content").mapInArrow(_decode, DECODED)
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """``(file_name, content)`` for one file or each file of a folder. Escapes in names are undone."""
+def read_archives(spark: SparkSession, path: str, *, escaped_names: bool = False) -> DataFrame:
+    """``(file_name, content)`` for one file or each file of a folder.
+
+    Spark reads no file whose name starts with ``_`` or ``.``. Such archives get a null content, so that they
+    are reported and not passed over. `escaped_names` undoes the escapes of `restore.restore_archive_files`.
+    """
     try:
         files = spark.read.format("binaryFile").load(path)
     except AnalysisException as error:
         raise BadInputError(f"there are no archives at {path}") from error
+    scanned = files.select(name_on_disk("_metadata.file_path").alias("file_name"), "content")
     # Spark lists empty files but does not scan them, and they must be reported like other damage.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
-    scanned = files.select(_file_name("_metadata.file_path"), "content")
-    empty = listed.select(_file_name("uri")).join(scanned.select("file_name"), "file_name", "left_anti")
-    return scanned.union(empty.withColumn("content", F.lit(b"")))
-
-
-def _file_name(uri: str) -> Column:
-    def unescaped(text: Column) -> Column:
-        return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
-
-    name_on_disk = unescaped(F.substring_index(uri, "/", -1))
-    return unescaped(name_on_disk).alias("file_name")
+    listed = listed_files(files).select(name_on_disk("uri").alias("file_name"), F.lit(b""))
+    found = scanned.union(listed.join(scanned.select("file_name"), "file_name", "left_anti"))
+    if hidden := SharedPath(spark, path).hidden_names(".npz"):
+        found = found.union(spark.createDataFrame(pa.table({"file_name": hidden})).withColumn("content", F.lit(None)))
+    return found.withColumn("file_name", unescaped(F.col("file_name"))) if escaped_names else found
 
 
 def archive_plays(decoded: DataFrame) -> DataFrame:

@@ -1,10 +1,16 @@
 """Small metadata operations on any file system that Spark can reach."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelkin.errors import StorageError
 
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """``(uri)`` for each file of a scan, straight from Spark's own listing and without a copy in Python."""
+    return scan.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(scan._jdf.inputFiles())).alias("uri"))
+
+
 class SharedPath:
     """A path on HDFS, an object store or a mounted disk, resolved with the session's Hadoop settings."""
 
@@ -37,6 +43,12 @@ class SharedPath:
         first = 0 if last is None else max(len(found) - last, 0)
         return [found[index].getPath().getName() for index in range(first, len(found))]
 
+    def hidden_names(self, suffix: str) -> list[str]:
+        """The names with a `suffix`, of this file or in this folder, that Spark's readers pass over."""
+        if not self._fs.isFile(self._path):
+            return self.names(f"[_.]*{suffix}")
+        return [name for name in [self._path.getName()] if name.startswith(("_", ".")) and name.endswith(suffix)]
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

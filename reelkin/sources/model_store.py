@@ -1,8 +1,9 @@
 """The stored model: a watched matrix and a feature table that are replaced and loaded together.
 
 * ``watched(i, j, value)`` has one entry for each play of item `j` by user `i`.
-* ``features(user_id, movie_ids, raw_features, features)`` has each user's history, bucket counts and
-  TF-IDF weights. A history too long for one row continues in the table ``long_histories``.
+* ``features(user_id, movie_ids, raw_features, features, page_no, n_plays, n_pages)`` has a row for each page
+  of each user's history. Page 0 also holds the user's bucket counts and TF-IDF weights. A table from elsewhere
+  may lack the last three columns, and then has one row for each user.
 """
 
 from dataclasses import dataclass
@@ -14,8 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, UserDefinedType
 
 from reelkin.errors import StorageError
-from reelkin.functions.hashing import NUM_BUCKETS
+from reelkin.functions.hashing import NUM_BUCKETS, content_digest
 from reelkin.functions.vectors import VECTOR_TYPE
+from reelkin.operators.matrix import require_whole_histories
 from reelkin.sources.files import SharedPath
 from reelkin.sources.tables import table_path
 from reelkin.sources.versions import Version, current_version, new_version
@@ -26,21 +28,36 @@ FEATURE_TYPES = {
     "raw_features": VECTOR_TYPE,
     "features": VECTOR_TYPE,
 }
+PAGE_COLUMNS = ("page_no", "n_plays", "n_pages")
 
 
 @dataclass(frozen=True)
 class StoredModel:
-    """A model's tables as loaded, with `watched` as ``(user_id, item_id, value)``."""
+    """A model's tables as loaded.
+
+    Attributes:
+        watched: ``(user_id, item_id, value)``.
+        feature_rows: the whole feature table, with all pages.
+        version: the model's number at its location, if it has one.
+    """
 
     watched: DataFrame
-    features: DataFrame
+    feature_rows: DataFrame
     num_buckets: int = NUM_BUCKETS
-    long_histories: DataFrame | None = None
+    version: int | None = None
+
+    @property
+    def features(self) -> DataFrame:
+        """``(user_id, raw_features, features)``, one row for each user."""
+        return _vectors(self.feature_rows)
 
     def histories(self) -> DataFrame:
-        """``(user_id, movie_ids)``, in several rows for a user whose history needs them."""
-        histories = self.features.select("user_id", "movie_ids")
-        return histories if self.long_histories is None else histories.unionByName(self.long_histories)
+        """``(user_id, movie_ids)``, one row for each page. Raises a `StorageError` if a page is missing."""
+        return _histories(self.feature_rows)
+
+    def digest(self) -> str:
+        """A name that changes whenever the model's recommendations may."""
+        return content_digest(self.watched, self.features.select("user_id", "features"))
 
 
 def save_watched(version: Version, entries: DataFrame) -> None:
@@ -50,23 +67,23 @@ def save_watched(version: Version, entries: DataFrame) -> None:
 
 
 def save_features(version: Version, vectors: DataFrame, pages: DataFrame, num_buckets: int) -> None:
-    """Add the feature table, from each user's vectors and the stored pages of their history."""
-    first_pages = pages.where("page = 0").select("user_id", "item_ids")
-    movie_ids = F.coalesce("item_ids", F.array().cast("array<bigint>")).alias("movie_ids")
-    features = vectors.join(first_pages, "user_id", "left")
-    version.write(
-        features=features.select("user_id", movie_ids, "raw_features", "features"),
-        long_histories=pages.where("page > 0").select("user_id", movie_ids),
-    )
+    """Add the feature table, from each user's vectors and the `history_pages` of their plays."""
+    rows = pages.join(vectors.withColumn("page_no", F.lit(0).cast("long")), ["user_id", "page_no"], "left")
+    version.write(features=rows.withColumnRenamed("item_ids", "movie_ids").select(*FEATURE_TYPES, *PAGE_COLUMNS))
     version.details["num_buckets"] = num_buckets
     _record(vectors.sparkSession, version, "features")
 
 
 def register_model(
-    spark: SparkSession, location: str, watched_path: str, features_path: str, num_buckets: int = NUM_BUCKETS
+    spark: SparkSession,
+    location: str,
+    watched_path: str,
+    features_path: str,
+    num_buckets: int = NUM_BUCKETS,
+    label: str = "registered",
 ) -> None:
     """Make two existing tables the model at `location`, without copying them."""
-    with new_version(spark, location) as version:
+    with new_version(spark, location, label) as version:
         load_watched(spark, watched_path)
         load_features(spark, features_path)
         _record(spark, version, "watched", SharedPath(spark, watched_path).uri())
@@ -88,21 +105,28 @@ def _recorded_path(spark: SparkSession, version: Version, table: str) -> str:
     return str(path)
 
 
-def load_model(spark: SparkSession, location: str) -> StoredModel:
-    """The current model at `location`.
+def load_model(spark: SparkSession, location: str, label: str | None = None) -> StoredModel:
+    """The current model at `location`, or the last one that was stored there with a `label`.
 
     Raises:
         StorageError: if there is none, or either table is missing, incomplete or of the wrong shape.
     """
-    version = current_version(spark, location)
+    version = current_version(spark, location, label)
     return StoredModel(
         load_watched(spark, _recorded_path(spark, version, "watched")),
-        load_features(spark, _recorded_path(spark, version, "features")),
+        _feature_rows(spark, _recorded_path(spark, version, "features")),
         version.details["num_buckets"],
-        version.read(spark, "long_histories") if "long_histories" in version.schemas else None,
+        version.number,
     )
 
 
+def load_tables(
+    spark: SparkSession, watched_path: str, features_path: str, num_buckets: int = NUM_BUCKETS
+) -> StoredModel:
+    """The model that two separately stored tables make, checked like one from `load_model`."""
+    return StoredModel(load_watched(spark, watched_path), _feature_rows(spark, features_path), num_buckets)
+
+
 def load_watched(spark: SparkSession, path: str) -> DataFrame:
     """``(user_id, item_id, value)`` from any Parquet table with three such columns in that order."""
     table = _read_complete(spark, path)
@@ -114,6 +138,26 @@ def load_watched(spark: SparkSession, path: str) -> DataFrame:
 
 
 def load_features(spark: SparkSession, path: str) -> DataFrame:
+    """`StoredModel.features` of the feature table at `path`."""
+    return _vectors(_feature_rows(spark, path))
+
+
+def load_histories(spark: SparkSession, path: str) -> DataFrame:
+    """`StoredModel.histories` of the feature table at `path`."""
+    return _histories(_feature_rows(spark, path))
+
+
+def _vectors(rows: DataFrame) -> DataFrame:
+    return (rows.where("page_no = 0") if "page_no" in rows.columns else rows).drop("movie_ids", *PAGE_COLUMNS)
+
+
+def _histories(rows: DataFrame) -> DataFrame:
+    if "page_no" in rows.columns:
+        require_whole_histories(rows.withColumnRenamed("movie_ids", "item_ids"))
+    return rows.select("user_id", "movie_ids")
+
+
+def _feature_rows(spark: SparkSession, path: str) -> DataFrame:
     """A feature table. Spark ML's vector columns and its spelling ``rawFeatures`` are accepted too."""
     table = _read_complete(spark, path).withColumnRenamed("rawFeatures", "raw_features")
     for field in table.schema:
@@ -123,7 +167,7 @@ def load_features(spark: SparkSession, path: str) -> DataFrame:
     for name, expected in FEATURE_TYPES.items():
         if found.get(name) != expected:
             raise StorageError(f"{path} is no feature table: {name} is {found.get(name, 'missing')}, not {expected}")
-    return table.select(*FEATURE_TYPES)
+    return table.select(*FEATURE_TYPES, *(PAGE_COLUMNS if set(PAGE_COLUMNS) <= set(found) else ()))
 
 
 def _read_complete(spark: SparkSession, path: str) -> DataFrame:
@@ -138,6 +182,11 @@ def _read_complete(spark: SparkSession, path: str) -> DataFrame:
         raise StorageError(f"the model table {path} is incomplete or not Parquet") from error
 
 
+def saved_paths(data_dir: str) -> tuple[str, str]:
+    """Where a data folder holds the watched matrix and the features of the model in service."""
+    return table_path(data_dir, "saved_watched"), table_path(data_dir, "saved_features")
+
+
 def saved_watched(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watched matrix of the model in service, which a data folder holds as ``saved_watched``."""
     return load_watched(spark, table_path(data_dir, "saved_watched"))
@@ -150,4 +199,4 @@ def saved_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_model(spark: SparkSession, data_dir: str) -> StoredModel:
     """Both tables of the model in service."""
-    return StoredModel(saved_watched(spark, data_dir), saved_features(spark, data_dir))
+    return load_tables(spark, *saved_paths(data_dir))

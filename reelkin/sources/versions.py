@@ -68,26 +68,21 @@ def _tag(label: str) -> str:
     return hashlib.sha256(label.encode()).hexdigest()[:32]
 
 
-def latest_version(spark: SparkSession, location: str) -> Version | None:
-    """The newest finished version at `location`, or None if there is none."""
+def latest_version(spark: SparkSession, location: str, label: str | None = None) -> Version | None:
+    """The newest finished version at `location`, or the newest with a `label`. None if there is none."""
     commits = _commits(spark, location)
-    newest = commits.names("*.json", last=1)
+    newest = commits.names("*.json" if label is None else f"*-{_tag(label)}.json", last=1)
     return Version(location, **json.loads((commits / newest[0]).read_text())) if newest else None
 
 
-def current_version(spark: SparkSession, location: str) -> Version:
-    """The newest finished version at `location`, which must exist."""
-    version = latest_version(spark, location)
+def current_version(spark: SparkSession, location: str, label: str | None = None) -> Version:
+    """Like `latest_version`, for a version that must exist."""
+    version = latest_version(spark, location, label)
     if version is None:
-        raise StorageError(f"nothing complete is stored at {location}")
+        raise StorageError(f"nothing complete is stored at {location}" + (f" as {label!r}" if label else ""))
     return version
 
 
-def has_version(spark: SparkSession, location: str, label: str) -> bool:
-    """Whether a version with this label was ever finished at `location`."""
-    return bool(_commits(spark, location).names(f"*-{_tag(label)}.json", last=1))
-
-
 @contextmanager
 def new_version(spark: SparkSession, location: str, label: str = "full") -> Iterator[Version]:
     """Give the block an empty version to write into, and make it current only if the block succeeds."""

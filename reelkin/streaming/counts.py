@@ -10,13 +10,13 @@ from reelkin.operators.tfidf import tfidf, with_idf
 from reelkin.sources.ledger import Appended, Ledger, Summed
 from reelkin.sources.scratch import scratch_folder
 from reelkin.sources.tables import is_play
-from reelkin.sources.text_log import parse_lines
+from reelkin.sources.text_log import bad_lines, parse_in_place
 from reelkin.streaming.arrivals import replay
 from reelkin.streaming.runner import follow
 
 LINE_TABLES = {
     "counts": Summed("user_id bigint, item_id bigint, plays bigint", ("user_id", "item_id")),
-    "rejects": Appended("file string, line string, error string"),
+    "rejects": Appended("file string, line_no bigint, line string, error string"),
 }
 # The row of `users` with a null bucket counts the users with any play.
 FEATURE_TABLES = {
@@ -26,16 +26,12 @@ FEATURE_TABLES = {
 
 
 def follow_lines(lines: DataFrame, location: str, interval: str | None = None) -> StreamingQuery:
-    """Upsert a stream of ``(file, line)`` into the `LINE_TABLES` at `location`, setting bad lines aside."""
+    """Upsert `arriving_lines` into the `LINE_TABLES` at `location`, setting bad lines aside with their numbers."""
 
-    def changes(batch: DataFrame) -> dict[str, DataFrame]:
-        parsed = parse_lines(batch)
-        return {
-            "counts": play_counts(parsed.where(is_play())),
-            "rejects": parsed.where(~is_play()).select("file", "line", "error"),
-        }
+    def changes(parsed: DataFrame) -> dict[str, DataFrame]:
+        return {"counts": play_counts(parsed.where(is_play())), "rejects": bad_lines(parsed)}
 
-    return follow(lines, Ledger(lines.sparkSession, location, LINE_TABLES), changes, interval)
+    return follow(lines, Ledger(lines.sparkSession, location, LINE_TABLES), changes, interval, prepare=parse_in_place)
 
 
 def current_counts(spark: SparkSession, location: str) -> DataFrame:

@@ -5,20 +5,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelkin.functions.times import utc_date
-from reelkin.operators.items import MIN_COMMON_VIEWERS, common_viewers
+from reelkin.operators.items import MIN_COMMON_VIEWERS, added_cowatches, common_viewers
 from reelkin.operators.ranking import LIST_LENGTH, top_per_group
+from reelkin.operators.similarity import of_users
 from reelkin.operators.skew import spread_join
-from reelkin.sources.ledger import Appended, Ledger, Replaced
-from reelkin.sources.scratch import materialize, scratch_folder
+from reelkin.sources.ledger import Appended, Ledger, Replaced, Summed
+from reelkin.sources.scratch import materialize, row_count, scratch_folder
 from reelkin.sources.tables import is_play
 from reelkin.streaming.arrivals import replay
 from reelkin.streaming.runner import follow
 
 ITEMS = "items array<struct<item_id:bigint,viewers:bigint,rank:bigint>>"
 TRENDING_TABLES = {"lists": Replaced(f"watch_date date, {ITEMS}", ("watch_date",))}
+# A history's pairs are counted as it grows, up to this many items. Longer ones are added on reading.
+PAIRED_ITEMS = 512
 COWATCH_TABLES = {
     "cells": Appended("user_id bigint, item_id bigint"),
-    "pairs": Replaced("item_a bigint, item_b bigint, n_common bigint", ("item_a", "item_b")),
+    "users": Replaced("user_id bigint, n_items bigint, paired boolean", ("user_id",)),
+    "pairs": Summed("item_a bigint, item_b bigint, n_common bigint", ("item_a", "item_b")),
 }
 
 
@@ -58,30 +62,35 @@ def stream_trending_items(spark: SparkSession, data_dir: str, location: str | No
 
 
 def follow_cowatch(
-    watches: DataFrame, location: str, min_common: int = MIN_COMMON_VIEWERS, interval: str | None = None
+    watches: DataFrame, location: str, paired_items: int = PAIRED_ITEMS, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the common viewers of all item pairs that have `min_common` of them at `location`.
+    """Keep the common viewers of all item pairs at `location`.
 
-    Running totals would need a counter for every pair in every history. Instead, a batch recounts
-    the pairs that it can have changed: a newly viewed item with anything that its new viewers played.
+    A batch adds only the pairs of its new cells with each other and with their own users' old cells. A user who
+    outgrows `paired_items` is taken out of the counts and kept as cells alone, so no cell makes more pairs than that.
     """
     ledger = Ledger(watches.sparkSession, location, COWATCH_TABLES)
 
     def changes(new: DataFrame) -> dict[str, DataFrame]:
-        cells = ledger.read("cells").union(new)
-
-        def sharing(column: str, rows: DataFrame) -> DataFrame:
-            return spread_join(cells, rows.select(column).distinct(), column, "left_semi")
-
-        viewed, alongside = sharing("item_id", new), sharing("item_id", sharing("user_id", new))
-        return {"cells": new, "pairs": common_viewers(materialize(viewed), materialize(alongside), min_common)}
+        added = materialize(new.groupBy("user_id").count())
+        known = ledger.read("users", lambda rows: spread_join(rows, added, "user_id", "left_semi"))
+        n_items, was_paired = F.zeroifnull("n_items") + F.col("count"), F.coalesce("paired", F.lit(True))
+        updates = {"n_items": n_items, "was_paired": was_paired, "paired": was_paired & (n_items <= paired_items)}
+        users = materialize(added.join(known, "user_id", "left").withColumns(updates))
+
+        old = materialize(spread_join(ledger.read("cells"), users.where("was_paired"), "user_id"))
+        pairs = added_cowatches(of_users(new, users.where("paired")), old.where("paired"))
+        if row_count(outgrown := old.where("not paired")):
+            pairs = pairs.union(added_cowatches(outgrown, old.limit(0)).withColumn("n_common", -F.col("n_common")))
+        return {"cells": new, "users": users.select("user_id", "n_items", "paired"), "pairs": pairs}
 
     return follow(watches.where(is_play()).select("user_id", "item_id").dropDuplicates(), ledger, changes, interval)
 
 
-def current_cowatch(spark: SparkSession, location: str) -> DataFrame:
-    """``(item_a, item_b, n_common)`` as `follow_cowatch` last stored them."""
-    return Ledger(spark, location, COWATCH_TABLES).read("pairs")
+def current_cowatch(spark: SparkSession, location: str, min_common: int = MIN_COMMON_VIEWERS) -> DataFrame:
+    """``(item_a, item_b, n_common)`` for the pairs with `min_common` viewers among all that `follow_cowatch` saw."""
+    tables = Ledger(spark, location, COWATCH_TABLES).read_all()
+    return common_viewers(tables["pairs"], of_users(tables["cells"], tables["users"].where("not paired")), min_common)
 
 
 def stream_cowatch_counts(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from reelkin.cli import main
 from reelkin.jobs import JOBS
 from reelkin.sources.versions import read_table
-from tests.support import npz, rows
+from tests.support import assert_same, npz, query, rows, statement
 
 PLAYS = np.array([(0, 0), (0, 1), (1, 0), (1, 2), (1, 2), (2, 1), (2, 3)])
 
@@ -48,6 +48,19 @@ def test_unusable_settings_are_reported(spark, tmp_path, text):
     assert main(["--settings", f"{tmp_path}/settings.toml", "train"]) == 1
 
 
+def test_recommending_from_two_existing_tables(spark, odd_dir, tmp_path):
+    command = ["recommend", "--requests", f"{odd_dir}/rec_requests.parquet", "--output", str(tmp_path)]
+    command += ["--watched", f"{odd_dir}/saved_watched.parquet"]
+    assert main(command) == 1
+    assert main([*command, "--features", f"{odd_dir}/saved_features.parquet"]) == 0
+    assert_same(read_table(spark, str(tmp_path)), query(odd_dir, statement("recommend_requested_users")))
+
+
+def test_a_job_that_stores_without_a_location_warns(spark, odd_dir, capsys):
+    assert main(["run", "fit_idf", odd_dir]) == 0
+    assert "without --location" in capsys.readouterr().err
+
+
 def test_jobs_are_listed_and_run_by_name(spark, odd_dir, tmp_path, capsys):
     assert main(["jobs"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)

@@ -11,10 +11,15 @@ import pytest
 from reelkin.errors import BadInputError
 from reelkin.plans import ingest, serving
 from reelkin.plans import shared_sql as sql
+from reelkin.plans.inputs import log_folder
+from reelkin.plans.training import train
+from reelkin.settings import Settings
 from reelkin.sources import archives, text_log
+from reelkin.sources.ledger import Ledger
 from reelkin.sources.versions import current_version, read_table
+from reelkin.streaming import counts
 from tests import brute_force
-from tests.support import INT64_MAX, INT64_MIN, assert_same, npz, query, rows
+from tests.support import INT64_MAX, INT64_MIN, assert_same, npz, query, rows, write_folder
 
 
 @pytest.fixture(params=["generated", "odd"])
@@ -52,6 +57,32 @@ def test_bad_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     assert found == [("big.csv", number, "oops") for number in range(97, 2001, 97)] + [("small.csv", 2, "")]
 
 
+def test_bad_lines_keep_the_names_and_numbers_of_the_table(spark, limits, tmp_path):
+    limits(task_rows=40)
+    names = ["a %20+@.csv", "b.csv"]
+    lines = [(name, n, "oops" if n % 150 == 0 else "1 2") for name in names for n in range(310, 0, -1) if n != 295]
+    data_dir = write_folder(tmp_path / "data", watch_lines=lines)
+    expected = [(name, n, "oops", "token_count") for name in names for n in (150, 300)]
+    model, stream, log = str(tmp_path / "model"), str(tmp_path / "stream"), log_folder(spark, data_dir)
+    with pytest.raises(BadInputError, match=r"^a %20\+@.csv, line 150: token_count"):
+        train(spark, Settings(log, model, strict=True))
+    train(spark, Settings(log, model))
+    assert rows(read_table(spark, model, "rejects")) == expected
+    counts.stream_ingest_lines(spark, data_dir, stream)
+    assert rows(Ledger(spark, stream, counts.LINE_TABLES).read("rejects")) == expected
+
+
+def test_archives_keep_their_names_and_hidden_ones_are_reported(spark, tmp_path):
+    (tmp_path / "dumps").mkdir()
+    for number, name in enumerate(["a b.npz", "a%20b.npz", "_x.npz"]):
+        (tmp_path / "dumps" / name).write_bytes(npz(pairs=np.array([[number, 1]])))
+    plays = ingest.convert(spark, f"{tmp_path}/dumps", f"{tmp_path}/log")
+    assert rows(plays.select("file_name", "user_id")) == [("a b.npz", 0), ("a%20b.npz", 1)]
+    assert rows(read_table(spark, f"{tmp_path}/log", "rejects")) == [("_x.npz", "", "hidden")]
+    with pytest.raises(BadInputError, match=r"_x.npz\[\] is hidden"):
+        ingest.convert(spark, f"{tmp_path}/dumps/_x.npz", f"{tmp_path}/log", strict=True)
+
+
 def test_an_export_replaces_the_log_and_keeps_every_id(spark, tmp_path):
     for plays in ([(1, 2)], [(INT64_MIN, INT64_MAX), (-1, 0), (-1, 0)]):
         text_log.write_interactions(spark.createDataFrame(plays, "user_id long, item_id long"), str(tmp_path))

@@ -34,6 +34,15 @@ SIZE_DEPENDENT = [
     "train_model",
     "item_popularity",
     "watch_core",
+    "history_pages",
+    "repair_saved_model",
+    "stream_cowatch_counts",
+    "user_neighbor_graph",
+    "copied_accounts",
+    "recommend_from_nearest",
+    "user_reachability",
+    "update_saved_features",
+    "bucket_index_pages",
 ]
 
 

@@ -68,13 +68,13 @@ def test_a_sample_depends_on_the_seed_and_not_on_repeats(spark):
     assert rows(sample_users(users, 5, seed=1)) != drawn
 
 
-def test_history_pages_are_bounded_and_lose_nothing(spark):
-    cells = [(1, item, 1) for item in range(900)] + [(1, -5, 1_000), (2, 7, 3), (2, 4, 1)]
-    pages = matrix.history_pages(spark.createDataFrame(cells, "user_id long, item_id long, plays long"), 100).collect()
-    assert max(len(page.item_ids) for page in pages) <= 200
-    assert [(page.page, page.item_ids) for page in pages if page.user_id == 2] == [(0, [4, 7, 7, 7])]
-    plays = Counter((page.user_id, item) for page in pages for item in page.item_ids)
-    assert plays == {(user, item): count for user, item, count in cells}
+def test_history_pages_are_bounded_and_lose_nothing(spark, limits):
+    limits(small_bytes=0, broadcast_rows=0, task_rows=100)
+    cells = [(1, item, 1) for item in range(900)] + [(1, -5, 1_050), (2, 7, 3), (2, 4, 1)]
+    pages = rows(matrix.history_pages(spark.createDataFrame(cells, "user_id long, item_id long, plays long"), 100))
+    history = [-5] * 1_050 + list(range(900))
+    assert pages[:-1] == [(1, page, history[100 * page : 100 * page + 100], 1_950, 20) for page in range(20)]
+    assert pages[-1] == (2, 0, [4, 7, 7, 7], 4, 1)
 
 
 def test_an_extent_beyond_64_bits_is_null(spark):

@@ -10,14 +10,15 @@ from pyspark.sql.types import StructType
 
 from reelkin.concurrency import together
 from reelkin.errors import SettingsError, StorageError
+from reelkin.jobs import JOBS
 from reelkin.operators.matrix import history_entries
-from reelkin.plans import features, maintenance
+from reelkin.plans import features, maintenance, serving
 from reelkin.plans.training import store_model
 from reelkin.sources import ledger, model_store, versions
 from reelkin.sources.files import SharedPath
 from reelkin.sources.ledger import Appended, Ledger, Replaced, Summed
 from reelkin.sources.scratch import materialize, scratch_scope, shared_root
-from tests.support import assert_same, query, rows, statement
+from tests.support import assert_same, at, query, rows, statement, write_folder
 
 
 def plays(spark, *pairs):
@@ -54,6 +55,30 @@ def test_a_history_too_long_for_a_row_is_stored_whole(spark, limits, tmp_path):
     assert model.features.count() == 2 < model.histories().count()
     assert Counter(rows(history_entries(model.histories(), "user_id", "movie_ids").drop("value"))) == Counter(pairs)
 
+    paths = [versions.current_version(spark, str(tmp_path)).path(table) for table in ("watched", "features")]
+    model_store.register_model(spark, f"{tmp_path}/other", *paths)
+    for loaded in (model, model_store.load_tables(spark, *paths), model_store.load_model(spark, f"{tmp_path}/other")):
+        assert rows(maintenance.audit(loaded)) == []
+    model.feature_rows.where("page_no != 3").write.parquet(f"{tmp_path}/torn")
+    with pytest.raises(StorageError, match="pages of user 1 do not add up"):
+        model_store.load_histories(spark, f"{tmp_path}/torn")
+
+
+def test_a_repaired_model_needs_no_further_repair(spark, odd_dir, tmp_path):
+    first = maintenance.repair_saved_model(spark, odd_dir, str(tmp_path)).where("action != 'dropped'")
+    paths = [versions.current_version(spark, str(tmp_path)).path(table) for table in ("watched", "features")]
+    unchanged = first.selectExpr("user_id", "'reweighted' as action", "n_plays", "norm", "if(norm > 0, 1d, null) as sim")
+    assert_same(maintenance.repair_model(spark, *paths, str(tmp_path)), unchanged)
+
+
+def test_a_stop_while_the_next_model_is_trained_loses_and_repeats_no_answer(spark, odd_dir, tmp_path):
+    with patch.object(model_store, "save_features", side_effect=OSError("stopped")), pytest.raises(OSError):
+        serving.serve_through_model_switch(spark, odd_dir, str(tmp_path))
+    assert model_store.load_model(spark, f"{tmp_path}/model").version == 1
+    for _ in range(2):
+        served = serving.serve_through_model_switch(spark, odd_dir, str(tmp_path))
+        assert_same(served, query(odd_dir, statement("serve_through_model_switch")))
+
 
 def test_missing_unfinished_and_misshapen_tables_fail(spark, odd_dir, tmp_path):
     (tmp_path / "unfinished" / "_temporary").mkdir(parents=True)
@@ -129,6 +154,19 @@ def test_a_batch_that_is_stopped_and_repeated_counts_once(spark, odd_dir, tmp_pa
         assert_same(job(spark, odd_dir, str(tmp_path)), query(odd_dir, statement(job.__name__)))
 
 
+@pytest.mark.parametrize(
+    ("name", "column"), [("merge_new_watches", "value"), ("update_saved_features", "tf"), ("approx_idf", "doc_freq")]
+)
+def test_a_batch_is_known_by_its_rows_and_not_by_its_folder(spark, tmp_path, name, column):
+    def total_after(folder: str, user: int, batch: str | None = None) -> float:
+        data_dir = write_folder(tmp_path / folder, watches=[(user, 1, None, at(1, 1))])
+        return sum(row[column] for row in JOBS[name](spark, data_dir, str(tmp_path / "store"), batch).collect())
+
+    assert [total_after("a", 1), total_after("b", 1), total_after("a", 2), total_after("a", 3, "monday")] == [1, 1, 2, 3]
+    with pytest.raises(StorageError, match="'monday' with other rows"):
+        total_after("a", 4, "monday")
+
+
 def test_a_scope_frees_only_its_own_scratch_tables(spark):
     outer = materialize(spark.range(3))
     with scratch_scope(spark):
