@@ -67,7 +67,8 @@ def test_the_lattice_sums_over_every_segmentation():
 @pytest.mark.parametrize("common_words", [0, 2])
 def test_a_score_is_the_same_whether_its_words_are_broadcast_or_joined(spark, common_words):
     texts = ["ab AB bab a", "abab é ab", "", "zz ab ba"]
-    scored = score_documents(documents(spark, texts), VOCABULARY, F.col("doc_id") == 3, passes=0, common_words=common_words)
+    held_out = F.col("doc_id") == 3
+    scored = score_documents(documents(spark, texts), VOCABULARY, held_out, passes=0, common_words=common_words)
     end = (3 + 1) / (PRIOR_PIECES + 7 + 3 + 1)
     probabilities = VOCABULARY.probabilities * (1 - end)
     expected = [math.log10(end * math.prod(marginal(word, probabilities) for word in words(text))) for text in texts]
@@ -90,7 +91,8 @@ def test_a_profile_is_the_sum_of_nearly_orthogonal_trigram_vectors():
 
 
 def test_unknown_scripts_are_rejected_and_ties_go_to_the_first_name(spark):
-    taught = [("b", prose(0, 500)), ("a", prose(0, 500)), ("c", prose(1, 500, "абвгдеж")), (None, prose(2, 500, "αβγδεζ"))]
+    taught = [("b", prose(0, 500)), ("a", prose(0, 500)), ("c", prose(1, 500, "абвгдеж"))]
+    taught.append((None, prose(2, 500, "αβγδεζ")))
     profiles = languages.learn_profiles(spark.createDataFrame(taught, "lang string, text string"))
     texts = documents(spark, [prose(3, 3), prose(4, 80, "абвгдеж").upper(), prose(5, 80, "αβγδεζ"), "1 + 1"])
     found = rows(languages.identify_languages(texts, profiles).select("doc_id", "lang_pred", languages.is_rejected()))

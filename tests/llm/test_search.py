@@ -60,7 +60,7 @@ def test_notices_are_found_in_sentences_lines_and_comment_blocks(spark):
         f"{prose(0, 90)}. ALL RIGHTS RESERVED. {prose(1, 90)}\nreleased under the MIT Licence\n{prose(2, 40)}",
         f"/* {prose(3, 60)}\n *\n{header}\n */\n{prose(4, 200)}",
         "Licensed under CC BY-NC-SA 4.0.",
-        "The table under the window is reserved, and all drivers need a license.",
+        "The table under the window is reserved, and all pilots need a license.",
     ]
     found = licenses.scan_licenses(documents(spark, texts)).select("doc_id", "licenses")
     expected = [["LicenseRef-All-Rights-Reserved", "MIT"], ["GPL-2.0"], ["CC-BY-NC-SA-4.0"], []]
