@@ -105,7 +105,8 @@ def _expected_counts(histories: DataFrame, topics: np.ndarray) -> tuple[np.ndarr
         buckets, counts = flat_values(batch["buckets"]), flat_values(batch["counts"])
         joint = shared.value[buckets] * _mixes(batch, shared.value)[pc.list_parent_indices(batch["buckets"]).to_numpy()]
         chances = joint.sum(axis=1)
-        sums = np.stack([np.bincount(buckets, own * counts / chances, len(shared.value) + 1) for own in joint.T], axis=1)
+        shares = joint.T * (counts / chances)
+        sums = np.stack([np.bincount(buckets, own, len(shared.value) + 1) for own in shares], axis=1)
         # The row after the last bucket carries the log-likelihood.
         sums[-1, 0] = counts @ np.log(chances)
         return sums

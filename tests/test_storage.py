@@ -67,8 +67,8 @@ def test_a_history_too_long_for_a_row_is_stored_whole(spark, limits, tmp_path):
 def test_a_repaired_model_needs_no_further_repair(spark, odd_dir, tmp_path):
     first = maintenance.repair_saved_model(spark, odd_dir, str(tmp_path)).where("action != 'dropped'")
     paths = [versions.current_version(spark, str(tmp_path)).path(table) for table in ("watched", "features")]
-    unchanged = first.selectExpr("user_id", "'reweighted' as action", "n_plays", "norm", "if(norm > 0, 1d, null) as sim")
-    assert_same(maintenance.repair_model(spark, *paths, str(tmp_path)), unchanged)
+    unchanged = "user_id", "'reweighted' as action", "n_plays", "norm", "if(norm > 0, 1d, null) as sim"
+    assert_same(maintenance.repair_model(spark, *paths, str(tmp_path)), first.selectExpr(*unchanged))
 
 
 def test_a_stop_while_the_next_model_is_trained_loses_and_repeats_no_answer(spark, odd_dir, tmp_path):
@@ -162,7 +162,8 @@ def test_a_batch_is_known_by_its_rows_and_not_by_its_folder(spark, tmp_path, nam
         data_dir = write_folder(tmp_path / folder, watches=[(user, 1, None, at(1, 1))])
         return sum(row[column] for row in JOBS[name](spark, data_dir, str(tmp_path / "store"), batch).collect())
 
-    assert [total_after("a", 1), total_after("b", 1), total_after("a", 2), total_after("a", 3, "monday")] == [1, 1, 2, 3]
+    assert [total_after("a", 1), total_after("b", 1), total_after("a", 2)] == [1, 1, 2]
+    assert total_after("a", 3, "monday") == 3
     with pytest.raises(StorageError, match="'monday' with other rows"):
         total_after("a", 4, "monday")
 
