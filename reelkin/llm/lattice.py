@@ -1,5 +1,6 @@
 """The lattice of all ways to cut words into the pieces of a fixed vocabulary, summed in log space."""
 
+import math
 import re
 from typing import NamedTuple
 
@@ -10,6 +11,8 @@ from reelkin.llm.batches import offsets
 
 # A word is written with a space in front, so a piece that holds other white space can never match.
 _MATCHABLE = re.compile(rb" \S*|\S+")
+# A step on arrays costs as much as this many on single numbers, so the last few long words go on one by one.
+FEW_WORDS = 8
 
 
 class Vocabulary(NamedTuple):
@@ -104,8 +107,22 @@ def _forward(arriving: np.ndarray, origins: np.ndarray, lengths: np.ndarray) ->
     for step in range(1, lengths.max() + 1):
         unfinished = lengths >= step
         origins, lengths = origins[unfinished], lengths[unfinished]
+        if len(origins) < FEW_WORDS and step > len(arriving):
+            for start, stop in zip(origins + step, origins + lengths + 1):
+                totals[start:stop] = _onward(arriving[:, start:stop], totals[start - len(arriving) : start])
+            break
         places = origins + step
         paths = totals[places - back[:step]] + arriving[:step].take(places, axis=1)
         best = paths.max(axis=0)
         totals[places] = best + np.log(np.exp(paths - best).sum(axis=0))
     return totals
+
+
+def _onward(arriving: np.ndarray, before: np.ndarray) -> list[float]:
+    """The recursion of `_forward` over the rest of one word, given the totals just `before` it."""
+    totals = before.tolist() + [-math.inf] * arriving.shape[1]
+    places, rows = np.nonzero(np.isfinite(arriving).T)
+    for place, row, weight in zip((places + len(before)).tolist(), rows.tolist(), arriving[rows, places].tolist()):
+        path, others = totals[place - row - 1] + weight, totals[place]
+        totals[place] = max(path, others) + math.log1p(math.exp(-abs(path - others)))
+    return totals[len(before) :]

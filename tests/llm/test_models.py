@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelkin.llm import classifier, languages, rules
 from reelkin.llm.byte_bpe import Tokenizer, decode, encode
-from reelkin.llm.lattice import Lattice, Vocabulary, piece_trie
+from reelkin.llm.lattice import FEW_WORDS, Lattice, Vocabulary, piece_trie
 from reelkin.llm.likelihood import PRIOR_PIECES, score_documents
 from tests.llm.support import documents, prose, words
 from tests.support import rows
@@ -64,6 +64,14 @@ def test_the_lattice_sums_over_every_segmentation():
     np.testing.assert_allclose(lattice.expected_counts(encoded, counts), uses)
 
 
+def test_a_very_long_word_counts_the_same_alone_as_among_others():
+    lattice = Lattice(piece_trie(VOCABULARY.pieces), np.log(VOCABULARY.probabilities))
+    crowd = np.array([prose(0, 400, "abé").replace(" ", "").encode()] * FEW_WORDS, object)
+    np.testing.assert_allclose(lattice.log_marginals(crowd), lattice.log_marginals(crowd[:1])[0])
+    alone = lattice.expected_counts(crowd[:1], np.array([FEW_WORDS]))
+    np.testing.assert_allclose(lattice.expected_counts(crowd, np.ones(FEW_WORDS)), alone)
+
+
 @pytest.mark.parametrize("common_words", [0, 2])
 def test_a_score_is_the_same_whether_its_words_are_broadcast_or_joined(spark, common_words):
     texts = ["ab AB bab a", "abab é ab", "", "zz ab ba"]

@@ -1,14 +1,16 @@
-"""The whole pipeline on a corpus with one planted case for each stage."""
+"""The whole pipeline on a corpus with one planted case for each stage, and each stage alone on odd rows."""
 
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from reelkin.sources.scratch import scratch_scope
-from tests.llm.support import edited, prose, write_corpus
+from tests.llm.support import ODD_TEXTS, documents, edited, prose, write_corpus
 from tests.support import rows
 
 ORIGINAL, PASSAGE, ITEM, LONG = prose(1, 200), prose(2, 60), prose(3, 20), prose(4, 30_000)
@@ -56,3 +58,26 @@ def test_every_stage_takes_effect_and_clean_documents_stay(results, expected_ids
 
 def test_an_empty_corpus_stays_empty(results):
     assert (len(results[1]), results[1].column_names) == (0, ["doc_id", "n_tokens", "ids", "lossless"])
+
+
+def test_each_stage_alone_handles_odd_rows(session, tmp_path):
+    data_dir, given = write_corpus(tmp_path, [], ["one", None], []), [*enumerate(ODD_TEXTS), (0, None), (None, "Hi")]
+    docs = documents(session, given).withColumns(dict.fromkeys(["key", "kept", "changed", "ids"], F.lit(1)))
+    docs = docs.selectExpr("*", "string(null) as lang", "string(null) as source", "bigint(null) as n_chars")
+    dropped = {
+        "language_id": {0, 1, 2, 5, 12},
+        "near_dedup": {4, 11},
+        "substring_dedup": {11},
+        "decontamination": {3, 4, *([9] if " one " in ODD_TEXTS[9] else [])},
+        "byte_bpe": set(),
+    }
+
+    def run(stage) -> pa.Table:
+        with scratch_scope(session):
+            return stage(session, docs, data_dir).toArrow()
+
+    names, stages = zip(*corpus_pipeline.STAGES)
+    with ThreadPoolExecutor(len(stages)) as pool:
+        for name, result in zip(names, pool.map(run, stages)):
+            assert Counter(result["doc_id"].to_pylist()) == Counter(n for n, _ in given if n not in dropped[name]), name
+            assert name == names[-1] or result.column_names == corpus_pipeline.COLUMNS
