@@ -65,11 +65,11 @@ def test_each_stage_alone_handles_odd_rows(session, tmp_path):
     docs = documents(session, given).withColumns(dict.fromkeys(["key", "kept", "changed", "ids"], F.lit(1)))
     docs = docs.selectExpr("*", "string(null) as lang", "string(null) as source", "bigint(null) as n_chars")
     dropped = {
-        "language_id": {0, 1, 2, 5, 12},
-        "near_dedup": {4, 11},
-        "substring_dedup": {11},
-        "decontamination": {3, 4, *([9] if " one " in ODD_TEXTS[9] else [])},
-        "byte_bpe": set(),
+        "language_id": [0, 0, 1, 2, 5, 12],
+        "near_dedup": [0, 4, 11],
+        "substring_dedup": [11],
+        "decontamination": [3, 4, 9],
+        "byte_bpe": [],
     }
 
     def run(stage) -> pa.Table:
@@ -79,5 +79,5 @@ def test_each_stage_alone_handles_odd_rows(session, tmp_path):
     names, stages = zip(*corpus_pipeline.STAGES)
     with ThreadPoolExecutor(len(stages)) as pool:
         for name, result in zip(names, pool.map(run, stages)):
-            assert Counter(result["doc_id"].to_pylist()) == Counter(n for n, _ in given if n not in dropped[name]), name
+            assert Counter(result["doc_id"].to_pylist() + dropped[name]) == Counter(n for n, _ in given), name
             assert name == names[-1] or result.column_names == corpus_pipeline.COLUMNS
