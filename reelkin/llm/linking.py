@@ -24,6 +24,7 @@ from reelkin.llm.batches import changes, owners
 from reelkin.llm.components import LINKS, connected_components, star_links
 from reelkin.llm.frames import first_of_several, lookup_join
 from reelkin.llm.minhash import Similarity, shingle_sets
+from reelkin.operators.skew import spread_join
 from reelkin.sources.scratch import discard, materialize, row_count
 
 # In a tile, each set counts as this many shingles more, which bounds the square matrix of overlaps too.
@@ -71,8 +72,11 @@ def _is_link(common: Column | np.ndarray, both_sizes: Column | np.ndarray, perce
 def _links_to_pivots(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Compare each node with the ``pivot`` that it meets in most buckets, and return the confirmed links."""
     met = members.where(F.col("node") != F.col("pivot")).groupBy("node", "pivot").agg(F.count("*").alias("times"))
-    pairs = met.groupBy("node").agg(F.min(F.struct(-F.col("times"), "pivot"))["pivot"].alias("pivot"))
-    paired = pairs.join(sets, "node").join(sets.toDF("pivot", "pivot_shingles"), "pivot")
+    pairs = materialize(met.groupBy("node").agg(F.min(F.struct(-F.col("times"), "pivot"))["pivot"].alias("pivot")))
+    pivots, of_pivots = pairs.select("pivot").distinct(), sets.toDF("pivot", "pivot_shingles")
+    of_pivots = spread_join(of_pivots, pivots, "pivot", "left_semi", lookup_rows=row_count(pairs))
+    # The pivot of a large group is a hot key, which adaptive execution splits.
+    paired = lookup_join(sets, pairs, "node").join(of_pivots, "pivot")
     common = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("long")
     both_sizes = F.size("shingles").cast("long") + F.size("pivot_shingles")
     return paired.where(_is_link(common, both_sizes, percent)).select("node", "pivot")
@@ -95,8 +99,9 @@ def _within_reach(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
     unsettled = lookup_join(sets, members.select("node", "component").distinct(), "node")
     held = unsettled.withColumn("size", F.size("shingles").cast("long"))
     held = held.select("node", "component", "size", F.explode("shingles").alias("shingle"))
-    contested = first_of_several(held, "shingle", "component").select("shingle")
-    counted = lookup_join(held, contested, "shingle", "left_semi").groupBy("node", "size").count()
+    # These grow with the text and not with the rows, so they are joined by a shuffle.
+    contested = materialize(first_of_several(held, "shingle", "component").select("shingle"))
+    counted = held.join(contested, "shingle", "left_semi").groupBy("node", "size").count()
     hopeful = counted.where(100 * F.col("count") >= percent * F.col("size")).select(
         "node",
         "size",
