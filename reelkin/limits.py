@@ -21,6 +21,8 @@ class Limits:
         prune_terms: products with fewer multiplications than this are not worth pruning.
         prune_depth: how many of each key's largest weights the first pruning pass reads.
         lookup_terms: the cost of looking up one cell by a join, counted in multiplications.
+        cell_copies: a search that would send its average cell to more tiles than this is routed by norm
+            bounds if that moves less. At 0 it always is.
     """
 
     small_bytes: int = 8_000_000
@@ -30,6 +32,7 @@ class Limits:
     prune_terms: int = 20_000_000_000
     prune_depth: int = 128
     lookup_terms: int = 200
+    cell_copies: int = 32
 
     @classmethod
     def of(cls, table: DataFrame) -> "Limits":

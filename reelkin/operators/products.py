@@ -227,7 +227,7 @@ def _around_long_vectors(
     short ones. Two long vectors are multiplied key by key across the cluster instead; such vectors
     are few, so Spark's partial sums absorb nearly all of those terms before the shuffle.
     """
-    long_left, long_right = _long_ids(left), _long_ids(right)
+    long_left, long_right = (long_ids(side, Limits.of(side).task_rows) for side in (left, right))
     if not row_count(long_left) or not row_count(long_right):
         return _tiled(left, right, keep, discounts, work)
     left_long, left_short = (spread_join(left, long_left, "id", how) for how in ("left_semi", "left_anti"))
@@ -239,9 +239,9 @@ def _around_long_vectors(
     )
 
 
-def _long_ids(vectors: DataFrame) -> DataFrame:
-    lengths = vectors.groupBy("id").count()
-    return materialize(lengths.where(F.col("count") > Limits.of(vectors).task_rows).select("id"))
+def long_ids(vectors: DataFrame, longest: int) -> DataFrame:
+    """The stored ids of the vectors with more than `longest` cells."""
+    return materialize(vectors.groupBy("id").count().where(F.col("count") > longest).select("id"))
 
 
 def _joined(left: DataFrame, right: DataFrame, keep: Keep, discounts: DataFrame | None) -> DataFrame:

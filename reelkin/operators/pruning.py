@@ -5,8 +5,8 @@ only its few largest weights exceed. Every dot product then splits into an *exce
 which is cheap, and a remainder that is at most the left vector's *slack*: its weights times the
 ceilings. A pair can reach a given floor only if its excess covers the gap between slack and floor.
 Those few pairs get their remainder by lookup, and all others are proven too small. Left vectors for
-which the proof fails go on to a pass with lower ceilings and finally to the full product, so no
-result is lost. The scheme follows Cao and Wang's three-phase uniform threshold algorithm (PODC 2004).
+which the proof fails go on to a pass with lower ceilings and finally to `tails` or the full product, so
+no result is lost. The scheme follows Cao and Wang's three-phase uniform threshold algorithm (PODC 2004).
 """
 
 from functools import reduce
@@ -20,6 +20,8 @@ from reelkin.limits import Limits, are_small
 from reelkin.operators.products import Keep, Workload, as_vectors, dot_products, dots_of_pairs, key_counts
 from reelkin.operators.ranking import best_first, top_per_group
 from reelkin.operators.skew import spread_join
+from reelkin.operators.tails import is_widely_copied, tail_dots
+from reelkin.operators.tile import SAFETY
 from reelkin.sources.scratch import materialize
 
 # The depths that passes may use, as multiples of `Limits.prune_depth`.
@@ -28,8 +30,6 @@ DEPTH_FACTORS = [8**step for step in range(6)]
 SAMPLED_DEPTH = 16
 # A pass is run only if it costs less than this share of the full product.
 WORTHWHILE_SHARE = 0.25
-# Floors are lowered by this share of their value, far more than sums of doubles can be off.
-SAFETY = 1e-9
 # A power of two, so that dividing by it and multiplying again changes no digit.
 TINY_GAP = 2.0**-500
 
@@ -38,15 +38,20 @@ def best_dots(left: DataFrame, right: DataFrame, keep: Keep, discounts: DataFram
     """The result of `dot_products` for a selective `keep`, pruned wherever the key counts say it pays."""
     if are_small(left, right):
         return dot_products(left, right, keep, discounts)
-    depths = [Limits.of(left).prune_depth * factor for factor in DEPTH_FACTORS]
+    limits = Limits.of(left)
+    depths = [limits.prune_depth * factor for factor in DEPTH_FACTORS]
     work, depth = _next_pass(left, right, keep, depths)
-    if depth and keep.top and keep.pairs != "ascending" and discounts is None:
+    # Discounts and an order on the pairs can each keep a larger product out of a list.
+    is_plain = discounts is None and not (keep.top and keep.pairs == "ascending")
+    if is_plain and keep.top and (depth or is_widely_copied(work, keep, limits)):
         right = _without_spare_copies(right, keep.top + 1)
     settled = []
     while depth:
         pairs, left = _Pass(left, right, depth).settle(keep, discounts)
         settled.append(pairs)
         work, depth = _next_pass(left, right, keep, [deeper for deeper in depths if deeper > depth])
+    if is_plain and is_widely_copied(work, keep, limits):
+        return reduce(DataFrame.unionByName, settled, tail_dots(left, right, keep, work))
     return reduce(DataFrame.unionByName, settled, dot_products(left, right, keep, discounts, work))
 
 

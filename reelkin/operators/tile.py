@@ -15,6 +15,8 @@ from reelkin.functions.scores import DECIMALS
 LEFT, RIGHT, DISCOUNT = 0, 1, 2
 # A dot product that a discount brings below this share of its size has cancelled to zero.
 CANCELLED = 1e-12
+# Floors are lowered by this share of their value, far more than sums of doubles can be off.
+SAFETY = 1e-9
 SMALLEST_POSITIVE = 5e-324
 
 STRIP_SIZE = 1 << 18  # sums and terms worked on at a time, to stay within the processor's cache

@@ -19,6 +19,7 @@ TINY_LIMITS = {
     "prune_terms": 0,
     "prune_depth": 2,
     "lookup_terms": 0,
+    "cell_copies": 0,
 }
 SIZE_DEPENDENT = [
     "stream_live_recommendations",
@@ -43,6 +44,12 @@ SIZE_DEPENDENT = [
     "user_reachability",
     "update_saved_features",
     "bucket_index_pages",
+    "taste_components",
+    "audience_for_items",
+    "recommend_requested_users",
+    "recommend_for_visitors",
+    "rank_neighbors",
+    "user_similarity",
 ]
 
 

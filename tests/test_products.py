@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelkin.limits import Limits
-from reelkin.operators import products, pruning, tile
+from reelkin.operators import products, pruning, tails, tile
 from reelkin.operators.dense import to_lists, to_matrix
 from reelkin.operators.dense_search import best_inner_products
 from reelkin.operators.paths import path_factors
@@ -157,6 +157,31 @@ def test_pruning_settles_vectors_and_loses_nothing(spark, limits, keep, discount
     assert_same(result, expected(dots - discounts, keep))
 
 
+@pytest.mark.parametrize(
+    ("keep", "task_rows"),
+    [(KEEPS[1], 10**6), (KEEPS[2], 50), (KEEPS[3], 50), (KEEPS[4], 10**6)],
+    ids=repr,
+)
+def test_tails_lose_nothing_with_a_hot_key_and_long_vectors(spark, limits, keep, task_rows):
+    limits(small_bytes=0, cell_copies=0, task_rows=task_rows)
+    right = skewed_vectors(12, 120, 80, 0.06)
+    left = right * np.random.default_rng(13).uniform(0.5, 2, (len(right), 1))
+    with patch.object(tails, "dot_products", wraps=dot_products) as by_grid:
+        result = best_dots(stored(spark, cells(left)), stored(spark, cells(right)), keep)
+    assert by_grid.call_count == (2 if task_rows < right.shape[1] else 0)
+    assert_same(result, expected(left @ right.T, keep))
+
+
+def test_a_light_hot_key_leads_no_tail(spark, limits):
+    limits(small_bytes=0, cell_copies=0)
+    matrix = unit(np.column_stack([np.full(60, 0.3), np.tile(np.eye(30), (2, 1))]))
+    vectors, keep = stored(spark, cells(matrix)), Keep(at_least=0.5, pairs="ascending")
+    with patch.object(tails, "_multiply", wraps=tails._multiply) as multiply:
+        result = best_dots(vectors, vectors, keep)
+    assert multiply.call_args.args[0].count() == 2 * len(matrix)
+    assert_same(result, expected(matrix @ matrix.T, keep))
+
+
 def test_dots_of_given_pairs(spark):
     matrix = skewed_vectors(7, 30, 20, 0.1)
     wanted = np.random.default_rng(8).random((30, 30)) < 0.2
