@@ -1,8 +1,9 @@
 """Finding licence notices by the Dice coefficient of word bigrams. Uses DataFrame functions only.
 
-A notice is a small part of its document, so each sentence, line and paragraph, and the whole text, is compared
-with the templates. Exact bounds spare most comparisons: a passage must hold one of the templates' key words
-and enough of their bigrams, and its size must be near enough to the template's. Every row is handled on its own.
+A notice is a small part of its document, so the templates are compared with each sentence, line and paragraph,
+each run of paragraphs in licence wording, and the whole text. Exact bounds spare most comparisons: a passage
+must hold one of the templates' key words and enough of their bigrams, and its size must be near enough to the
+template's. Every row is handled on its own.
 """
 
 from collections import Counter
@@ -23,6 +24,7 @@ SPELLINGS = ("licence", "license")
 # What ends a sentence, a line and a paragraph.
 BREAKS = (r"(?<=[.!?])\s+", r"\n", r"\n[^\p{L}\p{N}\n]*\n")
 
+_RUN_BREAK = "\0"
 _TEMPLATE_TYPE = "array<struct<license: string, bigrams: array<string>, least: int, most: int>>"
 _MATCH_TYPE = "array<struct<dice: double, license: string, passage: string>>"
 
@@ -34,8 +36,9 @@ def scan_licenses(
 
     A passage matches the nearest of the ``(licence, wording)`` `templates` if their Dice coefficient is at least
     `percent`. ``licenses`` lists those of all matches in order; the three columns before it describe the best.
-    Ties go to the first licence and then the first passage in sort order. A coefficient below 1 can mean a
-    relative of the licence, such as another version, so ``passage`` is there to be read.
+    A match that is only a part of a better one does not count, as licences share whole paragraphs. Ties go to
+    the first licence and then the first passage in sort order. A coefficient below 1 can mean a relative of the
+    licence, such as another version, so ``passage`` is there to be read.
 
     Without a match, as for a null or empty text, ``license`` and ``passage`` are null, ``dice`` is 0 and the list
     is empty. Texts of any length are searched whole. Repeated rows and null ids are kept.
@@ -68,11 +71,12 @@ def scan_licenses(
             best["license"].alias("license"),
             F.coalesce(best["dice"], F.lit(0.0)).alias("dice"),
             best["passage"].alias("passage"),
-            F.sort_array(F.array_distinct(matches["license"])).alias("licenses"),
+            F.sort_array(F.array_distinct(_outermost(matches)["license"])).alias("licenses"),
         )
 
     text = F.col("text")
-    passages = F.array_distinct(F.concat(F.array(text), *(F.split(text, pattern) for pattern in BREAKS)))
+    parts = [F.split(text, pattern) for pattern in BREAKS]
+    passages = F.array_distinct(F.concat(F.array(text), *parts, _paragraph_runs(text, known)))
     nearest = F.transform(F.filter(passages, has_key_word), lambda passage: _nearest_template(passage, table, known))
     found = F.filter(nearest, lambda match: match["dice"] >= percent / 100)
     matches = F.when(has_key_word(text), found).otherwise(constant([], _MATCH_TYPE))
@@ -105,6 +109,25 @@ def _bigrams(words: Column) -> Column:
     return F.array_distinct(F.transform(following, lambda word, place: F.concat_ws(" ", words[place], word)))
 
 
+def _paragraph_runs(text: Column, known: Callable[[Column], Column]) -> Column:
+    """The longest stretches of a text in which the bigrams of every paragraph are `known`."""
+
+    def kept(paragraph: Column) -> Column:
+        return F.when(let(let(_words(paragraph), _bigrams), known), paragraph).otherwise(_RUN_BREAK)
+
+    marked = F.concat_ws("", F.transform(F.split(text, f"(?={BREAKS[-1]})"), kept))
+    return F.transform(F.split(marked, _RUN_BREAK), lambda run: F.btrim(run, F.lit("\n")))
+
+
+def _outermost(matches: Column) -> Column:
+    """The matches that are no part of a better one."""
+
+    def is_outdone(match: Column) -> Column:
+        return F.exists(matches, lambda by: (by["dice"] > match["dice"]) & by["passage"].contains(match["passage"]))
+
+    return F.filter(matches, lambda match: (match["dice"] == 1) | ~is_outdone(match))
+
+
 def _best(matches: Column) -> Column:
     """The match with the highest coefficient, or null."""
     return F.array_min(F.transform(matches, lambda match: F.struct(-match["dice"], match.alias("match"))))["match"]

@@ -67,6 +67,23 @@ def test_notices_are_found_in_sentences_lines_and_comment_blocks(spark):
     assert rows(found) == list(enumerate(expected))
 
 
+@pytest.mark.parametrize("margin", ["", " * "])
+def test_a_licence_of_several_paragraphs_is_told_from_its_relative(spark, margin):
+    def printed(name: str) -> str:
+        paragraphs = regex.sub(r"\n(?=\d\. |THIS SOFTWARE)", "\n\n", dict(TEXTS)[name])
+        return "\n".join(margin + line for line in paragraphs.split("\n"))
+
+    two, three = "BSD-2-Clause", "BSD-3-Clause"
+    texts = [
+        printed(three),
+        "\n\n".join([prose(0, 400), printed(three), prose(1, 400)]),
+        "\n\n".join([prose(2, 400), printed(two), prose(3, 400)]),
+        "\n\n".join([printed(three), prose(4, 400), printed(two)]),
+    ]
+    found = licenses.scan_licenses(documents(spark, texts)).select("doc_id", "licenses", "dice")
+    assert rows(found) == [(0, [three], 1.0), (1, [three], 1.0), (2, [two], 1.0), (3, [two, three], 1.0)]
+
+
 @pytest.mark.parametrize("operator", [licenses.scan_licenses, text_signals])
 def test_row_by_row_operators_read_two_columns_and_need_no_shuffle_and_no_python(spark, data_root, operator):
     result = operator(spark.read.parquet(str(data_root / "sf0.001" / "documents.parquet")))
