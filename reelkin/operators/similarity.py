@@ -7,13 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.scores import smallest_reaching
+from reelkin.limits import Limits
 from reelkin.operators.products import Keep, as_vectors, dot_products, dots_of_pairs
 from reelkin.operators.pruning import best_dots, fingerprints
 from reelkin.operators.ranking import LIST_LENGTH
-from reelkin.operators.skew import spread_join
+from reelkin.operators.skew import broadcast_size, spread_join
 from reelkin.sources.scratch import materialize, row_count
 
 CLOSE_MATCH = 0.5
+# A history of up to this many items may travel as one list with each of its user's pairs.
+LISTED_ITEMS = 512
 
 
 def of_users(cells: DataFrame, users: DataFrame | None) -> DataFrame:
@@ -75,22 +78,42 @@ def spanning_links(profiles: DataFrame, threshold: float = CLOSE_MATCH) -> DataF
 
 
 def with_shared_items(pairs: DataFrame, counts: DataFrame, first: str, second: str) -> DataFrame:
-    """Add ``n_shared_items`` to distinct pairs of users, walking the shorter history of each pair."""
+    """Add ``n_shared_items`` to distinct pairs of users.
+
+    Two short histories are intersected as lists, in the pair's own row. Where one is long, each item of the
+    shorter is looked up in it, so that a shared account's history is never copied to its many pairs.
+    """
     sizes, measured = materialize(counts.groupBy("user_id").count()), pairs
     for user, size in ((first, "_first"), (second, "_second")):
         measured = spread_join(measured, sizes.toDF(user, size), user, lookup_rows=row_count(sizes))
-    in_order = F.col("_first") <= F.col("_second")
+    in_order, longest = F.col("_first") <= F.col("_second"), min(LISTED_ITEMS, Limits.of(counts).task_rows)
     oriented = materialize(
         measured.select(
             *pairs.columns,
             F.when(in_order, F.col(first)).otherwise(F.col(second)).alias("a"),
             F.when(in_order, F.col(second)).otherwise(F.col(first)).alias("b"),
+            (F.greatest("_first", "_second") <= longest).alias("_listed"),
         )
     )
+    listed = _shared_in_lists(oriented.where("_listed"), counts)
+    looked_up = _shared_by_lookup(oriented.where("not _listed"), counts)
+    columns = [*pairs.columns, F.col("_shared").cast("long").alias("n_shared_items")]
+    return listed.select(columns).union(looked_up.select(columns))
+
+
+def _shared_in_lists(pairs: DataFrame, counts: DataFrame) -> DataFrame:
+    users = pairs.select(F.explode(F.array("a", "b")).alias("user_id")).distinct()
+    needed = spread_join(counts, users, "user_id", "left_semi")
+    lists = materialize(needed.groupBy("user_id").agg(F.collect_list("item_id").alias("items")))
+    for user in ("a", "b"):
+        pairs = spread_join(pairs, lists.toDF(user, f"_items_{user}"), user, lookup_rows=broadcast_size(lists))
+    return pairs.withColumn("_shared", F.size(F.array_intersect("_items_a", "_items_b")))
+
+
+def _shared_by_lookup(pairs: DataFrame, counts: DataFrame) -> DataFrame:
     histories = as_vectors(counts, "user_id", "item_id", F.lit(1))
-    shared = dots_of_pairs(oriented.select("a", "b").distinct(), histories, histories)
-    n_shared = F.zeroifnull("dot").cast("long").alias("n_shared_items")
-    return oriented.join(shared, ["a", "b"], "left").select(*pairs.columns, n_shared)
+    shared = dots_of_pairs(pairs.select("a", "b").distinct(), histories, histories)
+    return pairs.join(shared, ["a", "b"], "left").withColumn("_shared", F.zeroifnull("dot"))
 
 
 def overlapping_histories(counts: DataFrame, min_jaccard: float, min_items: int) -> DataFrame:

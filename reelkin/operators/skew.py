@@ -42,12 +42,17 @@ def spread_join(
         if are_small(facts, lookup):
             return facts.join(lookup, keys, how)
         lookup = materialize(lookup)
-        lookup_rows = max(row_count(lookup), estimated_bytes(lookup) // NARROW_ROW_BYTES)
+        lookup_rows = broadcast_size(lookup)
     if lookup_rows <= limits.broadcast_rows:
         return facts.join(F.broadcast(lookup), keys, how)
     return salted_join(facts, lookup, hot_keys(facts, keys, limits.task_rows), how)
 
 
+def broadcast_size(stored: DataFrame) -> int:
+    """The rows of a stored table as the broadcast limit counts them."""
+    return max(row_count(stored), estimated_bytes(stored) // NARROW_ROW_BYTES)
+
+
 def hot_keys(facts: DataFrame, keys: Sequence[str], task_rows: int) -> DataFrame:
     """The keys with more than about `task_rows` facts, and how many ``_salts`` each needs.
 

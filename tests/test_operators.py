@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from datetime import timedelta
+from itertools import permutations
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from reelkin.functions.times import utc_date
 from reelkin.operators import graph, matrix
 from reelkin.operators.lookback import recent_tf
 from reelkin.operators.ranking import best_first, rank_all, sample_users, top_per_group
+from reelkin.operators.similarity import with_shared_items
 from reelkin.operators.skew import hot_keys, spread_join, with_salt
 from tests.brute_force import bucket
 from tests.support import INT64_MAX, at, rows
@@ -25,6 +27,15 @@ def test_a_salted_join_equals_a_plain_one(spark, limits, how):
     assert rows(spread_join(facts, lookup, "k", how)) == rows(facts.join(lookup, "k", how))
 
 
+def test_shared_items_of_short_and_long_histories(spark, limits):
+    limits(task_rows=20)
+    histories = {1: {1, 2, 3}, 2: {2, 3, 40}, 3: {-9}, 4: set(range(30)), 5: set(range(2, 60, 2))}
+    plays = [(user, item) for user, items in histories.items() for item in items]
+    counts, pairs = spark.createDataFrame(plays, "user_id long, item_id long"), list(permutations(histories, 2))
+    shared = with_shared_items(spark.createDataFrame(pairs, "one long, other long"), counts, "one", "other")
+    assert rows(shared) == [(a, b, len(histories[a] & histories[b])) for a, b in pairs]
+
+
 def test_a_hot_key_is_dealt_over_salts(spark):
     facts = spark.range(30_000).selectExpr("if(id % 3 = 0, -1, id) as k", "id")
     groups = with_salt(facts, hot_keys(facts, ["k"], 1_000)).groupBy("k", "_salt").count()
