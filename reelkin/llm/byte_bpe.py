@@ -2,7 +2,7 @@
 
 Each byte is mapped to one character, each token becomes a piece scored by its negated rank, and nothing is
 normalised. SentencePiece then merges the adjacent pair of lowest rank first, as rank files intend. What
-the split pattern takes for a letter or a digit follows the Unicode version of the ``regex`` package.
+the split pattern takes for a letter or a digit is held at Unicode 16.0, as in tiktoken.
 """
 
 import base64
@@ -24,10 +24,20 @@ from reelkin.llm.frames import document_id, whole_text
 
 # The usual split into pre-tokens: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The code points of the letters and digits that Unicode added after version 16.0. They are split like signs.
+LATER_CHARACTERS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8
+    16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128
+    1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED
+    1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
 # A task remembers the ids of this many pre-tokens, each of at most this many characters.
 REMEMBERED_PRE_TOKENS = 400_000
 REMEMBERED_LENGTH = 32
 
+_LATER_CHARACTER = "[" + regex.sub(r"(\w+)\s*", lambda code: chr(int(code[1], 16)), LATER_CHARACTERS.strip()) + "]"
+
 # Byte b is written as the letter U+0100 + b, which SentencePiece gives no special meaning.
 _BYTE_TO_LETTER = {byte: 0x100 + byte for byte in range(256)}
 _LETTER_TO_BYTE = {letter: byte for byte, letter in _BYTE_TO_LETTER.items()}
@@ -133,7 +143,7 @@ class _Encoder(dict):
     def __init__(self, model: bytes, pattern: str):
         self._model = SentencePieceProcessor(model_proto=model)
         self._unknown = self._model.unk_id()
-        self._pre_tokens = regex.compile(pattern).findall
+        self._pattern = regex.compile(pattern)
 
     def __missing__(self, pre_token: str) -> bytes:
         letters = _letters(pre_token.encode())
@@ -148,7 +158,14 @@ class _Encoder(dict):
         return packed
 
     def packed_ids(self, texts: pa.Array) -> list[bytes]:
-        return [b"".join(map(self.__getitem__, self._pre_tokens(text, concurrent=False))) for text in as_strings(texts)]
+        has_later = pc.match_substring_regex(texts, _LATER_CHARACTER).to_pylist()
+        return [b"".join(map(self.__getitem__, own)) for own in map(self._pre_tokens, as_strings(texts), has_later)]
+
+    def _pre_tokens(self, text: str, has_later_character: bool) -> list[str]:
+        if not has_later_character:
+            return self._pattern.findall(text, concurrent=False)
+        masked = regex.sub(_LATER_CHARACTER, "\N{REPLACEMENT CHARACTER}", text)
+        return [text[match.start() : match.end()] for match in self._pattern.finditer(masked)]
 
 
 def _letters(token: bytes) -> str:

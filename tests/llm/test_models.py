@@ -2,6 +2,7 @@
 
 import math
 import random
+import sys
 from collections import Counter
 
 import numpy as np
@@ -38,6 +39,15 @@ def test_random_texts_get_the_ids_of_an_independent_encoder_and_decode_again(spa
     assert rows(decode(encoded, tokenizer)) == list(enumerate(map(str.encode, texts)))
 
 
+def test_every_character_is_split_off_as_by_an_independent_encoder(spark, tokenizer, expected_ids):
+    # A sign takes the apostrophe after it away from the contraction, which a letter or a digit does not.
+    probes = [f"{chr(point)}'s" for point in range(sys.maxunicode + 1) if not 0xD800 <= point <= 0xDFFF]
+    texts = ["".join(probes[start : start + 4_096]) for start in range(0, len(probes), 4_096)]
+    found = encode(documents(spark, texts), tokenizer).toArrow().sort_by("doc_id")
+    assert [hex(ord(text[0])) for text, ids in zip(texts, found["ids"]) if ids.as_py() != expected_ids(text)] == []
+    assert found["lossless"].to_pylist() == [True] * len(texts)
+
+
 def test_a_token_that_no_merge_reaches_is_used_only_for_a_whole_pre_token(spark):
     found = encode(documents(spark, ["abc", "abcd"]), Tokenizer.from_tokens([*BYTES, b"abc"]))
     assert rows(found.select("doc_id", "ids")) == [(0, [256]), (1, [97, 98, 99, 100])]
