@@ -23,6 +23,8 @@ WORD = r"\p{L}+|[0-9]+(?:\.[0-9]+)?"
 SPELLINGS = ("licence", "license")
 # What ends a sentence, a line and a paragraph.
 BREAKS = (r"(?<=[.!?])\s+", r"\n", r"\n[^\p{L}\p{N}\n]*\n")
+# A paragraph that begins with this many of a template's first words begins another licence.
+OPENING_WORDS = 3
 
 _RUN_BREAK = "\0"
 _TEMPLATE_TYPE = "array<struct<license: string, bigrams: array<string>, least: int, most: int>>"
@@ -45,7 +47,8 @@ def scan_licenses(
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must be from 1 to 100")
-    sets = [(name, set(pairwise(regex.findall(WORD, text.lower().replace(*SPELLINGS))))) for name, text in templates]
+    wordings = [regex.findall(WORD, text.lower().replace(*SPELLINGS)) for _, text in templates]
+    sets = [(name, set(pairwise(words))) for (name, _), words in zip(templates, wordings)]
     uses = Counter(word for _, bigrams in sets for bigram in bigrams for word in bigram)
     described, key_words = [], set()
     for name, bigrams in sets:
@@ -76,7 +79,7 @@ def scan_licenses(
 
     text = F.col("text")
     parts = [F.split(text, pattern) for pattern in BREAKS]
-    passages = F.array_distinct(F.concat(F.array(text), *parts, _paragraph_runs(text, known)))
+    passages = F.array_distinct(F.concat(F.array(text), *parts, _paragraph_runs(text, known, _openings(wordings))))
     nearest = F.transform(F.filter(passages, has_key_word), lambda passage: _nearest_template(passage, table, known))
     found = F.filter(nearest, lambda match: match["dice"] >= percent / 100)
     matches = F.when(has_key_word(text), found).otherwise(constant([], _MATCH_TYPE))
@@ -100,6 +103,12 @@ def _key_words(bigrams: set[tuple[str, str]], least_overlap: int, uses: Counter)
     return chosen
 
 
+def _openings(wordings: list[list[str]]) -> list[str]:
+    """The phrases with which templates begin and which none holds further on."""
+    phrases = [[" ".join(words[start : start + OPENING_WORDS]) for start in range(len(words))] for words in wordings]
+    return sorted({own[0] for own in phrases} - {phrase for own in phrases for phrase in own[1:]})
+
+
 def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.replace(F.lower(text), *map(F.lit, SPELLINGS)), F.lit(WORD), 0)
 
@@ -109,11 +118,19 @@ def _bigrams(words: Column) -> Column:
     return F.array_distinct(F.transform(following, lambda word, place: F.concat_ws(" ", words[place], word)))
 
 
-def _paragraph_runs(text: Column, known: Callable[[Column], Column]) -> Column:
-    """The longest stretches of a text in which the bigrams of every paragraph are `known`."""
+def _paragraph_runs(text: Column, known: Callable[[Column], Column], openings: list[str]) -> Column:
+    """The longest stretches of paragraphs whose bigrams are `known`, cut where one begins with one of `openings`."""
 
     def kept(paragraph: Column) -> Column:
-        return F.when(let(let(_words(paragraph), _bigrams), known), paragraph).otherwise(_RUN_BREAK)
+        def judged(words: Column) -> Column:
+            opens = F.concat_ws(" ", F.slice(words, 1, OPENING_WORDS)).isin(openings)
+            return (
+                F.when(~let(_bigrams(words), known), _RUN_BREAK)
+                .when(opens, F.concat(F.lit(_RUN_BREAK), paragraph))
+                .otherwise(paragraph)
+            )
+
+        return let(_words(paragraph), judged)
 
     marked = F.concat_ws("", F.transform(F.split(text, f"(?={BREAKS[-1]})"), kept))
     return F.transform(F.split(marked, _RUN_BREAK), lambda run: F.btrim(run, F.lit("\n")))

@@ -84,6 +84,16 @@ def test_a_licence_of_several_paragraphs_is_told_from_its_relative(spark, margin
     assert rows(found) == [(0, [three], 1.0), (1, [three], 1.0), (2, [two], 1.0), (3, [two, three], 1.0)]
 
 
+def test_licences_that_follow_each_other_directly_are_each_matched_whole(spark):
+    def printed(name: str) -> str:
+        return regex.sub(r"\n(?=\d\. |TH\w+ SOFTWARE IS|The above)", "\n\n", dict(TEXTS)[name])
+
+    stated = [["BSD-3-Clause", "MIT"], ["MIT", "BSD-2-Clause", "ISC"], ["BSD-3-Clause", "BSD-2-Clause"]]
+    texts = ["\n\n".join([prose(0, 400), *map(printed, names), prose(1, 400)]) for names in stated]
+    found = licenses.scan_licenses(documents(spark, texts)).select("doc_id", "licenses", "dice")
+    assert rows(found) == [(number, sorted(names), 1.0) for number, names in enumerate(stated)]
+
+
 @pytest.mark.parametrize("operator", [licenses.scan_licenses, text_signals])
 def test_row_by_row_operators_read_two_columns_and_need_no_shuffle_and_no_python(spark, data_root, operator):
     result = operator(spark.read.parquet(str(data_root / "sf0.001" / "documents.parquet")))
