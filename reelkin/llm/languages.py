@@ -5,6 +5,7 @@ by its place and they are multiplied. A text's or a language's profile bundles,
 its trigrams, and a text belongs to the language whose profile has the highest cosine with its own.
 """
 
+import math
 import sys
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -17,14 +18,14 @@ from pyspark.sql import functions as F
 
 from reelkin.llm.batches import GOLDEN, as_strings, changes, chunks, mix, owners
 from reelkin.llm.frames import document_id, whole_text
-from reelkin.sources.scratch import discard, materialize
+from reelkin.sources.scratch import discard, materialize, row_count
 
 UNDETERMINED = "und"
 # Unrelated profiles of this length have a cosine of 0, give or take 1 / sqrt(2048) = 0.022.
 DIMENSIONS = 2048
 MAX_LANGUAGES = 1_000
-# The counts of trigrams are bundled by this many tasks, each of which returns one vector for each language.
-BUNDLING_TASKS = 8
+# A task bundles about this many counts of trigrams, and returns one vector for each language.
+COUNTS_PER_TASK = 250_000
 # A task multiplies this many texts by the vectors of this many trigrams at a time.
 TEXTS_AT_ONCE = 128
 TRIGRAMS_AT_ONCE = 1024
@@ -53,10 +54,13 @@ def learn_profiles(documents: DataFrame) -> Profiles:
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
 
+    dealt = counts.repartition(max(math.ceil(row_count(counts) / COUNTS_PER_TASK), 1), "trigram")
+    parts = dealt.mapInArrow(_bundle_counts, "lang string, part array<double>")
+    cells = parts.select("lang", F.posexplode("part").alias("dimension", "value"))
+    sums = cells.groupBy("lang", "dimension").agg(F.sum("value").alias("value")).toArrow()
+    language = pc.index_in(sums["lang"], pa.array(languages, pa.string())).to_numpy()
     bundles = np.zeros((len(languages), DIMENSIONS))
-    parts = counts.repartition(BUNDLING_TASKS).mapInArrow(_bundle_counts, "lang string, part array<double>").toArrow()
-    for language, part in zip(parts["lang"].to_pylist(), parts["part"].to_numpy()):
-        bundles[languages.index(language)] += part
+    bundles[language, sums["dimension"].to_numpy()] = sums["value"].to_numpy()
     discard(counts)
     return Profiles(languages, _unit_rows(bundles))
 
@@ -140,11 +144,13 @@ def _bundle(owner: np.ndarray, trigrams: np.ndarray, counts: np.ndarray, n_owner
     column = (np.cumsum(is_first) - 1) % TRIGRAMS_AT_ONCE
     bounds = [*np.flatnonzero(is_first)[::TRIGRAMS_AT_ONCE], len(trigrams)]
     negative = np.zeros((n_owners, DIMENSIONS))
+    # Single precision is faster, and holds whole numbers up to 2 ** 24.
+    exact = np.float32 if weights.max(initial=0) * TRIGRAMS_AT_ONCE <= 2**24 else np.float64
     for part in map(slice, bounds, bounds[1:]):
         bits = _trigram_bits(trigrams[part][is_first[part]])
-        matrix = np.zeros((n_owners, len(bits)), np.float32)
+        matrix = np.zeros((n_owners, len(bits)), exact)
         matrix[owner[part], column[part]] = weights[part]
-        negative += matrix @ bits.astype(np.float32)
+        negative += matrix @ bits.astype(exact)
     return np.bincount(owner, weights, n_owners)[:, None] - 2 * negative
 
 

@@ -108,6 +108,20 @@ def test_a_profile_is_the_sum_of_nearly_orthogonal_trigram_vectors():
     np.testing.assert_array_equal(bundle[0], np.sqrt(counts).round() @ vectors)
 
 
+def test_profiles_of_huge_counts_are_exact():
+    trigrams, _ = languages._trigram_counts([prose(0, 200)], languages._letter_table())
+    roots = 1_000_001 + np.arange(len(trigrams))
+    bundle = languages._bundle(np.zeros(len(trigrams), int), trigrams, roots**2, 1)
+    np.testing.assert_array_equal(bundle[0], roots @ (1 - 2 * languages._trigram_bits(trigrams).astype(int)))
+
+
+def test_prototypes_do_not_depend_on_the_number_of_tasks(spark, monkeypatch):
+    taught = spark.createDataFrame([("a", prose(0, 500)), ("b", prose(1, 500, "абвгдеж"))], "lang string, text string")
+    by_one_task = languages.learn_profiles(taught)
+    monkeypatch.setattr(languages, "COUNTS_PER_TASK", 200)
+    np.testing.assert_array_equal(languages.learn_profiles(taught).prototypes, by_one_task.prototypes)
+
+
 def test_unknown_scripts_are_rejected_and_ties_go_to_the_first_name(spark):
     taught = [("b", prose(0, 500)), ("a", prose(0, 500)), ("c", prose(1, 500, "абвгдеж"))]
     taught.append((None, prose(2, 500, "αβγδεζ")))
