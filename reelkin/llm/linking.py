@@ -24,12 +24,14 @@ from reelkin.llm.batches import changes, owners
 from reelkin.llm.components import LINKS, connected_components, star_links
 from reelkin.llm.frames import first_of_several, lookup_join
 from reelkin.llm.minhash import Similarity, shingle_sets
-from reelkin.operators.skew import spread_join
+from reelkin.operators.skew import hot_keys, salted_join, spread_join
 from reelkin.sources.scratch import discard, materialize, row_count
 
 # In a tile, each set counts as this many shingles more, which bounds the square matrix of overlaps too.
 SET_OVERHEAD = 1_000
 SHINGLES_AT_ONCE = 2_048
+# In a join, each set counts as this many narrow rows.
+SET_ROWS = 100
 
 
 def similar_groups(
@@ -75,8 +77,8 @@ def _links_to_pivots(members: DataFrame, sets: DataFrame, percent: int) -> DataF
     pairs = materialize(met.groupBy("node").agg(F.min(F.struct(-F.col("times"), "pivot"))["pivot"].alias("pivot")))
     pivots, of_pivots = pairs.select("pivot").distinct(), sets.toDF("pivot", "pivot_shingles")
     of_pivots = spread_join(of_pivots, pivots, "pivot", "left_semi", lookup_rows=row_count(pairs))
-    # The pivot of a large group is a hot key, which adaptive execution splits.
-    paired = lookup_join(sets, pairs, "node").join(of_pivots, "pivot")
+    crowded = hot_keys(pairs, ["pivot"], max(Limits.of(pairs).task_rows // SET_ROWS, 1))
+    paired = salted_join(lookup_join(sets, pairs, "node"), of_pivots, crowded)
     common = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("long")
     both_sizes = F.size("shingles").cast("long") + F.size("pivot_shingles")
     return paired.where(_is_link(common, both_sizes, percent)).select("node", "pivot")
