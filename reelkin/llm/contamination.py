@@ -28,8 +28,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     index = build_index(documents, windows.select(F.explode("terms").alias("term")))
     matches = materialize(find_phrases(index, windows.select("phrase", "terms").distinct(), slop))
 
-    # A window that very many items share is a hot key on the right, which adaptive execution splits.
-    met = materialize(matches.select("row", "phrase").distinct()).join(windows.select("phrase", "item"), "phrase")
+    occurring = materialize(matches.select("row", "phrase").distinct())
+    met = lookup_join(occurring, windows.select("phrase", "item"), "phrase")
     items = met.groupBy("row").agg(F.sort_array(F.collect_set("item")).alias("items"))
     hits = merged_spans(matches.select("row", "start", "stop"), "row").join(items, "row")
     spans = F.coalesce("spans", constant([], SPANS))
