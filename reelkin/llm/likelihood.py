@@ -14,17 +14,19 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelkin.limits import Limits
 from reelkin.llm.batches import as_bytes, as_lists, chunks, owners, split_words
 from reelkin.llm.frames import document_id, whole_text
 from reelkin.llm.lattice import Lattice, Vocabulary, piece_trie
+from reelkin.operators.skew import hot_keys, salted_join
 from reelkin.sources.scratch import discard, materialize
 
 TEXT_CHUNK_BYTES = 4 << 20
 LATTICE_CHUNK_BYTES = 32 << 10
 # The vocabulary's own scores weigh as much as this many pieces seen in training.
 PRIOR_PIECES = 10_000
-# The most frequent words are sent to every task, which keeps hot keys out of the join. Their table is bounded
-# by this length and by `common_words`; all other words are joined, so neither bound changes a score.
+# The most frequent words are sent to every task, which keeps most tokens out of the join. Their table is bounded
+# by this length and by `common_words`; all other words are joined, salted if hot, so neither bound changes a score.
 COMMON_WORD_BYTES = 48
 # What a document adds up over its words.
 _SUMS = ("n_known", "base_score", "score")
@@ -144,7 +146,8 @@ def _sum_over_words(rows: DataFrame, lexicon: DataFrame, common: pa.Table) -> Da
     sums = ", ".join(f"{name} double" for name in _SUMS)
     begun = rows.mapInArrow(add_common, f"doc_id long, held_out boolean, n_words long, {sums}, rare array<string>")
     begun = materialize(begun.withColumn("row", F.monotonically_increasing_id()))
-    rare = begun.select("row", F.explode("rare").alias("word")).join(lexicon, "word").select("row", *_SUMS)
+    rare = begun.select("row", F.explode("rare").alias("word"))
+    looked_up = salted_join(rare, lexicon, hot_keys(rare, ["word"], Limits.of(rare).task_rows)).select("row", *_SUMS)
     own = [F.max(name).alias(name) for name in ("doc_id", "held_out", "n_words")]
-    parts = begun.drop("rare").unionByName(rare, allowMissingColumns=True)
+    parts = begun.drop("rare").unionByName(looked_up, allowMissingColumns=True)
     return parts.groupBy("row").agg(*own, *(F.sum(name).alias(name) for name in _SUMS))
