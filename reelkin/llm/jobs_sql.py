@@ -45,10 +45,14 @@ item_windows AS (
         unnest([array_to_string(words[i:i + 9], ' ') FOR i IN range(1, greatest(len(words) - 9, 1) + 1)]) AS phrase
     FROM items WHERE len(words) > 0
 ),
+placed AS (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM worded),
+ahead AS (
+    SELECT doc_id, place, list(word) OVER own AS next_words
+    FROM placed WINDOW own AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING)
+),
 text_windows AS (
-    SELECT doc_id, width, unnest(range(1, len(words) - width + 2)) AS place,
-        unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS phrase
-    FROM worded, (SELECT DISTINCT width FROM item_windows)
+    SELECT doc_id, width, place, list_aggregate(next_words[1:width], 'string_agg', ' ') AS phrase
+    FROM ahead JOIN (SELECT DISTINCT width FROM item_windows) ON width <= len(next_words)
 ),
 hit AS (
     SELECT doc_id, item, unnest(range(place, place + width)) AS place
