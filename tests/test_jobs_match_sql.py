@@ -50,6 +50,17 @@ SIZE_DEPENDENT = [
     "recommend_for_visitors",
     "rank_neighbors",
     "user_similarity",
+    "duplicate_archives",
+    "parse_watch_lines",
+    "scan_interactions",
+    "validate_log_files",
+    "export_watch_log",
+    "retrain_replace_model",
+    "recommend_random_user",
+    "train_then_recommend",
+    "serve_through_model_switch",
+    "score_items",
+    "recommend_with_fallback",
 ]
 
 
