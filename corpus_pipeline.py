@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelkin.llm.byte_bpe import Tokenizer, encode
 from reelkin.llm.contamination import find_contamination
-from reelkin.llm.frames import lookup_join
+from reelkin.llm.frames import lookup_join, use_small_batches
 from reelkin.llm.jobs import RANK_FILE, read_table, tokenizer_file
 from reelkin.llm.languages import identify_languages, is_rejected, learn_profiles
 from reelkin.llm.near_copies import group_near_copies
@@ -25,6 +25,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Each row is judged by its own text, also where its id is null or repeated.
     """
+    use_small_batches(spark)
     identified = identify_languages(_by_content(docs), learn_profiles(docs))
     return _without(docs, identified.where(is_rejected()))
 
@@ -34,6 +35,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Rows that repeat a kept id and text leave one of them. Rows without an id or without a word are in no group.
     """
+    use_small_batches(spark)
     verdicts = group_near_copies(docs).where(F.col("doc_id").isNotNull()).groupBy("doc_id", "kept").count()
     exceptions = materialize(verdicts.where(~F.col("kept") | (F.col("count") > 1)))
     kept = lookup_join(docs.select(COLUMNS), exceptions.select("doc_id"), "doc_id", "left_anti")
@@ -51,6 +53,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     ``n_chars`` is counted anew for the texts that change. Null and empty texts, rows without an id and rows that
     only repeat their own id's text stay as they are.
     """
+    use_small_batches(spark)
     cut = remove_repeats(docs, carry=COLUMNS[2:]).where(~F.col("changed") | (F.col("text") != ""))
     n_chars = F.when(F.col("changed"), F.length("text")).otherwise(F.col("n_chars"))
     return cut.withColumn("n_chars", n_chars).select(COLUMNS)
@@ -70,6 +73,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     A null or empty text has no ids. Repeated rows and null ids are kept.
     """
+    use_small_batches(spark)
     return encode(docs, Tokenizer.from_rank_file(tokenizer_file(RANK_FILE)))
 
 

@@ -27,6 +27,8 @@ def chunks(
             rows = int(np.clip(fitting, 1, max_rows))
             yield batch.slice(start, rows)
             start += rows
+        # Workers outlive their tasks, and the pool would keep all that it ever took.
+        pa.default_memory_pool().release_unused()
 
 
 def offsets(lengths: np.ndarray) -> np.ndarray:

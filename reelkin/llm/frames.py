@@ -3,7 +3,7 @@
 import json
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelkin.limits import estimated_bytes
@@ -13,6 +13,13 @@ from reelkin.sources.scratch import materialize, row_count
 # Against the broadcast limit, this many stored bytes count as one row.
 LOOKUP_ROW_BYTES = 16
 SPANS = "array<struct<start: int, stop: int>>"
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand texts to Python in small batches, unless it names a size. Each is buffered many times."""
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, str(ARROW_BATCH_BYTES))
 
 
 def whole_text() -> Column:
