@@ -1,9 +1,9 @@
 """Finding licence notices by the Dice coefficient of word bigrams. Uses DataFrame functions only.
 
 A notice is a small part of its document, so the templates are compared with each sentence, line and paragraph,
-each run of paragraphs in licence wording, and the whole text. Exact bounds spare most comparisons: a passage
-must hold one of the templates' key words and enough of their bigrams, and its size must be near enough to the
-template's. Every row is handled on its own.
+each run of paragraphs in licence wording, the whole text, and every window of as many words as the template has.
+Exact bounds spare most comparisons: a passage must hold one of the templates' key words and enough of their
+bigrams, and its size must be near enough to the template's. Every row is handled on its own.
 """
 
 from collections import Counter
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from reelkin.llm.frames import constant, document_id, let, whole_text
 from reelkin.llm.license_templates import TEMPLATES
+from reelkin.llm.license_windows import HASH_TABLE, MATCHES, hash_table, holds, window_matches
 
 # After lower-casing, a word is a run of letters, or a number such as 3 or 2.0.
 WORD = r"\p{L}+|[0-9]+(?:\.[0-9]+)?"
@@ -27,8 +28,9 @@ BREAKS = (r"(?<=[.!?])\s+", r"\n", r"\n[^\p{L}\p{N}\n]*\n")
 OPENING_WORDS = 3
 
 _RUN_BREAK = "\0"
-_TEMPLATE_TYPE = "array<struct<license: string, bigrams: array<string>, least: int, most: int>>"
-_MATCH_TYPE = "array<struct<dice: double, license: string, passage: string>>"
+_WORD_AND_GAP = rf"({WORD})[^\p{{L}}0-9]*"
+# A template's ``size`` counts its distinct bigrams, and its ``width`` all of them.
+_TEMPLATE_TYPE = f"array<struct<license: string, bigrams: {HASH_TABLE}, size: int, width: int, least: int, most: int>>"
 
 
 def scan_licenses(
@@ -37,10 +39,11 @@ def scan_licenses(
     """``(doc_id, license, dice, passage, licenses)`` for each row.
 
     A passage matches the nearest of the ``(licence, wording)`` `templates` if their Dice coefficient is at least
-    `percent`. ``licenses`` lists those of all matches in order; the three columns before it describe the best.
-    A match that is only a part of a better one does not count, as licences share whole paragraphs. Ties go to
-    the first licence and then the first passage in sort order. A coefficient below 1 can mean a relative of the
-    licence, such as another version, so ``passage`` is there to be read.
+    `percent`, and so does a window of words with the template of its length. ``licenses`` lists those of all matches
+    in order; the three columns before it describe the best. An inexact match counts only if `percent` of its words
+    lie outside better ones, as licences share whole paragraphs. Ties go to the first licence, then to the first
+    passage in sort order, and last to the first window. A coefficient below 1 can mean a relative of the licence,
+    such as another version, or a mere mention of its name, so ``passage`` is there to be read.
 
     Without a match, as for a null or empty text, ``license`` and ``passage`` are null, ``dice`` is 0 and the list
     is empty. Texts of any length are searched whole. Repeated rows and null ids are kept.
@@ -51,30 +54,31 @@ def scan_licenses(
     sets = [(name, set(pairwise(words))) for (name, _), words in zip(templates, wordings)]
     uses = Counter(word for _, bigrams in sets for bigram in bigrams for word in bigram)
     described, key_words = [], set()
-    for name, bigrams in sets:
+    for (name, bigrams), words in zip(sets, wordings):
         if not bigrams:
             raise ValueError(f"a template of {name} has fewer than two words")
         least, most = size_bounds(len(bigrams), percent)
-        described.append({"license": name, "bigrams": sorted(map(" ".join, bigrams)), "least": least, "most": most})
+        sizes = {"size": len(bigrams), "width": len(words) - 1, "least": least, "most": most}
+        described.append({"license": name, "bigrams": hash_table([*map(" ".join, bigrams)]), **sizes})
         key_words |= _key_words(bigrams, least, uses)
     table = constant(described, _TEMPLATE_TYPE)
-    all_bigrams = sorted({bigram for template in described for bigram in template["bigrams"]})
+    all_bigrams = constant(hash_table({" ".join(bigram) for _, bigrams in sets for bigram in bigrams}), HASH_TABLE)
 
     def has_key_word(text: Column) -> Column:
         return F.exists(_words(text), lambda word: word.isin(sorted(key_words)))
 
     def known(bigrams: Column) -> Column:
         """Whether enough of a passage's bigrams are in any template at all."""
-        overlap = F.size(F.filter(bigrams, lambda bigram: bigram.isin(all_bigrams))).cast("long")
+        overlap = F.size(F.filter(bigrams, lambda bigram: holds(all_bigrams, bigram))).cast("long")
         return 200 * overlap >= percent * (overlap + F.size(bigrams))
 
-    def summary(matches: Column) -> Column:
-        best = _best(matches)
+    def summary(ranked: Column) -> Column:
+        best = F.get(ranked, 0)
         return F.struct(
             best["license"].alias("license"),
             F.coalesce(best["dice"], F.lit(0.0)).alias("dice"),
-            best["passage"].alias("passage"),
-            F.sort_array(F.array_distinct(_outermost(matches)["license"])).alias("licenses"),
+            F.when(best.isNotNull(), F.coalesce(best["passage"], _wording(text, best))).alias("passage"),
+            F.sort_array(F.array_distinct(_separate(ranked, percent)["license"])).alias("licenses"),
         )
 
     text = F.col("text")
@@ -82,7 +86,11 @@ def scan_licenses(
     passages = F.array_distinct(F.concat(F.array(text), *parts, _paragraph_runs(text, known, _openings(wordings))))
     nearest = F.transform(F.filter(passages, has_key_word), lambda passage: _nearest_template(passage, table, known))
     found = F.filter(nearest, lambda match: match["dice"] >= percent / 100)
-    matches = F.when(has_key_word(text), found).otherwise(constant([], _MATCH_TYPE))
+    placed = F.transform(found, lambda match: _placed(text, match))
+    # Lower-casing can split a word, so these are cut out first and keep their numbers in the text as it is written.
+    words = F.transform(F.regexp_extract_all(text, F.lit(WORD), 0), _folded)
+    windows = let(let(words, _all_bigrams), lambda bigrams: window_matches(bigrams, table, all_bigrams, percent))
+    matches = F.when(has_key_word(text), _ranked(F.concat(placed, windows))).otherwise(constant([], MATCHES))
     return documents.select(document_id(), whole_text()).select("doc_id", F.inline(F.array(let(matches, summary))))
 
 
@@ -109,13 +117,21 @@ def _openings(wordings: list[list[str]]) -> list[str]:
     return sorted({own[0] for own in phrases} - {phrase for own in phrases for phrase in own[1:]})
 
 
+def _folded(text: Column) -> Column:
+    return F.replace(F.lower(text), *map(F.lit, SPELLINGS))
+
+
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.replace(F.lower(text), *map(F.lit, SPELLINGS)), F.lit(WORD), 0)
+    return F.regexp_extract_all(_folded(text), F.lit(WORD), 0)
 
 
-def _bigrams(words: Column) -> Column:
+def _all_bigrams(words: Column) -> Column:
     following = F.slice(words, 2, F.size(words))
-    return F.array_distinct(F.transform(following, lambda word, place: F.concat_ws(" ", words[place], word)))
+    return F.transform(following, lambda word, place: F.concat_ws(" ", words[place], word))
+
+
+def _bigrams(words: Column) -> Column:
+    return F.array_distinct(_all_bigrams(words))
 
 
 def _paragraph_runs(text: Column, known: Callable[[Column], Column], openings: list[str]) -> Column:
@@ -136,13 +152,46 @@ def _paragraph_runs(text: Column, known: Callable[[Column], Column], openings: l
     return F.transform(F.split(marked, _RUN_BREAK), lambda run: F.btrim(run, F.lit("\n")))
 
 
-def _outermost(matches: Column) -> Column:
-    """The matches that are no part of a better one."""
+def _placed(text: Column, match: Column) -> Column:
+    """A passage's match, with the numbers of its words where it first occurs."""
+    start = F.regexp_count(F.left(text, F.instr(text, match["passage"]) - 1), F.lit(WORD))
+    stop = start + F.regexp_count(match["passage"], F.lit(WORD))
+    return match.withField("start", start).withField("stop", stop)
+
+
+def _wording(text: Column, match: Column) -> Column:
+    """The text from a match's first word to its last, as it is written."""
+    spaced, bare = (F.regexp_extract_all(text, F.lit(_WORD_AND_GAP), group) for group in (0, 1))
+    leading = F.slice(spaced, match["start"] + 1, match["stop"] - match["start"] - 1)
+    return F.concat(F.array_join(leading, ""), bare[match["stop"] - 1])
+
+
+def _ranked(matches: Column) -> Column:
+    """The matches from the best to the worst."""
+
+    def keyed(match: Column) -> Column:
+        return F.struct(-match["dice"], match["license"], match["passage"].isNull(), match.alias("match"))
+
+    return F.sort_array(F.transform(matches, keyed))["match"]
+
+
+def _separate(ranked: Column, percent: int) -> Column:
+    """The exact matches, and those with `percent` of their words outside the better ones that are kept."""
+
+    def add(kept: Column, match: Column) -> Column:
+        start, stop = match["start"], match["stop"]
+
+        def pass_over(state: Column, span: Column) -> Column:
+            reached, free = state[0], state[1]
+            return F.array(F.greatest(reached, span[1]), free + F.greatest(span[0] - reached, F.lit(0)))
 
-    def is_outdone(match: Column) -> Column:
-        return F.exists(matches, lambda by: (by["dice"] > match["dice"]) & by["passage"].contains(match["passage"]))
+        crossing = F.filter(kept, lambda by: (by["start"] < stop) & (by["stop"] > start))
+        spans = F.sort_array(F.transform(crossing, lambda by: F.array(by["start"], by["stop"])))
+        free = F.aggregate(F.concat(spans, F.array(F.array(stop, stop))), F.array(start, F.lit(0)), pass_over)[1]
+        counts = (match["dice"] == 1) | (free.cast("long") * 100 >= (stop - start).cast("long") * percent)
+        return F.when(counts, F.concat(kept, F.array(match))).otherwise(kept)
 
-    return F.filter(matches, lambda match: (match["dice"] == 1) | ~is_outdone(match))
+    return F.aggregate(ranked, constant([], MATCHES), add)
 
 
 def _best(matches: Column) -> Column:
@@ -153,8 +202,8 @@ def _best(matches: Column) -> Column:
 def _nearest_template(passage: Column, templates: Column, known: Callable[[Column], Column]) -> Column:
     def compare(bigrams: Column) -> Column:
         def match(template: Column) -> Column:
-            common = F.size(F.array_intersect(bigrams, template["bigrams"]))
-            dice = 2 * common / (F.size(bigrams) + F.size(template["bigrams"]))
+            common = F.size(F.filter(bigrams, lambda bigram: holds(template["bigrams"], bigram)))
+            dice = 2 * common / (F.size(bigrams) + template["size"])
             return F.struct(dice.alias("dice"), template["license"].alias("license"), passage.alias("passage"))
 
         candidates = F.filter(templates, lambda template: F.size(bigrams).between(template["least"], template["most"]))

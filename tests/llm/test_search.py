@@ -44,11 +44,17 @@ def test_pruning_loses_no_licence_match(spark):
 
     def best(text: str) -> tuple[str | None, float]:
         passages = [bigrams(part) for pattern in ("^", *licenses.BREAKS) for part in regex.split(pattern, text)]
-        dice, name = min((-2 * len(a & b) / (len(a) + len(b)), name) for a in passages for name, b in templates)
+        pairs = [(a, name, b) for a in passages for name, b in templates]
+        own = list(pairwise(regex.findall(licenses.WORD, text.lower())))
+        for (name, b), width in zip(templates, widths):
+            pairs += [(set(own[start : start + width]), name, b) for start in range(len(own) - width + 1)]
+        dice, name = min((-2 * len(a & b) / (len(a) + len(b)), name) for a, name, b in pairs)
         return (name, -dice) if -dice >= 0.75 else (None, 0.0)
 
     chance, templates = random.Random(0), [(name, bigrams(text)) for name, text in TEMPLATES]
     texts = [edited(text, *chance.sample(range(14), 2)) for _, text in TEMPLATES[::3] + TEXTS]
+    texts += [f"{prose(0, 30)} {text} {text[: len(text) // 2]} {prose(1, 30)}" for text in texts if len(text) < 2_000]
+    widths = [len(regex.findall(licenses.WORD, text)) - 1 for _, text in TEMPLATES]
     expected = [(number, *best(text)) for number, text in enumerate(texts)]
     assert {row[1] is None for row in expected} == {True, False}
     assert rows(licenses.scan_licenses(documents(spark, texts)).select("doc_id", "license", "dice")) == expected
@@ -94,6 +100,26 @@ def test_licences_that_follow_each_other_directly_are_each_matched_whole(spark):
     assert rows(found) == [(number, sorted(names), 1.0) for number, names in enumerate(stated)]
 
 
+def test_licences_are_found_whatever_the_line_and_sentence_breaks(spark):
+    two, three = "BSD-2-Clause", "BSD-3-Clause"
+    wrapped = dict(TEXTS)[three]
+    cases = [
+        (wrapped, [three]),
+        (regex.sub(r"\n(?!\d\. |THIS SOFTWARE)", " ", wrapped), [three]),
+        (wrapped.replace("\n", " "), [three]),
+        (dict(TEXTS)[two], [two]),
+        (f"{wrapped}\n{dict(TEXTS)[two]}", [two, three]),
+        (f"{wrapped}\n{prose(2, 6)}\n{edited(wrapped, 5, 40, 75)}", [three]),
+        ("This work is licensed under the table by the window", []),
+        # The company is made up for the test.
+        ("Copyright 2020 İnci Corp, released under\nthe MIT Licence, and sent to you as a gift", ["MIT"]),
+    ]
+    texts = [f"{prose(0, 400)}\n{text}\n{prose(1, 400)}" for text, _ in cases]
+    found = licenses.scan_licenses(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [(row.licenses, row.dice) for row in found] == [(names, float(bool(names))) for _, names in cases]
+    assert (found[0].passage, found[-1].passage) == (wrapped.rstrip("."), "released under\nthe MIT Licence")
+
+
 @pytest.mark.parametrize("operator", [licenses.scan_licenses, text_signals])
 def test_row_by_row_operators_read_two_columns_and_need_no_shuffle_and_no_python(spark, data_root, operator):
     result = operator(spark.read.parquet(str(data_root / "sf0.001" / "documents.parquet")))
