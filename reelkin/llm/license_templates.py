@@ -1,5 +1,7 @@
 """The wordings that the licence scan looks for, by SPDX identifier."""
 
+from importlib.resources import files
+
 # The names by which notices call each licence.
 NAMES = {
     "AGPL-3.0": ["the GNU Affero General Public License, version 3", "the AGPL v3"],
@@ -106,8 +108,78 @@ TEXTS = [
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
 
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+# Where the Affero licence departs from GPL-3.0. These two passages have not been compared with the published text.
+_AFFERO_PREAMBLE = """GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007
+Copyright (C) 2007 Free Software Foundation, Inc. <https://fsf.org/> Everyone is permitted to copy and distribute
+verbatim copies of this license document, but changing it is not allowed.
+Preamble
+The GNU Affero General Public License is a free, copyleft license for software and other kinds of works,
+specifically designed to ensure cooperation with the community in the case of network server software.
+The licenses for most software and other practical works are designed to take away your freedom to share and change
+the works. By contrast, our General Public Licenses are intended to guarantee your freedom to share and change all
+versions of a program--to make sure it remains free software for all its users.
+When we speak of free software, we are referring to freedom, not price. Our General Public Licenses are designed to
+make sure that you have the freedom to distribute copies of free software (and charge for them if you wish), that
+you receive source code or can get it if you want it, that you can change the software or use pieces of it in new
+free programs, and that you know you can do these things.
+Developers that use our General Public Licenses protect your rights with two steps: (1) assert copyright on the
+software, and (2) offer you this License which gives you legal permission to copy, distribute and/or modify the
+software.
+A secondary benefit of defending all users' freedom is that improvements made in alternate versions of the program,
+if they receive widespread use, become available for other developers to incorporate. Many developers of free
+software are heartened and encouraged by the resulting cooperation. However, in the case of software used on network
+servers, this result may fail to come about. The GNU General Public License permits making a modified version and
+letting the public access it on a server without ever releasing its source code to the public.
+The GNU Affero General Public License is designed specifically to ensure that, in such cases, the modified source
+code becomes available to the community. It requires the operator of a network server to provide the source code of
+the modified version running there to the users of that server. Therefore, public use of a modified version, on a
+publicly accessible server, gives the public access to the source code of the modified version.
+An older license, called the Affero General Public License and published by Affero, was designed to accomplish
+similar goals. This is a different license, not a version of the Affero GPL, but Affero has released a new version
+of the Affero GPL which permits relicensing under this license.
+"""
+
+_AFFERO_NETWORK_SECTION = """13. Remote Network Interaction; Use with the GNU General Public License.
+Notwithstanding any other provision of this License, if you modify the Program, your modified version must
+prominently offer all users interacting with it remotely through a computer network (if your version supports such
+interaction) an opportunity to receive the Corresponding Source of your version by providing access to the
+Corresponding Source from a network server at no charge, through some standard or customary means of facilitating
+copying of software. This Corresponding Source shall include the Corresponding Source for any work covered by
+version 3 of the GNU General Public License that is incorporated pursuant to the following paragraph.
+Notwithstanding any other provision of this License, you have permission to link or combine any covered work with a
+work licensed under version 3 of the GNU General Public License into a single combined work, and to convey the
+resulting work. The terms of this License will continue to apply to the part which is the covered work, but the work
+with which it is combined will remain governed by version 3 of the GNU General Public License.
+"""
+
+
+def _terms(spdx_id: str) -> str:
+    """A licence's text without the appendix on how to apply it, which many copies leave out."""
+    text = (files("reelkin.llm") / "license_texts" / f"{spdx_id}.txt").read_text(encoding="utf-8")
+    return "".join(text.partition(END_OF_TERMS)[:2])
+
+
+def _affero_terms() -> str:
+    gpl = _terms("GPL-3.0")
+    shared = gpl[gpl.index("The precise terms") : gpl.index("13. Use with")], gpl[gpl.index("14. Revised") :]
+    before, after = (part.replace("GNU General", "GNU Affero General") for part in shared)
+    return _AFFERO_PREAMBLE + before + _AFFERO_NETWORK_SECTION + after
+
+
+# The full terms of long licences.
+BODIES = [
+    ("AGPL-3.0", _affero_terms()),
+    *(
+        (spdx_id, _terms(spdx_id))
+        for spdx_id in ("Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0")
+    ),
+]
+
 TEMPLATES: list[tuple[str, str]] = [
     *((spdx_id, notice.format(name)) for spdx_id, names in NAMES.items() for name in names for notice in NOTICES),
     *((spdx_id, f"SPDX-License-Identifier: {spdx_id}") for spdx_id in NAMES),
     *TEXTS,
+    *BODIES,
 ]

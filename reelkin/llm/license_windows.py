@@ -32,13 +32,25 @@ def holds(table: Column, bigram: Column) -> Column:
     return F.array_contains(table[(F.crc32(bigram.cast("binary")) % F.size(table)).cast("int")], bigram)
 
 
-def window_matches(bigrams: Column, templates: Column, all_bigrams: Column, percent: int) -> Column:
-    """The windows of a text's `bigrams` at which the coefficient with a template peaks, at `percent` or more."""
+def window_matches(bigrams: Column, classes: Column, all_bigrams: Column, percent: int) -> Column:
+    """The windows of a text's `bigrams` at which the coefficient with a template peaks, at `percent` or more.
+
+    Each of the `classes` has ``templates`` of a similar size and all their ``bigrams``, so that the many short
+    templates are not searched for the everyday bigrams of the long ones.
+    """
+
+    def among(table: Column, places: Column) -> Column:
+        return F.filter(places, lambda place: holds(table, bigrams[place]))
 
     def search(known: Column) -> Column:
-        possible = F.filter(templates, lambda template: template["least"] <= F.size(known))
-        stretches = F.transform(possible, lambda template: _stretch(bigrams, known, template))
-        return F.filter(stretches, lambda stretch: stretch.isNotNull())
+        def search_class(own: Column) -> Column:
+            def stretches(places: Column) -> Column:
+                possible = F.filter(own["templates"], lambda template: template["least"] <= F.size(places))
+                return F.transform(possible, lambda one: _stretch(among(one["bigrams"], places), one, F.size(bigrams)))
+
+            return let(among(own["bigrams"], known), stretches)
+
+        return F.filter(F.flatten(F.transform(classes, search_class)), lambda stretch: stretch.isNotNull())
 
     def slide_all(stretches: Column) -> Column:
         def peaks(repeats: Column) -> Column:
@@ -50,8 +62,8 @@ def window_matches(bigrams: Column, templates: Column, all_bigrams: Column, perc
     return let(let(F.filter(places, lambda place: place.isNotNull()), search), slide_all)
 
 
-def _stretch(bigrams: Column, known: Column, template: Column) -> Column:
-    """The ``first`` and ``last`` place of all windows that may overlap the template enough, or null if none can."""
+def _stretch(shared: Column, template: Column, length: Column) -> Column:
+    """The ``first`` and ``last`` place of all windows with enough of the `shared` places, or null if none has."""
     width = template["width"]
 
     def crowded(hits: Column) -> Column:
@@ -59,10 +71,10 @@ def _stretch(bigrams: Column, known: Column, template: Column) -> Column:
 
     def bounds(hits: Column) -> Column:
         first = F.greatest(F.array_min(hits) - width + 1, F.lit(0))
-        last = F.least(F.array_max(hits) + width, F.size(bigrams)) - 1
+        last = F.least(F.array_max(hits) + width, length) - 1
         return F.when(F.size(hits) > 0, F.struct(template.alias("template"), first.alias("first"), last.alias("last")))
 
-    return let(let(F.filter(known, lambda place: holds(template["bigrams"], bigrams[place])), crowded), bounds)
+    return let(let(shared, crowded), bounds)
 
 
 def _repeats(bigrams: Column) -> Column:

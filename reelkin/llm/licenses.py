@@ -6,7 +6,7 @@ Exact bounds spare most comparisons: a passage must hold one of the templates' k
 bigrams, and its size must be near enough to the template's. Every row is handled on its own.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Sequence
 from itertools import pairwise
 
@@ -31,6 +31,7 @@ _RUN_BREAK = "\0"
 _WORD_AND_GAP = rf"({WORD})[^\p{{L}}0-9]*"
 # A template's ``size`` counts its distinct bigrams, and its ``width`` all of them.
 _TEMPLATE_TYPE = f"array<struct<license: string, bigrams: {HASH_TABLE}, size: int, width: int, least: int, most: int>>"
+_CLASS_TYPE = f"array<struct<bigrams: {HASH_TABLE}, templates: {_TEMPLATE_TYPE}>>"
 
 
 def scan_licenses(
@@ -52,20 +53,25 @@ def scan_licenses(
         raise ValueError("percent must be from 1 to 100")
     wordings = [regex.findall(WORD, text.lower().replace(*SPELLINGS)) for _, text in templates]
     sets = [(name, set(pairwise(words))) for (name, _), words in zip(templates, wordings)]
-    uses = Counter(word for _, bigrams in sets for bigram in bigrams for word in bigram)
-    described, key_words = [], set()
+    # Each template counts once, or the long ones would make "work" seem commoner than "this".
+    uses = Counter(word for words in wordings for word in set(words))
+    described, pooled, key_words = defaultdict(list), defaultdict(set), set()
     for (name, bigrams), words in zip(sets, wordings):
         if not bigrams:
             raise ValueError(f"a template of {name} has fewer than two words")
         least, most = size_bounds(len(bigrams), percent)
         sizes = {"size": len(bigrams), "width": len(words) - 1, "least": least, "most": most}
-        described.append({"license": name, "bigrams": hash_table([*map(" ".join, bigrams)]), **sizes})
+        size_class, joined = len(bigrams).bit_length(), set(map(" ".join, bigrams))
+        described[size_class].append({"license": name, "bigrams": hash_table(joined), **sizes})
+        pooled[size_class] |= joined
         key_words |= _key_words(bigrams, least, uses)
-    table = constant(described, _TEMPLATE_TYPE)
-    all_bigrams = constant(hash_table({" ".join(bigram) for _, bigrams in sets for bigram in bigrams}), HASH_TABLE)
+    by_size = [{"bigrams": hash_table(pooled[size_class]), "templates": own} for size_class, own in described.items()]
+    classes = constant(by_size, _CLASS_TYPE)
+    table = F.flatten(classes["templates"])
+    all_bigrams = constant(hash_table(set().union(*pooled.values())), HASH_TABLE)
 
     def has_key_word(text: Column) -> Column:
-        return F.exists(_words(text), lambda word: word.isin(sorted(key_words)))
+        return F.arrays_overlap(_words(text), constant(sorted(key_words), "array<string>"))
 
     def known(bigrams: Column) -> Column:
         """Whether enough of a passage's bigrams are in any template at all."""
@@ -89,7 +95,7 @@ def scan_licenses(
     placed = F.transform(found, lambda match: _placed(text, match))
     # Lower-casing can split a word, so these are cut out first and keep their numbers in the text as it is written.
     words = F.transform(F.regexp_extract_all(text, F.lit(WORD), 0), _folded)
-    windows = let(let(words, _all_bigrams), lambda bigrams: window_matches(bigrams, table, all_bigrams, percent))
+    windows = let(let(words, _all_bigrams), lambda bigrams: window_matches(bigrams, classes, all_bigrams, percent))
     matches = F.when(has_key_word(text), _ranked(F.concat(placed, windows))).otherwise(constant([], MATCHES))
     return documents.select(document_id(), whole_text()).select("doc_id", F.inline(F.array(let(matches, summary))))
 

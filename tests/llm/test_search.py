@@ -1,13 +1,14 @@
 """Phrase search and the licence scan against brute force, and the plans of the operators that stay in the JVM."""
 
 import random
+from importlib.resources import files
 from itertools import pairwise
 
 import pytest
 import regex
 
 from reelkin.llm import licenses
-from reelkin.llm.license_templates import TEMPLATES, TEXTS
+from reelkin.llm.license_templates import BODIES, END_OF_TERMS, TEMPLATES, TEXTS
 from reelkin.llm.phrase_index import build_index, find_phrases
 from reelkin.llm.text_signals import text_signals
 from tests.llm.support import documents, edited, prose
@@ -120,6 +121,20 @@ def test_licences_are_found_whatever_the_line_and_sentence_breaks(spark):
     assert (found[0].passage, found[-1].passage) == (wrapped.rstrip("."), "released under\nthe MIT Licence")
 
 
+def test_whole_licence_files_are_named_with_and_without_their_appendix(spark):
+    names = ["Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"]
+    whole = {name: (files("reelkin.llm") / "license_texts" / f"{name}.txt").read_text() for name in names}
+    whole["AGPL-3.0"] = dict(BODIES)["AGPL-3.0"]
+    cases = [(whole["LGPL-3.0"] + whole["GPL-3.0"], ["GPL-3.0", "LGPL-3.0"])]
+    for name, text in whole.items():
+        terms = text.partition(END_OF_TERMS)[0]
+        reflowed = edited(" ".join(terms.split()), *range(50, 6_000, 200))
+        cases += [(own, [name]) for own in (text, terms, f"{prose(0, 2_000)} {reflowed} {prose(1, 2_000)}")]
+    found = licenses.scan_licenses(documents(spark, [text for text, _ in cases])).orderBy("doc_id").collect()
+    assert [(row.license, row.licenses) for row in found] == [(stated[0], stated) for _, stated in cases]
+    assert min(row.dice for row in found) > 0.97
+
+
 @pytest.mark.parametrize("operator", [licenses.scan_licenses, text_signals])
 def test_row_by_row_operators_read_two_columns_and_need_no_shuffle_and_no_python(spark, data_root, operator):
     result = operator(spark.read.parquet(str(data_root / "sf0.001" / "documents.parquet")))
