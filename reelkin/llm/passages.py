@@ -5,7 +5,7 @@ components, so edited copies of a paragraph go too. Whole paragraphs cannot reve
 ends inside one, so an exact check for long runs of words follows (`runs`).
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.llm.batches import as_bytes, as_lists, chunks
-from reelkin.llm.frames import SPANS, document_id, lookup_join, words_in
+from reelkin.llm.frames import SPANS, document_id, let, lookup_join, words_in
 from reelkin.llm.linking import similar_groups
 from reelkin.llm.minhash import Similarity, sketch
 from reelkin.llm.runs import repeated_runs
@@ -22,6 +22,7 @@ from reelkin.sources.scratch import discard, materialize
 # Paragraphs far outnumber documents, so they get shorter and fewer bands: 18 of 4 rows.
 PARAGRAPH_SIMILARITY = Similarity(band_rows=4, miss_rate=1e-4)
 
+_SENTENCE_END = r"""[.!?]["')\]]*\s*$"""
 _RESULTS = ("doc_id", "text", "changed", "removed_words", "removed_paragraphs", "removed_spans")
 
 
@@ -34,9 +35,10 @@ def remove_repeats(
 ) -> DataFrame:
     """Each row with the passages removed that a document with a smaller id also holds.
 
-    A passage is a paragraph, that is a line, of at least `min_words` that is a near copy, or any run of
-    `min_words` that is an exact copy. Words lie between ASCII white space and are compared with A to Z in lower
-    case. What remains of a text is joined by a line break where one was removed, and otherwise by a space.
+    A passage is a paragraph of at least `min_words` that is a near copy, or any run of `min_words` that is an
+    exact copy. A paragraph is one long line or several consecutive short ones. Words lie between ASCII white space
+    and are compared with A to Z in lower case. What remains of a text is joined by a line break where one was
+    removed, and otherwise by a space.
 
     Returns:
         ``doc_id``, the new ``text``, ``changed``, ``removed_words``, ``removed_paragraphs``, ``removed_spans``
@@ -57,13 +59,13 @@ def remove_repeats(
     paragraphs = _repeated_paragraphs(texts, min_words, similarity)
     cuts = paragraphs.join(repeated_runs(texts, min_words), "key", "full")
     marked = lookup_join(rows, cuts, "key", "left").select("own", "text", "paragraphs", "spans")
-    schema = f"{rows.select('own').schema.toDDL()}, text binary, paragraphs array<int>, spans {SPANS}"
+    schema = f"{rows.select('own').schema.toDDL()}, text binary, paragraphs {SPANS}, spans {SPANS}"
     return marked.mapInArrow(_cut_batches, schema).select(
         "own.doc_id",
         F.col("text").cast("string"),
         (F.size("spans") > 0).alias("changed"),
         words_in(F.col("spans")).alias("removed_words"),
-        F.coalesce(F.array_size("paragraphs"), F.lit(0)).cast("long").alias("removed_paragraphs"),
+        F.coalesce(_count_outermost(F.col("paragraphs")), F.lit(0)).cast("long").alias("removed_paragraphs"),
         F.col("spans").alias("removed_spans"),
         *(F.col("own")[name].alias(name) for name in carried),
     )
@@ -73,25 +75,92 @@ def _may_hold(text: str, words: int) -> Column:
     return F.octet_length(text) >= 2 * words - 1
 
 
+def _paragraphs(lines: Column, min_words: int) -> Column:
+    """The spans of `lines` that are paragraphs of at least `min_words`.
+
+    A line of that length stands alone. Shorter ones are joined into blocks up to a blank line, and consecutive
+    blocks that are still too short are joined in turn. Wrapped text need not have blank lines, so each part of a
+    block up to a line that ends a sentence counts as well.
+    """
+
+    def spans_of(sizes: Column) -> Column:
+        def cut_at(starts: Column) -> Column:
+            def span(start: Column, following: Column) -> Column:
+                return F.struct(start.alias("start"), F.coalesce(following, F.size(sizes)).alias("stop"))
+
+            return let(starts, lambda own: F.transform(own, lambda start, place: span(start, F.get(own, place + 1))))
+
+        def is_long(span: Column) -> Column:
+            return F.aggregate(_within(sizes, span), F.lit(0), lambda total, size: total + size) >= min_words
+
+        def opens_block(line: Column) -> Column:
+            short, follows_short = (sizes[own].between(1, min_words - 1) for own in (line, line - 1))
+            return F.when(line == 0, True).otherwise(~(short & follows_short))
+
+        def opens_part(line: Column) -> Column:
+            return opens_block(line) | F.get(lines, line - 1).rlike(_SENTENCE_END)
+
+        def joined(blocks: Column) -> Column:
+            def opens(block: Column, place: Column) -> Column:
+                return (place == 0) | is_long(block) | is_long(F.get(blocks, place - 1))
+
+            return cut_at(F.filter(blocks, opens)["start"])
+
+        numbers = F.sequence(F.lit(0), F.size(sizes) - 1)
+        blocks, parts = cut_at(F.filter(numbers, opens_block)), cut_at(F.filter(numbers, opens_part))
+        ordered = F.sort_array(F.filter(F.concat(let(blocks, joined), parts), is_long))
+        return let(ordered, lambda own: F.filter(own, lambda span, place: ~span.eqNullSafe(F.get(own, place - 1))))
+
+    return let(F.transform(lines, lambda line: F.regexp_count(line, F.lit(r"\S+"))), spans_of)
+
+
+def _within(values: Column, span: Column) -> Column:
+    return F.slice(values, span["start"] + 1, span["stop"] - span["start"])
+
+
+def _count_outermost(spans: Column) -> Column:
+    """How many of the spans lie in no other."""
+
+    def count(state: Column, span: Column) -> Column:
+        return F.when(span["stop"] > state[1], F.array(state[0] + 1, span["stop"])).otherwise(state)
+
+    keyed = F.transform(spans, lambda span: F.struct(span["start"], -span["stop"], span.alias("span")))
+    return F.aggregate(F.sort_array(keyed)["span"], F.array(F.lit(0), F.lit(0)), count)[0]
+
+
+def _with_texts(wanted: Callable[[Column], Column]) -> Column:
+    """A row for each struct that is `wanted` of the lines of ``text``, with the ``text`` of its ``span``."""
+
+    def filled(lines: Column) -> Column:
+        def fill(own: Column) -> Column:
+            return own.withField("text", F.array_join(_within(lines, own["span"]), "\n"))
+
+        return F.transform(wanted(lines), fill)
+
+    return F.inline(let(F.split("text", "\n"), filled))
+
+
 def _repeated_paragraphs(texts: DataFrame, min_words: int, similarity: Similarity) -> DataFrame:
-    """A stored ``(key, paragraphs)``: the numbers of the lines whose component holds an earlier document."""
-    lines = texts.select("key", "doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    lines = lines.where(_may_hold("text", min_words))
-    sketches = materialize(sketch(lines, similarity, min_words).withColumn("node", F.monotonically_increasing_id()))
-    places = sketches.select("node", "key", "doc_id", "line")
+    """A stored ``(key, paragraphs)``: the spans of lines whose component holds an earlier document."""
+
+    def all_paragraphs(lines: Column) -> Column:
+        return F.transform(_paragraphs(lines, min_words), lambda span: F.struct(span.alias("span")))
+
+    units = texts.select("key", "doc_id", _with_texts(all_paragraphs))
+    sketches = materialize(sketch(units, similarity, min_words).withColumn("node", F.monotonically_increasing_id()))
+    places = sketches.select("node", "key", "doc_id", "span")
 
     def texts_of(nodes: DataFrame) -> DataFrame:
         wanted = lookup_join(places, nodes, "node", "left_semi")
-        wanted = wanted.groupBy("key").agg(F.collect_list(F.struct("node", "line")).alias("wanted"))
-        split = lookup_join(texts, wanted, "key").select("wanted", F.split("text", "\n").alias("lines"))
-        return split.select("lines", F.inline("wanted")).select("node", F.col("lines")[F.col("line")].alias("text"))
+        wanted = wanted.groupBy("key").agg(F.collect_list(F.struct("node", "span")).alias("wanted"))
+        return lookup_join(texts, wanted, "key").select(_with_texts(lambda _: F.col("wanted"))).drop("span")
 
     groups = similar_groups(sketches, texts_of, similarity)
     with_roots = groups.union(groups.select("component", "component").distinct())
     grouped = materialize(lookup_join(places, with_roots, "node"))
     keepers = grouped.groupBy("component").agg(F.min("doc_id").alias("keeper"))
     later = lookup_join(grouped, keepers, "component").where(F.col("doc_id") > F.col("keeper"))
-    repeated = materialize(later.groupBy("key").agg(F.collect_set("line").alias("paragraphs")))
+    repeated = materialize(later.groupBy("key").agg(F.collect_set("span").alias("paragraphs")))
     discard(sketches)
     return repeated
 
@@ -113,11 +182,13 @@ def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _cut(text: bytes, paragraphs: list[int], spans: list[dict[str, int]]) -> tuple[bytes, np.ndarray]:
-    """The text without these lines and spans of words, and all that was removed as spans of words."""
+def _cut(text: bytes, paragraphs: list[dict[str, int]], spans: list[dict[str, int]]) -> tuple[bytes, np.ndarray]:
+    """The text without these spans of lines and of words, and all that was removed as spans of words."""
     data = np.frombuffer(text, np.uint8)
     starts, stops = _true_runs((data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))).T
-    gone = np.isin(np.searchsorted(np.flatnonzero(data == ord("\n")), starts), paragraphs)
+    line_of, gone = np.searchsorted(np.flatnonzero(data == ord("\n")), starts), np.zeros(len(starts), bool)
+    for paragraph in paragraphs:
+        gone[slice(*np.searchsorted(line_of, [paragraph["start"], paragraph["stop"]]))] = True
     for span in spans:
         gone[span["start"] : span["stop"]] = True
     removed = _true_runs(gone)

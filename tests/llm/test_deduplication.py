@@ -2,6 +2,7 @@
 
 import random
 from itertools import pairwise
+from textwrap import fill
 from unittest.mock import patch
 
 import numpy as np
@@ -91,3 +92,23 @@ def test_passages_are_cut_from_later_documents_only(spark):
     assert [row.text for row in found] == [text if left is None else left for text, left in cases]
     assert [row.removed_paragraphs for row in found] == [0, 0, 0, 0, 1, 0, 0, 0, 0, 0]
     assert [tuple(span) for span in found[2].removed_spans] == [(60, 110)]
+
+
+def test_edited_passages_over_several_short_lines_are_cut(spark):
+    paragraph, own = prose(1, 100) + ".", [fill(prose(10 + n, 60)) + "." for n in range(4)]
+    copy, line = edited(paragraph, 33, 66), prose(2, 60)
+    halves = [prose(3, 70) + ".", prose(4, 70) + "."]
+    cases = [
+        (fill(paragraph, 60), None),
+        (f"Title\n\n{fill(copy, 80)}\n{line}", f"Title\n{line}"),
+        (f"{own[0]}\n\n{fill(copy)}\n\n{own[1]}", f"{own[0]}\n{own[1]}"),
+        (f"{own[2]}\n{fill(copy)}\n{own[3]}", f"{own[2]}\n{own[3]}"),
+        (fill(copy).replace("\n", "\r\n\r\n"), ""),
+        (copy, ""),
+        (fill(edited(paragraph, 20, 45, 70, 95)), None),
+        ("\n".join(map(fill, halves)), None),
+        ("\n".join(fill(edited(half, place)) for half, place in zip(halves, (45, 22))), ""),
+    ]
+    found = remove_repeats(documents(spark, [text for text, _ in cases])).orderBy("doc_id").collect()
+    assert [row.text for row in found] == [text if left is None else left for text, left in cases]
+    assert [row.removed_paragraphs for row in found] == [int(left is not None) for _, left in cases]
