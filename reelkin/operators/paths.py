@@ -52,7 +52,7 @@ def path_factors(
     def matches_with(cells: DataFrame) -> DataFrame:
         return materialize(dot_products(targets, cells, discounts=ruled_out))
 
-    if targets is not users and _few_pairs(targets, users):
+    if targets is not users and few_pairs(targets, users):
         return Factors(as_vectors(matches_with(users), "a", "b", "dot"), audiences)
 
     (to_match, to_tie), mask = together(
@@ -68,7 +68,7 @@ def path_factors(
     )
 
 
-def _few_pairs(targets: DataFrame, users: DataFrame) -> bool:
+def few_pairs(targets: DataFrame, users: DataFrame) -> bool:
     """Whether even a match of every target with every user would be small, or no larger than `users`."""
     if estimated_bytes(targets) * estimated_bytes(users) < (Limits.of(targets).small_bytes / 10) ** 2:
         return True

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from reelkin.concurrency import together
 from reelkin.functions.hashing import NUM_BUCKETS
 from reelkin.functions.scores import DECIMALS
+from reelkin.operators.item_blocks import ItemBlocks
 from reelkin.operators.matrix import play_counts, watched_counts
 from reelkin.operators.paths import path_factors
-from reelkin.operators.products import Keep, as_vectors, dot_products
+from reelkin.operators.products import Keep, as_vectors, dot_products, dots_of_pairs
 from reelkin.operators.pruning import best_dots
 from reelkin.operators.ranking import LIST_LENGTH, best_first, first_rows, top_per_group
 from reelkin.operators.similarity import nearest_neighbors, neighbors_of, user_vectors
@@ -66,6 +67,12 @@ def own_plays(counts: DataFrame, users: DataFrame | None = None, rule_out: bool
     return counts.select("user_id", "item_id", F.lit(math.inf) if rule_out else "plays").toDF("a", "b", "amount")
 
 
+def _themselves(targets: DataFrame, rule_out: bool) -> DataFrame:
+    """`own_plays` of targets who are users, in the form that `ItemBlocks` takes."""
+    ids = targets.selectExpr("id as a", "id as viewer").distinct()
+    return materialize(ids.withColumn("share", F.lit(math.inf if rule_out else 1.0)))
+
+
 def mend_cancelled(
     lists: DataFrame, own: DataFrame, vectors: DataFrame, k: int, directly: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
@@ -100,7 +107,11 @@ def recommend(
     targets = everyone if users is None else user_vectors(model.profiles, users)
     # Everyone matches themselves with similarity 1, so their plays are simply taken off again.
     own = own_plays(model.counts, users, unseen)
-    lists = top_items(targets, everyone, model.audiences(), k, own).toDF("user_id", "item_id", "score", "rank")
+    if blocks := ItemBlocks.if_suited(targets, everyone, model.audiences()):
+        lists = blocks.best_items(k, _themselves(targets, unseen))
+    else:
+        lists = top_items(targets, everyone, model.audiences(), k, own)
+    lists = lists.toDF("user_id", "item_id", "score", "rank")
     if unseen:
         return lists
     return mend_cancelled(lists, own, everyone, k, lambda few: score_items(model, neighbors_of(model.profiles, few), k))

@@ -81,7 +81,7 @@ class _Tile:
         """Move the fullest right segments out of the sparse lists and into the rows of a matrix."""
         fullest = np.argsort(-self.lengths)[: MATRIX_SIZE // self.width]
         fullest = fullest[self.lengths[fullest] * SPARSE_COST >= self.width]
-        rows, cells = np.arange(len(fullest)), _ranges(self.starts[fullest], self.lengths[fullest])
+        rows, cells = np.arange(len(fullest)), ranges(self.starts[fullest], self.lengths[fullest])
         self.matrix = np.zeros((len(fullest), self.width))
         self.matrix[np.repeat(rows, self.lengths[fullest]), self.b[cells]] = self.b_weight[cells]
         self.matrix_row = np.full(len(self.lengths), -1)
@@ -107,7 +107,7 @@ class _Tile:
         cells = slice(*self.a.searchsorted([first, end]))
         a, segment, weights = self.a[cells] - first, self.segment[cells], self.a_weight[cells]
         lengths = self.lengths[segment]
-        partners = _ranges(self.starts[segment], lengths)
+        partners = ranges(self.starts[segment], lengths)
         places = np.repeat(a * self.width, lengths) + self.b[partners]
         terms = np.repeat(weights, lengths) * self.b_weight[partners]
         owed = slice(*self.discounted.searchsorted([first * self.width, end * self.width]))
@@ -150,7 +150,7 @@ def _renumber(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return distinct, position[encoded.indices.to_numpy()]
 
 
-def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The integers of all ranges ``[start, start + length)``, one range after another."""
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
 
@@ -182,6 +182,23 @@ def kept_pairs(a: np.ndarray, b: np.ndarray, dots: np.ndarray, keep: Keep) -> pa
     return pa.record_batch({"a": a, "b": b, "dot": dots})
 
 
+def merged_lists(lists: list[pa.RecordBatch], top: int) -> pa.RecordBatch:
+    """The `top` pairs of each `a` among distinct ``(a, b, dot)`` in any order, by `a` and then best first."""
+    a, b, dots = (column.to_numpy() for column in pa.Table.from_batches(lists).columns)
+    order = np.lexsort((b, -np.floor(dots * 10.0**DECIMALS + 0.5), a))
+    wanted = order[np.arange(len(a)) - a[order].searchsorted(a[order]) < top]
+    return pa.record_batch({"a": a[wanted], "b": b[wanted], "dot": dots[wanted]})
+
+
+def list_floors(lists: pa.RecordBatch, ids: np.ndarray, top: int) -> np.ndarray:
+    """For each of `ids`, a value that a further pair must reach to enter its list among `merged_lists`."""
+    a, floors = lists["a"].to_numpy(), np.zeros(len(ids))
+    ends = a.searchsorted(ids, "right")
+    full = ends - a.searchsorted(ids) == top
+    floors[full] = lists["dot"].to_numpy()[ends[full] - 1] * (1 - SAFETY) - 10.0**-DECIMALS
+    return np.maximum(floors, SMALLEST_POSITIVE)
+
+
 def tile_dots(batches: Iterable[pa.RecordBatch], keep: Keep) -> Iterator[pa.RecordBatch]:
     """The wanted ``(a, b, dot)`` of one task, a strip at a time."""
     tile = _Tile(pa.Table.from_batches(batches))
