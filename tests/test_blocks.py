@@ -100,3 +100,7 @@ def test_item_blocks_give_the_best_path_sums(spark, limits, for_items):
 def test_recommending_stores_no_table_of_all_buckets_by_all_items(spark, model):
     askers = spark.range(200).toDF("user_id")
     assert largest_stored_table(spark, lambda: scoring.recommend(model, askers)) <= model.counts.count()
+
+
+def test_audiences_store_no_table_of_all_buckets_by_all_items(spark, model):
+    assert largest_stored_table(spark, lambda: scoring.likely_audience(model)) <= model.counts.count()
