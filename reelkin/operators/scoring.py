@@ -15,7 +15,7 @@ from reelkin.operators.matrix import play_counts, watched_counts
 from reelkin.operators.paths import path_factors
 from reelkin.operators.products import Keep, as_vectors, dot_products, dots_of_pairs
 from reelkin.operators.pruning import best_dots
-from reelkin.operators.ranking import LIST_LENGTH, best_first, first_rows, top_per_group
+from reelkin.operators.ranking import LIST_LENGTH, first_rows, top_per_group
 from reelkin.operators.similarity import nearest_neighbors, neighbors_of, user_vectors
 from reelkin.operators.skew import spread_join
 from reelkin.operators.tfidf import fit_profiles, stored_profiles
@@ -166,15 +166,29 @@ def fill_with_popular(lists: DataFrame, users: DataFrame, counts: DataFrame, k:
 
 
 def explain(model: Recommender, users: DataFrame, n_reasons: int, k: int = LIST_LENGTH) -> DataFrame:
-    """For each recommended item, the neighbours who add most to its score, with their share of it."""
-    neighbors = materialize(neighbors_of(model.profiles, users))
-    listed = score_items(model, neighbors, k).drop("rank")
-    viewers = spread_join(model.counts.withColumnRenamed("user_id", "neighbor_id"), listed, "item_id")
-    contributions = spread_join(viewers, neighbors, ["user_id", "neighbor_id"]).selectExpr(
-        "user_id", "item_id", "neighbor_id", "sim * plays as contribution", "sim * plays / score as share"
+    """For each recommended item, the neighbours who add most to its score, with their share of it.
+
+    Over keys that stand for an item and a bucket together, a contribution is the product of a recommendation with
+    a viewer. So only the largest leave a task, and no row is made for each viewer of each recommended hit.
+    """
+    listed = _numbered(recommend(model, users, k).drop("rank"), "a")
+    wanted = materialize(spread_join(model.profiles, listed.drop("score"), "user_id"))
+    keys = _numbered(wanted.select("item_id", "bucket").distinct(), "key")
+    asked = materialize(as_vectors(spread_join(wanted, keys, ["item_id", "bucket"]), "a", "key", "weight"))
+    plays = spread_join(model.counts, listed.select("item_id").distinct(), "item_id", "left_semi")
+    cells = spread_join(plays.join(model.profiles, "user_id"), keys, ["item_id", "bucket"])
+    viewers = materialize(as_vectors(cells, "user_id", "key", F.col("weight") * F.col("plays")))
+
+    themselves = listed.select("a", F.col("user_id").alias("b"), F.lit(math.inf).alias("amount"))
+    reasons = dot_products(asked, viewers, Keep(top=n_reasons), themselves)
+    return spread_join(reasons, listed, "a").selectExpr(
+        "user_id", "item_id", "b as neighbor_id", "dot as contribution", "dot / score as share", "rank as place"
     )
-    order = best_first("contribution", "neighbor_id")
-    return top_per_group(contributions, ["user_id", "item_id"], order, n_reasons).withColumnRenamed("rank", "place")
+
+
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    """The rows with distinct numbers, stored so that every reader sees the same ones."""
+    return materialize(materialize(rows).withColumn(name, F.monotonically_increasing_id()))
 
 
 def likely_audience(model: Recommender, k: int = LIST_LENGTH) -> DataFrame:

@@ -104,3 +104,8 @@ def test_recommending_stores_no_table_of_all_buckets_by_all_items(spark, model):
 
 def test_audiences_store_no_table_of_all_buckets_by_all_items(spark, model):
     assert largest_stored_table(spark, lambda: scoring.likely_audience(model)) <= model.counts.count()
+
+
+def test_explaining_stores_no_row_for_each_neighbor(spark, model):
+    askers = spark.range(400).toDF("user_id")
+    assert largest_stored_table(spark, lambda: scoring.explain(model, askers, 3, k=2)) <= 3 * model.counts.count()
