@@ -127,8 +127,13 @@ def recommend_for_profiles(
     """
     targets = materialize(as_vectors(profiles, by, "bucket", "weight"))
     skipped = None if accounts is None else accounts.select(by, "user_id").toDF("a", "b")
-    factors = path_factors(targets, user_vectors(model.profiles), model.audiences(), skipped)
-    lists = best_dots(factors.targets, factors.items, Keep(top=k), factors.discounts)
+    everyone = user_vectors(model.profiles)
+    if blocks := ItemBlocks.if_suited(targets, everyone, model.audiences()):
+        sims = None if skipped is None else materialize(dots_of_pairs(skipped, targets, everyone))
+        lists = blocks.best_items(k, None if sims is None else sims.toDF("a", "viewer", "share"))
+    else:
+        factors = path_factors(targets, everyone, model.audiences(), skipped)
+        lists = best_dots(factors.targets, factors.items, Keep(top=k), factors.discounts)
     return lists.toDF(by, "item_id", "score", "rank")
 
 

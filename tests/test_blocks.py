@@ -109,3 +109,9 @@ def test_audiences_store_no_table_of_all_buckets_by_all_items(spark, model):
 def test_explaining_stores_no_row_for_each_neighbor(spark, model):
     askers = spark.range(400).toDF("user_id")
     assert largest_stored_table(spark, lambda: scoring.explain(model, askers, 3, k=2)) <= 3 * model.counts.count()
+
+
+def test_visitors_store_no_table_of_all_buckets_by_all_items(spark, model):
+    visitors = model.profiles.where("user_id < 200").withColumnRenamed("user_id", "visitor_id")
+    largest = largest_stored_table(spark, lambda: scoring.recommend_for_profiles(model, visitors, "visitor_id"))
+    assert largest <= model.counts.count()
