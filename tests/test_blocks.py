@@ -49,6 +49,17 @@ def test_every_part_meets_every_other_once(spark):
     assert rows(met) == [(x, y) for x in (6, 9) for y in (3, 5, 7)]
 
 
+@pytest.mark.parametrize("keep", KEEPS, ids=repr)
+def test_a_large_grid_copies_no_cell_to_its_tiles(spark, limits, keep):
+    limits(small_bytes=0, task_rows=100)
+    left, right = skewed_vectors(1, 40, 30, 0.2), skewed_vectors(2, 110, 30, 0.2)
+    discounts = discounts_for(left @ right.T, 3)
+    tables = cells(left), cells(right), cells(discounts, ("a", "b", "amount"))
+    *sides, owed = (stored(spark, table) for table in tables)
+    with patch.object(products, "_to_blocks_with_key", side_effect=AssertionError("cells are copied")):
+        assert_same(dot_products(*sides, keep, owed), expected(left @ right.T - discounts, keep))
+
+
 def path_sums(seed: int, n_targets: int, n_items: int, density: float):
     """Targets, users and audiences, each target's own viewer and share, and the sums that they give."""
     shapes = [(n_targets, 12), (25, 12), (n_items, 25)]
