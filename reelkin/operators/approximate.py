@@ -26,7 +26,7 @@ from reelkin.operators.pruning import best_dots
 from reelkin.operators.ranking import LIST_LENGTH, best_first, sample_users, top_per_group
 from reelkin.operators.scoring import Recommender, own_plays, recommend
 from reelkin.operators.similarity import CLOSE_MATCH, equal_profiles, of_users, user_vectors
-from reelkin.operators.skew import by_task, spread_join
+from reelkin.operators.skew import MAX_PARTITIONS, by_task, spread_join
 from reelkin.operators.tfidf import profile_rows
 from reelkin.operators.tile import kept_pairs, row_floors
 from reelkin.sources.scratch import discard, materialize, row_count
@@ -95,6 +95,14 @@ def _compare_in_runs(rows: DataFrame, orderings: range, keep: Keep, seed: int) -
     return ranges.sortWithinPartitions(*order).select(*rows.columns).mapInArrow(compare, PAIRS)
 
 
+def _merged(pairs: DataFrame, keep: Keep, lists: int) -> DataFrame:
+    """Each wanted pair once, out of so many `lists`. Tasks are added as these grow, so that none holds more."""
+    tasks = max(parallelism(pairs), math.ceil(lists * (keep.top or LIST_LENGTH) / Limits.of(pairs).task_rows))
+    dealt = pairs.repartition(min(tasks, MAX_PARTITIONS), *(["a"] if keep.top else ["a", "b"]))
+    pairs = dealt.groupBy("a", "b").agg(F.max("dot").alias("dot"))
+    return top_per_group(pairs, ["a"], best_first("dot", "b"), keep.top) if keep.top else pairs
+
+
 def _search(profiles: DataFrame, keep: Keep, worth: Column, target: float, orderings: int, seed: int) -> DataFrame:
     """Pairs ``(a, b, dot)`` whose total `worth` for the probe users is `target` times the exact one."""
     everyone = user_vectors(profiles)
@@ -104,8 +112,7 @@ def _search(profiles: DataFrame, keep: Keep, worth: Column, target: float, order
         return users.toDF("a"), dot_products(user_vectors(profiles, users), everyone, keep).agg(worth).first()[0] or 0
 
     def merged(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.groupBy("a", "b").agg(F.max("dot").alias("dot"))
-        return materialize(top_per_group(pairs, ["a"], best_first("dot", "b"), keep.top) if keep.top else pairs)
+        return materialize(_merged(pairs, keep, row_count(rows) * orderings))
 
     rows = materialize(profile_rows(profiles))
     (probes, exact), found = together(

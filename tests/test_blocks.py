@@ -126,3 +126,12 @@ def test_visitors_store_no_table_of_all_buckets_by_all_items(spark, model):
     visitors = model.profiles.where("user_id < 200").withColumnRenamed("user_id", "visitor_id")
     largest = largest_stored_table(spark, lambda: scoring.recommend_for_profiles(model, visitors, "visitor_id"))
     assert largest <= model.counts.count()
+
+
+def test_lists_are_merged_by_as_many_tasks_as_they_need(spark, limits):
+    limits(task_rows=4)
+    dots = np.random.default_rng(5).random((20, 3))
+    pairs = spark.createDataFrame(cells(dots, ("a", "b", "dot")))
+    merged = approximate._merged(pairs.union(pairs), Keep(top=2), lists=40)
+    assert merged.rdd.getNumPartitions() >= 20
+    assert_same(merged, expected(dots, Keep(top=2)))
