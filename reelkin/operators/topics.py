@@ -74,8 +74,11 @@ def topic_mixes(histories: DataFrame, topics: np.ndarray) -> DataFrame:
 
 def leading_films(cells: DataFrame, mixes: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """``(topic, item_id, weight, rank)``: the `k` films with the largest share of each topic's viewing."""
-    viewing = spread_join(cells, mixes, "user_id").select("item_id", F.posexplode("mix").alias("topic", "share"))
-    masses = materialize(viewing.groupBy("topic", "item_id").agg(F.sum("share").alias("mass")))
+    n_topics = mixes.limit(1).agg(F.max(F.size("mix"))).first()[0] or 1
+    # All of a film's topics are summed in one row, so a task holds one group for each film.
+    sums = F.array(*(F.sum(F.col("mix")[topic]) for topic in range(n_topics))).alias("masses")
+    films = materialize(spread_join(cells, mixes, "user_id").groupBy("item_id").agg(sums))
+    masses = films.select("item_id", F.posexplode("masses").alias("topic", "mass"))
     leaders = top_per_group(masses, ["topic"], [F.desc("mass"), F.col("item_id")], k)
     with_totals = leaders.join(masses.groupBy("topic").agg(F.sum("mass").alias("total")), "topic")
     return with_totals.selectExpr("topic", "item_id", "mass / total as weight", "rank")

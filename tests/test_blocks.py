@@ -135,3 +135,10 @@ def test_lists_are_merged_by_as_many_tasks_as_they_need(spark, limits):
     merged = approximate._merged(pairs.union(pairs), Keep(top=2), lists=40)
     assert merged.rdd.getNumPartitions() >= 20
     assert_same(merged, expected(dots, Keep(top=2)))
+
+
+def test_a_film_is_one_group_for_all_topics(spark):
+    plays = spark.range(40).selectExpr("id % 4 as user_id", "id div 4 as item_id")
+    mixes = spark.range(4).selectExpr("id as user_id", "array(0.5d, 0.25d, 0.25d) as mix")
+    assert rows(topics.leading_films(plays, mixes, 1)) == [(topic, 0, 0.1, 1) for topic in range(3)]
+    assert largest_stored_table(spark, lambda: topics.leading_films(plays, mixes)) == 10
