@@ -1,9 +1,10 @@
 """The best sums over paths from a target through a key and a user to an item, where keys are few.
 
 Tying every key to every item gives a table many times larger than the plays. Here that table is never stored.
-Items are hashed into blocks whose ties fit a task, each viewer's vector is sent once to each block that they
-played in, and the task scores a band of targets against its ties. The most viewed items go first, as ordinary
-products. That spreads their large audiences, and gives each target a floor below which nothing leaves a task.
+Items are hashed into parts whose plays fit a task, and each viewer's vector is sent once to each part that they
+played in. The task ties one block of its items at a time, and scores a band of targets against those ties.
+The most viewed items go first, as ordinary products. That spreads their large audiences, and gives each target
+a floor below which nothing leaves a task.
 """
 
 import math
@@ -18,14 +19,14 @@ from reelkin.concurrency import together
 from reelkin.functions.hashing import shard_of
 from reelkin.functions.scores import DECIMALS
 from reelkin.limits import Limits, parallelism
-from reelkin.operators.blocks import band_count, each_with_each, packed_blocks, unpacked
-from reelkin.operators.item_tile import best_items, best_targets
+from reelkin.operators.blocks import BAND_BLOCKS, band_count, each_with_each, packed_blocks, unpacked
+from reelkin.operators.item_tile import best_items, best_targets, item_blocks
 from reelkin.operators.paths import few_pairs
 from reelkin.operators.products import MIN_TASK_TERMS, PAIRS, Keep, as_vectors, dot_products, transposed
 from reelkin.operators.ranking import best_first, first_rows, top_per_group
 from reelkin.operators.skew import spread_join
 from reelkin.operators.tile import SAFETY, SMALLEST_POSITIVE
-from reelkin.sources.scratch import materialize, row_count
+from reelkin.sources.scratch import freeing_shuffles, materialize, row_count
 
 # Keys travel as 16-bit numbers.
 MAX_KEYS = 2**15
@@ -76,22 +77,27 @@ class ItemBlocks:
 
         keys, task_rows, cores = row_count(self.slots), self.limits.task_rows, parallelism(sizes)
         busy = min(cores, items * keys / MIN_TASK_TERMS)
-        blocks = math.ceil(max(items * keys / (TIES_PER_ROW * task_rows), 2 * plays / task_rows, busy))
+        block_items = max(1, TIES_PER_ROW * task_rows // keys)
+        parts = math.ceil(max(items / (BAND_BLOCKS * block_items), plays / task_rows, busy))
         target_blocks = math.ceil(target_cells / task_rows)
-        bands = band_count(target_blocks, blocks, cores)
-        viewers = self._viewers(spread_join(self.audiences, hits, "id", "left_anti"), plays, blocks)
+        bands = band_count(target_blocks, parts, cores)
+        viewers = self._viewers(spread_join(self.audiences, hits, "id", "left_anti"), plays, parts)
         targets = self._target_rows(lists.limit(0) if for_items else lists, k, own, target_blocks)
         search = best_targets if for_items else best_items
 
         def longest_first(block: pa.Table) -> pa.Table:
             return block.take(pc.array_sort_indices(pc.list_value_length(block["slots"]), order="descending"))
 
-        def score(block: pa.Table, band: pa.Table) -> Iterator[pa.RecordBatch]:
-            return search(block, unpacked(band), keys, k)
+        def score(part: pa.Table, band: pa.Table) -> Iterator[pa.RecordBatch]:
+            for block in item_blocks(part, block_items):
+                yield from search(block, unpacked(band), keys, k)
 
         banded = packed_blocks(targets, target_blocks, bands, longest_first)
-        others = each_with_each(viewers, banded, (blocks, bands), score, PAIRS)
-        return top_per_group(lists.drop("rank").union(others), ["a"], best_first("dot", "b"), k)
+        others = each_with_each(viewers, banded, (parts, bands), score, PAIRS)
+        best = top_per_group(lists.drop("rank").union(others), ["a"], best_first("dot", "b"), k)
+        # The lists are far smaller than the viewers' vectors, which would pile up over batches and models.
+        with freeing_shuffles(best.sparkSession):
+            return materialize(best)
 
     def _among(self, items: DataFrame, k: int, own: DataFrame | None, for_items: bool) -> DataFrame:
         """The lists as they would be with only a few `items`, whose ties are small enough to store."""
@@ -113,12 +119,12 @@ class ItemBlocks:
         lists = F.collect_list("slot").alias("slots"), F.collect_list("weight").alias("weights")
         return cells.repartition(tasks, "id").groupBy("id").agg(*lists)
 
-    def _viewers(self, audiences: DataFrame, plays: int, blocks: int) -> DataFrame:
-        """One row for each user and block (``part``) that they played in, with those plays and the user's vector."""
+    def _viewers(self, audiences: DataFrame, plays: int, parts: int) -> DataFrame:
+        """One row for each user and ``part`` that they played in, with those plays and the user's vector."""
         tasks = max(parallelism(audiences), math.ceil((plays + row_count(self.users)) / self.limits.task_rows))
         cells = audiences.selectExpr("key as id", "id as item", "weight").repartition(tasks, "id")
         lists = F.collect_list("item").alias("items"), F.collect_list("weight").alias("plays")
-        played = cells.groupBy("id", shard_of(blocks, "item").alias("part")).agg(*lists)
+        played = cells.groupBy("id", shard_of(parts, "item").alias("part")).agg(*lists)
         return played.join(self._in_rows(self.users, tasks).hint("merge"), "id")
 
     def _target_rows(self, lists: DataFrame, k: int, own: DataFrame | None, blocks: int) -> DataFrame:

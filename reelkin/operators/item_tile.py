@@ -1,7 +1,7 @@
 """The arithmetic inside one task of `item_blocks`, which decides what each task receives."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -34,7 +34,7 @@ def _runs(labels: np.ndarray) -> Iterator[slice]:
     return (slice(*ends) for ends in pairwise([*np.flatnonzero(np.diff(labels, prepend=-1)), len(labels)]))
 
 
-def _strips(blocks: list[pa.Table], cells: int) -> Iterator[_Targets]:
+def _strips(blocks: Iterable[pa.Table], cells: int) -> Iterator[_Targets]:
     """The targets of blocks in which those with more keys come first, about so many `cells` at a time."""
     for block in blocks:
         facts = [block[name].to_numpy() for name in _Targets._fields[:4]]
@@ -45,6 +45,21 @@ def _strips(blocks: list[pa.Table], cells: int) -> Iterator[_Targets]:
             yield _Targets(*(fact[run] for fact in facts), slots[held].reshape(shape), weights[held].reshape(shape))
 
 
+def item_blocks(viewers: pa.Table, most_items: int) -> Iterator[pa.Table]:
+    """`viewers` with only the plays of one block of items at a time. All blocks share the viewers' vectors."""
+
+    def within(batch: pa.RecordBatch, first: int, last: int) -> pa.RecordBatch:
+        (counts, items), (_, plays) = _lists(batch["items"]), _lists(batch["plays"])
+        here = (first <= items) & (items <= last)
+        offsets = np.flatnonzero(here).searchsorted(np.append(0, np.cumsum(counts))).astype(np.int32)
+        items, plays = (pa.ListArray.from_arrays(offsets, column[here]) for column in (items, plays))
+        return batch.select(["id", "slots", "weights"]).append_column("items", items).append_column("plays", plays)
+
+    distinct = np.unique(_lists(viewers["items"])[1])
+    for block in np.array_split(distinct, math.ceil(len(distinct) / most_items)):
+        yield pa.Table.from_batches([within(batch, block[0], block[-1]) for batch in viewers.to_batches()])
+
+
 class _Ties:
     """For each key and each item of a block, the sum over the item's viewers of their weight times their plays."""
 
@@ -108,7 +123,7 @@ def _bounds(targets: _Targets, maxima: np.ndarray) -> np.ndarray:
     return (targets.weights[:, None] @ maxima.take(targets.slots, axis=0))[:, 0] * (1 + SAFETY)
 
 
-def best_items(viewers: pa.Table, blocks: list[pa.Table], keys: int, k: int) -> Iterator[pa.RecordBatch]:
+def best_items(viewers: pa.Table, blocks: Iterable[pa.Table], keys: int, k: int) -> Iterator[pa.RecordBatch]:
     """``(a, b, dot)``: each target's `k` best items of the block, as far as they reach its floor."""
     ties = _Ties(viewers, keys)
     maxima = np.ascontiguousarray(ties.sums.max(axis=2).T)
@@ -122,7 +137,7 @@ def best_items(viewers: pa.Table, blocks: list[pa.Table], keys: int, k: int) ->
             yield merged_lists(found, k)
 
 
-def best_targets(viewers: pa.Table, blocks: list[pa.Table], keys: int, k: int) -> Iterator[pa.RecordBatch]:
+def best_targets(viewers: pa.Table, blocks: Iterable[pa.Table], keys: int, k: int) -> Iterator[pa.RecordBatch]:
     """``(a, b, dot)``: each item's `k` best targets. The lists so far set the floors for later targets."""
     ties = _Ties(viewers, keys)
     floors = np.full((ties.groups, GROUP), SMALLEST_POSITIVE)

@@ -7,6 +7,7 @@ the `scratch_scope` that they were taken in, or else when the process ends.
 
 import atexit
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
@@ -21,9 +22,13 @@ from reelkin.errors import SettingsError
 from reelkin.limits import is_single_machine
 from reelkin.sources.files import SharedPath
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope: ContextVar[SharedPath | None] = ContextVar("scratch_scope", default=None)
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+_earlier_cleanup: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
+_cleanup_lock = threading.Lock()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -88,6 +93,20 @@ def discard(stored: DataFrame) -> None:
     SharedPath(stored.sparkSession, _folders.pop(stored)).remove()
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free the shuffle files of each action in the block as it ends, not at some later garbage collection."""
+    # Blocks of several threads may end in any order. The last to end restores what the first one found.
+    with _cleanup_lock:
+        _earlier_cleanup.setdefault(spark, []).append(spark.conf.get(SHUFFLE_CLEANUP))
+        spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _cleanup_lock:
+            spark.conf.set(SHUFFLE_CLEANUP, _earlier_cleanup[spark].pop())
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free all scratch folders taken inside the block when it ends. Store or collect results first."""
