@@ -6,7 +6,9 @@ cross join of their partitions lets each task fetch the two that it needs.
 
 import math
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -16,6 +18,8 @@ from reelkin.operators.skew import by_task
 
 # The most blocks of one side that a task works through.
 BAND_BLOCKS = 8
+# A task gathers this many bytes of rows before it packs them by block.
+CHUNK_BYTES = 32 << 20
 
 
 def band_count(blocks: int, partners: int, cores: int) -> int:
@@ -23,22 +27,66 @@ def band_count(blocks: int, partners: int, cores: int) -> int:
     return min(blocks, math.ceil(max(blocks / BAND_BLOCKS, cores / partners, 2)))
 
 
+def _pack(table: pa.Table, compress: bool = True) -> bytes:
+    options = pa.ipc.IpcWriteOptions(compression="zstd" if compress else None, use_threads=False)
+    with pa.ipc.new_stream(sink := pa.BufferOutputStream(), table.schema, options=options) as stream:
+        stream.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def unpacked(blocks: pa.Table) -> Iterator[pa.Table]:
+    """The tables in some ``packed`` rows. Each is opened only when its turn comes."""
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    return (pa.ipc.open_stream(packed.as_buffer(), options=options).read_all() for packed in blocks["packed"])
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held, size = [], 0
+    for batch in filter(len, batches):
+        held.append(batch)
+        if (size := size + batch.nbytes) >= CHUNK_BYTES:
+            yield pa.Table.from_batches(held).combine_chunks()
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
+def packed_pieces(rows: DataFrame, compress: bool = True) -> DataFrame:
+    """``(block, packed)``: the rows of each ``block``, packed by column where they are, in pieces of bounded size.
+
+    A shuffle then buffers, writes and sorts a few compact rows instead of many small ones.
+    """
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in _chunks(batches):
+            ordered = chunk.take(pc.sort_indices(chunk["block"]))
+            blocks = ordered["block"].to_numpy().astype(np.int32)
+            starts = np.flatnonzero(np.diff(blocks, prepend=-1))
+            pieces = [_pack(ordered[start:end], compress) for start, end in pairwise([*starts, len(blocks)])]
+            yield pa.record_batch({"block": blocks[starts], "packed": pieces})
+
+    return rows.mapInArrow(split, "block int, packed binary")
+
+
+def for_each_block(
+    rows: DataFrame, blocks: int, work: Callable[[pa.Table], pa.Table], schema: str, compress: bool = True
+) -> DataFrame:
+    """What `work` gives for the rows of each ``block``. Blocks are numbered from 0, and each must fit a task."""
+
+    def gather(pieces: pa.Table) -> pa.Table:
+        return work(pa.concat_tables(unpacked(pieces)).combine_chunks())
+
+    return by_task(packed_pieces(rows, compress), F.col("block"), blocks).applyInArrow(gather, schema)
+
+
 def packed_blocks(rows: DataFrame, blocks: int, parts: int, arrange: Callable[[pa.Table], pa.Table]) -> DataFrame:
     """``(part, packed)``: one row for each ``block`` of `rows`, holding what `arrange` makes of it."""
 
     def pack(block: pa.Table) -> pa.Table:
-        arranged, sink = arrange(block), pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, arranged.schema) as stream:
-            stream.write_table(arranged)
         part = pa.array([block["block"][0].as_py() % parts], pa.int32())
-        return pa.table({"part": part, "packed": [sink.getvalue().to_pybytes()]})
-
-    return by_task(rows, F.col("block"), blocks).applyInArrow(pack, "part int, packed binary")
-
+        return pa.table({"part": part, "packed": [_pack(arrange(block).combine_chunks())]})
 
-def unpacked(blocks: pa.Table) -> list[pa.Table]:
-    """The tables in some rows of `packed_blocks`."""
-    return [pa.ipc.open_stream(packed.as_buffer()).read_all() for packed in blocks["packed"]]
+    return for_each_block(rows, blocks, pack, "part int, packed binary")
 
 
 def each_with_each(
@@ -56,6 +104,8 @@ def each_with_each(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Workers are reused, and would keep what earlier tasks freed beside this one's parts.
+        pa.default_memory_pool().release_unused()
         sides, pairs = {"first": [], "second": []}, set()
         for batch in batches:
             pairs.update(pc.unique(batch["pair"]).to_pylist())

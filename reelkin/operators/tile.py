@@ -206,7 +206,7 @@ def list_floors(lists: pa.RecordBatch, ids: np.ndarray, top: int) -> np.ndarray:
     return np.maximum(floors, SMALLEST_POSITIVE)
 
 
-def band_dots(left: pa.Table, band: list[pa.Table], keep: Keep) -> Iterator[pa.RecordBatch]:
+def band_dots(left: pa.Table, band: Iterable[pa.Table], keep: Keep) -> Iterator[pa.RecordBatch]:
     """The wanted ``(a, b, dot)`` of a left block with several right ones, all given `as_segments`."""
     lists = []
     for right in band:
