@@ -50,6 +50,13 @@ def test_only_a_lookup_within_the_limit_is_broadcast(spark, limits):
         assert ("strategy=broadcast" in plan) == hinted
 
 
+def test_many_short_lists_are_ranked_by_as_many_tasks_as_they_need(spark, limits):
+    limits(small_bytes=0, task_rows=25)
+    ranked = rank_all(spark.range(500).selectExpr("id div 5 as g", "id", "-id as v"), ["g"], best_first("v", "id"))
+    assert ranked.rdd.getNumPartitions() >= 20
+    assert rows(ranked) == [(n // 5, n, -n, n % 5 + 1) for n in range(500)]
+
+
 @pytest.mark.parametrize("group", [["g"], []])
 def test_large_groups_are_ranked_in_ranges(spark, limits, group):
     limits(small_bytes=0, task_rows=40)
