@@ -1,15 +1,21 @@
 """Streams that keep lists of films current: each day's most watched, and the pairs watched together."""
 
+import math
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reelkin.functions.hashing import shard_of
 from reelkin.functions.times import utc_date
+from reelkin.limits import Limits, are_small, parallelism
+from reelkin.operators.blocks import for_each_block
 from reelkin.operators.items import MIN_COMMON_VIEWERS, added_cowatches, common_viewers
 from reelkin.operators.ranking import LIST_LENGTH, top_per_group
 from reelkin.operators.similarity import of_users
 from reelkin.operators.skew import spread_join
-from reelkin.sources.ledger import Appended, Ledger, Replaced, Summed
+from reelkin.sources.ledger import CHANGED_IN, Appended, Ledger, Replaced, Summed
 from reelkin.sources.scratch import materialize, row_count, scratch_folder
 from reelkin.sources.tables import is_play
 from reelkin.streaming.arrivals import replay
@@ -19,10 +25,30 @@ ITEMS = "items array<struct<item_id:bigint,viewers:bigint,rank:bigint>>"
 TRENDING_TABLES = {"lists": Replaced(f"watch_date date, {ITEMS}", ("watch_date",))}
 # A history's pairs are counted as it grows, up to this many items. Longer ones are added on reading.
 PAIRED_ITEMS = 512
+
+
+class _PairCounts(Summed):
+    """Counts of pairs. Most occur just once, so they travel packed instead of being summed on the way."""
+
+    def fold(self, changes: DataFrame) -> DataFrame:
+        if are_small(changes):
+            return super().fold(changes)
+        keys, totals = list(self.keys), [("n_common", "sum"), (CHANGED_IN, "max")]
+
+        def add_up(block: pa.Table) -> pa.Table:
+            sums = block.group_by(keys, use_threads=False).aggregate(totals)
+            return sums.rename_columns({f"{name}_{how}": name for name, how in totals})
+
+        blocks = max(parallelism(changes), math.ceil(row_count(changes) / (2 * Limits.of(changes).task_rows)))
+        # An item's pairs pack best side by side, but those of a hit film need several blocks.
+        block = shard_of(blocks, keys[0], shard_of(math.isqrt(blocks), keys[1]))
+        return for_each_block(changes.withColumn("block", block), blocks, add_up, f"{self.schema}, {CHANGED_IN} bigint")
+
+
 COWATCH_TABLES = {
     "cells": Appended("user_id bigint, item_id bigint"),
     "users": Replaced("user_id bigint, n_items bigint, paired boolean", ("user_id",)),
-    "pairs": Summed("item_a bigint, item_b bigint, n_common bigint", ("item_a", "item_b")),
+    "pairs": _PairCounts("item_a bigint, item_b bigint, n_common bigint", ("item_a", "item_b")),
 }
 
 
