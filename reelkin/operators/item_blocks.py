@@ -56,7 +56,10 @@ class ItemBlocks:
 
     def best_items(self, k: int, own: DataFrame | None = None) -> DataFrame:
         """``(a, b, dot, rank)``: the `k` best items `b` of each target `a`."""
-        return self._best(k, own, for_items=False)
+        lists = self._best(k, own, for_items=False)
+        # The lists are far smaller than the viewers' vectors, which would pile up over batches and models.
+        with freeing_shuffles(lists.sparkSession):
+            return materialize(lists)
 
     def best_targets(self, k: int, own: DataFrame | None = None) -> DataFrame:
         """``(a, b, dot, rank)``: the `k` best targets `b` of each item `a`."""
@@ -94,10 +97,7 @@ class ItemBlocks:
 
         banded = packed_blocks(targets, target_blocks, bands, longest_first)
         others = each_with_each(viewers, banded, (parts, bands), score, PAIRS)
-        best = top_per_group(lists.drop("rank").union(others), ["a"], best_first("dot", "b"), k)
-        # The lists are far smaller than the viewers' vectors, which would pile up over batches and models.
-        with freeing_shuffles(best.sparkSession):
-            return materialize(best)
+        return top_per_group(lists.drop("rank").union(others), ["a"], best_first("dot", "b"), k)
 
     def _among(self, items: DataFrame, k: int, own: DataFrame | None, for_items: bool) -> DataFrame:
         """The lists as they would be with only a few `items`, whose ties are small enough to store."""
