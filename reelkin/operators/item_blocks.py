@@ -26,7 +26,7 @@ from reelkin.operators.products import MIN_TASK_TERMS, PAIRS, Keep, as_vectors,
 from reelkin.operators.ranking import best_first, first_rows, top_per_group
 from reelkin.operators.skew import spread_join
 from reelkin.operators.tile import SAFETY, SMALLEST_POSITIVE
-from reelkin.sources.scratch import freeing_shuffles, materialize, row_count
+from reelkin.sources.scratch import materialize, row_count
 
 # Keys travel as 16-bit numbers.
 MAX_KEYS = 2**15
@@ -56,10 +56,8 @@ class ItemBlocks:
 
     def best_items(self, k: int, own: DataFrame | None = None) -> DataFrame:
         """``(a, b, dot, rank)``: the `k` best items `b` of each target `a`."""
-        lists = self._best(k, own, for_items=False)
         # The lists are far smaller than the viewers' vectors, which would pile up over batches and models.
-        with freeing_shuffles(lists.sparkSession):
-            return materialize(lists)
+        return materialize(self._best(k, own, for_items=False))
 
     def best_targets(self, k: int, own: DataFrame | None = None) -> DataFrame:
         """``(a, b, dot, rank)``: the `k` best targets `b` of each item `a`."""

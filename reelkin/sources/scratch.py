@@ -65,9 +65,10 @@ def scratch_folder(spark: SparkSession, label: str = "table") -> str:
 
 
 def spill(table: DataFrame) -> str:
-    """Write `table` as Parquet to a new scratch folder, and return the folder."""
+    """Write `table` as Parquet to a new scratch folder, and return the folder. Its shuffle files are then freed."""
     folder = scratch_folder(table.sparkSession)
-    table.write.parquet(folder)
+    with freeing_shuffles(table.sparkSession):
+        table.write.parquet(folder)
     return folder
 
 
