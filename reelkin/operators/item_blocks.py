@@ -20,7 +20,7 @@ from reelkin.functions.hashing import shard_of
 from reelkin.functions.scores import DECIMALS
 from reelkin.limits import Limits, parallelism
 from reelkin.operators.blocks import BAND_BLOCKS, band_count, each_with_each, packed_blocks, unpacked
-from reelkin.operators.item_tile import best_items, best_targets, item_blocks
+from reelkin.operators.item_tile import best_of_part, best_targets, item_blocks
 from reelkin.operators.paths import few_pairs
 from reelkin.operators.products import MIN_TASK_TERMS, PAIRS, Keep, as_vectors, dot_products, transposed
 from reelkin.operators.ranking import best_first, first_rows, top_per_group
@@ -84,14 +84,15 @@ class ItemBlocks:
         bands = band_count(target_blocks, parts, cores)
         viewers = self._viewers(spread_join(self.audiences, hits, "id", "left_anti"), plays, parts)
         targets = self._target_rows(lists.limit(0) if for_items else lists, k, own, target_blocks)
-        search = best_targets if for_items else best_items
 
         def longest_first(block: pa.Table) -> pa.Table:
             return block.take(pc.array_sort_indices(pc.list_value_length(block["slots"]), order="descending"))
 
         def score(part: pa.Table, band: pa.Table) -> Iterator[pa.RecordBatch]:
-            for block in item_blocks(part, block_items):
-                yield from search(block, unpacked(band), keys, k)
+            blocks = item_blocks(part, block_items)
+            if for_items:
+                return (found for block in blocks for found in best_targets(block, unpacked(band), keys, k))
+            return best_of_part(blocks, unpacked(band), keys, k, task_rows)
 
         banded = packed_blocks(targets, target_blocks, bands, longest_first)
         others = each_with_each(viewers, banded, (parts, bands), score, PAIRS)

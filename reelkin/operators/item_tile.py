@@ -137,6 +137,29 @@ def best_items(viewers: pa.Table, blocks: Iterable[pa.Table], keys: int, k: int)
             yield merged_lists(found, k)
 
 
+def best_of_part(
+    part: Iterable[pa.Table], band: Iterable[pa.Table], keys: int, k: int, most_rows: int
+) -> Iterator[pa.RecordBatch]:
+    """`best_items` over all blocks of a part. The lists so far raise the floors, and leave beyond `most_rows`."""
+
+    def raised(block: pa.Table, lists: pa.RecordBatch) -> pa.Table:
+        floors = np.maximum(block["floor"].to_numpy(), list_floors(lists, block["id"].to_numpy(), k))
+        return block.drop_columns("floor").append_column("floor", [floors])
+
+    band, held = list(band), []
+    for viewers in part:
+        rows = sum(map(len, held))
+        for found in best_items(viewers, band, keys, k):
+            held.append(found)
+            if (rows := rows + len(found)) > most_rows:
+                yield merged_lists(held, k)
+                held, rows = [], 0
+        if held:
+            held = [merged_lists(held, k)]
+            band = [raised(block, held[0]) for block in band]
+    yield from held
+
+
 def best_targets(viewers: pa.Table, blocks: Iterable[pa.Table], keys: int, k: int) -> Iterator[pa.RecordBatch]:
     """``(a, b, dot)``: each item's `k` best targets. The lists so far set the floors for later targets."""
     ties = _Ties(viewers, keys)
