@@ -1,5 +1,8 @@
 """What finished steps leave on disk."""
 
+from pathlib import Path
+
+from reelkin.plans import evaluation
 from reelkin.sources import scratch
 from tests.shuffles import falls_below, shuffle_meter
 
@@ -14,3 +17,12 @@ def test_a_scratch_table_keeps_no_shuffle_files(spark):
     stored = scratch.materialize(shuffled_noise(spark))
     assert falls_below(meter, 100_000)
     assert stored.count() == 50_000
+
+
+def scratch_tables(spark) -> list[Path]:
+    return list(Path(scratch.scratch_folder(spark).removeprefix("file:")).parent.glob("table-*"))
+
+
+def test_comparing_models_keeps_only_the_askers_and_their_two_lists(spark, odd_dir):
+    assert evaluation.recommendation_churn(spark, odd_dir).where("n_old > 0 and n_new > 0").count()
+    assert len(scratch_tables(spark)) == 3
