@@ -21,7 +21,7 @@ from reelkin.plans.training import FIRST_RETRAINING_DAY, store_model, train
 from reelkin.settings import Settings
 from reelkin.sources.ledger import Ledger
 from reelkin.sources.model_store import StoredModel, load_model, load_tables, register_model, saved_model, saved_paths
-from reelkin.sources.scratch import materialize, scratch_folder
+from reelkin.sources.scratch import materialize, scratch_folder, scratch_scope
 from reelkin.sources.tables import feed_plays, read_input, requesting_users, visitor_histories
 from reelkin.sources.versions import latest_version, replace_table
 
@@ -89,9 +89,10 @@ def answer_requests(requests: DataFrame, stored: StoredModel, location: str) ->
     """Add a model's answers to the `REQUEST_TABLES` at `location`, for those requests that have none yet."""
     ledger = Ledger(requests.sparkSession, location, REQUEST_TABLES)
     asked = requests.select("request_id", "user_id").dropna().dropDuplicates(["request_id"])
-    unanswered = materialize(asked.join(ledger.read("answers"), "request_id", "left_anti"))
-    if not unanswered.isEmpty():
-        ledger.apply_rows(unanswered, lambda: Answerer(ledger, stored).changes(unanswered))
+    with scratch_scope(requests.sparkSession):
+        unanswered = materialize(asked.join(ledger.read("answers"), "request_id", "left_anti"))
+        if not unanswered.isEmpty():
+            ledger.apply_rows(unanswered, lambda: Answerer(ledger, stored).changes(unanswered))
 
 
 def serve_through_model_switch(

@@ -2,8 +2,10 @@
 
 from pathlib import Path
 
-from reelkin.plans import evaluation
+from reelkin.plans import evaluation, serving
 from reelkin.sources import scratch
+from reelkin.sources.model_store import saved_model
+from reelkin.sources.tables import read_input
 from tests.shuffles import falls_below, shuffle_meter
 
 
@@ -26,3 +28,10 @@ def scratch_tables(spark) -> list[Path]:
 def test_comparing_models_keeps_only_the_askers_and_their_two_lists(spark, odd_dir):
     assert evaluation.recommendation_churn(spark, odd_dir).where("n_old > 0 and n_new > 0").count()
     assert len(scratch_tables(spark)) == 3
+
+
+def test_a_model_that_has_answered_keeps_no_scratch_tables(spark, odd_dir, tmp_path):
+    requests = scratch.materialize(read_input(spark, odd_dir, "rec_requests"))
+    serving.answer_requests(requests, saved_model(spark, odd_dir), str(tmp_path))
+    assert list(tmp_path.glob("*/answers/*.parquet"))
+    assert len(scratch_tables(spark)) == 1
