@@ -4,8 +4,10 @@ from pathlib import Path
 
 from reelkin.plans import evaluation, serving
 from reelkin.sources import scratch
+from reelkin.sources.ledger import Appended, Ledger
 from reelkin.sources.model_store import saved_model
 from reelkin.sources.tables import read_input
+from reelkin.streaming.runner import follow
 from tests.shuffles import falls_below, shuffle_meter
 
 
@@ -35,3 +37,11 @@ def test_a_model_that_has_answered_keeps_no_scratch_tables(spark, odd_dir, tmp_p
     serving.answer_requests(requests, saved_model(spark, odd_dir), str(tmp_path))
     assert list(tmp_path.glob("*/answers/*.parquet"))
     assert len(scratch_tables(spark)) == 1
+
+
+def test_a_stored_micro_batch_keeps_no_shuffle_files(spark, tmp_path):
+    stream = spark.readStream.schema("id bigint").parquet(scratch.spill(spark.range(1)))
+    ledger, meter = Ledger(spark, str(tmp_path), {"rows": Appended("noise bigint")}), shuffle_meter(spark)
+    follow(stream, ledger, lambda batch: {"rows": shuffled_noise(spark)}).awaitTermination()
+    assert falls_below(meter, 100_000)
+    assert ledger.read("rows").count() == 50_000
