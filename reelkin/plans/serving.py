@@ -21,7 +21,7 @@ from reelkin.plans.training import FIRST_RETRAINING_DAY, store_model, train
 from reelkin.settings import Settings
 from reelkin.sources.ledger import Ledger
 from reelkin.sources.model_store import StoredModel, load_model, load_tables, register_model, saved_model, saved_paths
-from reelkin.sources.scratch import materialize, scratch_folder, scratch_scope
+from reelkin.sources.scratch import freeing_shuffles, materialize, scratch_folder, scratch_scope
 from reelkin.sources.tables import feed_plays, read_input, requesting_users, visitor_histories
 from reelkin.sources.versions import latest_version, replace_table
 
@@ -68,7 +68,8 @@ def recommend_requested_users(spark: SparkSession, data_dir: str, location: str
 def train_then_recommend(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Run the deployed chain: train on the text log, then answer all requests from the stored model."""
     settings = Settings(model_location=location or scratch_folder(spark, "model"))
-    train(spark, settings, log_folder(spark, data_dir))
+    with scratch_scope(spark), freeing_shuffles(spark):
+        train(spark, settings, log_folder(spark, data_dir))
     return infer(spark, settings, requesting_users(spark, data_dir))
 
 

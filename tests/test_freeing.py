@@ -1,6 +1,7 @@
 """What finished steps leave on disk."""
 
 from pathlib import Path
+from unittest.mock import patch
 
 from reelkin.plans import evaluation, serving
 from reelkin.sources import scratch
@@ -45,3 +46,10 @@ def test_a_stored_micro_batch_keeps_no_shuffle_files(spark, tmp_path):
     follow(stream, ledger, lambda batch: {"rows": shuffled_noise(spark)}).awaitTermination()
     assert falls_below(meter, 100_000)
     assert ledger.read("rows").count() == 50_000
+
+
+def test_training_leaves_only_the_model_for_inference(spark, odd_dir):
+    scope = Path(scratch.scratch_folder(spark).removeprefix("file:")).parent
+    with patch.object(serving, "infer"):
+        serving.train_then_recommend(spark, odd_dir)
+    assert [folder.name.partition("-")[0] for folder in scope.iterdir()] == ["model"]
