@@ -3,7 +3,7 @@
 from pathlib import Path
 from unittest.mock import patch
 
-from reelkin.plans import evaluation, serving
+from reelkin.plans import evaluation, learning, serving
 from reelkin.sources import scratch
 from reelkin.sources.ledger import Appended, Ledger
 from reelkin.sources.model_store import saved_model
@@ -53,3 +53,10 @@ def test_training_leaves_only_the_model_for_inference(spark, odd_dir):
     with patch.object(serving, "infer"):
         serving.train_then_recommend(spark, odd_dir)
     assert [folder.name.partition("-")[0] for folder in scope.iterdir()] == ["model"]
+
+
+def test_the_examples_of_the_reranker_are_freed_once_it_has_learned(spark, odd_dir):
+    with patch.object(learning, "train_reranker") as learn, patch.object(learning, "candidates"):
+        learning.learned_reranker(spark, odd_dir)
+    examples = learn.call_args.args[0].training.inputFiles()
+    assert examples and not any(Path(name.removeprefix("file:")).exists() for name in examples)
