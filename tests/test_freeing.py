@@ -8,6 +8,7 @@ from reelkin.sources import scratch
 from reelkin.sources.ledger import Appended, Ledger
 from reelkin.sources.model_store import saved_model
 from reelkin.sources.tables import read_input
+from reelkin.streaming.arrivals import replay
 from reelkin.streaming.runner import follow
 from tests.shuffles import falls_below, shuffle_meter
 
@@ -60,3 +61,12 @@ def test_the_examples_of_the_reranker_are_freed_once_it_has_learned(spark, odd_d
         learning.learned_reranker(spark, odd_dir)
     examples = learn.call_args.args[0].training.inputFiles()
     assert examples and not any(Path(name.removeprefix("file:")).exists() for name in examples)
+
+
+def test_laying_out_a_replay_keeps_no_second_copy_of_the_plays(spark, tmp_path):
+    times = (f"timestamp_seconds(id) as {name}" for name in ("watched_at", "received_at"))
+    plays = spark.range(50_000).selectExpr("xxhash64(id) as user_id", "id as item_id", *times)
+    plays.write.parquet(f"{tmp_path}/watches.parquet")
+    meter = shuffle_meter(spark)
+    assert replay(spark, str(tmp_path), "watches", f"{tmp_path}/stream").isStreaming
+    assert falls_below(meter, 100_000)
