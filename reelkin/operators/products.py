@@ -21,10 +21,20 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.hashing import shard_of
 from reelkin.limits import Limits, are_small, estimated_bytes, parallelism
-from reelkin.operators.blocks import BAND_BLOCKS, band_count, each_with_each, packed_blocks, unpacked
+from reelkin.operators.blocks import BAND_BLOCKS, band_count, each_with_each, for_each_block, packed_blocks, unpacked
 from reelkin.operators.ranking import best_first, top_per_group
 from reelkin.operators.skew import MAX_PARTITIONS, by_task, spread_join
-from reelkin.operators.tile import CANCELLED, DISCOUNT, LEFT, RIGHT, Keep, as_segments, band_dots, tile_dots
+from reelkin.operators.tile import (
+    CANCELLED,
+    DISCOUNT,
+    LEFT,
+    RIGHT,
+    Keep,
+    as_segments,
+    band_dots,
+    merged_lists,
+    tile_dots,
+)
 from reelkin.sources.scratch import materialize, row_count
 
 # Below this many multiplications or bytes of input, another task costs more than it saves.
@@ -200,13 +210,30 @@ def _multiply_whole_blocks(
         return band_dots(*unpacked(block), unpacked(band), keep)
 
     bands = band_count(grid.right_blocks, grid.left_blocks, parallelism(left))
-    return each_with_each(
+    pairs = each_with_each(
         packed_blocks(right_cells, grid.right_blocks, bands, as_segments),
         packed_blocks(left_cells, grid.left_blocks, grid.left_blocks, as_segments),
         (bands, grid.left_blocks),
         sum_band,
         PAIRS,
     )
+    return _one_list_each(pairs, grid, keep.top, listed * bands) if keep.top else pairs
+
+
+def _one_list_each(pairs: DataFrame, grid: Grid, top: int, rows: int) -> DataFrame:
+    """The `top` pairs of each left vector, out of about so many `rows`.
+
+    Every band gives a vector a list, so together they outgrow the input. They travel packed, to as many tasks as
+    they need, and only the merged lists are sorted row by row.
+    """
+    # Splitting the left blocks further, rather than anew, keeps the lists of one task in a few large pieces.
+    blocks = grid.left_blocks * max(1, math.ceil(rows / (grid.left_blocks * Limits.of(pairs).task_rows)))
+    block = replace(grid, left_blocks=blocks).block(LEFT, "a")
+
+    def merge(lists: pa.Table) -> pa.Table:
+        return pa.table(merged_lists(lists.drop_columns("block").to_batches(), top))
+
+    return for_each_block(pairs.withColumn("block", block), blocks, merge, PAIRS)
 
 
 def _multiply(segments: DataFrame, grid: Grid, keep: Keep, discounts: DataFrame | None) -> DataFrame:
