@@ -123,6 +123,13 @@ def _bounds(targets: _Targets, maxima: np.ndarray) -> np.ndarray:
     return (targets.weights[:, None] @ maxima.take(targets.slots, axis=0))[:, 0] * (1 + SAFETY)
 
 
+def _within_reach(targets: pa.Table, maxima: np.ndarray) -> pa.Table:
+    """The targets whose floor some item might reach, given each key's largest tie."""
+    (lengths, slots), (_, weights) = _lists(targets["slots"]), _lists(targets["weights"])
+    bounds = np.add.reduceat(weights * maxima.take(slots), np.cumsum(lengths) - lengths)
+    return targets.filter(bounds * (1 + SAFETY) >= targets["floor"].to_numpy())
+
+
 def all_items(viewers: pa.Table, blocks: Iterable[pa.Table], keys: int) -> Iterator[pa.RecordBatch]:
     """``(a, b, dot)``: every item of the block that reaches a target's floor."""
     ties = _Ties(viewers, keys)
@@ -135,7 +142,9 @@ def best_items(viewers: pa.Table, blocks: Iterable[pa.Table], keys: int, k: int)
     """``(a, b, dot)``: each target's `k` best items of the block, as far as they reach its floor."""
     ties = _Ties(viewers, keys)
     maxima = np.ascontiguousarray(ties.sums.max(axis=2).T)
-    for targets in _strips(blocks, max(1, STRIP_SIZE // (2 * ties.groups))):
+    largest = maxima.max(axis=1)
+    hopeful = (_within_reach(block, largest) for block in blocks if len(block))
+    for targets in _strips(filter(len, hopeful), max(1, STRIP_SIZE // (2 * ties.groups))):
         found = [
             merged_lists([pa.record_batch({"a": target, "b": item, "dot": score})], k)
             for target, item, score in ties.scores(targets, _bounds(targets, maxima) >= targets.floor[:, None])

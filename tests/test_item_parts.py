@@ -1,5 +1,7 @@
 """What one task does with a part of the items, against NumPy."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pyarrow as pa
 
@@ -29,3 +31,12 @@ def test_lists_that_leave_a_task_early_lose_nothing():
     lists = list(item_tile.best_of_part(item_tile.item_blocks(viewers, 10), [block], 12, 3, 20))
     assert len(lists) > 1
     assert_same(pa.table(tile.merged_lists(lists, 3)), expected(sums, tile.Keep(top=3)).drop_columns("rank"))
+
+
+def test_targets_out_of_reach_of_a_block_are_not_checked_group_by_group():
+    viewers, block, _ = part_and_band()
+    floors = np.where(np.arange(len(block)) < 5, tile.SMALLEST_POSITIVE, 1e12)
+    block = block.drop_columns("floor").append_column("floor", [floors])
+    with patch.object(item_tile, "_bounds", wraps=item_tile._bounds) as bounds:
+        assert list(item_tile.best_items(viewers, [block], 12, 3))
+    assert sum(len(call.args[0].id) for call in bounds.call_args_list) == 5
