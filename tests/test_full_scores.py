@@ -1,8 +1,10 @@
 """Scores that are summed by blocks of items, against those summed neighbour by neighbour."""
 
+from unittest.mock import patch
+
 import pytest
 
-from reelkin.operators import scoring
+from reelkin.operators import item_blocks, items, scoring
 from reelkin.operators.scoring import Recommender
 from reelkin.operators.similarity import neighbors_of
 from reelkin.sources.scratch import materialize
@@ -36,3 +38,18 @@ def test_all_scores_keep_a_score_far_below_the_own_plays(spark, limits):
     limits(small_bytes=0)
     (row,) = scoring.all_scores(Recommender(profiles, counts), spark.range(1, 2).toDF("user_id")).collect()
     assert tuple(row) == (1, 7, pytest.approx(1e-18, abs=0, rel=1e-9))
+
+
+@pytest.mark.parametrize("short_keys", [8, 2**15])
+def test_item_based_lists_store_no_ties_between_all_films(spark, limits, short_keys):
+    counts, askers, results = small_model(spark).counts, spark.range(60).toDF("user_id"), []
+    wanted = items.recommend_item_based(counts, askers, 3).toArrow()
+    limits(small_bytes=0, prune_depth=1)
+
+    def job():
+        results.append(items.recommend_item_based(counts, askers, 3))
+        return results[0]
+
+    with patch.object(item_blocks, "SHORT_KEYS", short_keys):
+        assert largest_stored_table(spark, job) <= counts.count()
+    assert_same(results[0], wanted)
