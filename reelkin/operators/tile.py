@@ -220,6 +220,8 @@ def band_dots(left: pa.Table, band: Iterable[pa.Table], keep: Keep) -> Iterator[
             else:
                 wanted = dots >= floors[tile.a_ids.searchsorted(a)]
                 lists.append(kept_pairs(a[wanted], b[wanted], dots[wanted], keep))
+        # Otherwise the next tile would be built beside this one.
+        del tile
         if lists:
             lists = [merged_lists(lists, keep.top)]
     if lists:

@@ -1,8 +1,11 @@
 """What the tasks of a product over whole blocks hold and pass on."""
 
 from unittest.mock import patch
+from weakref import WeakSet
 
-from reelkin.operators import products
+import pyarrow as pa
+
+from reelkin.operators import products, tile
 from reelkin.operators.products import Keep
 from tests.support import assert_same
 from tests.test_products import cells, expected, skewed_vectors, stored
@@ -15,3 +18,21 @@ def test_the_lists_of_all_bands_are_merged_before_they_are_ranked(spark, limits)
     with patch.object(products, "top_per_group") as ranking:
         products.dot_products(stored(spark, cells(left)), stored(spark, cells(right)), Keep(top=3))
     assert_same(ranking.call_args.args[0], wanted.drop_columns("rank"))
+
+
+def test_a_task_holds_one_tile_at_a_time():
+    alive, beside = WeakSet(), []
+
+    class Counted(tile._Tile):
+        def __init__(self, table):
+            beside.append(len(alive))
+            alive.add(self)
+            super().__init__(table)
+
+    def block(role: int, number: int) -> pa.Table:
+        return tile.as_segments(pa.table({"role": [role], "key": [0], "id": [number], "weight": [float(number)]}))
+
+    with patch.object(tile, "_Tile", Counted):
+        (best,) = tile.band_dots(block(tile.LEFT, 1), (block(tile.RIGHT, n) for n in (2, 4, 3)), Keep(top=1))
+    assert best.to_pylist() == [{"a": 1, "b": 4, "dot": 4.0}]
+    assert beside == [0, 0, 0]
