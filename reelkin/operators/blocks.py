@@ -40,7 +40,8 @@ def unpacked(blocks: pa.Table) -> Iterator[pa.Table]:
     return (pa.ipc.open_stream(packed.as_buffer(), options=options).read_all() for packed in blocks["packed"])
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """A task's rows, about `CHUNK_BYTES` at a time."""
     held, size = [], 0
     for batch in filter(len, batches):
         held.append(batch)
@@ -58,7 +59,7 @@ def packed_pieces(rows: DataFrame, compress: bool = True) -> DataFrame:
     """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _chunks(batches):
+        for chunk in chunks(batches):
             ordered = chunk.take(pc.sort_indices(chunk["block"]))
             blocks = ordered["block"].to_numpy().astype(np.int32)
             starts = np.flatnonzero(np.diff(blocks, prepend=-1))

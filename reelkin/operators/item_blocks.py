@@ -3,12 +3,13 @@
 Tying every key to every item gives a table many times larger than the plays. Here that table is never stored.
 Items are hashed into parts whose plays fit a task, and each viewer's vector is sent once to each part that they
 played in. The task ties one block of its items at a time, and scores a band of targets against those ties.
-The most viewed items go first, as ordinary products. That spreads their large audiences, and gives each target
-a floor below which nothing leaves a task.
+The most viewed items go first, and are tied where their viewers are. That spreads their large audiences, and gives
+each target a floor below which nothing leaves a task.
 """
 
 import math
 from collections.abc import Iterator
+from functools import cached_property, reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,10 +20,10 @@ from reelkin.concurrency import together
 from reelkin.functions.hashing import shard_of
 from reelkin.functions.scores import DECIMALS
 from reelkin.limits import Limits, parallelism
-from reelkin.operators.blocks import BAND_BLOCKS, band_count, each_with_each, packed_blocks, unpacked
-from reelkin.operators.item_tile import all_items, best_of_part, best_targets, item_blocks
+from reelkin.operators.blocks import BAND_BLOCKS, band_count, chunks, each_with_each, packed_blocks, unpacked
+from reelkin.operators.item_tile import all_items, best_of_part, best_targets, item_blocks, partial_ties, summed_ties
 from reelkin.operators.paths import few_pairs
-from reelkin.operators.products import MIN_TASK_TERMS, PAIRS, Keep, as_vectors, dot_products, transposed
+from reelkin.operators.products import MIN_TASK_TERMS, PAIRS, Keep, as_vectors, dot_products
 from reelkin.operators.ranking import best_first, first_rows, top_per_group
 from reelkin.operators.skew import spread_join
 from reelkin.operators.tile import SAFETY, SMALLEST_POSITIVE
@@ -34,6 +35,8 @@ SHORT_KEYS = 2**15
 MAX_KEYS = 2**19
 # A tie is a bare double, so a task holds this many in place of one of its rows.
 TIES_PER_ROW = 24
+# Parts are scored in up to this many waves, and the disk holds the copies of the viewers for only one of them.
+WAVES = 4
 
 
 class ItemBlocks:
@@ -94,7 +97,7 @@ class ItemBlocks:
         parts = math.ceil(max(items / part_items, plays / task_rows, busy))
         target_blocks = math.ceil(target_cells / task_rows)
         bands = band_count(target_blocks, parts, cores)
-        viewers = self._viewers(spread_join(self.audiences, hits, "id", "left_anti"), plays, parts, owed)
+        rest = spread_join(self.audiences, hits, "id", "left_anti")
         last_places = lists.limit(0) if for_items or k is None else lists.where(F.col("rank") == k)
         targets = self._target_rows(last_places, own, target_blocks)
 
@@ -109,8 +112,19 @@ class ItemBlocks:
                 return (found for block in blocks for found in best_targets(block, unpacked(band), keys, k))
             return best_of_part(blocks, unpacked(band), keys, k, task_rows)
 
-        banded = packed_blocks(targets, target_blocks, bands, longest_first)
-        others = each_with_each(viewers, banded, (parts, bands), score, PAIRS)
+        waves = 1 if for_items or k is None else min(WAVES, parts, math.ceil(parts * bands / cores))
+        wave_parts = math.ceil(parts / waves)
+        banded = packed_blocks(materialize(targets) if waves > 1 else targets, target_blocks, bands, longest_first)
+
+        def scored(audiences: DataFrame) -> DataFrame:
+            viewers = self._viewers(audiences, plays // waves, wave_parts, owed)
+            return each_with_each(viewers, banded, (wave_parts, bands), score, PAIRS)
+
+        if waves == 1:
+            others = scored(rest)
+        else:
+            wave = shard_of(waves, F.lit(waves), "id")
+            others = reduce(DataFrame.union, (materialize(scored(rest.where(wave == turn))) for turn in range(waves)))
         if k is None:
             return lists.union(others)
         return top_per_group(lists.drop("rank").union(others), ["a"], best_first("dot", "b"), k)
@@ -120,8 +134,7 @@ class ItemBlocks:
     ) -> DataFrame:
         """The lists as they would be with only a few `items`, whose ties are small enough to store."""
         audiences = materialize(spread_join(self.audiences, items, "id", "left_semi"))
-        users = self.users.join(F.broadcast(self.slots), "key", "left_semi")
-        ties = materialize(as_vectors(dot_products(transposed(users), audiences), "b", "a", "dot"))
+        ties = materialize(self._ties(audiences))
         discounts = None
         if own is not None:
             plays = audiences if owed is None else materialize(spread_join(owed, items, "id", "left_semi"))
@@ -131,6 +144,30 @@ class ItemBlocks:
         sides = (ties, self.targets) if for_items else (self.targets, ties)
         return dot_products(*sides, Keep(top=k), discounts)
 
+    def _ties(self, audiences: DataFrame) -> DataFrame:
+        """A few items as vectors over the keys. Each task sums its own viewers, so no vector is copied."""
+        keys = row_count(self.slots)
+        block_items = max(1, TIES_PER_ROW * self.limits.task_rows // max(keys, 1))
+
+        def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for viewers in chunks(batches):
+                for block in item_blocks(viewers, block_items):
+                    yield from partial_ties(block, keys)
+
+        def add(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield summed_ties(parts, keys)
+
+        viewers = self._viewers(audiences, row_count(audiences), 1, None)
+        parts = viewers.mapInArrow(tie, "id bigint, slots array<int>, weights array<double>")
+        items = parts.repartition(parallelism(parts), "id").groupBy("id")
+        ties = items.applyInArrow(add, "id bigint, slot bigint, weight double")
+        return as_vectors(ties.join(F.broadcast(self.slots), "slot"), "id", "key", "weight")
+
+    @cached_property
+    def _user_rows(self) -> DataFrame:
+        tasks = max(parallelism(self.users), math.ceil(row_count(self.users) / self.limits.task_rows))
+        return materialize(self._in_rows(self.users, tasks))
+
     def _in_rows(self, vectors: DataFrame, tasks: int) -> DataFrame:
         """``(id, slots, weights)``: each vector's cells at the keys that some target has."""
         slot = F.col("slot").cast("smallint" if row_count(self.slots) <= SHORT_KEYS else "int")
@@ -148,7 +185,7 @@ class ItemBlocks:
             cells = spread_join(cells, amounts, ["id", "item"], "left", lookup_rows=row_count(owed))
             lists.append(F.collect_list(F.zeroifnull("amount")).alias("owed"))
         played = cells.groupBy("id", shard_of(parts, "item").alias("part")).agg(*lists)
-        return played.join(self._in_rows(self.users, tasks).hint("merge"), "id")
+        return played.join(self._user_rows.repartition(tasks, "id").hint("merge"), "id")
 
     def _target_rows(self, last_places: DataFrame, own: DataFrame | None, blocks: int) -> DataFrame:
         """Each target with its ``block``, its `own` plays, and the ``floor`` that its row in `last_places` sets."""

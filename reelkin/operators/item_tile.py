@@ -121,6 +121,26 @@ class _Ties:
         return np.where(is_played, shares * self.owed[found], 0.0)
 
 
+def partial_ties(viewers: pa.Table, keys: int) -> Iterator[pa.RecordBatch]:
+    """``(id, slots, weights)``: what these viewers add to the ties of each of their items."""
+    ties = _Ties(viewers, keys)
+    for group, sums in enumerate(ties.sums):
+        ids, (item, slot) = ties.items[group * GROUP : (group + 1) * GROUP], np.nonzero(sums.T)
+        offsets = item.searchsorted(np.arange(len(ids) + 1)).astype(np.int32)
+        lists = (pa.ListArray.from_arrays(offsets, values) for values in (slot.astype(np.int32), sums[slot, item]))
+        yield pa.record_batch([ids, *lists], names=["id", "slots", "weights"])
+
+
+def summed_ties(parts: Iterable[pa.RecordBatch], keys: int) -> pa.RecordBatch:
+    """``(id, slot, weight)`` from all `partial_ties` of one item."""
+    sums = np.zeros(keys)
+    for part in filter(len, parts):
+        item = part["id"][0].as_py()
+        np.add.at(sums, _lists(part["slots"])[1], _lists(part["weights"])[1])
+    slots = np.flatnonzero(sums)
+    return pa.record_batch({"id": np.full(len(slots), item), "slot": slots, "weight": sums[slots]})
+
+
 def _bounds(targets: _Targets, maxima: np.ndarray) -> np.ndarray:
     """For each target and group, a value that no item exceeds, from each key's `maxima` in the groups."""
     return (targets.weights[:, None] @ maxima.take(targets.slots, axis=0))[:, 0] * (1 + SAFETY)

@@ -90,7 +90,7 @@ def answer_requests(requests: DataFrame, stored: StoredModel, location: str) ->
     """Add a model's answers to the `REQUEST_TABLES` at `location`, for those requests that have none yet."""
     ledger = Ledger(requests.sparkSession, location, REQUEST_TABLES)
     asked = requests.select("request_id", "user_id").dropna().dropDuplicates(["request_id"])
-    with scratch_scope(requests.sparkSession):
+    with scratch_scope(requests.sparkSession), freeing_shuffles(requests.sparkSession):
         unanswered = materialize(asked.join(ledger.read("answers"), "request_id", "left_anti"))
         if not unanswered.isEmpty():
             ledger.apply_rows(unanswered, lambda: Answerer(ledger, stored).changes(unanswered))

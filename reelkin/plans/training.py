@@ -15,7 +15,7 @@ from reelkin.operators.tfidf import feature_vectors, fit_weights, user_norms, we
 from reelkin.plans.inputs import log_folder
 from reelkin.settings import Settings
 from reelkin.sources import model_store, text_log
-from reelkin.sources.scratch import materialize, scratch_folder, scratch_scope
+from reelkin.sources.scratch import freeing_shuffles, materialize, scratch_folder, scratch_scope
 from reelkin.sources.tables import feed_plays, is_play
 from reelkin.sources.versions import Version, new_version
 
@@ -40,7 +40,8 @@ def store_model(plays: DataFrame, location: str, num_buckets: int = NUM_BUCKETS,
     The old model stays in service until every table of the new one is written, so a stopped run
     changes nothing and can simply be repeated.
     """
-    with new_version(plays.sparkSession, location, label) as version, scratch_scope(plays.sparkSession):
+    spark = plays.sparkSession
+    with new_version(spark, location, label) as version, scratch_scope(spark), freeing_shuffles(spark):
         write_model(version, plays, num_buckets)
 
 
