@@ -1,4 +1,4 @@
-"""Neighbours and recommendations at a cost linear in the number of users.
+"""Neighbours and recommendations at a cost linear in the number of users, but for the pairs within `crowds`.
 
 Neighbours are sought among users who sort close together. In each of several orderings every user
 draws a few of their own buckets, heavy ones more often and with dice that all users share, so similar
@@ -20,7 +20,9 @@ from reelkin.concurrency import together
 from reelkin.functions.hashing import SEED, shard_of
 from reelkin.functions.scores import smallest_reaching
 from reelkin.limits import Limits, parallelism
+from reelkin.operators.crowds import crowd_members, crowd_pairs, outside_crowds
 from reelkin.operators.dense import flat_values, to_lists
+from reelkin.operators.matches import Sets
 from reelkin.operators.products import PAIRS, Keep, as_vectors, dot_products, transposed
 from reelkin.operators.pruning import best_dots
 from reelkin.operators.ranking import LIST_LENGTH, best_first, sample_users, top_per_group
@@ -71,7 +73,10 @@ def _sort_keys(batch: pa.RecordBatch, ordering: int, seed: int) -> np.ndarray:
 
 
 def _compare_in_runs(rows: DataFrame, orderings: range, keep: Keep, seed: int) -> DataFrame:
-    """The wanted pairs within runs of users, once for each of `orderings` in which they meet."""
+    """The wanted pairs within runs of users, once for each of `orderings` in which they meet.
+
+    If the rows name their ``crowds``, pairs that share one are left out.
+    """
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,8 +88,11 @@ def _compare_in_runs(rows: DataFrame, orderings: range, keep: Keep, seed: int) -
             for start in range(0, len(batch), RUN_LENGTH):
                 run = batch.slice(start, RUN_LENGTH)
                 ids, firsts = np.unique(run["user_id"].to_numpy(), return_index=True)
-                cosines = _cosines(run.take(firsts))
+                cosines = _cosines(run := run.take(firsts))
                 a, b = np.nonzero(cosines >= row_floors(cosines, keep))
+                if "crowds" in run.column_names:
+                    apart = Sets(run["crowds"]).shared(a, b) == 0
+                    a, b = a[apart], b[apart]
                 yield kept_pairs(ids[a], ids[b], cosines[a, b], keep)
 
     drawn = materialize(rows.mapInArrow(draw, f"{rows.schema.toDDL()}, keys array<bigint>"))
@@ -103,24 +111,45 @@ def _merged(pairs: DataFrame, keep: Keep, lists: int) -> DataFrame:
     return top_per_group(pairs, ["a"], best_first("dot", "b"), keep.top) if keep.top else pairs
 
 
-def _search(profiles: DataFrame, keep: Keep, worth: Column, target: float, orderings: int, seed: int) -> DataFrame:
-    """Pairs ``(a, b, dot)`` whose total `worth` for the probe users is `target` times the exact one."""
+def _search(
+    profiles: DataFrame,
+    keep: Keep,
+    worth: Column,
+    target: float,
+    orderings: int,
+    seed: int,
+    crowds: DataFrame | None = None,
+) -> DataFrame:
+    """Pairs ``(a, b, dot)`` whose total `worth` for the probe users is `target` times the exact one.
+
+    Pairs within the `crowds` of `crowd_members` count as found, and are left out.
+    """
     everyone = user_vectors(profiles)
 
+    def sought(pairs: DataFrame) -> DataFrame:
+        return pairs if crowds is None else outside_crowds(pairs, crowds)
+
+    def total(pairs: DataFrame) -> float:
+        return pairs.agg(worth).first()[0] or 0
+
     def probe() -> tuple[DataFrame, float]:
         users = materialize(sample_users(profiles, PROBE_USERS, seed).select("user_id"))
-        return users.toDF("a"), dot_products(user_vectors(profiles, users), everyone, keep).agg(worth).first()[0] or 0
+        exact = materialize(dot_products(user_vectors(profiles, users), everyone, keep))
+        return users.toDF("a"), total(sought(exact)) - (1 - target) * total(exact)
 
     def merged(pairs: DataFrame) -> DataFrame:
         return materialize(_merged(pairs, keep, row_count(rows) * orderings))
 
-    rows = materialize(profile_rows(profiles))
-    (probes, exact), found = together(
+    rows = profile_rows(profiles)
+    if crowds is not None:
+        rows = rows.join(crowds, "user_id", "left").withColumn("crowds", F.coalesce("crowds", F.array()))
+    rows = materialize(rows)
+    (probes, needed), found = together(
         profiles.sparkSession, probe, lambda: merged(_compare_in_runs(rows, range(orderings), keep, seed))
     )
 
     def suffices(pairs: DataFrame) -> bool:
-        return (pairs.join(F.broadcast(probes), "a").agg(worth).first()[0] or 0) >= target * exact
+        return total(pairs.join(F.broadcast(probes), "a")) >= needed
 
     earlier = found
     for _ in range(DOUBLINGS):
@@ -135,7 +164,7 @@ def _search(profiles: DataFrame, keep: Keep, worth: Column, target: float, order
             break
         users = materialize(users)
         log.warning("sorted runs fell short, so %d of %d users are searched exactly", row_count(users), row_count(rows))
-        found = merged(best_dots(user_vectors(profiles, users), everyone, keep).union(found))
+        found = merged(sought(best_dots(user_vectors(profiles, users), everyone, keep)).union(found))
     return found
 
 
@@ -156,21 +185,31 @@ def approx_pairs(
 
     Of users with equal profiles only the first is searched, and the others inherit the pairs. One that stands for
     more users than a run holds is searched exactly, as each miss would cost that many pairs.
+
+    Runs cannot show all pairs of a crowd that is longer than they are, and further orderings would copy every
+    profile again. So crowds are compared exactly, and the runs look only for the other pairs.
     """
     keep = Keep(at_least=smallest_reaching(threshold), pairs="distinct")
     members = equal_profiles(profiles)
     firsts = materialize(members.groupBy(F.col("first").alias("user_id")).count())
     distinct = of_users(profiles, firsts)
-    found = _search(distinct, keep, F.count("*"), recall, orderings=16, seed=seed)
-    if not (crowds := firsts.where(F.col("count") > RUN_LENGTH)).isEmpty():
-        found = found.union(best_dots(user_vectors(distinct, crowds), user_vectors(distinct), keep))
-
-    links = found.union(found.select("b", "a", "dot")).union(firsts.selectExpr("user_id", "user_id", "1d"))
+    crowds = crowd_members(profiles, RUN_LENGTH)
+    found = _search(distinct, keep, F.count("*"), recall, orderings=16, seed=seed, crowds=crowds)
+    exact = firsts.selectExpr("user_id as a", "user_id as b", "1d as dot")
+    if not (copied := firsts.where(F.col("count") > RUN_LENGTH)).isEmpty():
+        exact = materialize(exact.union(best_dots(user_vectors(distinct, copied), user_vectors(distinct), keep)))
+    found = found.union(outside_crowds(exact, crowds))
+
+    links = found.union(found.select("b", "a", "dot").where("a != b"))
     links = materialize(as_vectors(links.groupBy("a", "b").agg(F.max("dot").alias("dot")), "a", "b", "dot"))
     # Spelling the groups out is a product too, so a large one is spread over many tasks.
     membership = as_vectors(members, "user_id", "first", F.lit(1))
     with_groups = materialize(as_vectors(dot_products(membership, links), "a", "b", "dot"))
-    return dot_products(with_groups, membership, Keep(pairs="ascending")).toDF("user_a", "user_b", "sim")
+    pairs = dot_products(with_groups, membership, Keep(pairs="ascending")).toDF("user_a", "user_b", "sim")
+    if not row_count(crowds):
+        return pairs
+    log.warning("%d users are in crowds that outgrow the sorted runs, and are searched exactly", row_count(crowds))
+    return pairs.union(crowd_pairs(profile_rows(of_users(profiles, crowds.select("user_id"))), crowds, keep.at_least))
 
 
 def approx_recommend(
