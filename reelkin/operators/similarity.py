@@ -3,20 +3,28 @@
 A neighbour is any other user with a positive cosine.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelkin.functions.hashing import shard_of
 from reelkin.functions.scores import smallest_reaching
-from reelkin.limits import Limits
+from reelkin.limits import Limits, parallelism
 from reelkin.operators.products import Keep, as_vectors, dot_products, dots_of_pairs
 from reelkin.operators.pruning import best_dots, fingerprints
-from reelkin.operators.ranking import LIST_LENGTH
-from reelkin.operators.skew import broadcast_size, spread_join
+from reelkin.operators.ranking import LIST_LENGTH, rank_all
+from reelkin.operators.skew import MAX_PARTITIONS, broadcast_size, spread_join
+from reelkin.operators.tile import SAFETY
 from reelkin.sources.scratch import materialize, row_count
 
 CLOSE_MATCH = 0.5
 # A history of up to this many items may travel as one list with each of its user's pairs.
 LISTED_ITEMS = 512
+# Two histories are intersected only if they have this many of their rarest items in common.
+RARE_MATCHES = 3
+# The 64-bit words of a history's signature, in which each of its items flips one bit.
+SIGNATURE_WORDS = 4
 
 
 def of_users(cells: DataFrame, users: DataFrame | None) -> DataFrame:
@@ -119,13 +127,58 @@ def _shared_by_lookup(pairs: DataFrame, counts: DataFrame) -> DataFrame:
 def overlapping_histories(counts: DataFrame, min_jaccard: float, min_items: int) -> DataFrame:
     """``(user_a, user_b, n_shared_items, jaccard)`` for users with `min_items` who played mostly the same.
 
-    The cosine of two sets is never below their Jaccard index, so a cosine search misses no pair.
+    Exact bounds rule out nearly all other pairs, and the whole histories of the rest are intersected.
     """
-    sizes = materialize(counts.groupBy("user_id").count().where(F.col("count") >= min_items))
-    sets = materialize(as_vectors(spread_join(counts, sizes, "user_id"), "user_id", "item_id", 1 / F.sqrt("count")))
-    pairs = materialize(best_dots(sets, sets, Keep(at_least=smallest_reaching(min_jaccard), pairs="ascending")))
-    for user in ("a", "b"):
-        pairs = spread_join(pairs, sizes.toDF(user, f"n_{user}"), user, lookup_rows=row_count(sizes))
-    shared = pairs.withColumn("n", F.expr("bigint(round(dot * sqrt(n_a) * sqrt(n_b)))"))
-    measured = shared.selectExpr("a as user_a", "b as user_b", "n as n_shared_items", "n / (n_a + n_b - n) as jaccard")
+    if min_jaccard <= 0:
+        raise ValueError("min_jaccard must be positive")
+    pairs = materialize(_may_overlap(counts, min_jaccard * (1 - SAFETY), min_items))
+    shared = with_shared_items(pairs, counts, "user_a", "user_b")
+    measured = shared.withColumn("jaccard", F.expr("n_shared_items / (total - n_shared_items)")).drop("total")
     return measured.where(F.col("jaccard") >= min_jaccard)
+
+
+def _rarest_items(counts: DataFrame, min_jaccard: float, min_items: int) -> DataFrame:
+    """Each history's rarest items with their ``rank``, the history's size ``n`` and its signature, as stored rows."""
+    cells = spread_join(counts.select("user_id", "item_id"), counts.groupBy("item_id").count(), "item_id")
+    ranked = materialize(rank_all(cells, ["user_id"], [F.col("count"), F.col("item_id")]).drop("count"))
+    bit = f"int(pmod(xxhash64(item_id), {64 * SIGNATURE_WORDS}))"
+    signature = (
+        F.expr(f"bit_xor(if({bit} div 64 = {word}, shiftleft(1L, {bit} % 64), 0L)) as word{word}")
+        for word in range(SIGNATURE_WORDS)
+    )
+    histories = ranked.groupBy("user_id").agg(F.count("*").alias("n"), *signature).where(F.col("n") >= min_items)
+    is_rare = F.col("rank") <= F.col("n") * (1 - min_jaccard) + RARE_MATCHES
+    return materialize(spread_join(ranked, histories, "user_id").where(is_rare))
+
+
+def _may_overlap(counts: DataFrame, min_jaccard: float, min_items: int) -> DataFrame:
+    """``(user_a, user_b, total)``: all pairs that reach `min_jaccard` and a few more, with their summed sizes.
+
+    If a history of `n` items shares `m` with another, the `i`-th rarest of those is among its ``n - m + i`` rarest.
+    So users meet only under rare items. Their signatures differ in no more bits than their histories do in items.
+    """
+    rare, limits = _rarest_items(counts, min_jaccard, min_items), Limits.of(counts)
+    tasks = min(max(parallelism(rare), math.ceil(row_count(rare) / limits.task_rows)), MAX_PARTITIONS)
+    # The users of an item that is rare for very many meet in tiles.
+    blocks = rare.groupBy("item_id").agg(F.ceil(F.count("*") / math.sqrt(limits.task_terms)).alias("blocks"))
+    tiled = spread_join(rare, blocks.where("blocks > 1"), "item_id", "left").fillna({"blocks": 1})
+    tiled = tiled.withColumn("block", shard_of(F.col("blocks"), "user_id"))
+    tiled = tiled.selectExpr("*", "explode(sequence(0, int(blocks) - 1)) as partner")
+    tile, share = ["item_id", "row", "column"], min_jaccard / (1 + min_jaccard)
+
+    def side(rows: DataFrame, name: str, row: str, column: str) -> DataFrame:
+        facts = (f"{fact} as {fact}_{name}" for fact in rare.drop("item_id").columns)
+        return rows.selectExpr("item_id", f"{row} as row", f"{column} as column", *facts).repartition(tasks, *tile)
+
+    shorter = side(tiled.where(F.col("rank") <= F.col("n") * (1 - 2 * share) + RARE_MATCHES), "a", "block", "partner")
+    total = F.col("n_a") + F.col("n_b")
+    needed = F.ceil(share * total)
+    differing = sum(F.expr(f"bit_count(word{word}_a ^ word{word}_b)") for word in range(SIGNATURE_WORDS))
+    met = shorter.join(side(tiled, "b", "partner", "block").hint("merge"), tile).where(
+        F.expr("n_a < n_b or n_a = n_b and user_id_a < user_id_b")
+        & (F.expr(f"least(n_a, least(n_a - rank_a, n_b - rank_b) + {RARE_MATCHES})") >= needed)
+        & (differing <= total - 2 * needed)
+    )
+    ends = F.least("user_id_a", "user_id_b").alias("user_a"), F.greatest("user_id_a", "user_id_b").alias("user_b")
+    pairs = met.groupBy(*ends, total.alias("total")).count()
+    return pairs.where(F.col("count") >= F.least(F.lit(RARE_MATCHES), share * F.col("total"))).drop("count")
