@@ -20,7 +20,7 @@ from reelkin.concurrency import together
 from reelkin.functions.hashing import shard_of
 from reelkin.functions.scores import DECIMALS
 from reelkin.limits import Limits, parallelism
-from reelkin.operators.blocks import BAND_BLOCKS, band_count, chunks, each_with_each, packed_blocks, unpacked
+from reelkin.operators.blocks import BAND_BLOCKS, chunks, each_with_each, packed_blocks, unpacked
 from reelkin.operators.item_tile import all_items, best_of_part, best_targets, item_blocks, partial_ties, summed_ties
 from reelkin.operators.paths import few_pairs
 from reelkin.operators.products import MIN_TASK_TERMS, PAIRS, Keep, as_vectors, dot_products
@@ -96,7 +96,8 @@ class ItemBlocks:
         part_items = BAND_BLOCKS * max(block_items, TIES_PER_ROW * task_rows // SHORT_KEYS)
         parts = math.ceil(max(items / part_items, plays / task_rows, busy))
         target_blocks = math.ceil(target_cells / task_rows)
-        bands = band_count(target_blocks, parts, cores)
+        # Each further band sums all ties again, so there are no more than memory and idle cores call for.
+        bands = min(target_blocks, max(math.ceil(target_blocks / BAND_BLOCKS), cores // parts))
         rest = spread_join(self.audiences, hits, "id", "left_anti")
         last_places = lists.limit(0) if for_items or k is None else lists.where(F.col("rank") == k)
         targets = self._target_rows(last_places, own, target_blocks)
